@@ -4,8 +4,8 @@ The features take few values, so the training rows are first counted per combina
 optimiser's iterations then run on those weighted combinations, not on all rows.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.dates import utc_hour
 from roadlake.functions.severity import SOURCE_LABELS, has_placeholder_label
 from roadlake.operators.rows import drop_incomplete
-from roadlake.workspace import materialize
+from roadlake.workspace import materialize, scratch_folder
 
 _HASHED_FEATURES = 2**12
 _DUSK_HOUR, _DAWN_HOUR = 19, 6
@@ -93,4 +93,7 @@ def _fit(rows: DataFrame, features: list[str], family: str) -> PipelineModel | N
     regression = LogisticRegression(
         family=family, weightCol="count", regParam=1 / total, standardization=False, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    # A newly fitted model holds on to the session, which cannot always be shipped to the executors.
+    path = f"{scratch_folder(rows.sparkSession, 'model')}/regression"
+    regression.fit(hasher.transform(examples)).save(path)
+    return PipelineModel([hasher, LogisticRegressionModel.load(path)])

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from roadlake.functions.columns import sum_or_zero
 from roadlake.operators.joins import join_lookup
@@ -15,6 +15,8 @@ from roadlake.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def compact_bronze_table(
     spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
@@ -54,7 +56,7 @@ def compact_bronze_table(
 
 def _partition_files(table: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """The number of `files` and their `bytes` per partition, from the listing alone."""
-    columns = StructType([StructField("length", LongType()), *(table.schema[key] for key in keys)])
+    columns = StructType([*StructType.fromDDL(_FILE_COLUMNS), *(table.schema[key] for key in keys)])
     listing = table.sparkSession.read.format("binaryFile").schema(columns).load(path)
     return listing.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 

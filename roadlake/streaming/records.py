@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from roadlake.operators.feed import identified, is_upsert, latest_versions, upserted_silver
 from roadlake.operators.layers import is_complete_record
-from roadlake.schema import FEED_SCHEMA, SILVER_SCHEMA
+from roadlake.schema import DETAIL_FIELDS, FEED_SCHEMA, SILVER_SCHEMA
 from roadlake.sources import tables
 from roadlake.streaming.sinks import start_batches
 
@@ -48,7 +48,7 @@ def _apply(messages: DataFrame, path: str) -> None:
     spark = messages.sparkSession
     id_block = F.shiftright("id", _BLOCK_BITS)
     records = upserted_silver(messages).withColumn("withdrawn", F.lit(False))
-    withdrawals = messages.where(~(is_upsert() & is_complete_record())).select(
+    withdrawals = messages.where(~(is_upsert() & is_complete_record(DETAIL_FIELDS))).select(
         "id", "update_id", F.lit(True).alias("withdrawn")
     )
     versions = records.unionByName(withdrawals, allowMissingColumns=True)
