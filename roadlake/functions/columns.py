@@ -1,13 +1,31 @@
 """Small helpers for building expressions over many columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Expressions = TypeVar("Expressions")
+
+
+def built_once(build: Callable[..., Expressions]) -> Callable[..., Expressions]:
+    """Remember, per Spark application, the expressions that a function builds from its arguments.
+
+    Silver's expressions take thousands of calls into the JVM, which every query and every batch of a
+    stream would otherwise repeat.
+    """
+    cached = lru_cache(maxsize=32)(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def remembered(*arguments: Hashable) -> Expressions:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return remembered
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -22,6 +40,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def compiled_apart(value: Column) -> Column:
+    """The same value, computed in a generated method of its own.
+
+    Spark generates one method for a whole projection, and the JVM does not compile a method beyond
+    8,000 bytes, which makes a wide conversion more than twice as slow. A repeated subexpression is
+    evaluated once, in a separate method.
+    """
+    return F.least(value, value)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas in the given order; null if none does."""
     names = [F.when(condition, name) for name, condition in conditions.items()]

@@ -1,9 +1,6 @@
 """Read source text as dates, times and numbers.
 
 Text that does not fit gives null, whatever the session's ANSI mode, parser policy or time zone.
-
-The expressions are kept short on purpose. Silver applies sixteen of them in one generated method,
-and the JVM stops compiling a method at 8,000 bytes, which makes the whole scan twice as slow.
 """
 
 from pyspark.sql import Column
@@ -16,7 +13,7 @@ SOURCE_DATE_FORMAT = "dd/MM/yyyy"
 
 _SOURCE_DATE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _TIME_OF_DAY = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-_WITH_WHOLE_PART = r"^\s*[+-]?[0-9]+(?:\.[0-9]*)?\s*\z"
+_WHOLE_AND_FRACTION = r"^\s*[+-]?[0-9]+\.[0-9]*\s*\z"
 _FRACTION_ONLY = r"^\s*[+-]?\.[0-9]+\s*\z"
 
 
@@ -47,9 +44,15 @@ def combine_date_time(day: ColumnOrName, time_text: ColumnOrName) -> Column:
 
 def to_int(text: ColumnOrName) -> Column:
     """A 32-bit integer, trimmed and with any fraction cut off; null for `2,0`, `1e1`, overflow."""
-    text = as_column(text)
-    whole_part = F.when(text.rlike(_WITH_WHOLE_PART), F.substring_index(text, ".", 1))
-    return whole_part.when(text.rlike(_FRACTION_ONLY), "0").try_cast("int")
+    text = as_column(text).cast("string")
+    # Plain digits need no pattern. Words such as the placeholder sort after ":" and skip the cast,
+    # which is slow when it fails.
+    whole_part = (
+        F.when((text < ":") & ~text.contains("."), text)
+        .when(text.rlike(_WHOLE_AND_FRACTION), F.substring_index(text, ".", 1))
+        .when(text.rlike(_FRACTION_ONLY), "0")
+    )
+    return whole_part.try_cast("int")
 
 
 def to_double(text: ColumnOrName) -> Column:

@@ -15,6 +15,7 @@ from roadlake.operators.joins import join_lookup
 from roadlake.workspace import materialize
 
 _SHOWN = ("id", "data_inversa", "uf", "municipio", "tipo_acidente")
+_UNUSED = ("horario", "br", "km", "condicao_tempo", "relato", "percentual_fatalidades")
 
 
 def score_unusual(silver: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def score_unusual(silver: DataFrame) -> DataFrame:
     keys = []
     for name, (context, value) in facets.items():
         keys += [_key(name, context).alias(f"{name}_context"), _key(name, context + value).alias(name)]
-    rows = materialize(silver.select(*_SHOWN, *keys), "facets")
+    rows = materialize(silver.drop(*_UNUSED), "records").select(*_SHOWN, *keys)
     surprises = materialize(_surprises(rows, list(facets)), "surprises")
 
     for name in facets:

@@ -1,43 +1,31 @@
-"""Logistic regressions for how grave an accident is, learnt from the years before a cut-off.
+"""How grave an accident is likely to be, learnt from the years before a cut-off."""
 
-The features take few values, so the training rows are first counted per combination of them. The
-optimiser's iterations then run on those weighted combinations, not on all rows.
-"""
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.dates import utc_hour
 from roadlake.functions.severity import SOURCE_LABELS, has_placeholder_label
+from roadlake.models.logistic import fit_logistic
 from roadlake.operators.rows import drop_incomplete
-from roadlake.workspace import materialize, scratch_folder
 
-_HASHED_FEATURES = 2**12
-_DUSK_HOUR, _DAWN_HOUR = 19, 6
+_FIRST_LIGHT_HOUR, _LAST_LIGHT_HOUR = 6, 18
 
-# Counts beyond this say nothing more about an accident and are mostly typing errors.
-_LARGEST_COUNT = 20
+# Larger counts are too rare to be told apart.
+_LARGEST_COUNT = 6
 
 
 def score_fatal_risk(silver: DataFrame, first_scored_year: int) -> DataFrame:
     """The probability of a death, `risk`, for each row from `first_scored_year` on.
 
     It rests on the circumstances and the numbers of people and vehicles only. Rows with unreadable
-    deaths are left out. With no earlier row to learn from, every risk is one half.
+    deaths are left out. With no earlier death to learn from, every risk is 0.
     """
-    features = _circumstances()
-    rows = drop_incomplete(silver, ["mortos"]).withColumn("is_fatal", F.col("mortos") > 0)
-    rows = rows.withColumns({**features, "label": F.col("is_fatal").cast("double")})
-
-    model = _fit(rows.where(F.col("ano") < first_scored_year), list(features), "binomial")
-    scored, risk = rows.where(F.col("ano") >= first_scored_year), F.lit(0.5)
-    if model:
-        scored, risk = model.transform(scored), vector_to_array(F.col("probability"))[1]
-    return scored.select("id", "data_inversa", "uf", "is_fatal", risk.alias("risk"))
+    rows = drop_incomplete(silver, ["mortos"])
+    is_fatal, is_recent = F.col("mortos") > 0, F.col("ano") >= first_scored_year
+    model = fit_logistic(rows.where(~is_recent), _circumstances(), is_fatal, default=False)
+    return rows.where(is_recent).select(
+        "id", "data_inversa", "uf", is_fatal.alias("is_fatal"), model.probability(True).alias("risk")
+    )
 
 
 def predict_severity(typed: DataFrame, first_scored_year: int) -> DataFrame:
@@ -46,54 +34,31 @@ def predict_severity(typed: DataFrame, first_scored_year: int) -> DataFrame:
     It covers the rows with the placeholder label and, so that its accuracy can be seen, those from
     `first_scored_year` on that have a proper one. With nothing to learn from it predicts no victims.
     """
-    people, unhurt, unknown = (F.col(name).cast("long") for name in ("pessoas", "ilesos", "ignorados"))
-    features = {**_circumstances(), "unaccounted": _limited(people - unhurt - unknown).cast("string")}
-    labels = F.lit(list(SOURCE_LABELS))
-    label = F.array_position(labels, F.col("classificacao_acidente")) - 1
-    rows = typed.withColumns({**features, "label": label.cast("double")})
-
-    is_known, is_recent = F.col("label") >= 0, F.col("ano") >= first_scored_year
-    model = _fit(rows.where(is_known & ~is_recent), list(features), "multinomial")
-    scored = rows.where(has_placeholder_label() | (is_known & is_recent))
-    predicted = F.lit(SOURCE_LABELS[-1])
-    if model:
-        scored, predicted = model.transform(scored), F.get(labels, F.col("prediction").cast("int"))
-    return scored.select(
+    unaccounted = F.col("pessoas").cast("long") - F.col("ilesos") - F.col("ignorados")
+    features = {**_circumstances(), "unaccounted": _limited(unaccounted)}
+    label = F.col("classificacao_acidente")
+    is_known, is_recent = label.isin(*SOURCE_LABELS), F.col("ano") >= first_scored_year
+    model = fit_logistic(typed.where(is_known & ~is_recent), features, label, SOURCE_LABELS[-1])
+    return typed.where(has_placeholder_label() | (is_known & is_recent)).select(
         "id",
         "data_inversa",
         "uf",
-        F.col("classificacao_acidente").alias("source_label"),
-        predicted.alias("predicted_label"),
+        label.alias("source_label"),
+        model.prediction().alias("predicted_label"),
     )
 
 
 def _circumstances() -> dict[str, Column]:
-    """Text and boolean features are categories. A null or unseen one adds nothing to the score."""
     return {
         "type": F.col("tipo_acidente"),
         "cause": F.col("causa_acidente"),
         "weather": F.col("condicao_tempo"),
-        "is_dark": ~utc_hour("data_horario").between(_DAWN_HOUR, _DUSK_HOUR - 1),
-        "log_people": F.log((_limited(F.col("pessoas")) + 1) / 3),
-        "log_vehicles": F.log((_limited(F.col("veiculos")) + 1) / 3),
+        "light": utc_hour("data_horario").between(_FIRST_LIGHT_HOUR, _LAST_LIGHT_HOUR),
+        "people": _limited(F.col("pessoas")),
+        "vehicles": _limited(F.col("veiculos")),
     }
 
 
 def _limited(count: Column) -> Column:
-    return F.when(count > _LARGEST_COUNT, _LARGEST_COUNT).when(count >= 0, count)
-
-
-def _fit(rows: DataFrame, features: list[str], family: str) -> PipelineModel | None:
-    examples = materialize(rows.groupBy(*features, "label").count(), "examples")
-    (total,) = examples.agg(F.sum("count")).first()
-    if not total:
-        return None
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    # A standard normal prior on each coefficient: it tames rare spellings and fades as data grows.
-    regression = LogisticRegression(
-        family=family, weightCol="count", regParam=1 / total, standardization=False, tol=1e-4
-    )
-    # A newly fitted model holds on to the session, which cannot always be shipped to the executors.
-    path = f"{scratch_folder(rows.sparkSession, 'model')}/regression"
-    regression.fit(hasher.transform(examples)).save(path)
-    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
+    """Unreadable and negative counts share the value -1."""
+    return F.least(F.greatest(count, F.lit(-1)), F.lit(_LARGEST_COUNT))

@@ -1,11 +1,15 @@
-"""Connected components of a graph, by randomised contraction.
+"""Connected components of a graph, by repeated contraction.
 
-In each pass every node joins the neighbour with the lowest hash, and the nodes that chose alike
-become one. That removes a constant share of the nodes whatever the graph's shape, so even a long
-chain takes logarithmically many passes, over ever smaller tables. See Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020.
+In each pass every batch of edges is first turned into stars, one around the root of each part that
+the batch connects on its own. A node then joins one of its roots at random, and the nodes that chose
+alike become one. That removes a constant share of the nodes whatever the graph's shape, so even a
+long chain takes logarithmically many passes, over ever smaller tables.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +18,18 @@ from roadlake.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges `src`, `dst`; an edge from a node to itself is none.
+    """Label the integer nodes of the undirected edges `src`, `dst`; a loop is no edge.
 
     Returns each `node` that has an edge, the smallest node of its `component`, and that
     component's `size` in nodes.
     """
-    edges = _stored_edges(edges)
+    stars = _stars(edges)
     levels = []
-    while not levels or not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=str(len(levels)))
+    while not levels or not stars.isEmpty():
+        leader = F.min_by("src", F.xxhash64("src", F.lit(len(levels))))
+        leaders = stars.groupBy(F.col("dst").alias("node")).agg(leader.alias("leader"))
         levels.append(leaders)
-        edges = _stored_edges(_relabel(_relabel(edges, leaders, "src"), leaders, "dst"))
+        stars = _stars(_relabel(_relabel(stars, leaders, "src"), leaders, "dst"))
 
     labels = levels.pop()
     for leaders in reversed(levels):
@@ -36,21 +41,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_lookup(labels, components, ["leader"]).drop("leader")
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("src") != F.col("dst"))
-    ordered = proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return materialize(ordered.distinct(), "edges")
+def _stars(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, from a root `src` to each node `dst`, itself included."""
 
+    # Defined here so that it is shipped by value and executors need not have the package.
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"src": nodes[root], "dst": nodes})
 
-def _choose_leaders(edges: DataFrame, seed: str) -> DataFrame:
-    """Each `node` with its `leader`: the one of itself and its neighbours with the lowest hash."""
-    src_leads = F.xxhash64("src", F.lit(seed)) < F.xxhash64("dst", F.lit(seed))
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src_leads, F.col("src")).otherwise(F.col("dst")).alias("offer"),
-    )
-    leader = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
-    return offers.groupBy("node").agg(leader.alias("leader"))
+    proper = edges.where(F.col("src") != F.col("dst"))
+    ordered = proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    batched = ordered.distinct().sortWithinPartitions("src")
+    return materialize(batched.mapInArrow(per_batch, batched.schema.toNullable()), "stars")
 
 
 def _relabel(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:

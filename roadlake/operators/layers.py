@@ -4,10 +4,12 @@ Every step is a projection or a filter, so it needs no shuffle and serves batche
 alike. Columns that a step does not name pass through it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import all_of, as_column
+from roadlake.functions.columns import all_of, as_column, built_once, compiled_apart
 from roadlake.functions.dates import year_of
 from roadlake.functions.geo import road_marker
 from roadlake.functions.parsing import (
@@ -25,12 +27,9 @@ from roadlake.schema import COORDINATE_FIELDS, INTEGER_FIELDS, STANDARD_FIELDS
 
 def normalise_records(raw: DataFrame) -> DataFrame:
     """Source records with empty text as null and the standard names in lower case."""
-
-    def normalised(name: str, kind: str) -> Column:
-        value = empty_to_null(name) if kind == "string" else as_column(name)
-        return value.alias(name.lower() if name.lower() in STANDARD_FIELDS else name)
-
-    return raw.select(*(normalised(name, kind) for name, kind in raw.dtypes))
+    names = [name.lower() if name.lower() in STANDARD_FIELDS else name for name in raw.columns]
+    renamed = raw.toDF(*names)
+    return renamed.withColumns(dict(_without_empty_text(_text_columns(renamed))))
 
 
 def add_date_and_year(records: DataFrame) -> DataFrame:
@@ -46,9 +45,7 @@ def to_bronze(raw: DataFrame) -> DataFrame:
 
 def repair_labels(rows: DataFrame) -> DataFrame:
     """Replace the placeholder severity label by the one the casualty counts imply."""
-    label = "classificacao_acidente"
-    repaired = repair_severity(label, "mortos", "feridos_leves", "feridos_graves")
-    return rows.withColumn(label, repaired)
+    return rows.withColumn("classificacao_acidente", _repaired_label())
 
 
 def clean(bronze: DataFrame) -> DataFrame:
@@ -56,10 +53,11 @@ def clean(bronze: DataFrame) -> DataFrame:
     return repair_labels(drop_incomplete(bronze))
 
 
-def conversions(km_decimal_comma: bool = False) -> dict[str, Column]:
+@built_once
+def conversions(km_decimal_comma: bool = False, /) -> Mapping[str, Column]:
     """The expression for each typed silver column, in terms of bronze columns."""
     return {
-        **{name: to_int(name) for name in INTEGER_FIELDS},
+        **{name: compiled_apart(to_int(name)) for name in INTEGER_FIELDS},
         **{name: parse_decimal_comma(name) for name in COORDINATE_FIELDS},
         "km": to_float("km", decimal_comma=km_decimal_comma),
         "data_horario": combine_date_time("data_inversa", "horario"),
@@ -68,7 +66,7 @@ def conversions(km_decimal_comma: bool = False) -> dict[str, Column]:
 
 def apply_types(rows: DataFrame, km_decimal_comma: bool = False) -> DataFrame:
     """Convert text to numbers and add `data_horario`. Unreadable values become null; rows stay."""
-    return rows.withColumns(conversions(km_decimal_comma))
+    return rows.withColumns(dict(conversions(km_decimal_comma)))
 
 
 def add_fatality_percentage(typed: DataFrame) -> DataFrame:
@@ -93,17 +91,15 @@ def has_bad_date() -> Column:
 
 def is_complete_record(names: tuple[str, ...] = STANDARD_FIELDS) -> Column:
     """Whether a source record has a valid date and text in all named fields. Never null."""
-    filled = all_of(as_column(name) != "" for name in names)
-    return F.coalesce(filled, F.lit(False)) & parse_date("data_inversa").isNotNull()
+    return F.coalesce(_all_filled(names), F.lit(False)) & parse_date("data_inversa").isNotNull()
 
 
 def complete_bronze(raw: DataFrame) -> DataFrame:
     """The rows of `drop_incomplete(to_bronze(raw))`, tested where a Parquet scan can do it."""
-    filled = all_of(
-        as_column(name) != "" if kind == "string" else as_column(name).isNotNull()
-        for name, kind in raw.dtypes
-    )
-    return drop_incomplete(add_date_and_year(raw.where(filled)), ["data_inversa"])
+    texts = _text_columns(raw)
+    others = [name for name in raw.columns if name not in texts]
+    dated = add_date_and_year(raw.where(_all_filled(texts)))
+    return drop_incomplete(dated, ["data_inversa", *others])
 
 
 def raw_to_silver(raw: DataFrame, km_decimal_comma: bool = False) -> DataFrame:
@@ -120,3 +116,22 @@ def silver_on_roads(complete: DataFrame) -> DataFrame:
     marked = refine(complete.withColumn("marker", road_marker("km")))
     placed = drop_incomplete(marked, ["br", "marker"])
     return placed.withColumn("post", F.floor("marker").cast("int"))
+
+
+def _text_columns(rows: DataFrame) -> tuple[str, ...]:
+    return tuple(name for name, kind in rows.dtypes if kind == "string")
+
+
+@built_once
+def _without_empty_text(names: tuple[str, ...]) -> Mapping[str, Column]:
+    return {name: empty_to_null(name) for name in names}
+
+
+@built_once
+def _all_filled(names: tuple[str, ...]) -> Column:
+    return all_of(as_column(name) != "" for name in names)
+
+
+@built_once
+def _repaired_label() -> Column:
+    return repair_severity("classificacao_acidente", "mortos", "feridos_leves", "feridos_graves")

@@ -57,6 +57,8 @@ def nearest_within(
     return (
         reduce(DataFrame.union, matches)
         .where(F.col("distance_km") <= radius_km)
+        .groupBy(*place, label)
+        .agg(F.min("distance_km").alias("distance_km"))
         .groupBy(*place)
         .agg(F.min(F.struct("distance_km", label)).alias("nearest"))
         .select(*place, f"nearest.{label}", "nearest.distance_km")
@@ -89,7 +91,7 @@ def _descend(
         cubes.shortest_gap(probe, box).alias("at_least"),
         cubes.longest_span(probe, box).alias("at_most"),
     )
-    best = F.min("at_most").over(Window.partitionBy(*keys, *COORDINATE_FIELDS))
+    best = F.min("at_most").over(Window.partitionBy(*COORDINATE_FIELDS, *keys))
     return (
         measured.where(F.col("at_least") <= reach)
         .withColumn("at_most", best)

@@ -40,7 +40,7 @@ class Closeness:
 
     @property
     def cell(self) -> list[str]:
-        return [*self.keys, "slot", "cube"]
+        return ["slot", *self.keys, "cube"]
 
     def in_time(self, a: Column, b: Column) -> Column:
         """Whether two sets of events, each within one time slot, have a pair close in time."""
@@ -125,23 +125,22 @@ def _neighbouring_cells(cells: DataFrame, close: Closeness, side: float) -> Data
         return F.floor((F.col("slot") + slots_later) / _BLOCK_SLOTS)
 
     residents = cornered.select(
+        F.xxhash64(*close.keys, cubes.cube_of(block_side), period(0)).alias("block"),
         *close.keys,
-        cubes.cube_of(block_side).alias("block"),
-        period(0).alias("period"),
         F.col("leader").alias("src"),
         _described("cube").alias("a"),
     )
-    visitors = cubes.with_cubes_around(cornered, "block", block_side, reach).select(
+    visits = cornered.withColumn("period", F.explode(F.sequence(period(-1), period(0))))
+    visitors = cubes.with_cubes_around(visits, "visited", block_side, reach).select(
+        F.xxhash64(*close.keys, "visited", "period").alias("block"),
         *close.keys,
-        "block",
-        F.explode(F.sequence(period(-1), period(0))).alias("period"),
         F.col("leader").alias("dst"),
         _described("cube").alias("b"),
     )
     a, b = F.col("a"), F.col("b")
     in_order = (a["slot"] < b["slot"]) | ((a["slot"] == b["slot"]) & (F.col("src") < F.col("dst")))
     return (
-        residents.join(visitors, [*close.keys, "block", "period"])
+        residents.join(visitors, ["block", *close.keys])
         .where(in_order & (F.col("src") != F.col("dst")) & close.is_possible(a, b))
         .select(*close.keys, *_LINK, "a", "b")
     )

@@ -8,7 +8,7 @@ from roadlake.operators.joins import join_lookup
 from roadlake.operators.layers import add_date_and_year, to_silver
 from roadlake.plans.lake import CleaningReport, Lake, publish_bronze, publish_by_year
 from roadlake.schema import STANDARD_FIELDS
-from roadlake.sources.lines import data_lines, file_headers, lacking_names, standard_columns
+from roadlake.sources.lines import bind_fields, data_lines, file_headers, lacking_names
 from roadlake.sources.tables import read_table, write_table
 
 ACCEPTED = "accepted"
@@ -54,10 +54,8 @@ def load_landing(files: DataFrame, lines: DataFrame, lake_dir: str) -> CleaningR
         .where(F.col("status") == ACCEPTED)
         .select("file_id", "header_no", "positions", _extra_columns().alias("extra_columns"))
     )
-    records = data_lines(lines, headers).select(
-        "file_id", *standard_columns(), _extra_values().alias("extra_fields")
-    )
-    bronze = add_date_and_year(records)
+    records = bind_fields(data_lines(lines, headers), _extra_fields)
+    bronze = add_date_and_year(records.select("file_id", *STANDARD_FIELDS, "extra_fields"))
     publish_bronze(bronze, lake.bronze)
 
     stored = read_table(spark, lake.bronze, bronze.schema)
@@ -71,9 +69,9 @@ def _extra_columns() -> Column:
     return F.filter(columns, lambda column: ~column["name"].isin(*STANDARD_FIELDS))
 
 
-def _extra_values() -> Column:
+def _extra_fields(fields: Column) -> Column:
     def named_value(column: Column) -> Column:
-        value = empty_to_null(F.get("fields", column["index"]))
+        value = empty_to_null(F.get(fields, column["index"]))
         return F.struct(column["name"].alias("name"), value.alias("value"))
 
-    return F.transform("extra_columns", named_value)
+    return F.transform("extra_columns", named_value).alias("extra_fields")

@@ -33,7 +33,7 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
 
 def conversion_losses(complete: DataFrame) -> DataFrame:
     """Per year and converted column, how many values of complete bronze rows turn into null."""
-    converted = conversions()
+    converted = dict(conversions())
     converted["horario"] = converted.pop("data_horario")
     losses = [
         F.when(value.isNull(), F.struct(F.lit(name).alias("column"), F.col(name).alias("text")))

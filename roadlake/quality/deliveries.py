@@ -71,29 +71,28 @@ def copied_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def column_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per header name in the listed files: since when it comes and how often it is filled."""
-    filled = (
-        lines.where(has_content("line_text"))
-        .select("file_id", F.posexplode(split_fields("line_text")).alias("place", "field"))
-        .groupBy("file_id", "place")
-        .agg(F.count_if(F.col("field") != "").alias("filled_lines"))
-    )
-    sizes = lines.where(has_content("line_text")).groupBy("file_id").count()
+    # Most lines of a file fill the same fields, so lines are counted by that pattern first.
+    pattern = F.transform(split_fields("line_text"), lambda field: field != "").alias("pattern")
+    patterns = lines.where(has_content("line_text")).groupBy("file_id", pattern).count()
+    filled = F.when(F.get("pattern", "place"), F.col("count"))
+    # The header's own line is among those counted and is taken off again.
     columns = (
-        files.join(file_headers(lines), "file_id")
-        .join(sizes, "file_id")
+        patterns.join(files.join(file_headers(lines), "file_id"), "file_id")
         .select("*", F.posexplode("names").alias("place", "column_name"))
-        .join(filled, ["file_id", "place"])
+        .groupBy("file_id", "arrived_at", "place", "column_name")
+        .agg(
+            (F.sum("count") - 1).alias("data_rows"),
+            (sum_or_zero(filled) - (F.col("column_name") != "").cast("int")).alias("filled_rows"),
+        )
     )
-    # Lines were counted without looking up their header, so the header's own line is taken off.
-    filled_by_header = (F.col("column_name") != "").cast("int")
     return columns.groupBy("column_name").agg(
         F.col("column_name").isin(*STANDARD_FIELDS).alias("is_standard"),
         F.countDistinct("file_id").alias("file_count"),
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),
         F.countDistinct("place").alias("position_count"),
-        F.sum(F.col("count") - 1).alias("data_rows"),
-        F.sum(F.col("filled_lines") - filled_by_header).alias("filled_rows"),
+        F.sum("data_rows").alias("data_rows"),
+        F.sum("filled_rows").alias("filled_rows"),
     )
 
 

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.sources.lines import (
-    has_content,
-    header_names,
-    standard_columns,
-    standard_positions,
-    with_fields,
-)
+from roadlake.schema import STANDARD_FIELDS
+from roadlake.sources.lines import bind_fields, has_content, header_names, standard_positions
 
 # The encoding in which the old exports were saved.
 LEGACY_ENCODING = "ISO-8859-1"
@@ -42,4 +37,4 @@ def read_archives(archives: DataFrame, encoding: str = "UTF-8") -> DataFrame:
         .withColumn("block", F.floor(F.col("line_index") / _LINES_PER_BLOCK))
         .hint("rebalance", "archive_id", "block")
     )
-    return with_fields(spread).select("archive_id", *standard_columns())
+    return bind_fields(spread).select("archive_id", *STANDARD_FIELDS)

@@ -7,14 +7,14 @@ read in the same way. Here the header is data, so any mix of layouts is read in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import ColumnOrName, as_column
+from roadlake.functions.columns import ColumnOrName, as_column, compiled_apart
 from roadlake.functions.parsing import empty_to_null
 from roadlake.operators.joins import join_lookup
 from roadlake.schema import STANDARD_FIELDS
 from roadlake.sources.delimited import QUOTE, SEPARATOR
 
-# One field and the separator after it: quoted text with any inner quotes doubled, or plain text.
-_FIELD = f'("(?:[^"]++|"")*+"|[^{SEPARATOR}]*+){SEPARATOR}'
+# A separator and the field after it: quoted text with any inner quotes doubled, or plain text.
+_FIELD = r';(?:"((?:[^"]++|"")*+)"(?=;|\z)|([^;]*+))'
 
 
 def has_content(line: ColumnOrName) -> Column:
@@ -25,15 +25,10 @@ def has_content(line: ColumnOrName) -> Column:
 def split_fields(line: ColumnOrName) -> Column:
     """The fields of a line, without their enclosing quotes. A trailing separator starts one more."""
     line = as_column(line)
-
-    def unquoted(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        inner = F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))
-        return F.when(field.like(f"{QUOTE}%{QUOTE}"), inner).otherwise(field)
-
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
-    with_quotes = F.when(line.contains(QUOTE), F.transform(tokens, unquoted))
-    return with_quotes.otherwise(F.split(line, SEPARATOR))
+    # A line holds no line break, so one can stand for each separator that no quotes protect.
+    broken = F.regexp_replace(F.concat(F.lit(SEPARATOR), line), _FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(broken, F.lit(2)), F.lit(QUOTE * 2), F.lit(QUOTE))
+    return F.when(line.contains(QUOTE), F.split(unquoted, "\n")).otherwise(F.split(line, SEPARATOR))
 
 
 def header_names(line: ColumnOrName) -> Column:
@@ -52,22 +47,17 @@ def lacking_names(names: ColumnOrName) -> Column:
     return F.array_except(F.lit(list(STANDARD_FIELDS)), names)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Replace `line_text` by the array `fields`.
-
-    The array comes out of a generator, below which Spark pushes no filter. As a plain column it
-    would be inlined into every later test of a field, and each test would split the line again.
-    """
-    return lines.withColumn("fields", F.explode(F.array(split_fields("line_text")))).drop("line_text")
-
-
-def standard_columns() -> list[Column]:
-    """The standard fields as text columns, picked from `fields` by `positions`."""
+def bind_fields(lines: DataFrame) -> DataFrame:
+    """Add the array of all `fields` of `line_text`, and the standard ones, found by `positions`."""
     fields, positions = F.col("fields"), F.col("positions")
-    return [
-        empty_to_null(F.get(fields, F.get(positions, index))).alias(name)
+    picked = {
+        name: compiled_apart(empty_to_null(F.get(fields, positions[index])))
         for index, name in enumerate(STANDARD_FIELDS)
-    ]
+    }
+    bound = lines.withColumn("fields", split_fields("line_text")).withColumns(picked)
+    # Spark pushes no filter below a generator. Plain columns would be inlined into every later test
+    # of a field, and each test would split the line again.
+    return bound.select(*lines.columns, "fields", F.inline(F.array(F.struct(*picked))))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -82,9 +72,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The `fields` of every data line of the files in `headers`, beside that file's header."""
+    """Every data line of the files in `headers`, beside what that table says about its file."""
     paired = join_lookup(lines.where(has_content("line_text")), headers, ["file_id"])
-    return with_fields(paired.where(F.col("line_no") > F.col("header_no")))
+    return paired.where(F.col("line_no") > F.col("header_no"))
 
 
 def read_lines(lines: DataFrame) -> DataFrame:
@@ -93,4 +83,4 @@ def read_lines(lines: DataFrame) -> DataFrame:
     Fields that the header lacks or that a short line does not reach are null. Other columns and
     surplus fields are left out.
     """
-    return data_lines(lines, file_headers(lines)).select("file_id", *standard_columns())
+    return bind_fields(data_lines(lines, file_headers(lines))).select("file_id", *STANDARD_FIELDS)

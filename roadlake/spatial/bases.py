@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from roadlake.operators.rows import drop_incomplete
 from roadlake.schema import COORDINATE_FIELDS
 from roadlake.workspace import materialize
 
@@ -37,7 +38,8 @@ def place_bases(silver: DataFrame, bases: int = 50, seed: int = 0) -> DataFrame:
     positions = silver.select(*COORDINATE_FIELDS)
     for name, limits in SERVICE_AREA.items():
         positions = positions.where(F.col(name).between(*limits))
-    positions = materialize(positions, "positions")
+    # Knowing that there are no nulls halves the code Spark generates for the distances to all sites.
+    positions = drop_incomplete(materialize(positions, "positions"))
 
     (variance,) = positions.agg(F.var_pop("latitude") + F.var_pop("longitude")).first()
     spread = math.sqrt(variance or 0)

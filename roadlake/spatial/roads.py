@@ -49,11 +49,11 @@ def recent_road_history(silver: DataFrame, days: int = 30) -> DataFrame:
         {"block": F.floor(second / span), "fatal_second": F.when(F.col("mortos") > 0, second)}
     )
     history = _history_within_blocks(blocked, span).join(
-        _last_fatal_before_blocks(blocked), [*ROAD, "block"]
+        _last_fatal_before_blocks(blocked), ["block", *ROAD]
     )
     last_fatal = F.coalesce("fatal_in_block", "fatal_before_block").alias("last_fatal")
     history = history.select(*ROAD, "second", last_fatal, "recent")
-    return join_lookup(rows, history, [*ROAD, "second"]).select(
+    return join_lookup(rows, history, ["second", *ROAD]).select(
         "id",
         *ROAD,
         F.timestamp_seconds(second).alias("data_horario"),
@@ -84,7 +84,7 @@ def _history_within_blocks(blocked: DataFrame, span: int) -> DataFrame:
     def total(value: Column, frame: Window) -> Column:
         return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
-    in_block = Window.partitionBy(*ROAD, "block").orderBy("second")
+    in_block = Window.partitionBy("block", *ROAD).orderBy("second")
     earlier = in_block.rangeBetween(Window.unboundedPreceding, -1)
     whole = in_block.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     change = F.col("change")

@@ -6,7 +6,7 @@ ids in view and remembers the latest of them. The sweep sees one row per second
 of time, so its size does not depend on how many accidents a place has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.dates import SECONDS_PER_HOUR
@@ -15,8 +15,8 @@ from roadlake.operators.joins import join_lookup
 from roadlake.operators.rows import drop_incomplete
 from roadlake.workspace import materialize
 
-_LOOKBACKS_PER_BLOCK = 8
-_SWEEP = (*ROAD, "post", "block")
+_LOOKBACKS_PER_BLOCK = 3
+_SWEEP = ("block", "post", *ROAD)
 
 
 def follow_up_accidents(
@@ -27,13 +27,14 @@ def follow_up_accidents(
     `earlier_accidents` counts the forerunners' different ids. `primary_id` is the latest of them
     (ties: the smallest id) and `gap_seconds` the time since it.
     """
-    sightings = materialize(_sightings(on_roads, within_posts, within_seconds), "sightings")
-    reports = join_lookup(sightings.where("is_report"), _sweep(sightings), [*_SWEEP, "second"])
+    reports = materialize(_reports_by_block(on_roads, within_seconds), "reports")
+    sightings = materialize(_sightings(reports, within_posts, within_seconds), "sightings")
+    swept = join_lookup(sightings.where("is_own"), _sweep(sightings), [*_SWEEP, "second"])
 
     latest, runner_up = F.col("latest"), F.col("runner_up")
     primary = F.when(latest["id"] != F.col("id"), latest).otherwise(runner_up)
     other_ids = F.col("ids_in_view") - F.col("sees_itself").cast("int")
-    return reports.where(other_ids > 0).select(
+    return swept.where(other_ids > 0).select(
         "id",
         *ROAD,
         "post",
@@ -44,23 +45,51 @@ def follow_up_accidents(
     )
 
 
-def _sightings(on_roads: DataFrame, within_posts: int, within_seconds: int) -> DataFrame:
+def _reports_by_block(on_roads: DataFrame, within_seconds: int) -> DataFrame:
+    """Each report in its own block of time and, if it can be seen from there, in the next one."""
+    block_seconds = within_seconds * _LOOKBACKS_PER_BLOCK
+    own_block = F.floor(F.col("second") / block_seconds)
+    last_block = F.floor((F.col("second") + within_seconds) / block_seconds)
+    return (
+        drop_incomplete(on_roads, ["id", "data_horario"])
+        .select("id", *ROAD, "post", F.unix_seconds("data_horario").alias("second"))
+        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .withColumn("is_own", F.col("block") == own_block)
+    )
+
+
+def _promising_sweeps(reports: DataFrame, within_posts: int) -> DataFrame:
+    """The sweeps that see two ids, and something before a report of their own. Most do not."""
+    posts = reports.groupBy(*_SWEEP).agg(
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.min("second").alias("first_seen"),
+        F.max(F.when(F.col("is_own"), F.col("second"))).alias("last_own"),
+    )
+    near = Window.partitionBy("block", *ROAD).orderBy("post").rangeBetween(-within_posts, within_posts)
+    two_ids = F.min("min_id").over(near) < F.max("max_id").over(near)
+    anything_earlier = F.min("first_seen").over(near) < F.col("last_own")
+    return posts.withColumn("promising", two_ids & anything_earlier).where("promising")
+
+
+def _sightings(reports: DataFrame, within_posts: int, within_seconds: int) -> DataFrame:
     """Each id and second in every sweep that can see it, and the second at which it `leaves` view.
 
     A sighting leaves when the same id is sighted again, so an id is never in view twice.
     """
-    second, own_post = F.col("second"), F.col("own_post")
-    block_seconds = within_seconds * _LOOKBACKS_PER_BLOCK
-    own_block = F.floor(second / block_seconds)
-    last_block = F.floor((second + within_seconds) / block_seconds)
-    is_report = (F.col("post") == own_post) & (F.col("block") == own_block)
+    post, second = F.col("post"), F.col("second")
+    watched = _promising_sweeps(reports, within_posts).select(
+        *ROAD,
+        "block",
+        post.alias("sweep_post"),
+        F.explode(F.sequence(post - within_posts, post + within_posts)).alias("post"),
+    )
     sightings = (
-        drop_incomplete(on_roads, ["id", "data_horario"])
-        .withColumns({"second": F.unix_seconds("data_horario"), "own_post": F.col("post")})
-        .withColumn("post", F.explode(F.sequence(own_post - within_posts, own_post + within_posts)))
-        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        join_lookup(reports, watched, _SWEEP)
+        .withColumn("is_own", F.col("is_own") & (post == F.col("sweep_post")))
+        .withColumn("post", F.col("sweep_post"))
         .groupBy(*_SWEEP, "id", "second")
-        .agg(F.max(is_report).alias("is_report"))
+        .agg(F.max("is_own").alias("is_own"))
     )
     same_id = Window.partitionBy(*_SWEEP, "id").orderBy("second")
     sees_itself = second - F.lag("second").over(same_id) <= within_seconds
@@ -73,15 +102,14 @@ def _sightings(on_roads: DataFrame, within_posts: int, within_seconds: int) -> D
 
 
 def _sweep(sightings: DataFrame) -> DataFrame:
-    """Per sweep and second, what came strictly before it.
+    """Per sweep and second with a sighting, what came strictly before it.
 
     That is the number of `ids_in_view`, the `latest` sighting, and the latest one of any other id,
     the `runner_up`, for a report that finds its own id to be the latest.
     """
-    in_order = Window.partitionBy(*_SWEEP).orderBy("second")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_SWEEP).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
 
-    def sighting_of(name: str):
+    def sighting_of(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct("second", F.col(name).alias("id")))
 
     swept = _seconds(sightings).withColumns(
@@ -92,7 +120,9 @@ def _sweep(sightings: DataFrame) -> DataFrame:
     )
     displaced = F.when(F.col("latest.id") != F.col("smallest_id"), F.col("latest"))
     runner_up = F.last(F.coalesce(sighting_of("next_id"), displaced), ignorenulls=True).over(earlier)
-    return swept.select(*_SWEEP, "second", "ids_in_view", "latest", runner_up.alias("runner_up"))
+    return drop_incomplete(swept, ["smallest_id"]).select(
+        *_SWEEP, "second", "ids_in_view", "latest", runner_up.alias("runner_up")
+    )
 
 
 def _seconds(sightings: DataFrame) -> DataFrame:

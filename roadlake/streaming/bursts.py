@@ -95,12 +95,15 @@ def _store_reports(batch: DataFrame, folder: str) -> DataFrame:
 
 
 def _merge_intervals(runs: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Chain runs and new slots; a chain with a new slot is `changed`, and its counts are stale.
+    """Chain runs and new slots; a chain of several is `changed`, and its counts are stale.
 
     A section has at most one run and one new slot per hour, which bounds the window.
     """
     slots = arrived.groupBy(*_SECTION, "slot").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.count("id").alias("accidents"),
+        F.sum("reports").alias("reports"),
     )
     in_order = Window.partitionBy(*_SECTION).orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -113,7 +116,7 @@ def _merge_intervals(runs: DataFrame, arrived: DataFrame) -> DataFrame:
         .groupBy(*_SECTION, "first_at")
         .agg(
             *(F.max(name).alias(name) for name in ("last_at", "accidents", "reports")),
-            (F.count("slot") > 0).alias("changed"),
+            (F.count("*") > 1).alias("changed"),
         )
     )
 
@@ -122,7 +125,7 @@ def _recount(runs: DataFrame, reports: DataFrame) -> DataFrame:
     run = (*_SECTION, "first_at", "last_at")
     slots = runs.select(*run, F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot"))
     return (
-        join_lookup(reports.drop("first_at", "last_at"), slots, [*_SECTION, "slot"])
+        join_lookup(reports.drop("first_at", "last_at"), slots, ["slot", *_SECTION])
         .groupBy(*run)
         .agg(F.countDistinct("id").alias("accidents"), F.sum("reports").alias("reports"))
     )
