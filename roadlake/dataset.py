@@ -20,11 +20,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
-def stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """One of the input tables as a stream of its files; `options` go to Spark's file source."""
+def stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
+    """One of the input tables as a stream of its files, in batches of 256 GB by default."""
     # A file stream needs a folder or a pattern. The pattern fits a single file and a folder of parts.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ def join_lookup(
     execution splits the hot keys of `rows`, but only if both sides come straight from a shuffle. A
     lookup that was just grouped by the keys is not shuffled again for an ordinary equi-join, which
     silently turns the splitting off. Null-safe equality hashes the keys differently, so it stays on.
+
+    Two of these joins in a row on the same keys share one shuffle too; store the rows in between.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -84,9 +84,7 @@ def proximity_links(
     pairs = _neighbouring_cells(cells, close, side)
     a, b = F.col("a"), F.col("b")
     while True:
-        pairs = materialize(pairs.withColumn("certain", close.is_certain(a, b)), "cell-pairs")
-        certain = pairs.where("certain").select(*_LINK)
-        doubtful = join_lookup(pairs.where(~F.col("certain")), certain.distinct(), _LINK, "left_anti")
+        certain, doubtful = _settle_by_boxes(pairs, close)
         events = materialize(_positions_in(events, doubtful, close), "positions")
         is_leaf = (F.least(a["size"], b["size"]) <= leaf_size) | F.lit(side < cubes.SLACK_KM)
         links += [certain, _compare_events(doubtful.where(is_leaf), events, close)]
@@ -146,6 +144,17 @@ def _neighbouring_cells(cells: DataFrame, close: Closeness, side: float) -> Data
     )
 
 
+def _settle_by_boxes(pairs: DataFrame, close: Closeness) -> tuple[DataFrame, DataFrame]:
+    """The links that the boxes prove, and the pairs of cells whose link is still in doubt."""
+    in_doubt = ~close.is_certain(F.col("a"), F.col("b"))
+    doubt = F.when(in_doubt, F.struct(*close.keys, "a", "b")).alias("doubt")
+    pairs = materialize(pairs.select(*_LINK, doubt), "cell-pairs")
+    certain = pairs.where(F.col("doubt.a.slot").isNull()).select(*_LINK)
+    doubtful = pairs.where(F.col("doubt.a.slot").isNotNull()).select(*_LINK, "doubt.*")
+    doubtful = join_lookup(doubtful, certain.distinct(), _LINK, "left_anti")
+    return certain, materialize(doubtful, "doubtful-pairs")
+
+
 def _positions_in(events: DataFrame, pairs: DataFrame, close: Closeness) -> DataFrame:
     """The events in the paired cells, merged into one per position and time slot."""
     cells = pairs.select(*close.keys, F.inline(F.array("a", "b"))).select(*close.cell).distinct()
@@ -166,7 +175,7 @@ def _compare_events(pairs: DataFrame, events: DataFrame, close: Closeness) -> Da
     a, b = F.col("a"), F.col("b")
     distance = distance_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
     opened = _open_cells(pairs, events.select(*close.cell, item), close)
-    return opened.where(close.in_time(a, b) & (distance <= close.km)).select(*_LINK)
+    return opened.where(close.in_time(a, b) & (distance <= close.km)).select(*_LINK).distinct()
 
 
 def _pairs_of_parts(pairs: DataFrame, events: DataFrame, close: Closeness, side: float) -> DataFrame:

@@ -21,7 +21,7 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 def compact_bronze_table(
     spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the bronze partitions that have more files than their size calls for.
+    """Rewrite the bronze partitions whose files are on average below half the target size.
 
     Rows do not change, and partitions that are already compact are not touched. A stop loses no row
     and a rerun finishes the work. Returns `row_count`, `files_before` and `files_after` per partition.
@@ -30,11 +30,10 @@ def compact_bronze_table(
     finish_rewrites(spark, path, keys)
     bronze = read_bronze(spark, path)
 
-    files_wanted = F.greatest(F.round(F.col("bytes") / target_bytes).cast("long"), F.lit(1))
-    before = materialize(
-        _partition_files(bronze, path, keys).withColumn("files_wanted", files_wanted), "file-counts"
-    )
-    fragmented = before.where(F.col("files") > F.col("files_wanted")).select(*keys, "files_wanted")
+    before = materialize(_partition_files(bronze, path, keys), "file-counts")
+    files, full_files = F.col("files"), F.col("bytes") / target_bytes
+    files_wanted = F.greatest(F.round(full_files).cast("int"), F.lit(1)).alias("files_wanted")
+    fragmented = before.where((files > 1) & (files > 2 * full_files)).select(*keys, files_wanted)
     (total_files,) = fragmented.agg(sum_or_zero("files_wanted")).first()
     if total_files:
         rewrite_partitions(
@@ -70,6 +69,6 @@ def _deal_into_files(
     copies of a row; unlike a random number, it is the same when a task is retried.
     """
     placed = staged.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    file_no = F.pmod("_place", "files_wanted")
-    dealt = join_lookup(placed, fragmented, keys).repartition(total_files, *keys, file_no)
+    task = F.pmod(F.hash(*keys) + F.pmod("_place", "files_wanted"), F.lit(total_files))
+    dealt = join_lookup(placed, fragmented, keys).repartitionById(total_files, task.cast("int"))
     return dealt.drop("_place", "files_wanted")

@@ -17,6 +17,7 @@ from roadlake.schema import BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_PARTITIONS
 from roadlake.sources import storage
 from roadlake.sources.delimited import read_csv
 from roadlake.sources.tables import gather_partitions, read_table, write_table
+from roadlake.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,11 @@ class Lake:
 
     root: str
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lake":
+        """An empty lake that lasts until the application ends."""
+        return cls(scratch_folder(spark, "lake"))
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze/car_accidents"

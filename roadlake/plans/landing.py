@@ -54,8 +54,8 @@ def load_landing(files: DataFrame, lines: DataFrame, lake_dir: str) -> CleaningR
         .where(F.col("status") == ACCEPTED)
         .select("file_id", "header_no", "positions", _extra_columns().alias("extra_columns"))
     )
-    records = bind_fields(data_lines(lines, headers), _extra_fields)
-    bronze = add_date_and_year(records.select("file_id", *STANDARD_FIELDS, "extra_fields"))
+    records = bind_fields(data_lines(lines, headers))
+    bronze = add_date_and_year(records.select("file_id", *STANDARD_FIELDS, _extra_fields()))
     publish_bronze(bronze, lake.bronze)
 
     stored = read_table(spark, lake.bronze, bronze.schema)
@@ -69,9 +69,9 @@ def _extra_columns() -> Column:
     return F.filter(columns, lambda column: ~column["name"].isin(*STANDARD_FIELDS))
 
 
-def _extra_fields(fields: Column) -> Column:
+def _extra_fields() -> Column:
     def named_value(column: Column) -> Column:
-        value = empty_to_null(F.get(fields, column["index"]))
+        value = empty_to_null(F.get("fields", column["index"]))
         return F.struct(column["name"].alias("name"), value.alias("value"))
 
     return F.transform("extra_columns", named_value).alias("extra_fields")

@@ -20,7 +20,7 @@ from roadlake.plans.quarantine import publish_with_quarantine
 from roadlake.plans.totals import TOTALS_INPUT, refresh_monthly_totals, store_monthly_totals
 from roadlake.schema import BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_COLUMNS
 from roadlake.sources.tables import read_table
-from roadlake.workspace import materialize, scratch_folder
+from roadlake.workspace import materialize
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +65,14 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were kept out of silver, with the reasons."""
-    lake = scratch_lake(spark)
+    lake = Lake.scratch(spark)
     publish_with_quarantine(dataset.extract(spark, data_dir), lake.root)
     return read_table(spark, lake.quarantine)
 
 
 def landing_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver loaded from the accepted files of the landing folder, with each row's `file_id`."""
-    lake = scratch_lake(spark)
+    lake = Lake.scratch(spark)
     load_landing(*dataset.landing(spark, data_dir), lake.root)
     return read_silver(spark, lake.silver).select("file_id", *SILVER_COLUMNS)
 
@@ -93,25 +93,20 @@ def silver_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per state before and after the update feed."""
-    path = f"{scratch_lake(spark).root}/monthly_totals"
+    path = f"{Lake.scratch(spark).root}/monthly_totals"
     silver = materialize(dataset.silver(spark, data_dir).select(*TOTALS_INPUT), "silver")
     store_monthly_totals(silver, path)
     refresh_monthly_totals(silver, dataset.feed(spark, data_dir), path)
     return read_table(spark, path).drop("ano")
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake that lasts until the application ends."""
-    return Lake(scratch_folder(spark, "lake"))
-
-
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
-    lake = scratch_lake(spark)
+    lake = Lake.scratch(spark)
     publish_bronze(dataset.bronze(spark, data_dir), lake.bronze)
     return lake
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    lake = scratch_lake(spark)
+    lake = Lake.scratch(spark)
     publish_by_year(dataset.silver(spark, data_dir), lake.silver)
     return lake

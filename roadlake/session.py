@@ -1,0 +1,22 @@
+"""A Spark session with settings that suit the lake's jobs. No result depends on them."""
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    # Timestamps are stored in UTC; this only makes them print that way.
+    "spark.sql.session.timeZone": "UTC",
+    # A task writes to few year partitions, so it can keep them open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Bronze files are very uneven. With the default of 4 MB, the largest end up in the same task.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+
+def get_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """The session, with each recommended setting that the cluster or the builder leaves unset."""
+    spark = (builder or SparkSession.builder.appName("roadlake")).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

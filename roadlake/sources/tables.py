@@ -5,6 +5,7 @@ stopped write is simply repeated. `rewrite_partitions` stores rows that come fro
 and therefore keeps a complete copy of them until the table has been replaced.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -54,7 +55,9 @@ def write_table(
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to the table as new files."""
     finish_rewrites(rows.sparkSession, path, partition_by)
-    rows.write.partitionBy(*partition_by).parquet(path, mode="append", compression=COMPRESSION)
+    # Under the same attempt number Hadoop would also commit the tasks that a killed append left.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.partitionBy(*partition_by).parquet(path, mode="append", compression=COMPRESSION)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -23,6 +23,7 @@ SERVICE_AREA = {"latitude": (-34, 6), "longitude": (-74, -34)}
 _CELLS_PER_SPREAD = 256
 _TOLERANCE = 1 / 300
 
+_NEGLIGIBLE_DEGREES = 1e-9
 _GRID_PARTITIONS = 8
 _MAX_PASSES = 100
 
@@ -43,12 +44,14 @@ def place_bases(silver: DataFrame, bases: int = 50, seed: int = 0) -> DataFrame:
 
     (variance,) = positions.agg(F.var_pop("latitude") + F.var_pop("longitude")).first()
     spread = math.sqrt(variance or 0)
-    sites = _cluster_grid(positions, bases, spread, seed) if spread and bases > 1 else []
+    is_spread_out = spread > _NEGLIGIBLE_DEGREES
+    sites = _cluster_grid(positions, bases, spread, seed) if is_spread_out and bases > 1 else []
+    tolerance = max(spread * _TOLERANCE, _NEGLIGIBLE_DEGREES)
     for _ in range(_MAX_PASSES):
         sites = sorted(sites + _worst_served(positions, sites, bases - len(sites)))
         served = materialize(_serve(positions, sites), "bases")
         summary = served.collect()
-        if len(summary) == len(sites) and all(_drift(row) <= spread * _TOLERANCE for row in summary):
+        if len(summary) == len(sites) and all(_drift(row) <= tolerance for row in summary):
             return served.drop("mean")
         sites = [tuple(row.mean) for row in summary]
     raise RuntimeError(f"The sites did not settle within {_MAX_PASSES} passes")
@@ -95,9 +98,9 @@ def _serve(positions: DataFrame, sites: list[Site]) -> DataFrame:
     site, mean = [], []
     for axis, name in enumerate(COORDINATE_FIELDS):
         coordinates = F.lit([position[axis] for position in sites]).cast("array<double>")
-        site.append(F.element_at(coordinates, F.col("base_no")).alias(name))
+        site.append(F.get(coordinates, F.col("base_no") - 1).alias(name))
         average = F.avg(F.col(name).cast("decimal(18,15)")).cast("double")
-        mean.append(F.when(F.max("error") > 0, average).otherwise(F.min(name)))
+        mean.append(F.when(F.min(name) < F.max(name), average).otherwise(F.min(name)))
     return (
         _with_nearest(positions, sites)
         .groupBy("base_no")

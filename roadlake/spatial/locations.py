@@ -47,9 +47,10 @@ def estimate_coordinates(on_roads: DataFrame, within_posts: int = 5) -> DataFram
 
     sources = materialize(_nearest_located_posts(rows, within_posts), "source-posts")
     source = [*ROAD, "source_post"]
-    witnesses = join_lookup(
-        rows.where("located").withColumnRenamed("post", "source_post"), sources, source, "left_semi"
+    located = rows.where("located").select(
+        *ROAD, F.col("post").alias("source_post"), *COORDINATE_FIELDS
     )
+    witnesses = materialize(join_lookup(located, sources, source, "left_semi"), "witnesses")
     medians = exact_quantiles(
         witnesses, source, [Quantile(name, name, 0.5) for name in COORDINATE_FIELDS]
     )

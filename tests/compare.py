@@ -17,7 +17,7 @@ def run_statement(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def select(statement: str, data_dir: str) -> list[tuple]:
