@@ -15,7 +15,6 @@ from roadlake.plans.lake import build_bronze, build_silver, run_lake
 from roadlake.plans.merge import merge_updates
 from roadlake.plans.quarantine import publish_with_quarantine
 from roadlake.schema import FEED_SCHEMA
-from roadlake.session import get_session
 from roadlake.sources.archives import LEGACY_ENCODING, load_archive_folder
 from roadlake.sources.delimited import QUOTE, SEPARATOR, read_csv
 from roadlake.sources.tables import read_table
@@ -27,7 +26,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadlake").setLevel(logging.INFO)
-    args.handler(spark or get_session(), args)
+    builder = SparkSession.builder.appName("roadlake").config("spark.sql.session.timeZone", "UTC")
+    args.handler(spark or builder.getOrCreate(), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

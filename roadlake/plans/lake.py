@@ -6,6 +6,7 @@ restart after a stop at any point, therefore ends with the same two tables.
 
 import logging
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from roadlake.operators.layers import clean, to_bronze, to_silver
 from roadlake.schema import BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_PARTITIONS
 from roadlake.sources import storage
 from roadlake.sources.delimited import read_csv
-from roadlake.sources.tables import gather_partitions, read_table, write_table
+from roadlake.sources.tables import gather_partitions, write_table
 from roadlake.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -73,8 +74,11 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bronze_partition(spark: SparkSession, path: str, year: int, state: str) -> DataFrame:
-    """The bronze rows of one year and state; the files of other partitions are not scanned."""
-    return read_bronze(spark, path).where((F.col("ano") == year) & (F.col("uf") == state))
+    """The bronze rows of one year and state. If they exist, no other partition is even listed."""
+    year_path = f"{path}/ano={year}"
+    folders = {unquote(name): f"{year_path}/{name}" for name in storage.list_names(spark, year_path)}
+    rows = _read_layer(spark, path, BRONZE_PARTITIONS, folders.get(f"uf={state}"))
+    return rows.where((F.col("ano") == year) & (F.col("uf") == state))
 
 
 def publish_bronze(bronze: DataFrame, path: str) -> None:
@@ -133,10 +137,13 @@ def run_lake(
     return build_silver(spark, lake.bronze, lake.silver, km_decimal_comma)
 
 
-def _read_layer(spark: SparkSession, path: str, partitions: tuple[str, ...]) -> DataFrame:
+def _read_layer(
+    spark: SparkSession, path: str, partitions: tuple[str, ...], folder: str | None = None
+) -> DataFrame:
     """Spark guesses partition types from folder names, wrongly if all are null or look numeric."""
-    guessed = read_table(spark, path)
-    declared = StructType(
-        [BRONZE_SCHEMA[field.name] if field.name in partitions else field for field in guessed.schema]
-    )
-    return guessed if declared == guessed.schema else read_table(spark, path, declared)
+    reader = spark.read.option("basePath", path)
+    guessed = reader.parquet(folder or path)
+    fields = [BRONZE_SCHEMA[f.name] if f.name in partitions else f for f in guessed.schema]
+    if fields == guessed.schema.fields:
+        return guessed
+    return reader.schema(StructType(fields)).parquet(folder or path)

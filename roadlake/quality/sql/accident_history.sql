@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT DISTINCT
-        update_id, typed.id AS id, received_at, change_kind,
+        update_id, typed.id AS id, timezone('UTC', received_at) AS received_at, change_kind,
         [
             data_inversa, horario, uf, br, km, tipo_acidente, classificacao_acidente, pessoas,
             mortos, feridos_leves, feridos_graves, ilesos, ignorados, feridos, veiculos,

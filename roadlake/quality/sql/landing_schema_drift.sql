@@ -16,8 +16,8 @@ SELECT
     column_name,
     list_contains((FROM standard), column_name) AS is_standard,
     count(DISTINCT file_id) AS file_count,
-    min(arrived_at) AS first_seen,
-    max(arrived_at) AS last_seen,
+    timezone('UTC', min(arrived_at)) AS first_seen,
+    timezone('UTC', max(arrived_at)) AS last_seen,
     count(DISTINCT place) AS position_count,
     count(*) FILTER (NOT is_header) AS data_rows,
     count(*) FILTER (NOT is_header AND fields[place] <> '') AS filled_rows

@@ -6,7 +6,8 @@ and therefore keeps a complete copy of them until the table has been replaced.
 """
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +23,8 @@ _EMPTIED = "_emptied"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table with its partition columns; a `schema` fixes their types and saves a pass."""
@@ -46,10 +49,9 @@ def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = COMPRESSION
 ) -> None:
     """Replace the whole table, also the partitions that `rows` lack. No rows leave it readable."""
-    _overwriter(rows, partition_by, "static", compression).parquet(path)
-    if not has_data(rows.sparkSession, path):
-        folder = "/".join(f"{name}={NULL_PARTITION}" for name in partition_by)
-        _write_empty_partition(rows, f"{path}/{folder}", partition_by)
+    with _even_scan_tasks(rows.sparkSession):
+        _overwriter(rows, partition_by, "static", compression).parquet(path)
+    _keep_readable(rows, path, partition_by)
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -58,6 +60,7 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     # Under the same attempt number Hadoop would also commit the tasks that a killed append left.
     writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.partitionBy(*partition_by).parquet(path, mode="append", compression=COMPRESSION)
+    _keep_readable(rows, path, partition_by)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -84,7 +87,8 @@ def rewrite_partitions(
     """
     spark = rows.sparkSession
     stage = storage.OwnFolder(spark, f"{path}/{_REWRITES}", "stage")
-    rows.write.parquet(stage.path, mode="append", compression=COMPRESSION)
+    with _even_scan_tasks(spark):
+        rows.write.parquet(stage.path, mode="append", compression=COMPRESSION)
     staged = read_table(spark, stage.path, rows.schema)
     if scope:
         (column,) = partition_by
@@ -116,11 +120,34 @@ def _publish(staged: DataFrame, stage_path: str, path: str, partition_by: Sequen
     storage.touch(spark, f"{stage_path}/{_PUBLISHED}")
 
 
-def _write_empty_partition(like: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+def _keep_readable(like: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """A partitioned write of no rows leaves no file, and so no schema for readers to find."""
+    if not has_data(like.sparkSession, path):
+        folder = "/".join(f"{name}={NULL_PARTITION}" for name in partition_by)
+        _write_empty_partition(like, f"{path}/{folder}", partition_by)
+
+
+def _write_empty_partition(like: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     _overwriter(like.drop(*partition_by).limit(0), (), "static").parquet(folder)
 
 
+@contextmanager
+def _even_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Pack the files that a write reads into tasks by their real size, unless the caller has a say.
+
+    By default Spark adds 4 MB to each file and packs the largest first. Bronze files are very uneven,
+    so one task would get all the big states.
+    """
+    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST_SETTING, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST_SETTING)
+
+
 def _overwriter(
     rows: DataFrame, partition_by: Sequence[str], mode: str, compression: str = COMPRESSION
 ) -> DataFrameWriter:

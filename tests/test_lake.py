@@ -105,6 +105,18 @@ def test_a_state_that_looks_like_a_number_stays_text(spark, lake, tmp_path):
     assert jobs.read_bronze_partition(spark, lake.bronze, 2023, "007").first().uf == "007"
 
 
+def test_a_partition_is_read_without_opening_the_others(spark, lake, tmp_path):
+    records = [*RECORDS, record(id=5, uf="a/b%")]
+    jobs.build_bronze(spark, write_file(tmp_path / "a.csv", records), lake.bronze)
+    assert jobs.read_bronze_partition(spark, lake.bronze, 1999, "SP").collect() == []
+    for name in data_files(lake.bronze):
+        if not name.parent.name.startswith("uf=a"):
+            # Made up for the test: bytes that fail any attempt to read the file.
+            (lake.bronze / name).write_bytes(b"not Parquet")
+    rows = jobs.read_bronze_partition(spark, lake.bronze, 2023, "a/b%")
+    assert sorted_rows(rows.select("id", "ano", "uf")) == [("5", 2023, "a/b%")]
+
+
 def test_silver_is_rebuilt_without_touching_bronze(spark, source, lake):
     jobs.build_bronze(spark, source, lake.bronze)
     bronze_files = data_files(lake.bronze)
