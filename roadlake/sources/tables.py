@@ -6,12 +6,13 @@ and therefore keeps a complete copy of them until the table has been replaced.
 """
 
 import secrets
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from roadlake.settings import tuned
 from roadlake.sources import storage
 
 COMPRESSION = "snappy"
@@ -131,21 +132,13 @@ def _write_empty_partition(like: DataFrame, folder: str, partition_by: Sequence[
     _overwriter(like.drop(*partition_by).limit(0), (), "static").parquet(folder)
 
 
-@contextmanager
-def _even_scan_tasks(spark: SparkSession) -> Iterator[None]:
+def _even_scan_tasks(spark: SparkSession) -> AbstractContextManager:
     """Pack the files that a write reads into tasks by their real size, unless the caller has a say.
 
     By default Spark adds 4 MB to each file and packs the largest first. Bronze files are very uneven,
     so one task would get all the big states.
     """
-    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_OPEN_COST_SETTING, "64k")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_OPEN_COST_SETTING)
+    return tuned(spark, _OPEN_COST_SETTING, spark.conf.get(_OPEN_COST_SETTING, "64k"))
 
 
 def _overwriter(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadlake.functions.dates import month_start, utc_day
+from roadlake.settings import tuned
 from roadlake.sources.tables import (
     append_table,
     gather_partitions,
@@ -18,6 +19,8 @@ from roadlake.sources.tables import (
 POLL_INTERVAL = "10 seconds"
 MESSAGE_PARTITION = "received_month"
 
+_SNAPSHOT_PARTITIONS = 8
+
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Handle the input that is there and stop or, without `available_now`, keep polling for more."""
@@ -40,8 +43,10 @@ def start_snapshots(
 
     For aggregates whose groups the calendar bounds. There is no watermark, so no row is too late.
     """
-    writer = totals.writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda rows, _: write_table(rows, path)), checkpoint, available_now)
+    writer = totals.writeStream.foreachBatch(lambda rows, _: write_table(rows, path))
+    # A cluster's thousands of shuffle partitions would each become a state store and a file.
+    with tuned(totals.sparkSession, "spark.sql.shuffle.partitions", _SNAPSHOT_PARTITIONS):
+        return start(writer.outputMode("complete"), checkpoint, available_now)
 
 
 def append_unseen(messages: DataFrame, path: str) -> None:
