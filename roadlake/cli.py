@@ -22,7 +22,7 @@ from roadlake.streaming.ingest import ingest_stream
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. The master and other Spark settings come from `spark-submit` or its defaults."""
+    """Run one command. The master and other Spark settings come from `spark-submit`."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadlake").setLevel(logging.INFO)
@@ -119,14 +119,15 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     run = add("run", _run, "source lake", text, km)
-    run.add_argument("--timeout", type=float, help="seconds to wait for the source; default: no limit")
+    run.add_argument("--timeout", type=float, help="give up waiting after this many seconds")
     add("bronze", _bronze, "source bronze", text)
     add("silver", _silver, "bronze silver", km)
     add("explore", _explore, "source lake", text)
     add("quarantine", _quarantine, "source lake", text)
     ingest = add("ingest", _ingest, "landing silver checkpoint", text)
     ingest.add_argument("--once", action="store_true", help="handle the files present and stop")
-    add("backfill", _backfill, "archives silver").add_argument("--encoding", default=LEGACY_ENCODING)
+    backfill = add("backfill", _backfill, "archives silver")
+    backfill.add_argument("--encoding", default=LEGACY_ENCODING)
     add("merge", _merge, "feed silver")
     add("compact", _compact, "bronze")
     query = add("query", _query, "")

@@ -1,8 +1,8 @@
 """Independent DuckDB statements of what the queries return.
 
-A query's statement is `sql/<query name>.sql` beside its module. It is written for plainness, not for
-scale, and runs over the input tables registered under their names. It may use the views below, which
-are defined in `roadlake/sql/`.
+A query's statement is `sql/<query name>.sql` beside its module. It is written for plainness, not
+for scale, and runs over the input tables registered under their names. It may use the views below,
+which are defined in `roadlake/sql/`.
 """
 
 import inspect

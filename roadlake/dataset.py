@@ -22,7 +22,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
     """One of the input tables as a stream of its files, in batches of 256 GB by default."""
-    # A file stream needs a folder or a pattern. The pattern fits a single file and a folder of parts.
+    # A file stream needs a folder or a pattern. The pattern fits a single file and a folder of
+    # parts.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -16,8 +16,8 @@ Expressions = TypeVar("Expressions")
 def built_once(build: Callable[..., Expressions]) -> Callable[..., Expressions]:
     """Remember, per Spark application, the expressions that a function builds from its arguments.
 
-    Silver's expressions take thousands of calls into the JVM, which every query and every batch of a
-    stream would otherwise repeat.
+    Silver's expressions take thousands of calls into the JVM, which every query and every batch of
+    a stream would otherwise repeat.
     """
     cached = lru_cache(maxsize=32)(lambda _context, *arguments: build(*arguments))
 

@@ -1,7 +1,7 @@
 """Positions as points in space, binned into cubes, for searches by distance.
 
-The straight line between two positions grows with their great-circle distance, so a search can prune
-with plain boxes and has no special case at the poles or the date line. All lengths are in km.
+The straight line between two positions grows with their great-circle distance, so a search can
+prune with plain boxes and has no special case at the poles or the date line. All lengths are in km.
 """
 
 import math
@@ -50,9 +50,10 @@ def with_cubes_around(rows: DataFrame, name: str, side: float, reach: float) ->
     return rows.withColumn(name, cube).drop(*(f"_{axis}" for axis in AXES))
 
 
-def point_box() -> Column:
-    """A row's point as a box without extent."""
-    return F.struct(*(F.col(axis).alias(f"{end}_{axis}") for axis in AXES for end in ("min", "max")))
+def point_box(x: Column, y: Column, z: Column) -> Column:
+    """A point as a box without extent."""
+    point = zip(AXES, (x, y, z))
+    return F.struct(*(at.alias(f"{end}_{axis}") for axis, at in point for end in ("min", "max")))
 
 
 def bounding_box() -> Column:

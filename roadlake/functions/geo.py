@@ -43,7 +43,8 @@ def distance_km(
         return F.pow(F.sin(F.radians(as_column(end) - as_column(start)) / 2), 2)
 
     narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
-    central = haversine(latitude, other_latitude) + narrowing * haversine(longitude, other_longitude)
+    across = narrowing * haversine(longitude, other_longitude)
+    central = haversine(latitude, other_latitude) + across
     # Floating-point error can push antipodes just past the domain of the arc sine.
     central = F.when(central > 1, 1.0).otherwise(central)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(central))

@@ -46,25 +46,27 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that have an accident type, whatever else they lack."""
-    return rows.drop_incomplete(dataset.bronze(spark, data_dir), ["tipo_acidente"])
+    extract = dataset.extract(spark, data_dir)
+    return layers.to_bronze(rows.drop_incomplete(extract, ["tipo_acidente"], empty_is_missing=True))
 
 
 def filter_is_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that lack an accident type."""
-    return rows.rows_missing(dataset.bronze(spark, data_dir), "tipo_acidente")
+    extract = dataset.extract(spark, data_dir)
+    return layers.to_bronze(rows.rows_missing(extract, "tipo_acidente", empty_is_missing=True))
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows whose severity label is the placeholder."""
-    bronze = dataset.bronze(spark, data_dir)
-    return rows.rows_matching(bronze, "classificacao_acidente", PLACEHOLDER)
+    extract = dataset.extract(spark, data_dir)
+    return layers.to_bronze(rows.rows_matching(extract, "classificacao_acidente", PLACEHOLDER))
 
 
 def count_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that counts missing types and placeholder labels before and after cleaning."""
     bronze = dataset.bronze(spark, data_dir)
     flagged = bronze.withColumns(
-        {"complete": rows.has_no_null(bronze.columns), "was_na": severity.has_placeholder_label()}
+        {"complete": rows.has_values(bronze.columns), "was_na": severity.has_placeholder_label()}
     )
     complete, was_na = F.col("complete"), F.col("was_na")
     null_type = F.col("tipo_acidente").isNull()

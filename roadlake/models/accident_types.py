@@ -23,14 +23,16 @@ def predict_types(bronze: DataFrame, first_scored_year: int) -> DataFrame:
     """A `predicted_type`, learnt from the years before `first_scored_year`, for dated bronze rows.
 
     It covers the rows whose type is null or the placeholder and, so that its accuracy can be seen,
-    the later rows that have one. It is one of the commonest earlier types, or null if there is none.
+    the later rows that have one. It is one of the commonest earlier types, or null if there is
+    none.
     """
     rows = drop_incomplete(bronze, ["ano"]).withColumn("tokens", _tokens())
     is_known = F.coalesce(F.col("tipo_acidente") != PLACEHOLDER, F.lit(False))
     is_example = is_known & (F.col("ano") < first_scored_year)
     examples, scored = rows.where(is_example), rows.where(~is_example)
 
-    by_frequency = examples.groupBy("tipo_acidente").count().orderBy(F.desc("count"), "tipo_acidente")
+    frequencies = examples.groupBy("tipo_acidente").count()
+    by_frequency = frequencies.orderBy(F.desc("count"), "tipo_acidente")
     classes = [row.tipo_acidente for row in by_frequency.take(_MAX_CLASSES)]
     predicted = F.lit(None).cast("string")
     if classes:
@@ -38,7 +40,7 @@ def predict_types(bronze: DataFrame, first_scored_year: int) -> DataFrame:
         hasher = HashingTF(
             inputCol="tokens", outputCol="features", numFeatures=_HASHED_TOKENS, binary=True
         )
-        labelled = examples.select("tokens", label.cast("double").alias("label")).where("label >= 0")
+        labelled = examples.where(label >= 0).select("tokens", label.alias("label"))
         model = Pipeline(stages=[hasher, NaiveBayes(smoothing=0.01)]).fit(labelled)
         scored = model.transform(scored)
         predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))

@@ -1,8 +1,9 @@
 """Score how unusual each record is, to find faults that no rule names.
 
 A record is looked at in several facets, each a value within a context: its map square within its
-state, say. A facet's surprise is -log2 of the share of the context's records that have that value. The
-shares are plain counts, so scoring needs no training, and a score can be explained by its facets.
+state, say. A facet's surprise is -log2 of the share of the context's records that have that value.
+The shares are plain counts, so scoring needs no training, and a score can be explained by its
+facets.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ _UNUSED = ("horario", "br", "km", "condicao_tempo", "relato", "percentual_fatali
 
 
 def score_unusual(silver: DataFrame) -> DataFrame:
-    """Every silver row with its surprise in bits per facet, their sum, and the facet that stands out.
+    """Every silver row with its surprise in bits per facet, their sum, and the strongest facet.
 
     Each surprise is taken above the mean surprise of its context, so a context in which many values
     are common adds nothing. A `score` near 0 is ordinary; each further bit is twice as rare.
@@ -27,7 +28,8 @@ def score_unusual(silver: DataFrame) -> DataFrame:
     facets = _facets()
     keys = []
     for name, (context, value) in facets.items():
-        keys += [_key(name, context).alias(f"{name}_context"), _key(name, context + value).alias(name)]
+        keys.append(_key(name, context).alias(f"{name}_context"))
+        keys.append(_key(name, context + value).alias(name))
     rows = materialize(silver.drop(*_UNUSED), "records").select(*_SHOWN, *keys)
     surprises = materialize(_surprises(rows, list(facets)), "surprises")
 

@@ -1,8 +1,8 @@
 """Forecast each state's monthly accidents for a year from the years before it.
 
-A forecast is the state's yearly level times the month's share of the year. Growth and monthly shares
-are taken from all states together, because one state's months are too noisy. All three are medians
-over the years, so one abnormal year does not carry over.
+A forecast is the state's yearly level times the month's share of the year. Growth and monthly
+shares are taken from all states together, because one state's months are too noisy. All three are
+medians over the years, so one abnormal year does not carry over.
 """
 
 import numpy as np

@@ -65,7 +65,8 @@ def fit_logistic(
     commonest = by_term.agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "term")
     terms = [row.term for row in commonest.take(_MAX_TERMS)]
 
-    indicators = F.transform(F.lit(terms), lambda term: F.array_contains("terms", term).cast("double"))
+    is_present = F.transform(F.lit(terms), lambda term: F.array_contains("terms", term))
+    indicators = is_present.cast("array<double>")
     vectors = examples.select(
         array_to_vector(indicators).alias("features"),
         (F.array_position(F.lit(classes), F.col("class")) - 1).alias("label"),

@@ -24,7 +24,11 @@ def score_fatal_risk(silver: DataFrame, first_scored_year: int) -> DataFrame:
     is_fatal, is_recent = F.col("mortos") > 0, F.col("ano") >= first_scored_year
     model = fit_logistic(rows.where(~is_recent), _circumstances(), is_fatal, default=False)
     return rows.where(is_recent).select(
-        "id", "data_inversa", "uf", is_fatal.alias("is_fatal"), model.probability(True).alias("risk")
+        "id",
+        "data_inversa",
+        "uf",
+        is_fatal.alias("is_fatal"),
+        model.probability(True).alias("risk"),
     )
 
 
@@ -32,7 +36,8 @@ def predict_severity(typed: DataFrame, first_scored_year: int) -> DataFrame:
     """A `predicted_label` for typed but unrepaired rows, without using death or injury counts.
 
     It covers the rows with the placeholder label and, so that its accuracy can be seen, those from
-    `first_scored_year` on that have a proper one. With nothing to learn from it predicts no victims.
+    `first_scored_year` on that have a proper one. With nothing to learn from it predicts no
+    victims.
     """
     unaccounted = F.col("pessoas").cast("long") - F.col("ilesos") - F.col("ignorados")
     features = {**_circumstances(), "unaccounted": _limited(unaccounted)}

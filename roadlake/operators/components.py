@@ -1,9 +1,9 @@
 """Connected components of a graph, by repeated contraction.
 
 In each pass every batch of edges is first turned into stars, one around the root of each part that
-the batch connects on its own. A node then joins one of its roots at random, and the nodes that chose
-alike become one. That removes a constant share of the nodes whatever the graph's shape, so even a
-long chain takes logarithmically many passes, over ever smaller tables.
+the batch connects on its own. A node then joins one of its roots at random, and the nodes that
+chose alike become one. That removes a constant share of the nodes whatever the graph's shape, so
+even a long chain takes logarithmically many passes, over ever smaller tables.
 """
 
 from collections.abc import Iterator
@@ -56,7 +56,9 @@ def _stars(edges: DataFrame) -> DataFrame:
             yield pa.record_batch({"src": nodes[root], "dst": nodes})
 
     proper = edges.where(F.col("src") != F.col("dst"))
-    ordered = proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = proper.select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    )
     batched = ordered.distinct().sortWithinPartitions("src")
     return materialize(batched.mapInArrow(per_batch, batched.schema.toNullable()), "stars")
 

@@ -38,5 +38,4 @@ def deciding_messages(feed: DataFrame) -> DataFrame:
 
 def upserted_silver(messages: DataFrame) -> DataFrame:
     """The silver row and `update_id` of each message that is a complete upsert."""
-    records = messages.where(is_upsert()).withColumn("id", F.col("id").cast("string"))
-    return raw_to_silver(records.select(*STANDARD_FIELDS, "update_id"))
+    return raw_to_silver(messages.where(is_upsert()).select(*STANDARD_FIELDS, "update_id"))

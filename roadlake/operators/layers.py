@@ -4,12 +4,12 @@ Every step is a projection or a filter, so it needs no shuffle and serves batche
 alike. Columns that a step does not name pass through it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import all_of, as_column, built_once, compiled_apart
+from roadlake.functions.columns import built_once, compiled_apart
 from roadlake.functions.dates import year_of
 from roadlake.functions.geo import road_marker
 from roadlake.functions.parsing import (
@@ -21,15 +21,15 @@ from roadlake.functions.parsing import (
     to_int,
 )
 from roadlake.functions.severity import percentage, repair_severity
-from roadlake.operators.rows import drop_incomplete
+from roadlake.operators.rows import drop_incomplete, has_values
 from roadlake.schema import COORDINATE_FIELDS, INTEGER_FIELDS, STANDARD_FIELDS
 
 
 def normalise_records(raw: DataFrame) -> DataFrame:
     """Source records with empty text as null and the standard names in lower case."""
     names = [name.lower() if name.lower() in STANDARD_FIELDS else name for name in raw.columns]
-    renamed = raw.toDF(*names)
-    return renamed.withColumns(dict(_without_empty_text(_text_columns(renamed))))
+    texts = tuple(name for name, (_, kind) in zip(names, raw.dtypes) if kind == "string")
+    return raw.toDF(*names).withColumns(dict(_without_empty_text(texts)))
 
 
 def add_date_and_year(records: DataFrame) -> DataFrame:
@@ -89,17 +89,15 @@ def has_bad_date() -> Column:
     return empty_to_null("data_inversa").isNotNull() & parse_date("data_inversa").isNull()
 
 
-def is_complete_record(names: tuple[str, ...] = STANDARD_FIELDS) -> Column:
+def is_complete_record(names: Sequence[str] = STANDARD_FIELDS) -> Column:
     """Whether a source record has a valid date and text in all named fields. Never null."""
-    return F.coalesce(_all_filled(names), F.lit(False)) & parse_date("data_inversa").isNotNull()
+    return has_values(names, empty_is_missing=True) & parse_date("data_inversa").isNotNull()
 
 
 def complete_bronze(raw: DataFrame) -> DataFrame:
     """The rows of `drop_incomplete(to_bronze(raw))`, tested where a Parquet scan can do it."""
-    texts = _text_columns(raw)
-    others = [name for name in raw.columns if name not in texts]
-    dated = add_date_and_year(raw.where(_all_filled(texts)))
-    return drop_incomplete(dated, ["data_inversa", *others])
+    dated = add_date_and_year(drop_incomplete(raw, empty_is_missing=True))
+    return drop_incomplete(dated, ["data_inversa"])
 
 
 def raw_to_silver(raw: DataFrame, km_decimal_comma: bool = False) -> DataFrame:
@@ -118,20 +116,11 @@ def silver_on_roads(complete: DataFrame) -> DataFrame:
     return placed.withColumn("post", F.floor("marker").cast("int"))
 
 
-def _text_columns(rows: DataFrame) -> tuple[str, ...]:
-    return tuple(name for name, kind in rows.dtypes if kind == "string")
-
-
 @built_once
 def _without_empty_text(names: tuple[str, ...]) -> Mapping[str, Column]:
     return {name: empty_to_null(name) for name in names}
 
 
-@built_once
-def _all_filled(names: tuple[str, ...]) -> Column:
-    return all_of(as_column(name) != "" for name in names)
-
-
 @built_once
 def _repaired_label() -> Column:
     return repair_severity("classificacao_acidente", "mortos", "feridos_leves", "feridos_graves")

@@ -1,8 +1,9 @@
 """The exact nearest site within a radius, without comparing everything in a crowded place.
 
-It is a branch-and-bound search made of joins. A probe looks at the bounding boxes of the cubes around
-it and forgets each cube that cannot hold its nearest site. It compares itself with the sites of a
-remaining cube only if they are few; a crowded cube is cut into smaller ones and searched again.
+It is a branch-and-bound search made of joins. A probe measures its way to one site of each cube
+around it, and forgets the cubes whose bounding box is farther than the best of these. It compares
+itself with all sites of a remaining cube only if they are few; a crowded cube is cut into smaller
+ones and searched again.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from roadlake.operators.joins import join_lookup
 from roadlake.schema import COORDINATE_FIELDS
 from roadlake.workspace import materialize
 
-SITES_PER_LEAF = 128
+SITES_PER_LEAF = 256
 
 _CUTS_PER_AXIS = 4
 
@@ -32,14 +33,14 @@ def nearest_within(
 ) -> DataFrame:
     """For each position in `probes`, the nearest of the `sites` that have the same keys.
 
-    Both tables need the keys, `latitude` and `longitude`. Returns these for each distinct probe that
-    has a site within the radius, with that site's `label` (ties: the smallest) and `distance_km`.
+    Both tables need the keys, `latitude` and `longitude`. Returns these for each distinct probe
+    with a site within the radius, plus that site's `label` (ties: the smallest) and `distance_km`.
     """
     place = [*keys, *COORDINATE_FIELDS]
     reach = cubes.chord_km(radius_km) + cubes.SLACK_KM
     side = 2 * reach
 
-    probes = cubes.with_axes(probes.select(*place).distinct())
+    probes = cubes.with_axes(probes.select(*place).distinct()).withColumn("bound", F.lit(reach))
     visits = cubes.with_cubes_around(probes, "cube", side, reach)
     sites = _in_visited_cubes(cubes.with_axes(sites.select(*place, label)), visits, keys, side)
     sites = cubes.with_axes(sites.groupBy(*place).agg(F.min(label).alias(label)))
@@ -47,18 +48,19 @@ def nearest_within(
     matches = []
     while not matches or not visits.isEmpty():
         sites = materialize(sites, "sites")
-        visits = materialize(_descend(visits, sites, keys, side, reach), "visits")
+        visits = materialize(_descend(visits, sites, keys, side), "visits")
         side /= _CUTS_PER_AXIS
         is_leaf = (F.col("sites") <= leaf_size) | F.lit(side < cubes.SLACK_KM)
         matches.append(_compare(visits.where(is_leaf), sites, keys, label, side))
         visits = visits.where(~is_leaf).drop("sites")
         sites = _in_visited_cubes(sites, visits, keys, side)
 
+    # The first minimum needs no sort, and leaves few rows for the second, which does.
     return (
         reduce(DataFrame.union, matches)
-        .where(F.col("distance_km") <= radius_km)
         .groupBy(*place, label)
         .agg(F.min("distance_km").alias("distance_km"))
+        .where(F.col("distance_km") <= radius_km)
         .groupBy(*place)
         .agg(F.min(F.struct("distance_km", label)).alias("nearest"))
         .select(*place, f"nearest.{label}", "nearest.distance_km")
@@ -73,30 +75,27 @@ def _in_visited_cubes(
     return join_lookup(binned, visited, [*keys, "cube"], "left_semi").drop("cube")
 
 
-def _descend(
-    visits: DataFrame, sites: DataFrame, keys: Sequence[str], side: float, reach: float
-) -> DataFrame:
+def _descend(visits: DataFrame, sites: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
     """Replace each visited cube by those of its parts that may hold the probe's nearest site."""
-    parts = sites.groupBy(
-        *keys, cubes.cube_of(side).alias("cube"), cubes.cube_of(side / _CUTS_PER_AXIS).alias("part")
-    ).agg(F.count("*").alias("sites"), cubes.bounding_box().alias("box"))
-
-    probe, box = cubes.point_box(), F.col("box")
-    measured = join_lookup(visits, parts, [*keys, "cube"]).select(
-        *keys,
-        *COORDINATE_FIELDS,
-        *cubes.AXES,
-        F.col("part").alias("cube"),
-        "sites",
-        cubes.shortest_gap(probe, box).alias("at_least"),
-        cubes.longest_span(probe, box).alias("at_most"),
+    any_site = [F.min_by(axis, F.xxhash64(*COORDINATE_FIELDS)) for axis in cubes.AXES]
+    part = cubes.cube_of(side / _CUTS_PER_AXIS).alias("part")
+    parts = sites.groupBy(*keys, cubes.cube_of(side).alias("cube"), part).agg(
+        F.count("*").alias("sites"),
+        cubes.bounding_box().alias("box"),
+        cubes.point_box(*any_site).alias("any_site"),
     )
-    best = F.min("at_most").over(Window.partitionBy(*COORDINATE_FIELDS, *keys))
+
+    probe = cubes.point_box(*map(F.col, cubes.AXES))
+    is_promising = F.col("gap") <= F.col("bound")
+    to_site = cubes.longest_span(probe, F.col("any_site")) + cubes.SLACK_KM
     return (
-        measured.where(F.col("at_least") <= reach)
-        .withColumn("at_most", best)
-        .where(F.col("at_least") <= F.col("at_most") + cubes.SLACK_KM)
-        .drop("at_least", "at_most")
+        join_lookup(visits, parts, [*keys, "cube"])
+        .withColumn("gap", cubes.shortest_gap(probe, F.col("box")))
+        .where(is_promising)
+        .withColumns({"cube": F.col("part"), "bound": F.least("bound", to_site)})
+        .withColumn("bound", F.min("bound").over(Window.partitionBy(*COORDINATE_FIELDS, *keys)))
+        .where(is_promising)
+        .select(*visits.columns, "sites")
     )
 
 

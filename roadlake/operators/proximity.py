@@ -1,10 +1,10 @@
 """Links between events that are close in space and time, without listing all close pairs.
 
 Events are binned into cells so small that any two in one cell are close, and each is linked to its
-cell's smallest id. Two neighbouring cells need only one link, if any pair across them is close. Their
-bounding boxes usually tell. If not, a cell with few events is compared event by event, and two
-crowded cells are cut into smaller ones. The links connect the same ids as all close pairs would, but
-their number stays proportional to the events however densely these lie.
+cell's smallest id. Two neighbouring cells need only one link, if any pair across them is close.
+Their bounding boxes usually tell. If not, a cell with few events is compared event by event, and
+two crowded cells are cut into smaller ones. The links connect the same ids as all close pairs
+would, but their number stays proportional to the events however densely these lie.
 """
 
 import math
@@ -61,8 +61,8 @@ def proximity_links(
 ) -> DataFrame:
     """Links `src`, `dst` whose connected components are those of all close pairs of events.
 
-    `events` needs the keys, `id`, `second`, `latitude` and `longitude`, none of them null. It is read
-    more than once, so pass a stored table.
+    `events` needs the keys, `id`, `second`, `latitude` and `longitude`, none of them null. It is
+    read more than once, so pass a stored table.
     """
     side = (cubes.chord_km(close.km) - cubes.SLACK_KM) / math.sqrt(3)
     events = cubes.with_axes(events).withColumns(
@@ -112,8 +112,9 @@ def _described(cube: str) -> Column:
 def _neighbouring_cells(cells: DataFrame, close: Closeness, side: float) -> DataFrame:
     """The pairs of cells `a`, `b` that may hold a close pair, with the link they would make.
 
-    A cell lives in the block of its box's lowest corner and visits the blocks in which a neighbour's
-    corner can lie. A block holds a bounded number of cells, whatever the number of events.
+    A cell lives in the block of its box's lowest corner and visits the blocks in which a
+    neighbour's corner can lie. A block holds a bounded number of cells, whatever the number of
+    events.
     """
     cornered = cells.withColumns({axis: F.col(f"box.min_{axis}") for axis in cubes.AXES})
     block_side = side * _BLOCK_CELLS
@@ -178,7 +179,9 @@ def _compare_events(pairs: DataFrame, events: DataFrame, close: Closeness) -> Da
     return opened.where(close.in_time(a, b) & (distance <= close.km)).select(*_LINK).distinct()
 
 
-def _pairs_of_parts(pairs: DataFrame, events: DataFrame, close: Closeness, side: float) -> DataFrame:
+def _pairs_of_parts(
+    pairs: DataFrame, events: DataFrame, close: Closeness, side: float
+) -> DataFrame:
     """Only space is cut: within a time slot, the first and last second decide exactly."""
     parts = events.groupBy(*close.cell, cubes.cube_of(side).alias("part")).agg(*_extent())
     opened = _open_cells(pairs, parts.select(*close.cell, _described("part").alias("item")), close)

@@ -1,9 +1,9 @@
 """Exact quantiles per group, also for a group that is far too large for one task.
 
-Spark's exact `percentile` keeps every distinct value of a group in one task's memory. But a quantile
-does not change when the values outside a bracket around it are moved onto the bracket's ends. Large
-groups therefore get a bracket from a quantile sketch first, narrowed until few values lie inside it,
-and `percentile` sees their values clamped to it.
+Spark's exact `percentile` keeps every distinct value of a group in one task's memory. But a
+quantile does not change when the values outside a bracket around it are moved onto the bracket's
+ends. Large groups therefore get a bracket from a quantile sketch first, narrowed until few values
+lie inside it, and `percentile` sees their values clamped to it.
 """
 
 import math
@@ -18,8 +18,8 @@ from roadlake.workspace import materialize
 
 MAX_VALUES_PER_GROUP = 200_000
 
-# A pass cuts a bracket into `_STEPS` equally full steps, each cut being off by at most a twentieth of
-# a step, and keeps the step that holds the quantile and its two neighbours.
+# A pass cuts a bracket into `_STEPS` equally full steps, each cut being off by at most a twentieth
+# of a step, and keeps the step that holds the quantile and its two neighbours.
 _STEPS = 500
 _SKETCH_ACCURACY = 20 * _STEPS
 _SHRINKAGE = _STEPS / 3.2
@@ -95,7 +95,7 @@ def _narrow(
 
 
 def _summary(quantile: Quantile) -> Column:
-    """The cuts of the values inside the bracket, and the step between them that has the quantile."""
+    """The cuts of the values inside the bracket, and the step that holds the quantile."""
     value = F.col(quantile.column)
     inner_value = F.when((value > F.col(quantile.low)) & (value < F.col(quantile.high)), value)
     position = (F.count(value) - 1) * quantile.probability

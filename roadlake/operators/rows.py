@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import ColumnOrName, all_of, as_column
+from roadlake.functions.columns import ColumnOrName, all_of, as_column, built_once
 
 
 def select_columns(rows: DataFrame, *names: str) -> DataFrame:
@@ -13,19 +13,25 @@ def select_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*map(as_column, names))
 
 
-def has_no_null(names: Sequence[str]) -> Column:
-    """Whether all the named columns hold a value. Unlike in `dropna`, NaN is a value."""
-    return all_of(as_column(name).isNotNull() for name in names)
+def has_values(names: Sequence[str], empty_is_missing: bool = False) -> Column:
+    """Whether all the named columns hold a value. Never null.
 
+    Unlike in `dropna`, NaN is a value. With `empty_is_missing` empty text is none; testing source
+    text that way lets a Parquet scan do the work, which turning it into null first would not.
+    """
+    return _has_values(tuple(names), empty_is_missing)
 
-def drop_incomplete(rows: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop the rows with a null in any column, or in any column of `subset`."""
-    return rows.where(has_no_null(rows.columns if subset is None else subset))
 
+def drop_incomplete(
+    rows: DataFrame, subset: Sequence[str] | None = None, empty_is_missing: bool = False
+) -> DataFrame:
+    """Drop the rows that lack a value in any column, or in any column of `subset`."""
+    return rows.where(has_values(rows.columns if subset is None else subset, empty_is_missing))
 
-def rows_missing(rows: DataFrame, name: str) -> DataFrame:
-    """The rows in which a column is null."""
-    return rows.where(as_column(name).isNull())
+
+def rows_missing(rows: DataFrame, name: str, empty_is_missing: bool = False) -> DataFrame:
+    """The rows that lack a value in a column."""
+    return rows.where(~has_values([name], empty_is_missing))
 
 
 def rows_matching(rows: DataFrame, name: str, value: object) -> DataFrame:
@@ -52,3 +58,10 @@ def to_json_rows(rows: DataFrame) -> DataFrame:
     """Each row as one JSON object in the column `value`, without its null fields."""
     record = F.struct(*map(as_column, rows.columns))
     return rows.select(F.to_json(record, {"ignoreNullFields": "true"}).alias("value"))
+
+
+@built_once
+def _has_values(names: tuple[str, ...], empty_is_missing: bool) -> Column:
+    columns = [as_column(name) for name in names]
+    not_empty = [column.cast("string") != "" for column in columns] if empty_is_missing else []
+    return all_of([*(column.isNotNull() for column in columns), *not_empty])

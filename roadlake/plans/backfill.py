@@ -11,8 +11,8 @@ from roadlake.sources.tables import replace_partitions
 def backfill_years(archives: DataFrame, silver_path: str, encoding: str = LEGACY_ENCODING) -> None:
     """Replace each silver year in which an archive record survives cleaning by the archive's rows.
 
-    No year mixes the two sources, and the files of other years are untouched. The new rows depend on
-    the archives alone, so a stopped backfill is simply run again.
+    No year mixes the two sources, and the files of other years are untouched. The new rows depend
+    on the archives alone, so a stopped backfill is simply run again.
     """
     records = read_archives(archives, encoding).drop("archive_id")
     replace_partitions(raw_to_silver(records), silver_path, SILVER_PARTITIONS)

@@ -24,7 +24,8 @@ def compact_bronze_table(
     """Rewrite the bronze partitions whose files are on average below half the target size.
 
     Rows do not change, and partitions that are already compact are not touched. A stop loses no row
-    and a rerun finishes the work. Returns `row_count`, `files_before` and `files_after` per partition.
+    and a rerun finishes the work. Returns `row_count`, `files_before` and `files_after` per
+    partition.
     """
     keys = BRONZE_PARTITIONS
     finish_rewrites(spark, path, keys)
@@ -49,7 +50,7 @@ def compact_bronze_table(
         .agg(F.count("*").alias("row_count"), F.countDistinct("_metadata.file_path").alias("after"))
     )
     return join_lookup(after, before, keys).select(
-        *keys, "row_count", F.col("files").alias("files_before"), F.col("after").alias("files_after")
+        *keys, "row_count", files.alias("files_before"), F.col("after").alias("files_after")
     )
 
 

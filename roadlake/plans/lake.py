@@ -76,7 +76,8 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 def read_bronze_partition(spark: SparkSession, path: str, year: int, state: str) -> DataFrame:
     """The bronze rows of one year and state. If they exist, no other partition is even listed."""
     year_path = f"{path}/ano={year}"
-    folders = {unquote(name): f"{year_path}/{name}" for name in storage.list_names(spark, year_path)}
+    names = storage.list_names(spark, year_path)
+    folders = {unquote(name): f"{year_path}/{name}" for name in names}
     rows = _read_layer(spark, path, BRONZE_PARTITIONS, folders.get(f"uf={state}"))
     return rows.where((F.col("ano") == year) & (F.col("uf") == state))
 

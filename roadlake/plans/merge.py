@@ -49,5 +49,5 @@ def _not_yet_applied(messages: DataFrame, stored: DataFrame) -> DataFrame:
     applied = stored.where(F.col("update_id").isNotNull()).select(
         F.col("id").alias("applied_id"), F.col("update_id").alias("applied_update")
     )
-    outdated = (F.col("id") == F.col("applied_id")) & (F.col("update_id") <= F.col("applied_update"))
+    outdated = [F.col("id") == F.col("applied_id"), F.col("update_id") <= F.col("applied_update")]
     return messages.join(applied, outdated, "left_anti")

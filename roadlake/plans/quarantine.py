@@ -15,7 +15,7 @@ from roadlake.sources.tables import write_table
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The records that do not reach silver, as text, with `missing_columns` and `bad_date`."""
-    rejected = normalise_records(raw.where(~is_complete_record(tuple(raw.columns))))
+    rejected = normalise_records(raw.where(~is_complete_record(raw.columns)))
     missing = names_where({name: as_column(name).isNull() for name in rejected.columns})
     return rejected.withColumns({"missing_columns": missing, "bad_date": has_bad_date()})
 

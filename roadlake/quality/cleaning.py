@@ -13,13 +13,13 @@ from roadlake.functions.severity import (
     without_accent,
 )
 from roadlake.operators.layers import conversions
-from roadlake.operators.rows import has_no_null
+from roadlake.operators.rows import has_values
 from roadlake.schema import BRONZE_PARTITIONS, COUNT_FIELDS, PLACEHOLDER
 
 
 def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Per year and state, how many rows and deaths reach silver and how many are dropped."""
-    flagged = bronze.withColumns({"kept": has_no_null(bronze.columns), "deaths": to_int("mortos")})
+    flagged = bronze.withColumns({"kept": has_values(bronze.columns), "deaths": to_int("mortos")})
     kept, deaths = F.col("kept"), F.col("deaths")
     return flagged.groupBy(*BRONZE_PARTITIONS).agg(
         F.count("*").alias("bronze_rows"),
@@ -90,8 +90,8 @@ def contradictory_counts(silver: DataFrame) -> DataFrame:
     smallest, zero = F.least(*count.values()), F.lit(0).cast("long")
 
     def failure(name: str, stated: Column, expected: Column, failed: Column) -> Column:
-        details = F.lit(name).alias("check_name"), stated.alias("stated"), expected.alias("expected")
-        return F.when(failed, F.struct(*details))
+        details = stated.alias("stated"), expected.alias("expected")
+        return F.when(failed, F.struct(F.lit(name).alias("check_name"), *details))
 
     stated_injured, stated_people, deaths = count["feridos"], count["pessoas"], count["mortos"]
     failures = F.array(

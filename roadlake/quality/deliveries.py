@@ -1,4 +1,4 @@
-"""Audits of what the source delivers: the landing files, and how late the feed reports accidents."""
+"""Audits of what the source delivers: the landing files, and how late the feed reports."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ def copied_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def column_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per header name in the listed files: since when it comes and how often it is filled."""
+    """One row per header name in the listed files: since when it comes and how well filled."""
     # Most lines of a file fill the same fields, so lines are counted by that pattern first.
     pattern = F.transform(split_fields("line_text"), lambda field: field != "").alias("pattern")
     patterns = lines.where(has_content("line_text")).groupBy("file_id", pattern).count()
@@ -133,5 +133,7 @@ def _header_status(names: Column) -> Column:
 
 def _sharing_a_digest(digests: DataFrame) -> DataFrame:
     """The files whose `digest` another file has too, with the smallest such id as `copy_of`."""
-    groups = digests.groupBy("digest").agg(F.min("file_id").alias("copy_of"), F.count("*").alias("n"))
-    return join_lookup(digests, groups.where(F.col("n") > 1), ["digest"])
+    groups = digests.groupBy("digest").agg(
+        F.min("file_id").alias("copy_of"), F.count("*").alias("files")
+    )
+    return join_lookup(digests, groups.where(F.col("files") > 1), ["digest"])

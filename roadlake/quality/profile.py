@@ -47,7 +47,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 
 def standard_spellings(silver: DataFrame, names: Sequence[str] = SPELT_FIELDS) -> DataFrame:
-    """Map each spelling to the commonest one that differs from it only in case, accents or spaces."""
+    """Map each spelling to the commonest that differs from it only in case, accents or spaces."""
     spellings = count_values(silver, names).withColumnsRenamed(
         {"value": "spelling", "count": "accidents"}
     )

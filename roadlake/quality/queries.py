@@ -7,7 +7,7 @@ from roadlake.quality import cleaning, deliveries, profile, versions
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, placeholder, distinct, longest and commonest values of each column of the extract."""
+    """Missing, placeholder, distinct, longest and commonest values of each source column."""
     return profile.profile_columns(dataset.extract(spark, data_dir))
 
 

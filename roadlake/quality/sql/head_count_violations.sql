@@ -11,7 +11,9 @@ WITH checks AS (
 )
 SELECT * FROM checks WHERE stated <> expected
 UNION ALL
-SELECT id, data_inversa, uf, 'deaths_over_people', mortos, pessoas FROM silver WHERE mortos > pessoas
+SELECT id, data_inversa, uf, 'deaths_over_people', mortos, pessoas
+FROM silver
+WHERE mortos > pessoas
 UNION ALL
 SELECT
     id, data_inversa, uf, 'negative_count',

@@ -54,7 +54,8 @@ def version_history(feed: DataFrame) -> DataFrame:
     ).dropDuplicates(["update_id"])
     earlier = records.select(F.col("update_id").alias("previous"), F.col("record").alias("earlier"))
 
-    # A first version is set against itself, which shows no change and leaves no null key to pile up.
+    # A first version is set against itself, which shows no change and leaves no null key to pile
+    # up.
     linked = records.join(links, "update_id")
     compared = linked.withColumn("previous", F.coalesce("previous", "update_id")).join(
         earlier, "previous"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.columns import sum_or_zero
 from roadlake.functions.geo import ROAD
 from roadlake.functions.severity import tally
-from roadlake.operators.rows import has_no_null
+from roadlake.operators.rows import has_values
 from roadlake.schema import COORDINATE_FIELDS
 
 SAMPLED_COLUMNS = ("id", "data_inversa", "horario", "tipo_acidente", "classificacao_acidente")
@@ -20,7 +20,7 @@ def estimate_distinct(silver: DataFrame) -> DataFrame:
 
     The total merges the yearly sketches, so the rows are read once and only sketches are shuffled.
     """
-    position = F.when(has_no_null(COORDINATE_FIELDS), F.xxhash64(*COORDINATE_FIELDS))
+    position = F.when(has_values(COORDINATE_FIELDS), F.xxhash64(*COORDINATE_FIELDS))
     counted = {
         "approx_ids": F.col("id"),
         "approx_positions": position,
@@ -45,7 +45,9 @@ def marker_quartiles(on_roads: DataFrame, rank_error: float = 0.001) -> DataFram
     quartiles = F.percentile_approx("marker", [0.25, 0.5, 0.75], round(1 / rank_error))
     return on_roads.groupBy(*ROAD).agg(
         *tally("accidents"),
-        *(quartiles[index].alias(name) for index, name in enumerate(["km_p25", "km_p50", "km_p75"])),
+        quartiles[0].alias("km_p25"),
+        quartiles[1].alias("km_p50"),
+        quartiles[2].alias("km_p75"),
     )
 
 
@@ -66,9 +68,9 @@ def stratified_sample(silver: DataFrame, size: int = 20, seed: int = 0) -> DataF
     """Draw `size` rows of each year and state without replacement, numbered by `draw_no`.
 
     Every row waits a random time and the first to come are drawn. The times are hashes of the row's
-    values, so the same seed draws the same rows however the table is ordered or split. Equal rows are
-    counted instead and given the first times of that many independent waits, which keeps every copy's
-    chance equal to that of any other row.
+    values, so the same seed draws the same rows however the table is ordered or split. Equal rows
+    are counted instead and given the first times of that many independent waits, which keeps every
+    copy's chance equal to that of any other row.
     """
     stratum = ("ano", "uf")
     groups = silver.groupBy(*stratum, *SAMPLED_COLUMNS).agg(F.count("*").alias("copies"))
@@ -81,7 +83,8 @@ def stratified_sample(silver: DataFrame, size: int = 20, seed: int = 0) -> DataF
     waits = (
         groups.withColumn("row_hash", F.xxhash64(F.lit(seed), *stratum, *SAMPLED_COLUMNS))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("wait", F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), after_next_copy))
+        .withColumn("copies_so_far", F.sequence(F.lit(1), "copy_no"))
+        .withColumn("wait", F.aggregate("copies_so_far", F.lit(0.0), after_next_copy))
     )
     # Spark keeps only each task's first `size` rows of a stratum before this window's shuffle.
     by_wait = Window.partitionBy(*stratum).orderBy("wait", *SAMPLED_COLUMNS)

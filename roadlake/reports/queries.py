@@ -42,7 +42,7 @@ def worst_accidents_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's monthly accidents against the year before, with the year's running death toll."""
+    """Each state's monthly accidents against the year before, with the running death toll."""
     return trends.monthly_trend(dataset.silver(spark, data_dir))
 
 

@@ -15,7 +15,8 @@ def deadliest_roads(silver: DataFrame, places: int = 10) -> DataFrame:
     ranking = Window.partitionBy("ano").orderBy(F.desc("deaths"), F.desc("accidents"), *ROAD)
     year_before = Window.partitionBy(*ROAD).orderBy("ano").rangeBetween(-1, -1)
     return (
-        roads.select("ano", F.row_number().over(ranking).alias("place"), *ROAD, "accidents", "deaths")
+        roads.withColumn("place", F.row_number().over(ranking))
+        .select("ano", "place", *ROAD, "accidents", "deaths")
         .withColumn("previous_place", F.max("place").over(year_before))
         .where(F.col("place") <= places)
     )
@@ -24,8 +25,8 @@ def deadliest_roads(silver: DataFrame, places: int = 10) -> DataFrame:
 def gravest_accidents(silver: DataFrame, places: int = 5) -> DataFrame:
     """Each state's and year's fatal accidents with the most dead, then injured; ties share a place.
 
-    Places are worked out from the number of accidents at each level of gravity. Ranking the accidents
-    themselves would pull them all into one task whenever most of them tie.
+    Places are worked out from the number of accidents at each level of gravity. Ranking the
+    accidents themselves would pull them all into one task whenever most of them tie.
     """
     details = ("id", "data_inversa", "br", "mortos", "feridos", "percentual_fatalidades")
     accidents = silver.where(F.col("mortos") > 0).select("ano", "uf", *details).distinct()

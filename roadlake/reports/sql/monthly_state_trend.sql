@@ -3,7 +3,9 @@ WITH counted AS (
     FROM silver
     GROUP BY ALL
 ),
-months AS (SELECT uf, ano, unnest(range(1, 13)) AS month_no FROM (SELECT DISTINCT uf, ano FROM counted))
+months AS (
+    SELECT uf, ano, unnest(range(1, 13)) AS month_no FROM (SELECT DISTINCT uf, ano FROM counted)
+)
 SELECT
     m.uf,
     make_date(m.ano, m.month_no, 1) AS month_start,

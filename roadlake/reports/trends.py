@@ -50,7 +50,9 @@ def spike_days(
     """
     days = silver.groupBy("uf", "data_inversa").agg(*tally("accidents"))
     baseline = (
-        Window.partitionBy("uf").orderBy(F.unix_date("data_inversa")).rangeBetween(-baseline_days, -1)
+        Window.partitionBy("uf")
+        .orderBy(F.unix_date("data_inversa"))
+        .rangeBetween(-baseline_days, -1)
     )
     count = F.col("accidents").cast("decimal(15,0)")
     days = days.withColumns(
@@ -60,8 +62,8 @@ def spike_days(
     total = F.col("total")
     excess = baseline_days * count - total
     variance = baseline_days * F.col("squares") - total * total
-    is_spike = (count >= min_accidents) & (excess > 0) & (excess * excess > deviations**2 * variance)
-    return days.where((total > 0) & is_spike).select(
+    is_spike = (excess > 0) & (excess * excess > deviations**2 * variance)
+    return days.where((count >= min_accidents) & (total > 0) & is_spike).select(
         "uf",
         "data_inversa",
         "accidents",

@@ -23,7 +23,7 @@ def has_content(line: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a line, without their enclosing quotes. A trailing separator starts one more."""
+    """The fields of a line, without enclosing quotes. A trailing separator starts one more."""
     line = as_column(line)
     # A line holds no line break, so one can stand for each separator that no quotes protect.
     broken = F.regexp_replace(F.concat(F.lit(SEPARATOR), line), _FIELD, "\n$1$2")

@@ -39,7 +39,7 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that a small partition becomes one file and a hot one is written by many tasks.
+    """Shuffle rows so that a small partition becomes one file and a hot one gets many writers.
 
     Without it every task writes a file into every partition that it holds a row of.
     """
@@ -80,8 +80,8 @@ def rewrite_partitions(
     """Replace partitions by rows derived from them, such that a stop at any point loses nothing.
 
     Spark replaces a partition by deleting it and then moving the new files in. The rows are
-    therefore staged inside the table's folder first. Call `finish_rewrites` before reading the table
-    to complete whatever a stopped run left staged.
+    therefore staged inside the table's folder first. Call `finish_rewrites` before reading the
+    table to complete whatever a stopped run left staged.
 
     `scope` lists values of an integer partition column that end up empty if `rows` has none for
     them. `arrange` lays the staged rows out in tasks, and so in files, as they are published.
@@ -135,8 +135,8 @@ def _write_empty_partition(like: DataFrame, folder: str, partition_by: Sequence[
 def _even_scan_tasks(spark: SparkSession) -> AbstractContextManager:
     """Pack the files that a write reads into tasks by their real size, unless the caller has a say.
 
-    By default Spark adds 4 MB to each file and packs the largest first. Bronze files are very uneven,
-    so one task would get all the big states.
+    By default Spark adds 4 MB to each file and packs the largest first. Bronze files are very
+    uneven, so one task would get all the big states.
     """
     return tuned(spark, _OPEN_COST_SETTING, spark.conf.get(_OPEN_COST_SETTING, "64k"))
 

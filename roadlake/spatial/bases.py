@@ -33,13 +33,15 @@ Site = tuple[float, float]
 def place_bases(silver: DataFrame, bases: int = 50, seed: int = 0) -> DataFrame:
     """Sites with the `accidents` nearest to each and the sum of their `squared_error` in degrees.
 
-    Every site serves at least one accident and lies within 0.1 degrees of the mean position of those
-    it serves. There are fewer sites only if there are fewer positions. A rerun gives the same sites.
+    Every site serves at least one accident and lies within 0.1 degrees of the mean position of
+    those it serves. There are fewer sites only if there are fewer positions. A rerun gives the same
+    sites.
     """
     positions = silver.select(*COORDINATE_FIELDS)
     for name, limits in SERVICE_AREA.items():
         positions = positions.where(F.col(name).between(*limits))
-    # Knowing that there are no nulls halves the code Spark generates for the distances to all sites.
+    # Knowing that there are no nulls halves the code Spark generates for the distances to all
+    # sites.
     positions = drop_incomplete(materialize(positions, "positions"))
 
     (variance,) = positions.agg(F.var_pop("latitude") + F.var_pop("longitude")).first()
@@ -58,9 +60,11 @@ def place_bases(silver: DataFrame, bases: int = 50, seed: int = 0) -> DataFrame:
 
 
 def _cluster_grid(positions: DataFrame, bases: int, spread: float, seed: int) -> list[Site]:
-    """The cell size is a power of two, so the weighted sums are exact in whatever order they add."""
+    """The cell size is a power of two, so the weighted sums are exact in any order."""
     step = 2.0 ** math.floor(math.log2(spread / _CELLS_PER_SPREAD))
-    centre = [((F.floor(F.col(name) / step) + 0.5) * step).alias(name) for name in COORDINATE_FIELDS]
+    centre = [
+        ((F.floor(F.col(name) / step) + 0.5) * step).alias(name) for name in COORDINATE_FIELDS
+    ]
     grid = (
         positions.groupBy(*centre)
         .count()
@@ -68,7 +72,8 @@ def _cluster_grid(positions: DataFrame, bases: int, spread: float, seed: int) ->
         .sortWithinPartitions(*COORDINATE_FIELDS)
         .select(array_to_vector(F.array(*COORDINATE_FIELDS)).alias("features"), "count")
     )
-    model = KMeans(k=bases, weightCol="count", seed=seed, tol=step / 2, maxIter=_MAX_PASSES).fit(grid)
+    k_means = KMeans(k=bases, weightCol="count", seed=seed, tol=step / 2, maxIter=_MAX_PASSES)
+    model = k_means.fit(grid)
     return list({tuple(centre.tolist()) for centre in model.clusterCenters()})
 
 

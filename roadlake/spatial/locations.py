@@ -60,7 +60,7 @@ def estimate_coordinates(on_roads: DataFrame, within_posts: int = 5) -> DataFram
 
 
 def suggest_highways(silver: DataFrame, radius_km: float = 1.0) -> DataFrame:
-    """Each located row without a highway, with that of its state's nearest accident that has one."""
+    """Each located row without a highway, with that of the nearest accident in its state."""
     place = ("uf", *COORDINATE_FIELDS)
     located = materialize(silver.where(is_located()).select("id", *place, "br"), "located")
     unknown = rows_missing(located, "br").drop("br")
@@ -69,7 +69,7 @@ def suggest_highways(silver: DataFrame, radius_km: float = 1.0) -> DataFrame:
 
 
 def group_double_reports(silver: DataFrame, close: Closeness = SAME_ACCIDENT) -> DataFrame:
-    """Each id that was reported close to another, with the group that chains of such reports form."""
+    """Each id reported close to another, with the group that chains of such reports form."""
     events = drop_incomplete(silver.where(is_located()), ["id", "data_horario"]).select(
         *close.keys, "id", F.unix_seconds("data_horario").alias("second"), *COORDINATE_FIELDS
     )

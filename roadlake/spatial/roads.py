@@ -17,7 +17,9 @@ def worst_stretches(on_roads: DataFrame, length_km: int = 5, places: int = 10) -
     A stretch starts at every post that has an accident. It is listed only if no overlapping stretch
     ranks before it. The windows run over a road's posts, of which there are at most 10,000.
     """
-    posts = on_roads.groupBy(*ROAD, F.col("post").alias("from_km")).agg(*tally("accidents", "deaths"))
+    posts = on_roads.groupBy(*ROAD, F.col("post").alias("from_km")).agg(
+        *tally("accidents", "deaths")
+    )
     along = Window.partitionBy(*ROAD).orderBy("from_km")
     covered = along.rangeBetween(0, length_km - 1)
     overlapping = along.rangeBetween(1 - length_km, length_km - 1)
@@ -36,7 +38,8 @@ def recent_road_history(silver: DataFrame, days: int = 30) -> DataFrame:
     """For each accident, its road's last fatal accident and its accidents in the last `days`.
 
     Only strictly earlier accidents count. The history is worked out once per road and second, in
-    blocks of `days`, so a busy road is spread over time and no window outgrows the seconds of a block.
+    blocks of `days`, so a busy road is spread over time and no window outgrows the seconds of a
+    block.
     """
     rows = drop_incomplete(silver, ["br", "data_horario"]).select(
         "id", *ROAD, F.unix_seconds("data_horario").alias("second"), "mortos"

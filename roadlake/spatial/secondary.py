@@ -1,9 +1,9 @@
 """Accidents that follow another one closely in time at the same place on the road.
 
 Pairing each report with its forerunners would be quadratic at a busy place. Instead every report is
-made visible at the posts around it, and one sweep through time per post keeps a running count of the
-ids in view and remembers the latest of them. The sweep sees one row per second and covers one block
-of time, so its size does not depend on how many accidents a place has.
+made visible at the posts around it, and one sweep through time per post keeps a running count of
+the ids in view and remembers the latest of them. The sweep sees one row per second and covers one
+block of time, so its size does not depend on how many accidents a place has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,7 +66,8 @@ def _promising_sweeps(reports: DataFrame, within_posts: int) -> DataFrame:
         F.min("second").alias("first_seen"),
         F.max(F.when(F.col("is_own"), F.col("second"))).alias("last_own"),
     )
-    near = Window.partitionBy("block", *ROAD).orderBy("post").rangeBetween(-within_posts, within_posts)
+    along = Window.partitionBy("block", *ROAD).orderBy("post")
+    near = along.rangeBetween(-within_posts, within_posts)
     two_ids = F.min("min_id").over(near) < F.max("max_id").over(near)
     anything_earlier = F.min("first_seen").over(near) < F.col("last_own")
     return posts.withColumn("promising", two_ids & anything_earlier).where("promising")
@@ -107,7 +108,8 @@ def _sweep(sightings: DataFrame) -> DataFrame:
     That is the number of `ids_in_view`, the `latest` sighting, and the latest one of any other id,
     the `runner_up`, for a report that finds its own id to be the latest.
     """
-    earlier = Window.partitionBy(*_SWEEP).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*_SWEEP).orderBy("second")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def sighting_of(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct("second", F.col(name).alias("id")))
@@ -119,16 +121,17 @@ def _sweep(sightings: DataFrame) -> DataFrame:
         }
     )
     displaced = F.when(F.col("latest.id") != F.col("smallest_id"), F.col("latest"))
-    runner_up = F.last(F.coalesce(sighting_of("next_id"), displaced), ignorenulls=True).over(earlier)
+    new_runner_up = F.coalesce(sighting_of("next_id"), displaced)
+    runner_up = F.last(new_runner_up, ignorenulls=True).over(earlier)
     return drop_incomplete(swept, ["smallest_id"]).select(
         *_SWEEP, "second", "ids_in_view", "latest", runner_up.alias("runner_up")
     )
 
 
 def _seconds(sightings: DataFrame) -> DataFrame:
-    """Per sweep and second: the net `change` of the ids in view and the two smallest ids sighted."""
+    """Per sweep and second: the net `change` of the ids in view and the two smallest sighted."""
     arrivals = sightings.select(*_SWEEP, "second", F.lit(1).alias("change"))
-    departures = sightings.select(*_SWEEP, F.col("leaves").alias("second"), F.lit(-1).alias("change"))
+    departures = sightings.select(*_SWEEP, "leaves", F.lit(-1))
     # Spark keeps only each task's two smallest ids of a second before this window's shuffle.
     by_id = Window.partitionBy(*_SWEEP, "second").orderBy("id")
     smallest = sightings.select(*_SWEEP, "second", "id", F.row_number().over(by_id).alias("rank"))

@@ -5,7 +5,8 @@ FROM (
     FROM (
         SELECT
             archive_id,
-            [chr(('0x' || x)::INTEGER) FOR x IN regexp_extract_all(hex(file_bytes), '..')] AS characters
+            [chr(('0x' || x)::INTEGER) FOR x IN regexp_extract_all(hex(file_bytes), '..')]
+                AS characters
         FROM $source
     )
 )

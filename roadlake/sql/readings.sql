@@ -1,4 +1,4 @@
--- Each record's text with empty fields as null, whether it is complete, and its silver row as `typed`.
+-- Each record's text with empty fields as null, whether it is complete, and its silver row `typed`.
 WITH texts AS (
     SELECT * REPLACE (
         nullif(id, '') AS id,

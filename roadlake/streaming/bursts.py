@@ -1,7 +1,7 @@
 """Bursts of accidents on one section of road, kept current however late records arrive.
 
-Spark's session windows need a watermark to let go of state, and would keep all ids of a burst in one
-row. Two tables hold the state instead:
+Spark's session windows need a watermark to let go of state, and would keep all ids of a burst in
+one row. Two tables hold the state instead:
 
 - `reports`, one folder per batch: the reports of each id per section and time slot;
 - `runs`, by the year in which they end: every chain of reports, also of a single id.
@@ -123,7 +123,8 @@ def _merge_intervals(runs: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _recount(runs: DataFrame, reports: DataFrame) -> DataFrame:
     run = (*_SECTION, "first_at", "last_at")
-    slots = runs.select(*run, F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot"))
+    covered = F.sequence(_slot("first_at"), _slot("last_at"))
+    slots = runs.select(*run, F.explode(covered).alias("slot"))
     return (
         join_lookup(reports.drop("first_at", "last_at"), slots, ["slot", *_SECTION])
         .groupBy(*run)

@@ -37,4 +37,5 @@ def ingest_stream(
         .csv(landing_dir)
     )
     writer = raw_to_silver(records).writeStream.format("parquet").partitionBy(*SILVER_PARTITIONS)
-    return start(writer.options(path=silver_path, compression=COMPRESSION), checkpoint, available_now)
+    writer = writer.options(path=silver_path, compression=COMPRESSION)
+    return start(writer, checkpoint, available_now)

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from roadlake.operators.feed import identified, is_upsert, latest_versions, upserted_silver
 from roadlake.operators.layers import is_complete_record
-from roadlake.schema import DETAIL_FIELDS, FEED_SCHEMA, SILVER_SCHEMA
+from roadlake.schema import FEED_SCHEMA, SILVER_SCHEMA
 from roadlake.sources import tables
 from roadlake.streaming.sinks import start_batches
 
@@ -33,13 +33,13 @@ _STORED_SCHEMA = StructType(
 def track_current_records(
     feed: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the table at the highest `update_id` of each accident, in whatever order versions come."""
+    """Keep the table at each accident's highest `update_id`, in whatever order versions come."""
     messages = identified(feed)
     return start_batches(messages, lambda batch: _apply(batch, path), checkpoint, available_now)
 
 
 def read_current_records(spark: SparkSession, path: str) -> DataFrame:
-    """The silver columns and `update_id` of the accidents whose last message is a complete upsert."""
+    """The silver row and `update_id` of each accident whose last message is a complete upsert."""
     stored = tables.read_table(spark, path, _STORED_SCHEMA)
     return stored.where(~F.col("withdrawn")).drop("withdrawn", "id_block")
 
@@ -48,7 +48,7 @@ def _apply(messages: DataFrame, path: str) -> None:
     spark = messages.sparkSession
     id_block = F.shiftright("id", _BLOCK_BITS)
     records = upserted_silver(messages).withColumn("withdrawn", F.lit(False))
-    withdrawals = messages.where(~(is_upsert() & is_complete_record(DETAIL_FIELDS))).select(
+    withdrawals = messages.where(~(is_upsert() & is_complete_record())).select(
         "id", "update_id", F.lit(True).alias("withdrawn")
     )
     versions = records.unionByName(withdrawals, allowMissingColumns=True)

@@ -23,7 +23,7 @@ _SNAPSHOT_PARTITIONS = 8
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Handle the input that is there and stop or, without `available_now`, keep polling for more."""
+    """Handle the input that is there and stop or, without `available_now`, keep polling."""
     trigger = {"availableNow": True} if available_now else {"processingTime": POLL_INTERVAL}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

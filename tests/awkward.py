@@ -1,6 +1,7 @@
 """A small data set that is dirty and crowded on purpose. All of it is made up for the tests.
 
-A third of its accidents share one place, few ids and one night, so ties, chains and limits are common.
+A third of its accidents share one place, few ids and one night, so ties, chains and limits are
+common.
 """
 
 import datetime
@@ -149,6 +150,6 @@ def _archives(rng: random.Random) -> list[dict]:
         "",
     ]
     return [
-        {"archive_id": number, "file_name": "old.csv", "file_bytes": text.encode("latin-1", "ignore")}
+        {"archive_id": number, "file_name": "a.csv", "file_bytes": text.encode("latin-1", "ignore")}
         for number, text in enumerate(contents)
     ]

@@ -17,8 +17,9 @@ def roadlake(spark):
 
 def test_a_lake_is_built_backfilled_merged_and_compacted(spark, roadlake, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
-    source = write_file(tmp_path / "new.csv", [record(id=1, km="7,5"), record(id=2)], encoding="latin-1")
-    write_file(tmp_path / "old" / "a.csv", [record(id=3, data_inversa="01/01/2019")], encoding="latin-1")
+    new, old = [record(id=1, km="7,5"), record(id=2)], [record(id=3, data_inversa="01/01/2019")]
+    source = write_file(tmp_path / "new.csv", new, encoding="latin-1")
+    write_file(tmp_path / "old" / "a.csv", old, encoding="latin-1")
     pq.write_table(arrow_table([delete(1, 2)], FEED_SCHEMA), tmp_path / "feed.parquet")
 
     roadlake("run", source, lake.root, "--encoding", "ISO-8859-1", "--km-decimal-comma")

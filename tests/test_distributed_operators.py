@@ -33,7 +33,8 @@ def scatter(rng, count: int, degrees: float) -> pd.DataFrame:
         spread = degrees * rng.choice([1, 0.1], count)
         latitudes = np.minimum(rng.normal(latitude, spread), 90).round(5)
         longitudes = rng.normal(longitude, spread / math.cos(math.radians(latitude))).round(5)
-        clouds.append(pd.DataFrame({"latitude": latitudes, "longitude": (longitudes + 180) % 360 - 180}))
+        longitudes = (longitudes + 180) % 360 - 180
+        clouds.append(pd.DataFrame({"latitude": latitudes, "longitude": longitudes}))
     return pd.concat(clouds, ignore_index=True)
 
 
@@ -99,7 +100,8 @@ def test_numbering_continues_across_slices(spark, many_tasks):
     expected = []
     for key, group in table.groupby("key"):
         values = [None, *sorted(group["order"]), None]
-        expected += [(key, values[n], n, values[n - 1], values[n + 1]) for n in range(1, len(group) + 1)]
+        for n in range(1, len(group) + 1):
+            expected.append((key, values[n], n, values[n - 1], values[n + 1]))
     assert sorted_rows(number_in_order(stored(spark, table), "key", "order")) == expected
 
 
@@ -137,7 +139,9 @@ def test_the_nearest_site_is_found_in_crowds_and_at_the_edges_of_the_map(spark):
     assert found == expected
 
 
-@pytest.mark.parametrize(("degrees", "seconds", "leaf_size"), [(0.015, 1_800, 1), (0.004, 90_000, 8)])
+@pytest.mark.parametrize(
+    ("degrees", "seconds", "leaf_size"), [(0.015, 1_800, 1), (0.004, 90_000, 8)]
+)
 def test_links_connect_the_same_ids_as_all_close_pairs(spark, degrees, seconds, leaf_size):
     rng = np.random.default_rng(5)
     events = scatter(rng, 500, degrees)

@@ -7,7 +7,7 @@ import pytest
 
 from roadlake import dataset
 from roadlake.reports import queries
-from roadlake.reports.estimates import estimate_distinct, stratified_sample
+from roadlake.reports.estimates import SAMPLED_COLUMNS, estimate_distinct, stratified_sample
 from roadlake.spatial.bases import place_bases
 from roadlake.spatial.queries import rescue_base_placement
 from tests.compare import select, sorted_rows
@@ -38,7 +38,8 @@ def test_distinct_counts_are_close(spark, folder):
 def test_distinct_counts_of_no_rows_and_of_equal_numbers(spark):
     assert sorted_rows(estimate_distinct(silver_frame(spark, []))) == [("total", None, 0, 0, 0, 0)]
     zeros = [record(id="NA", latitude=text) for text in ("0", "-0", "0,0", "NA")]
-    assert sorted_rows(estimate_distinct(silver_frame(spark, zeros)))[0] == ("total", None, 4, 0, 1, 1)
+    total, _ = sorted_rows(estimate_distinct(silver_frame(spark, zeros)))
+    assert total == ("total", None, 4, 0, 1, 1)
 
 
 def test_quartiles_are_markers_of_the_right_rank(spark, folder):
@@ -57,10 +58,7 @@ def test_quartiles_are_markers_of_the_right_rank(spark, folder):
 
 
 def test_the_sample_takes_real_rows_from_every_stratum(spark, folder):
-    silver = select(
-        "SELECT ano, uf, id, data_inversa, horario, tipo_acidente, classificacao_acidente FROM silver",
-        folder,
-    )
+    silver = select(f"SELECT ano, uf, {', '.join(SAMPLED_COLUMNS)} FROM silver", folder)
     sizes = Counter(row[:2] for row in silver)
     sample = sorted_rows(queries.review_sample(spark, folder))
     assert [row[:4] for row in sample] == [

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlake import dataset, workspace
-from roadlake.inspection.queries import csv_scan_latin1, type_accidents
+from roadlake.inspection.queries import (
+    csv_scan_latin1,
+    filter_equals,
+    filter_is_null,
+    filter_not_null,
+    type_accidents,
+)
 from roadlake.operators.joins import join_lookup
 from roadlake.operators.layers import raw_to_silver, to_silver
 from roadlake.plans.lake import publish_bronze, read_bronze, read_bronze_partition
@@ -42,6 +48,11 @@ def test_silver_is_one_pass_with_its_filters_in_the_scan(spark, data_dir, bronze
         assert "Exchange" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [filter_equals, filter_is_null, filter_not_null])
+def test_single_filters_reach_the_scan(spark, data_dir, explain, query):
+    assert re.search(r"PushedFilters: .*EqualTo\(\w+_acidente,", explain(query(spark, data_dir)))
+
+
 def test_a_partition_read_prunes_other_years_and_states(spark, bronze_path, explain):
     plan = explain(read_bronze_partition(spark, bronze_path, 2023, "MG"))
     assert re.search(r"PartitionFilters: .*\(ano#\d+ = 2023\), \(uf#\d+ = MG\)", plan)
@@ -97,7 +108,8 @@ def test_reports_that_use_their_groups_twice_scan_once(spark, data_dir, set_conf
 
 
 def test_the_sample_is_cut_down_before_its_shuffle(spark, data_dir, explain):
-    assert re.search(r"WindowGroupLimit .*Partial", explain(reports.review_sample(spark, data_dir), "simple"))
+    plan = explain(reports.review_sample(spark, data_dir), "simple")
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def session_with(master: str, **settings: str) -> SimpleNamespace:
@@ -107,7 +119,8 @@ def session_with(master: str, **settings: str) -> SimpleNamespace:
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3), "test").inputFiles()
-    assert files and all(workspace.shared_folder(spark).removeprefix("file:") in name for name in files)
+    shared = workspace.shared_folder(spark).removeprefix("file:")
+    assert files and all(shared in name for name in files)
     cluster = session_with("yarn", **{workspace.CHECKPOINT_SETTING: "hdfs:///shared"})
     assert workspace.shared_folder(cluster) == "hdfs:///shared"
 

@@ -138,7 +138,11 @@ def test_every_record_ends_in_silver_or_in_quarantine(spark, lake):
     for _ in range(2):
         report = publish_with_quarantine(frame(spark, [*RECORDS, record(id="", km="")]), lake.root)
     quarantined = spark.read.parquet(lake.quarantine).select("id", "missing_columns", "bad_date")
-    assert sorted_rows(quarantined) == [(None, "id,km", False), ("3", None, True), ("4", "uf", False)]
+    assert sorted_rows(quarantined) == [
+        (None, "id,km", False),
+        ("3", None, True),
+        ("4", "uf", False),
+    ]
     assert report.rows == read_silver(spark, lake.silver).count() == 3
 
 

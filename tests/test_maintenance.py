@@ -66,7 +66,7 @@ def silver(spark, table) -> str:
 
 @contextmanager
 def stopped_while_replacing(table: str, partition: str):
-    """Stop a job at the worst moment: a partition's old files are gone and its new ones not there."""
+    """Stop a job at the worst moment: a partition's old files are gone, its new ones not there."""
 
     def stop(*_):
         shutil.rmtree(Path(table, partition))
@@ -159,7 +159,8 @@ def fragmented(spark, table) -> str:
 
 
 def test_compaction_leaves_one_file_per_small_partition(spark, fragmented):
-    rows, untouched = sorted_rows(read_bronze(spark, fragmented)), files_of(fragmented, "ano=2023/uf=BA")
+    rows = sorted_rows(read_bronze(spark, fragmented))
+    untouched = files_of(fragmented, "ano=2023/uf=BA")
     assert sorted_rows(compact_bronze_table(spark, fragmented)) == [
         (2023, None, 4, 4, 1),
         (2023, "BA", 1, 1, 1),
@@ -176,7 +177,8 @@ def test_compaction_spreads_a_large_partition_of_equal_rows(spark, table):
     rows = to_bronze(frame(spark, [record()] * 1_200)).repartition(12)
     tables.append_table(rows, table, BRONZE_PARTITIONS)
     size = sum((table / name).stat().st_size for name in data_files(table))
-    assert sorted_rows(compact_bronze_table(spark, table, size // 3)) == [(2023, "SP", 1_200, 12, 3)]
+    report = compact_bronze_table(spark, table, size // 3)
+    assert sorted_rows(report) == [(2023, "SP", 1_200, 12, 3)]
     per_file = spark.read.parquet(table).groupBy("_metadata.file_name").count().collect()
     assert all(300 < row["count"] < 500 for row in per_file)
 

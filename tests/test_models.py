@@ -28,7 +28,8 @@ def large_dir() -> str:
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "large_dir"])
@@ -123,23 +124,31 @@ def test_classifiers_with_nothing_or_one_row_to_learn_from(spark, earlier, expec
     unknown = record(classificacao_acidente="NA", tipo_acidente="NA", **RECENT)
     bronze = to_bronze(frame(spark, [*earlier, unknown]))
     typed = apply_types(bronze)
-    results = score_fatal_risk(typed, 2024), predict_severity(typed, 2024), predict_types(bronze, 2024)
+    models = {score_fatal_risk: typed, predict_severity: typed, predict_types: bronze}
+    results = [model(rows, 2024) for model, rows in models.items()]
     assert tuple(result.first()[-1] for result in results) == expected
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "large_dir"])
 def test_the_forecast_beats_repeating_last_year(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    monthly = select("SELECT uf, ano, month(data_inversa), count(*) FROM silver GROUP BY ALL", folder)
+    monthly = select(
+        "SELECT uf, ano, month(data_inversa), count(*) FROM silver GROUP BY ALL", folder
+    )
     counts = {row[:3]: row[3] for row in monthly}
     result = sorted_rows(queries.monthly_accident_forecast(spark, folder))
 
     states = sorted({state for state, year, _ in counts if 2020 <= year <= 2023})
     assert [(state, start.month, actual) for state, start, actual, _ in result] == [
-        (state, month, counts.get((state, 2024, month), 0)) for state in states for month in range(1, 13)
+        (state, month, counts.get((state, 2024, month), 0))
+        for state in states
+        for month in range(1, 13)
     ]
     error = sum(abs(actual - forecast) for _, _, actual, forecast in result)
-    repeated = sum(abs(n - counts.get((state, 2023, start.month), 0)) for state, start, n, _ in result)
+    repeated = sum(
+        abs(actual - counts.get((state, 2023, start.month), 0))
+        for state, start, actual, _ in result
+    )
     assert error < 0.85 * repeated
 
 

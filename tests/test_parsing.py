@@ -1,6 +1,7 @@
 """How single values of source text are read."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -38,7 +39,8 @@ def test_floats_lose_a_decimal_comma_unless_asked(spark, any_session):
     readable = {"12.5": 12.5, " 7 ": 7.0, "-1": -1.0, "1e1": 10.0}
     unreadable = ["1.020,5", "km 12", "NA", ""]
     assert_reads(spark, parsing.to_float, readable, [*unreadable, "12,5"])
-    assert_reads(spark, lambda text: parsing.to_float(text, True), readable | {"12,5": 12.5}, unreadable)
+    with_comma = partial(parsing.to_float, decimal_comma=True)
+    assert_reads(spark, with_comma, readable | {"12,5": 12.5}, unreadable)
 
 
 def test_coordinates_take_either_separator(spark, any_session):
@@ -55,12 +57,15 @@ def test_dates_must_be_exact_and_real(spark, any_session):
 
 def test_dates_in_another_format(spark):
     readable = {"2024-01-08": date(2024, 1, 8)}
-    assert_reads(spark, lambda text: parsing.parse_date(text, "yyyy-MM-dd"), readable, ["08/01/2024"])
+    assert_reads(spark, partial(parsing.parse_date, fmt="yyyy-MM-dd"), readable, ["08/01/2024"])
 
 
 def test_times_are_utc_even_in_an_hour_that_the_session_zone_skips(spark, any_session):
     day = F.lit("2023-03-12").cast("date")
-    readable = {"02:30:00": datetime(2023, 3, 12, 2, 30), "23:59:59": datetime(2023, 3, 12, 23, 59, 59)}
+    readable = {
+        "02:30:00": datetime(2023, 3, 12, 2, 30),
+        "23:59:59": datetime(2023, 3, 12, 23, 59, 59),
+    }
     unreadable = ["8:05:00", "08:05", "24:00:00", "23:59:60", "25:61:00", "08:05:00 ", "NA"]
     assert_reads(spark, lambda text: parsing.combine_date_time(day, text), readable, unreadable)
 

@@ -55,7 +55,11 @@ JOBS = {
     "stream_road_bursts": ("accidents_raw", bursts.track_bursts, bursts.read_bursts),
     "stream_quality_monitor": ("accident_updates", monitors.track_feed_quality, read_table),
     "stream_drop_redeliveries": ("accident_updates", messages.store_messages_once, read_messages),
-    "stream_death_toll_alerts": ("accident_updates", messages.raise_death_toll_alerts, read_messages),
+    "stream_death_toll_alerts": (
+        "accident_updates",
+        messages.raise_death_toll_alerts,
+        read_messages,
+    ),
     "stream_current_records": (
         "accident_updates",
         records.track_current_records,

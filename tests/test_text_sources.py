@@ -15,7 +15,8 @@ from tests.samples import frame, record
 def read_text(spark, tmp_path):
     def read(content: bytes, **options) -> list[tuple]:
         (tmp_path / "file.csv").write_bytes(content)
-        return [tuple(row) for row in read_csv(spark, str(tmp_path / "file.csv"), **options).collect()]
+        rows = read_csv(spark, str(tmp_path / "file.csv"), **options)
+        return [tuple(row) for row in rows.collect()]
 
     return read
 
@@ -44,8 +45,9 @@ def test_a_schema_does_not_silently_swap_columns(read_text):
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
-    texts = ['"', '""', 'a"', '"a" b', "\\", 'a\\"', ";", '";"', " a ", "\t", "#a", "\x00", "🚧", None]
-    records = [dict.fromkeys(STANDARD_FIELDS, text) for text in texts] + [record(relato="x;" * 50_000)]
+    texts = ['"', '""', 'a"', '"a" b', "\\", 'a\\"', ";", '";"', " a ", "\t", "#a", "\x00", "🚧"]
+    records = [dict.fromkeys(STANDARD_FIELDS, text) for text in [*texts, None]]
+    records.append(record(relato="x;" * 50_000))
     write_csv(frame(spark, records), str(tmp_path / "out"))
     assert_same_table(read_csv(spark, str(tmp_path / "out")), frame(spark, records))
 
