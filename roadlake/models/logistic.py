@@ -55,12 +55,12 @@ def fit_logistic(
     """Learn `label`, which must take only a few values. Without rows the answer is `default`."""
     examples = rows.groupBy(F.array(*_terms(features)).alias("terms"), label.alias("class")).count()
     examples = materialize(examples, "examples")
-    classes = sorted(row["class"] for row in examples.select("class").distinct().collect())
+    class_rows = dict(examples.groupBy("class").sum("count").collect())
+    classes = sorted(class_rows)
     if len(classes) < 2:
         (only,) = classes or [default]
         return LogisticModel(features, [], {only: 0.0}, {only: []})
 
-    (total_rows,) = examples.agg(F.sum("count")).first()
     by_term = examples.select(F.explode("terms").alias("term"), "count").groupBy("term")
     commonest = by_term.agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "term")
     terms = [row.term for row in commonest.take(_MAX_TERMS)]
@@ -76,7 +76,7 @@ def fit_logistic(
     regression = LogisticRegression(
         family="multinomial",
         weightCol="count",
-        regParam=_PRIOR_PRECISION / total_rows,
+        regParam=_PRIOR_PRECISION / sum(class_rows.values()),
         standardization=False,
         tol=1e-4,
     )

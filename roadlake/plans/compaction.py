@@ -1,15 +1,14 @@
-"""Merge the small files that repeated appends leave in a partitioned table."""
+"""Merge the small files that repeated appends leave in the bronze table."""
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlake.functions.columns import sum_or_zero
 from roadlake.operators.joins import join_lookup
 from roadlake.plans.lake import read_bronze
-from roadlake.schema import BRONZE_PARTITIONS
+from roadlake.schema import BRONZE_PARTITIONS, BRONZE_SCHEMA
 from roadlake.sources.tables import finish_rewrites, read_table, rewrite_partitions
 from roadlake.workspace import materialize
 
@@ -23,53 +22,58 @@ def compact_bronze_table(
 ) -> DataFrame:
     """Rewrite the bronze partitions whose files are on average below half the target size.
 
-    Rows do not change, and partitions that are already compact are not touched. A stop loses no row
-    and a rerun finishes the work. Returns `row_count`, `files_before` and `files_after` per
-    partition.
+    Rows do not change and other partitions are not touched. A stop loses no row, and a rerun
+    finishes the work. Returns `row_count`, `files_before` and `files_after` per partition.
     """
-    keys = BRONZE_PARTITIONS
-    finish_rewrites(spark, path, keys)
+    finish_rewrites(spark, path, BRONZE_PARTITIONS)
     bronze = read_bronze(spark, path)
+    before = materialize(_partition_sizes(spark, path, target_bytes), "partition-sizes")
 
-    before = materialize(_partition_files(bronze, path, keys), "file-counts")
-    files, full_files = F.col("files"), F.col("bytes") / target_bytes
-    files_wanted = F.greatest(F.round(full_files).cast("int"), F.lit(1)).alias("files_wanted")
-    fragmented = before.where((files > 1) & (files > 2 * full_files)).select(*keys, files_wanted)
-    (total_files,) = fragmented.agg(sum_or_zero("files_wanted")).first()
-    if total_files:
+    files = F.col("files_before")
+    fragmented = before.where((files > 1) & (files > 2 * F.col("full_files"))).drop("files_before")
+    (full_files,) = fragmented.agg(F.sum("full_files")).first()
+    if full_files:
+        tasks = max(math.ceil(full_files), spark.sparkContext.defaultParallelism)
         rewrite_partitions(
-            join_lookup(bronze, fragmented, keys, "left_semi"),
+            join_lookup(bronze, fragmented, BRONZE_PARTITIONS, "left_semi"),
             path,
-            keys,
-            arrange=lambda staged: _deal_into_files(staged, fragmented, keys, total_files),
+            BRONZE_PARTITIONS,
+            arrange=lambda staged: _deal_into_files(staged, fragmented, tasks),
         )
 
     after = (
         read_table(spark, path, bronze.schema)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.countDistinct("_metadata.file_path").alias("after"))
-    )
-    return join_lookup(after, before, keys).select(
-        *keys, "row_count", files.alias("files_before"), F.col("after").alias("files_after")
+        .groupBy(*BRONZE_PARTITIONS)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.countDistinct("_metadata.file_path").alias("files_after"),
+        )
     )
+    report = join_lookup(after, before, BRONZE_PARTITIONS)
+    return report.select(*BRONZE_PARTITIONS, "row_count", "files_before", "files_after")
 
 
-def _partition_files(table: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """The number of `files` and their `bytes` per partition, from the listing alone."""
-    columns = StructType([*StructType.fromDDL(_FILE_COLUMNS), *(table.schema[key] for key in keys)])
-    listing = table.sparkSession.read.format("binaryFile").schema(columns).load(path)
-    return listing.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+def _partition_sizes(spark: SparkSession, path: str, target_bytes: int) -> DataFrame:
+    """Each partition's files, and how many `full_files` they make, from the listing alone."""
+    partition_fields = [BRONZE_SCHEMA[name] for name in BRONZE_PARTITIONS]
+    columns = StructType([*StructType.fromDDL(_FILE_COLUMNS), *partition_fields])
+    listing = spark.read.format("binaryFile").schema(columns).load(path)
+    return listing.groupBy(*BRONZE_PARTITIONS).agg(
+        F.count("*").alias("files_before"), (F.sum("length") / target_bytes).alias("full_files")
+    )
 
 
-def _deal_into_files(
-    staged: DataFrame, fragmented: DataFrame, keys: Sequence[str], total_files: int
-) -> DataFrame:
-    """Deal each partition's rows evenly over its `files_wanted`, so a hot one gets many writers.
+def _deal_into_files(staged: DataFrame, fragmented: DataFrame, tasks: int) -> DataFrame:
+    """Deal each partition's rows evenly over as many tasks as it should have files.
 
     Rows are dealt by their place in the staged files. Unlike a hash of the content, that spreads
     copies of a row; unlike a random number, it is the same when a task is retried.
     """
     placed = staged.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    task = F.pmod(F.hash(*keys) + F.pmod("_place", "files_wanted"), F.lit(total_files))
-    dealt = join_lookup(placed, fragmented, keys).repartitionById(total_files, task.cast("int"))
-    return dealt.drop("_place", "files_wanted")
+    files_wanted = F.greatest(F.round("full_files").cast("int"), F.lit(1))
+    task = F.pmod(F.hash(*BRONZE_PARTITIONS) + F.pmod("_place", files_wanted), F.lit(tasks))
+    return (
+        join_lookup(placed, fragmented, BRONZE_PARTITIONS)
+        .repartitionById(tasks, task.cast("int"))
+        .drop("_place", "full_files")
+    )

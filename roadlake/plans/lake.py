@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from roadlake.functions.severity import has_placeholder_label
 from roadlake.operators.layers import clean, to_bronze, to_silver
-from roadlake.schema import BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_PARTITIONS
+from roadlake.schema import BRONZE_PARTITIONS, BRONZE_SCHEMA, REQUIRED_FIELDS, SILVER_PARTITIONS
 from roadlake.sources import storage
 from roadlake.sources.delimited import read_csv
 from roadlake.sources.tables import gather_partitions, write_table
@@ -105,8 +105,16 @@ def publish_by_year(cleaned: DataFrame, path: str) -> CleaningReport:
 
 
 def build_bronze(spark: SparkSession, source: str, bronze_path: str, **dialect: str) -> None:
-    """Load every record of the delivered file into the bronze table."""
-    publish_bronze(to_bronze(read_csv(spark, source, **dialect)), bronze_path)
+    """Load every record of the delivered file into the bronze table.
+
+    A file whose header lacks a required field is refused before the stored table is touched.
+    """
+    records = read_csv(spark, source, **dialect)
+    names = {name.lower() for name in records.columns}
+    lacking = [name for name in REQUIRED_FIELDS if name not in names]
+    if lacking:
+        raise ValueError(f"The header of {source} lacks {', '.join(lacking)}")
+    publish_bronze(to_bronze(records), bronze_path)
 
 
 def build_cleaned(spark: SparkSession, bronze_path: str, cleaned_path: str) -> CleaningReport:

@@ -43,6 +43,17 @@ COUNT_FIELDS = (
 INTEGER_FIELDS = ("id", "br", *COUNT_FIELDS)
 COORDINATE_FIELDS = ("latitude", "longitude")
 
+# The fields without which bronze and silver cannot be built. A file may lack any other.
+REQUIRED_FIELDS = (
+    "data_inversa",
+    "horario",
+    "uf",
+    "km",
+    "classificacao_acidente",
+    *INTEGER_FIELDS,
+    *COORDINATE_FIELDS,
+)
+
 # The text the source writes for an unknown value. It is a value, not a null.
 PLACEHOLDER = "NA"
 

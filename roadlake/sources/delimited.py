@@ -36,7 +36,12 @@ def read_csv(
     Columns take their names from the header unless a `schema` is given. An empty field is null, a
     short line is padded with nulls and surplus fields are ignored. See `csv_options` for `dialect`.
     """
-    return spark.read.options(**csv_options(**dialect)).csv(path, schema=schema)
+    reader = spark.read.options(**csv_options(**dialect))
+    rows = reader.csv(path, schema=schema)
+    if schema is None and len(rows.inputFiles()) == 1:
+        # Spark renames empty and repeated names, which then differ from the file's own header.
+        return reader.csv(path, schema=rows.schema, enforceSchema=True)
+    return rows
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", **dialect: str) -> None:

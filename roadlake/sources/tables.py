@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table has been stored at the path."""
-    return any(not name.startswith(("_", ".")) for name in storage.list_names(spark, path))
+    return bool(_visible_names(spark, path))
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -49,7 +49,13 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = COMPRESSION
 ) -> None:
-    """Replace the whole table, also the partitions that `rows` lack. No rows leave it readable."""
+    """Replace the whole table, also the partitions that `rows` lack; an empty one stays readable.
+
+    Spark would clear whatever folder it is given, so one that holds other things is refused.
+    """
+    for name in _visible_names(rows.sparkSession, path):
+        if "=" not in name and not name.endswith(".parquet"):
+            raise FileExistsError(f"{path} is not a Parquet table: it holds {name}")
     with _even_scan_tasks(rows.sparkSession):
         _overwriter(rows, partition_by, "static", compression).parquet(path)
     _keep_readable(rows, path, partition_by)
@@ -108,8 +114,7 @@ def finish_rewrites(spark: SparkSession, path: str, partition_by: Sequence[str])
     """
     for name in storage.list_names(spark, f"{path}/{_REWRITES}"):
         stage_path = f"{path}/{_REWRITES}/{name}"
-        is_ready = storage.exists(spark, f"{stage_path}/{_READY}")
-        if is_ready and not storage.exists(spark, f"{stage_path}/{_PUBLISHED}"):
+        if storage.exists(spark, f"{stage_path}/{_READY}"):
             _publish(read_table(spark, stage_path), stage_path, path, partition_by)
 
 
@@ -118,7 +123,11 @@ def _publish(staged: DataFrame, stage_path: str, path: str, partition_by: Sequen
     _overwriter(staged, partition_by, "dynamic").parquet(path)
     for folder in storage.list_names(spark, f"{stage_path}/{_EMPTIED}"):
         _write_empty_partition(staged, f"{path}/{folder}", partition_by)
-    storage.touch(spark, f"{stage_path}/{_PUBLISHED}")
+    storage.rename(spark, f"{stage_path}/{_READY}", f"{stage_path}/{_PUBLISHED}")
+
+
+def _visible_names(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in storage.list_names(spark, path) if not name.startswith(("_", "."))]
 
 
 def _keep_readable(like: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -12,7 +12,13 @@ from roadlake.plans.exploration import run_exploration
 from roadlake.plans.lake import CleaningReport, Lake, read_bronze, read_silver, run_lake
 from roadlake.plans.landing import load_landing
 from roadlake.plans.quarantine import publish_with_quarantine
-from roadlake.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, STANDARD_FIELDS
+from roadlake.schema import (
+    BRONZE_SCHEMA,
+    REQUIRED_FIELDS,
+    SILVER_COLUMNS,
+    SILVER_SCHEMA,
+    STANDARD_FIELDS,
+)
 from tests.compare import assert_same_table, sorted_rows
 from tests.samples import data_files, frame, record, silver_frame, write_file
 
@@ -74,6 +80,12 @@ def test_a_new_run_replaces_everything_even_if_the_session_overwrites_dynamicall
     assert read_silver(spark, lake.silver).count() == 1
 
 
+def test_a_folder_that_is_no_table_is_not_replaced(spark, source, tmp_path):
+    with pytest.raises(FileExistsError, match="accidents.csv"):
+        jobs.build_bronze(spark, source, str(tmp_path))
+    assert Path(source).exists()
+
+
 def test_a_run_waits_for_its_source(spark, source, lake, tmp_path):
     late = tmp_path / "late.csv"
     with pytest.raises(TimeoutError):
@@ -93,6 +105,17 @@ def test_columns_bind_by_name_and_further_ones_pass_through(spark, lake, tmp_pat
     assert (row["id"], row["via.sentido"], row["latitude"]) == (1, "N", -23.5)
 
 
+def test_only_the_required_fields_must_be_there(spark, lake, tmp_path):
+    assert run_lake(spark, write_file(tmp_path / "a.csv", RECORDS, REQUIRED_FIELDS), lake.root).rows
+    files = data_files(lake.root)
+    with pytest.raises(ValueError, match="lacks longitude"):
+        run_lake(spark, write_file(tmp_path / "b.csv", RECORDS, REQUIRED_FIELDS[:-1]), lake.root)
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(ValueError, match="lacks data_inversa"):
+        run_lake(spark, str(tmp_path / "empty.csv"), lake.root)
+    assert data_files(lake.root) == files
+
+
 def test_a_header_alone_gives_empty_readable_tables(spark, lake, tmp_path):
     assert run_lake(spark, write_file(tmp_path / "none.csv", []), lake.root).rows == 0
     assert set(read_bronze(spark, lake.bronze).schema) == set(BRONZE_SCHEMA)

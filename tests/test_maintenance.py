@@ -15,6 +15,7 @@ from roadlake.plans.merge import merge_updates, read_merged_silver
 from roadlake.plans.totals import refresh_monthly_totals, store_monthly_totals
 from roadlake.schema import ARCHIVE_SCHEMA, BRONZE_PARTITIONS
 from roadlake.sources import tables
+from roadlake.sources.storage import OwnFolder
 from tests.compare import sorted_rows
 from tests.samples import (
     HEADER,
@@ -113,6 +114,18 @@ def test_a_stopped_merge_is_finished_once_by_the_next(spark, silver):
     assert merged_rows(spark, silver) == [row for row in MERGED if row[0] != 4]
 
 
+def test_a_half_removed_copy_is_not_published_again(spark, silver, monkeypatch):
+    def stop_halfway(folder):
+        for path in Path(folder.path).iterdir():
+            if path.name != "_READY":
+                shutil.rmtree(path) if path.is_dir() else path.unlink()
+
+    monkeypatch.setattr(OwnFolder, "remove", stop_halfway)
+    for _ in range(2):
+        merge_updates(feed_frame(spark, FEED), silver)
+    assert merged_rows(spark, silver) == MERGED
+
+
 def test_a_backfill_replaces_only_years_with_surviving_rows(spark, silver):
     old = [
         record(id=7, **in_year(2019)),

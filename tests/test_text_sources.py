@@ -44,6 +44,17 @@ def test_a_schema_does_not_silently_swap_columns(read_text):
         read_text(b"b;a\n1;2\n", schema=StructType.fromDDL("a string, b string"))
 
 
+def test_a_header_may_have_empty_and_repeated_names(read_text):
+    assert read_text(b"a;a;\n1;2;\n") == [("1", "2", None)]
+
+
+def test_files_with_different_headers_are_not_mixed_by_position(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a;b\n1;2\n")
+    (tmp_path / "2.csv").write_text("b;a\n2;1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     texts = ['"', '""', 'a"', '"a" b', "\\", 'a\\"', ";", '";"', " a ", "\t", "#a", "\x00", "🚧"]
     records = [dict.fromkeys(STANDARD_FIELDS, text) for text in [*texts, None]]
