@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,13 +65,9 @@ def fit_logistic(
     commonest = by_term.agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "term")
     terms = [row.term for row in commonest.take(_MAX_TERMS)]
 
-    is_present = F.transform(F.lit(terms), lambda term: F.array_contains("terms", term))
-    indicators = is_present.cast("array<double>")
-    vectors = examples.select(
-        array_to_vector(indicators).alias("features"),
-        (F.array_position(F.lit(classes), F.col("class")) - 1).alias("label"),
-        "count",
-    )
+    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+    class_no = F.array_position(F.lit(classes), F.col("class")) - 1
+    vectors = encoder.transform(examples).withColumn("label", class_no)
     # A normal prior on each weight: it tames rare spellings and fades as the data grows.
     regression = LogisticRegression(
         family="multinomial",

@@ -23,6 +23,7 @@ from roadlake.operators.layers import complete_bronze, silver_on_roads
 from roadlake.operators.rows import drop_incomplete
 from roadlake.sources import tables
 from roadlake.streaming.sinks import start
+from roadlake.workspace import materialized
 
 SECTION_KM = 10
 MAX_GAP_SECONDS = SECONDS_PER_HOUR
@@ -73,14 +74,14 @@ def _absorb(batch: DataFrame, number: int, path: str) -> None:
     ).first()
 
     reports = tables.read_table(spark, f"{path}/reports", arrived.schema)
-    merged = _merge_intervals(reopened, arrived)
-    recounted = _recount(merged.where("changed"), reports.where(F.col("slot") >= oldest_slot))
-    runs = merged.where(~F.col("changed")).drop("changed").unionByName(recounted)
-    runs = runs.withColumn("ano", _year(F.col("last_at")))
-    if years:
-        tables.rewrite_partitions(runs, runs_path, _PARTITIONS, scope=years)
-    else:
-        tables.replace_partitions(runs, runs_path, _PARTITIONS)
+    with materialized(_merge_intervals(reopened, arrived), "runs") as merged:
+        recounted = _recount(merged.where("changed"), reports.where(F.col("slot") >= oldest_slot))
+        runs = merged.where(~F.col("changed")).drop("changed").unionByName(recounted)
+        runs = runs.withColumn("ano", _year(F.col("last_at")))
+        if years:
+            tables.rewrite_partitions(runs, runs_path, _PARTITIONS, scope=years)
+        else:
+            tables.replace_partitions(runs, runs_path, _PARTITIONS)
 
 
 def _store_reports(batch: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Scratch space for intermediate tables, in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,18 +24,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"roadlake-{purpose}")
+    folder = _new_folder(spark, purpose)
     folder.remove_on_exit()
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder that lasts until the block ends."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and continue from that table.
 
     This cuts the lineage in a way that survives the loss of executors. It also shows Spark the true
     size of the rows, so a later join broadcasts them only if they really are small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a job that is done with the table when the block ends."""
+    with temporary_folder(rows.sparkSession, purpose) as path:
+        yield _stored(rows, path)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), f"roadlake-{purpose}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
