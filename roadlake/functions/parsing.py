@@ -33,13 +33,17 @@ def parse_date(text: ColumnOrName, fmt: str = SOURCE_DATE_FORMAT) -> Column:
     return F.when(text.rlike(_SOURCE_DATE), year_first.try_cast("date"))
 
 
+def parse_time(text: ColumnOrName) -> Column:
+    """The seconds since midnight of exactly `HH:mm:ss`; null for `8:05:00` or `24:00:00`."""
+    text = as_column(text)
+    hours, minutes, seconds = (text.substr(start, 2).try_cast("int") for start in (1, 4, 7))
+    return F.when(text.rlike(_TIME_OF_DAY), hours * SECONDS_PER_HOUR + minutes * 60 + seconds)
+
+
 def combine_date_time(day: ColumnOrName, time_text: ColumnOrName) -> Column:
-    """The instant of a date at `HH:mm:ss` in UTC; null for `8:05:00`, `08:05` or `24:00:00`."""
-    time_text = as_column(time_text)
-    hours, minutes, seconds = (time_text.substr(start, 2).cast("int") for start in (1, 4, 7))
+    """The instant of a date at a time of day in UTC; null if the time cannot be read."""
     midnight = F.unix_date(as_column(day)).cast("long") * SECONDS_PER_DAY
-    instant = F.timestamp_seconds(midnight + hours * SECONDS_PER_HOUR + minutes * 60 + seconds)
-    return F.when(time_text.rlike(_TIME_OF_DAY), instant)
+    return F.timestamp_seconds(midnight + parse_time(time_text))
 
 
 def to_int(text: ColumnOrName) -> Column:

@@ -1,11 +1,11 @@
 """Projections, filters, counts and exports that work on any table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import ColumnOrName, all_of, as_column, built_once
+from roadlake.functions.columns import ColumnOrName, all_of, as_column, built_once, compiled_apart
 
 
 def select_columns(rows: DataFrame, *names: str) -> DataFrame:
@@ -13,6 +13,16 @@ def select_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*map(as_column, names))
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, however later filters use them.
+
+    Spark inlines a plain column into every test of it and pushes those tests down, which repeats
+    the work for each. It pushes nothing below a generator, so the columns come out of one.
+    """
+    computed = rows.withColumns({name: compiled_apart(value) for name, value in columns.items()})
+    return computed.select(*map(as_column, rows.columns), F.inline(F.array(F.struct(*columns))))
+
+
 def has_values(names: Sequence[str], empty_is_missing: bool = False) -> Column:
     """Whether all the named columns hold a value. Never null.
 

@@ -44,7 +44,8 @@ def conversion_losses(complete: DataFrame) -> DataFrame:
     no_text = F.lit(None).cast("string")
     whole_row = F.struct(no_text.alias("column"), no_text.alias("text"))
     counts = (
-        complete.select("ano", F.explode(F.array(whole_row, *losses)).alias("entry"))
+        complete.select("ano", F.array(whole_row, *losses).alias("entries"))
+        .select("ano", F.explode_outer("entries").alias("entry"))
         .where(F.col("entry").isNotNull())
         .groupBy("ano", "entry.column", "entry.text")
         .count()

@@ -13,10 +13,10 @@ from roadlake.schema import PLACEHOLDER
 SPELT_FIELDS = ("tipo_acidente", "classificacao_acidente", "municipio", "causa_acidente")
 
 
-def count_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def count_values(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The `count` of each `value` of each `column_name`, in one pass over all the named columns."""
-    cells = rows.unpivot([], [as_column(name) for name in names], "column_name", "value")
-    return cells.groupBy("column_name", "value").count()
+    cells = rows.unpivot(list(by), [as_column(name) for name in names], "column_name", "value")
+    return cells.groupBy(*by, "column_name", "value").count()
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:

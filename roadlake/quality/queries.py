@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import dataset
-from roadlake.quality import cleaning, deliveries, profile, versions
+from roadlake.operators.rows import drop_incomplete
+from roadlake.quality import cleaning, deliveries, profile, recovery, stability, versions
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,24 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long accidents missing from the extract took to be reported, by state."""
     feed, extract = dataset.feed(spark, data_dir), dataset.extract(spark, data_dir)
     return deliveries.reporting_delays(feed, extract)
+
+
+def recovered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose unreadable date, time or numbers have one clear meaning, rewritten to fit."""
+    records = recovery.recover_values(dataset.extract(spark, data_dir))
+    return drop_incomplete(records, ["recovered_columns"])
+
+
+def swapped_day_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates that are valid but were probably written month first."""
+    return recovery.month_first_dates(dataset.silver(spark, data_dir))
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of states, types, labels, causes and weather moves from year to year."""
+    return stability.yearly_shifts(dataset.silver(spark, data_dir))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's longest run of days without a record per year, flagged if improbable."""
+    return stability.longest_silences(dataset.bronze(spark, data_dir))

@@ -7,9 +7,10 @@ read in the same way. Here the header is data, so any mix of layouts is read in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import ColumnOrName, as_column, compiled_apart
+from roadlake.functions.columns import ColumnOrName, as_column
 from roadlake.functions.parsing import empty_to_null
 from roadlake.operators.joins import join_lookup
+from roadlake.operators.rows import with_costly_columns
 from roadlake.schema import STANDARD_FIELDS
 from roadlake.sources.delimited import QUOTE, SEPARATOR
 
@@ -51,13 +52,10 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     """Add the array of all `fields` of `line_text`, and the standard ones, found by `positions`."""
     fields, positions = F.col("fields"), F.col("positions")
     picked = {
-        name: compiled_apart(empty_to_null(F.get(fields, positions[index])))
+        name: empty_to_null(F.get(fields, positions[index]))
         for index, name in enumerate(STANDARD_FIELDS)
     }
-    bound = lines.withColumn("fields", split_fields("line_text")).withColumns(picked)
-    # Spark pushes no filter below a generator. Plain columns would be inlined into every later test
-    # of a field, and each test would split the line again.
-    return bound.select(*lines.columns, "fields", F.inline(F.array(F.struct(*picked))))
+    return with_costly_columns(lines.withColumn("fields", split_fields("line_text")), picked)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

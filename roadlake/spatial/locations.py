@@ -1,9 +1,9 @@
-"""Checking and completing where accidents are said to have happened."""
+"""Completing where accidents happened from others near by, and finding those reported twice."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.geo import ROAD, distance_km, is_located
+from roadlake.functions.geo import ROAD, is_located
 from roadlake.operators.components import connected_components
 from roadlake.operators.joins import join_lookup
 from roadlake.operators.nearest import nearest_within
@@ -13,28 +13,9 @@ from roadlake.operators.rows import drop_incomplete, rows_missing
 from roadlake.schema import COORDINATE_FIELDS
 from roadlake.workspace import materialize
 
-TOWN = ("uf", "municipio")
 SAME_ACCIDENT = Closeness(keys=("uf", "tipo_acidente"), seconds=600, km=0.3)
 
 
-def far_from_town(silver: DataFrame, limit_km: float = 100, min_town_rows: int = 3) -> DataFrame:
-    """The located rows that lie more than `limit_km` from the median position of their town."""
-    located = silver.where(is_located()).select("id", *TOWN, *COORDINATE_FIELDS)
-    located = materialize(located, "located")
-    medians = [Quantile(f"town_{name}", name, 0.5) for name in COORDINATE_FIELDS]
-    centres = (
-        exact_quantiles(located, TOWN, medians, [F.count("*").alias("town_rows")])
-        .where(F.col("town_rows") >= min_town_rows)
-        .drop("town_rows")
-    )
-    distance = distance_km("town_latitude", "town_longitude", *COORDINATE_FIELDS)
-    return (
-        join_lookup(located, materialize(centres, "town-centres"), TOWN)
-        .withColumn("distance_km", distance)
-        .where(F.col("distance_km") > limit_km)
-    )
-
-
 def estimate_coordinates(on_roads: DataFrame, within_posts: int = 5) -> DataFrame:
     """Each row without usable coordinates, with the median position of the nearest located post.
 

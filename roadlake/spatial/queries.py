@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import dataset
-from roadlake.spatial import bases, grid, locations, roads, secondary
+from roadlake.spatial import bases, grid, locations, roads, secondary, towns
 
 
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,12 @@ def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents plotted more than 100 km from the rest of their town."""
-    return locations.far_from_town(dataset.silver(spark, data_dir))
+    return towns.far_from_town(dataset.silver(spark, data_dir))
+
+
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mended coordinates where a sign or separator was lost or the two fields were exchanged."""
+    return towns.mend_coordinates(dataset.complete_bronze(spark, data_dir))
 
 
 def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     extract = [_accident(rng) for _ in range(1_500)]
     extract += rng.choices(extract, k=60) + [dict.fromkeys(STANDARD_FIELDS)] * 2
+    days = ["02/09/2023", "04/09/2023", "09/03/2023", "05/09/2023"]
+    extract += [record(id=number, data_inversa=day) for number, day in enumerate(days, start=-64)]
     files, lines = _landing(rng)
     return {
         "accidents_raw": extract,

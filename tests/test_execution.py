@@ -17,6 +17,7 @@ from roadlake.inspection.queries import (
 from roadlake.operators.joins import join_lookup
 from roadlake.operators.layers import raw_to_silver, to_silver
 from roadlake.plans.lake import publish_bronze, read_bronze, read_bronze_partition
+from roadlake.quality.queries import conversion_loss_audit, recovered_records
 from roadlake.reports import queries as reports
 from roadlake.sources.tables import gather_partitions, write_table
 from tests.samples import data_files
@@ -61,7 +62,8 @@ def test_a_partition_read_prunes_other_years_and_states(spark, bronze_path, expl
 def test_wide_conversions_stay_short_enough_to_be_compiled(spark, data_dir, set_conf, explain):
     set_conf("spark.sql.adaptive.enabled", False)
     from_archives = raw_to_silver(csv_scan_latin1(spark, data_dir))
-    for rows in (dataset.silver(spark, data_dir), type_accidents(spark, data_dir), from_archives):
+    queries = (dataset.silver, type_accidents, conversion_loss_audit, recovered_records)
+    for rows in (from_archives, *(query(spark, data_dir) for query in queries)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
