@@ -22,3 +22,12 @@ def join_lookup(
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data and has no hot key.
+
+    Spark estimates a computed table from the compressed size of its source and the number of its
+    columns, so it can take millions of rows for a few megabytes.
+    """
+    return rows.hint("merge")

@@ -21,7 +21,7 @@ from roadlake.functions.parsing import (
     to_int,
 )
 from roadlake.functions.severity import percentage, repair_severity
-from roadlake.operators.rows import drop_incomplete, has_values
+from roadlake.operators.rows import drop_incomplete, has_values, with_costly_columns
 from roadlake.schema import COORDINATE_FIELDS, INTEGER_FIELDS, STANDARD_FIELDS
 
 
@@ -96,8 +96,9 @@ def is_complete_record(names: Sequence[str] = STANDARD_FIELDS) -> Column:
 
 def complete_bronze(raw: DataFrame) -> DataFrame:
     """The rows of `drop_incomplete(to_bronze(raw))`, tested where a Parquet scan can do it."""
-    dated = add_date_and_year(drop_incomplete(raw, empty_is_missing=True))
-    return drop_incomplete(dated, ["data_inversa"])
+    filled = drop_incomplete(raw, empty_is_missing=True)
+    dated = with_costly_columns(filled, {"data_inversa": parse_date("data_inversa")})
+    return drop_incomplete(dated, ["data_inversa"]).withColumn("ano", year_of("data_inversa"))
 
 
 def raw_to_silver(raw: DataFrame, km_decimal_comma: bool = False) -> DataFrame:
@@ -111,7 +112,7 @@ def silver_on_roads(complete: DataFrame) -> DataFrame:
     It starts from complete bronze rows, because silver's own `km` loses the markers that were
     written with a decimal comma.
     """
-    marked = refine(complete.withColumn("marker", road_marker("km")))
+    marked = refine(with_costly_columns(complete, {"marker": road_marker("km")}))
     placed = drop_incomplete(marked, ["br", "marker"])
     return placed.withColumn("post", F.floor("marker").cast("int"))
 

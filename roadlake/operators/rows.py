@@ -14,13 +14,17 @@ def select_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns that are computed once per row, however later filters use them.
+    """Add or replace columns that are computed once per row, however later filters use them.
 
     Spark inlines a plain column into every test of it and pushes those tests down, which repeats
     the work for each. It pushes nothing below a generator, so the columns come out of one.
     """
+    if len(columns) == 1:
+        ((name, value),) = columns.items()
+        return rows.withColumn(name, F.explode(F.array(value)))
     computed = rows.withColumns({name: compiled_apart(value) for name, value in columns.items()})
-    return computed.select(*map(as_column, rows.columns), F.inline(F.array(F.struct(*columns))))
+    packed = computed.withColumn("_costly", F.explode(F.array(F.struct(*columns))))
+    return packed.withColumns({name: F.col("_costly")[name] for name in columns}).drop("_costly")
 
 
 def has_values(names: Sequence[str], empty_is_missing: bool = False) -> Column:

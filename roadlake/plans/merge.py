@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.operators.feed import deciding_messages, upserted_silver
-from roadlake.operators.joins import join_lookup
+from roadlake.operators.joins import join_lookup, never_broadcast
 from roadlake.plans.lake import read_silver
 from roadlake.schema import FEED_SCHEMA, SILVER_PARTITIONS
 from roadlake.sources.tables import finish_rewrites, read_table, rewrite_partitions
@@ -50,4 +50,4 @@ def _not_yet_applied(messages: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("id").alias("applied_id"), F.col("update_id").alias("applied_update")
     )
     outdated = [F.col("id") == F.col("applied_id"), F.col("update_id") <= F.col("applied_update")]
-    return messages.join(applied, outdated, "left_anti")
+    return messages.join(never_broadcast(applied), outdated, "left_anti")

@@ -7,7 +7,7 @@ from roadlake.functions.columns import sum_or_zero
 from roadlake.functions.dates import SECONDS_PER_HOUR
 from roadlake.functions.parsing import combine_date_time, parse_date
 from roadlake.operators.feed import identified, is_upsert
-from roadlake.operators.joins import join_lookup
+from roadlake.operators.joins import join_lookup, never_broadcast
 from roadlake.operators.ordering import number_in_order
 from roadlake.operators.quantiles import Quantile, exact_quantiles
 from roadlake.schema import STANDARD_FIELDS
@@ -108,7 +108,7 @@ def reporting_delays(feed: DataFrame, raw: DataFrame) -> DataFrame:
     first_reports = (
         candidates.groupBy("id")
         .agg(F.min(F.struct("received_at", "update_id", "uf", "hours")).alias("first"))
-        .join(identified(raw).select("id").distinct(), "id", "left_anti")
+        .join(never_broadcast(identified(raw).select("id").distinct()), "id", "left_anti")
         .select("first.uf", "first.hours")
     )
     return exact_quantiles(

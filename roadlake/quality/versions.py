@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.columns import as_column, names_where
 from roadlake.operators.feed import identified, is_upsert
-from roadlake.operators.joins import join_lookup
+from roadlake.operators.joins import join_lookup, never_broadcast
 from roadlake.operators.ordering import number_in_order
 from roadlake.operators.rows import drop_incomplete
 from roadlake.schema import DETAIL_FIELDS
+from roadlake.workspace import materialize
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
@@ -16,6 +17,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     records = identified(raw).select("id", *_comparable_details())
     # Counting the ids alone first spares the other rows two shuffles of all their text.
     repeated = records.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeated = materialize(repeated, "repeated-ids")
     versions = join_lookup(records, repeated, ["id"], "left_semi").groupBy(records.columns).count()
     differing = names_where({name: F.min(name) != F.max(name) for name in DETAIL_FIELDS})
     return versions.groupBy("id").agg(
@@ -47,20 +49,22 @@ def version_history(feed: DataFrame) -> DataFrame:
     Only the message numbers are put in order. Records then meet their predecessors by `update_id`,
     which is unique, so an accident with very many versions is spread like any other rows.
     """
-    messages = identified(feed)
-    links = number_in_order(messages.select("id", "update_id").distinct(), "id", "update_id")
-    records = messages.select(
-        "update_id", "received_at", "change_kind", F.struct(*_comparable_details()).alias("record")
-    ).dropDuplicates(["update_id"])
-    earlier = records.select(F.col("update_id").alias("previous"), F.col("record").alias("earlier"))
+    envelopes = identified(feed).select("update_id", "id", "received_at", "change_kind").distinct()
+    versions = number_in_order(envelopes, "id", "update_id")
+    details = F.any_value(F.array(*_comparable_details()))
+    records = never_broadcast(feed.groupBy("update_id").agg(details.alias("record")))
 
-    # A first version is set against itself, which shows no change and leaves no null key to pile
-    # up.
-    linked = records.join(links, "update_id")
-    compared = linked.withColumn("previous", F.coalesce("previous", "update_id")).join(
-        earlier, "previous"
+    # A first version looks up itself, since a null key would send all of them to one task.
+    compared = (
+        versions.withColumn("earlier_id", F.coalesce("previous", "update_id"))
+        .join(records.toDF("earlier_id", "earlier"), "earlier_id")
+        .withColumn("earlier", F.when(F.col("previous").isNotNull(), F.col("earlier")))
+        .join(records, "update_id")
     )
-    changed = {name: F.col("record")[name] != F.col("earlier")[name] for name in DETAIL_FIELDS}
+    changed = {
+        name: F.col("record")[index] != F.col("earlier")[index]
+        for index, name in enumerate(DETAIL_FIELDS)
+    }
     return compared.select(
         "update_id",
         "id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadlake.functions.dates import month_start, utc_day
+from roadlake.operators.joins import never_broadcast
 from roadlake.settings import tuned
 from roadlake.sources.tables import (
     append_table,
@@ -66,5 +67,5 @@ def append_unseen(messages: DataFrame, path: str) -> None:
         stored = read_table(spark, path, messages.schema).where(
             F.col(MESSAGE_PARTITION).isin(months) & F.col("update_id").between(lowest, highest)
         )
-        unseen = unseen.join(stored, "update_id", "left_anti")
+        unseen = unseen.join(never_broadcast(stored), "update_id", "left_anti")
     append_table(gather_partitions(unseen, [MESSAGE_PARTITION]), path, [MESSAGE_PARTITION])
