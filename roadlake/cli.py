@@ -11,15 +11,24 @@ from roadlake.catalog import named_queries
 from roadlake.plans.backfill import backfill_years
 from roadlake.plans.compaction import compact_bronze_table
 from roadlake.plans.exploration import run_exploration
-from roadlake.plans.lake import build_bronze, build_silver, run_lake
+from roadlake.plans.lake import build_bronze, build_silver, read_silver, run_lake
 from roadlake.plans.merge import merge_updates
 from roadlake.plans.quarantine import publish_with_quarantine
-from roadlake.schema import FEED_SCHEMA
+from roadlake.schema import FEED_SCHEMA, RAW_SCHEMA
 from roadlake.sources.archives import LEGACY_ENCODING, load_archive_folder
 from roadlake.sources.delimited import QUOTE, SEPARATOR, read_csv
-from roadlake.sources.tables import read_table
+from roadlake.sources.tables import read_table, stream_table
+from roadlake.streaming import bursts, messages, monitors, records
 from roadlake.streaming.ingest import ingest_stream
 
+_TRACKERS = {
+    "daily-totals": (RAW_SCHEMA, monitors.track_daily_totals),
+    "bursts": (RAW_SCHEMA, bursts.track_bursts),
+    "feed-quality": (FEED_SCHEMA, monitors.track_feed_quality),
+    "messages": (FEED_SCHEMA, messages.store_messages_once),
+    "current-records": (FEED_SCHEMA, records.track_current_records),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. The master and other Spark settings come from `spark-submit`."""
@@ -71,6 +80,20 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     stream.awaitTermination()
 
 
+def _track(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from a growing Parquet folder of records or feed messages."""
+    schema, job = _TRACKERS[args.what]
+    rows = stream_table(spark, args.source, schema)
+    job(rows, args.table, args.checkpoint, available_now=args.once).awaitTermination()
+
+
+def _alert(spark: SparkSession, args: Namespace) -> None:
+    """Append an alert for each feed message that reports more deaths than a silver table holds."""
+    feed, silver = stream_table(spark, args.feed, FEED_SCHEMA), read_silver(spark, args.silver)
+    stream = messages.raise_death_toll_alerts(feed, silver, args.table, args.checkpoint, args.once)
+    stream.awaitTermination()
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace the years of a silver table that a folder of old exports covers."""
     backfill_years(load_archive_folder(spark, args.archives), args.silver, args.encoding)
@@ -106,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("--escape", default=QUOTE, help="what protects a quote inside quotes")
     km = argparse.ArgumentParser(add_help=False)
     km.add_argument("--km-decimal-comma", action="store_true", help="read a km of 12,5 as 12.5")
+    once = argparse.ArgumentParser(add_help=False)
+    once.add_argument("--once", action="store_true", help="handle the files present and stop")
 
     parser = argparse.ArgumentParser(prog="roadlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -124,8 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     add("silver", _silver, "bronze silver", km)
     add("explore", _explore, "source lake", text)
     add("quarantine", _quarantine, "source lake", text)
-    ingest = add("ingest", _ingest, "landing silver checkpoint", text)
-    ingest.add_argument("--once", action="store_true", help="handle the files present and stop")
+    add("ingest", _ingest, "landing silver checkpoint", text, once)
+    track = add("track", _track, "source table checkpoint", once)
+    track.add_argument("--what", choices=_TRACKERS, required=True)
+    add("alert", _alert, "feed silver table checkpoint", once)
     backfill = add("backfill", _backfill, "archives silver")
     backfill.add_argument("--encoding", default=LEGACY_ENCODING)
     add("merge", _merge, "feed silver")

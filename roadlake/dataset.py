@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import schema
 from roadlake.operators import layers
-from roadlake.sources.tables import read_table
+from roadlake.sources.tables import read_table, stream_table
 
 TABLE_SCHEMAS = {
     "accidents_raw": schema.RAW_SCHEMA,
@@ -20,13 +20,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
-def stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
-    """One of the input tables as a stream of its files, in batches of 256 GB by default."""
-    # A file stream needs a folder or a pattern. The pattern fits a single file and a folder of
-    # parts.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables as a stream of its files."""
+    # A file stream takes a folder or a pattern. This pattern fits a single file too.
+    return stream_table(spark, f"{data_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
 
 
 def extract(spark: SparkSession, data_dir: str) -> DataFrame:

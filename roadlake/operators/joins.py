@@ -14,8 +14,7 @@ def join_lookup(
     Spark broadcasts the lookup while it is below the session's size threshold. Above that, adaptive
     execution splits the hot keys of `rows`, but only if both sides come straight from a shuffle. A
     lookup that was just grouped by the keys is not shuffled again for an ordinary equi-join, which
-    silently turns the splitting off. Null-safe equality hashes the keys differently, so it stays
-    on.
+    silently turns the splitting off. Null-safe equality hashes the keys anew, which keeps it on.
 
     Two of these joins in a row on the same keys share one shuffle too; store the rows in between.
     """

@@ -17,7 +17,7 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     """Add or replace columns that are computed once per row, however later filters use them.
 
     Spark inlines a plain column into every test of it and pushes those tests down, which repeats
-    the work for each. It pushes nothing below a generator, so the columns come out of one.
+    the work for each. It cannot do so with the output of a generator, so one is put in between.
     """
     if len(columns) == 1:
         ((name, value),) = columns.items()

@@ -33,6 +33,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 2**38
+) -> DataFrame:
+    """The files of a growing table as a stream, in batches of 256 GB by default."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table has been stored at the path."""
     return bool(_visible_names(spark, path))

@@ -1,7 +1,7 @@
 """Sites for rescue bases, by k-means over accident positions.
 
-The many iterations of k-means run on a weighted grid, whose size the service area bounds. The sites
-are then checked against every position, and moved again only if that shows the need.
+The many iterations of k-means run on a grid of counted positions, which fills up as the data grows.
+The sites are then checked against every position, and moved again only if that shows the need.
 """
 
 import math
@@ -34,14 +34,12 @@ def place_bases(silver: DataFrame, bases: int = 50, seed: int = 0) -> DataFrame:
     """Sites with the `accidents` nearest to each and the sum of their `squared_error` in degrees.
 
     Every site serves at least one accident and lies within 0.1 degrees of the mean position of
-    those it serves. There are fewer sites only if there are fewer positions. A rerun gives the same
-    sites.
+    those it serves. There are fewer sites only if there are fewer positions. A rerun repeats them.
     """
     positions = silver.select(*COORDINATE_FIELDS)
     for name, limits in SERVICE_AREA.items():
         positions = positions.where(F.col(name).between(*limits))
-    # Knowing that there are no nulls halves the code Spark generates for the distances to all
-    # sites.
+    # Knowing that there are no nulls keeps the generated code for all distances short.
     positions = drop_incomplete(materialize(positions, "positions"))
 
     (variance,) = positions.agg(F.var_pop("latitude") + F.var_pop("longitude")).first()

@@ -1,5 +1,6 @@
 """Starting streams, and sinks that give the same table when Spark replays a batch after a stop."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ POLL_INTERVAL = "10 seconds"
 MESSAGE_PARTITION = "received_month"
 
 _SNAPSHOT_PARTITIONS = 8
+# Two threads that tune the session at once could leave it with the tuned value.
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -46,7 +49,8 @@ def start_snapshots(
     """
     writer = totals.writeStream.foreachBatch(lambda rows, _: write_table(rows, path))
     # A cluster's thousands of shuffle partitions would each become a state store and a file.
-    with tuned(totals.sparkSession, "spark.sql.shuffle.partitions", _SNAPSHOT_PARTITIONS):
+    narrowed = tuned(totals.sparkSession, "spark.sql.shuffle.partitions", _SNAPSHOT_PARTITIONS)
+    with _ONE_START_AT_A_TIME, narrowed:
         return start(writer.outputMode("complete"), checkpoint, available_now)
 
 

@@ -7,7 +7,7 @@ from roadlake.cli import main
 from roadlake.plans.lake import Lake, read_silver
 from roadlake.schema import FEED_SCHEMA
 from tests.compare import sorted_rows
-from tests.samples import arrow_table, delete, record, write_file
+from tests.samples import arrow_table, delete, feed_frame, record, upsert, write_file
 
 
 @pytest.fixture
@@ -42,6 +42,17 @@ def test_every_way_to_silver_keeps_the_same_rows(spark, roadlake, tmp_path):
         assert sorted_rows(read_silver(spark, lake.silver).select("id")) == [(1,)]
 
 
+def test_a_feed_folder_is_tracked_and_raises_alerts(spark, roadlake, tmp_path):
+    lake, feed = Lake(str(tmp_path / "lake")), tmp_path / "feed"
+    roadlake("run", write_file(tmp_path / "a.csv", [record(id=1)]), lake.root)
+    feed_frame(spark, [upsert(7, id=1, mortos=2)] * 2).write.parquet(str(feed))
+
+    roadlake("track", feed, tmp_path / "messages", tmp_path / "c1", "--what", "messages", "--once")
+    roadlake("alert", feed, lake.silver, tmp_path / "alerts", tmp_path / "c2", "--once")
+    for table in ("messages", "alerts"):
+        assert sorted_rows(spark.read.parquet(str(tmp_path / table)).select("update_id")) == [(7,)]
+
+
 def test_a_named_query_is_shown_or_stored(spark, roadlake, awkward_dir, tmp_path, capsys):
     roadlake("query", "count_matching", awkward_dir)
     assert "bronze_rows" in capsys.readouterr().out
