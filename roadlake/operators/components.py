@@ -6,6 +6,7 @@ chose alike become one. That removes a constant share of the nodes whatever the
 even a long chain takes logarithmically many passes, over ever smaller tables.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,53 +15,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.operators.joins import join_lookup
-from roadlake.workspace import materialize
+from roadlake.workspace import Store, materialize, scratch_tables
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, batch_edges: int = 500_000, keep: Store = materialize
+) -> DataFrame:
     """Label the integer nodes of the undirected edges `src`, `dst`; a loop is no edge.
 
     Returns each `node` that has an edge, the smallest node of its `component`, and that
-    component's `size` in nodes.
+    component's `size` in nodes. A task holds about `batch_edges` edges in memory at a time. `keep`
+    stores the one table that the result is read from.
     """
-    stars = _stars(edges)
-    levels = []
-    while not levels or not stars.isEmpty():
-        leader = F.min_by("src", F.xxhash64("src", F.lit(len(levels))))
-        leaders = stars.groupBy(F.col("dst").alias("node")).agg(leader.alias("leader"))
-        levels.append(leaders)
-        stars = _stars(_relabel(_relabel(stars, leaders, "src"), leaders, "dst"))
-
-    labels = levels.pop()
-    for leaders in reversed(levels):
-        labels = _relabel(leaders, labels, "leader")
-    labels = materialize(labels, "components")
+    with scratch_tables() as store:
+        levels = []
+        batches = math.inf
+        while batches > 1:
+            edges = store(_distinct_edges(edges), "edges")
+            batches = max(1, math.ceil(edges.count() / batch_edges))
+            stars = store(_stars(edges.coalesce(batches), batch_edges), "stars")
+            leader = F.min_by("src", F.xxhash64("src", F.lit(len(levels))))
+            leaders = stars.groupBy(F.col("dst").alias("node")).agg(leader.alias("leader"))
+            levels.append(leaders)
+            edges = _relabel(_relabel(stars, leaders, "src"), leaders, "dst")
+
+        labels = levels.pop()
+        for leaders in reversed(levels):
+            labels = _relabel(leaders, labels, "leader")
+        labels = keep(labels, "components")
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return join_lookup(labels, components, ["leader"]).drop("leader")
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Edges with the same components, from a root `src` to each node `dst`, itself included."""
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, given the `root`s so far and two rows of edge `ends`."""
+    while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
+        root = root.copy()
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
-    # Defined here so that it is shipped by value and executors need not have the package.
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch({"src": nodes[root], "dst": nodes})
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("src") != F.col("dst"))
     ordered = proper.select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     )
-    batched = ordered.distinct().sortWithinPartitions("src")
-    return materialize(batched.mapInArrow(per_batch, batched.schema.toNullable()), "stars")
+    return ordered.distinct().sortWithinPartitions("src")
+
+
+def _stars(edges: DataFrame, batch_edges: int) -> DataFrame:
+    """Edges with the same components, from a root `src` to each node `dst`, itself included."""
+
+    def contracted(held: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, ends = np.unique(np.hstack(held), return_inverse=True)
+        root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
+        return pa.record_batch({"src": nodes[root], "dst": nodes})
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(np.stack(batch.columns))
+            count += len(batch)
+            if count >= batch_edges:
+                yield contracted(held)
+                held, count = [], 0
+        if held:
+            yield contracted(held)
+
+    return edges.mapInArrow(per_task, edges.schema.toNullable())
 
 
 def _relabel(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:

@@ -30,3 +30,8 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     columns, so it can take millions of rows for a few megabytes.
     """
     return rows.hint("merge")
+
+
+def broadcast_if_few(rows: DataFrame, limit: int) -> DataFrame:
+    """Count a stored join side of fixed-width rows; broadcast up to `limit`, shuffle beyond."""
+    return F.broadcast(rows) if rows.count() <= limit else never_broadcast(rows)

@@ -1,14 +1,18 @@
 """Scratch space for intermediate tables, in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlake.settings import tuned
 from roadlake.sources.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,10 +59,22 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _stored(rows, path)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A function like `materialize` whose tables are all removed when the block ends.
+
+    A job of several steps stores its intermediates with it, and only its result with `materialize`.
+    """
+    with ExitStack() as tables:
+        yield lambda rows, purpose: tables.enter_context(materialized(rows, purpose))
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"roadlake-{purpose}")
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+    # Without the setting, shuffle files stay on the executors until a garbage collection.
+    with tuned(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, True):
+        rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

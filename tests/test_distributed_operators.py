@@ -115,8 +115,9 @@ def test_components_of_chains_stars_and_cliques_spread_over_many_batches(spark,
         *itertools.product(range(-10, -5), repeat=2),
         (7_000, 7_000),
     ]
-    found = connected_components(stored(spark, pd.DataFrame(edges, columns=["src", "dst"])))
-    assert sorted_rows(found) == components_of(edges)
+    table = stored(spark, pd.DataFrame(edges, columns=["src", "dst"]))
+    for batch_edges in (40, 10_000):
+        assert sorted_rows(connected_components(table, batch_edges)) == components_of(edges)
 
 
 def test_the_nearest_site_is_found_in_crowds_and_at_the_edges_of_the_map(spark):
