@@ -45,6 +45,7 @@ def deliver(
     receivers: int,
     receive: Callable[[int, Iterator[dict]], Iterator[pa.RecordBatch]],
     schema: str,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Give each `address`, from 0 to `receivers` - 1, a task that streams through its rows."""
 
@@ -53,4 +54,7 @@ def deliver(
         for receiver, received in groupby(rows, itemgetter(address)):
             yield from receive(receiver, received)
 
-    return parcels.repartitionById(receivers, address).mapInArrow(per_task, schema)
+    dealt = parcels.repartitionById(receivers, address)
+    if order_by:
+        dealt = dealt.sortWithinPartitions(order_by)
+    return dealt.mapInArrow(per_task, schema)
