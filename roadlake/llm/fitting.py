@@ -4,20 +4,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_per_label(
-    rows: DataFrame, key: Column, text: Column, label: Column, max_rows: int, max_bytes: int
-) -> pa.RecordBatch:
-    """A repeatable sample with about equally many rows of each non-null label.
+def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, about equally many of each non-null `label`, by the hash of `key`.
 
-    Rows are drawn by the hash of `key`, and the longest of them go if the texts exceed `max_bytes`.
-    Returns `text`, `label`, and the number of rows that each stands for as `weight`.
+    Adds the number of rows that each stands for as `weight`, and the `draw` that chose it.
     """
-    labelled = rows.select(key.alias("key"), text.alias("text"), label.alias("label"))
-    labelled = labelled.where(F.col("label").isNotNull())
+    labelled = rows.where(F.col("label").isNotNull())
     counts = dict(labelled.groupBy("label").count().limit(max_rows + 1).collect())
     if len(counts) > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot hold every label")
@@ -27,12 +23,12 @@ def sample_per_label(
     weight = weight_of[F.col("label")] if weights else F.lit(1.0)
     draw = F.pmod(F.xxhash64("key"), F.lit(2**52)) / 2**52 * weight
     drawn = labelled.withColumns({"weight": weight, "draw": draw}).where(F.col("draw") < 1)
-    shortest_first = Window.orderBy(F.octet_length("text"), "draw").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(shortest_first)
-    fitting = drawn.orderBy("draw", "text").limit(max_rows).withColumn("size", size)
-    table = fitting.where(F.col("size") <= max_bytes).select("text", "label", "weight").toArrow()
+    return drawn.orderBy("draw").limit(max_rows)
+
+
+def fetch_sample(sample: DataFrame) -> pa.RecordBatch:
+    """The rows of a bounded sample with a `text`, in an order that depends on them alone."""
+    table = sample.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
 
 

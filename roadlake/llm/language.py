@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.columns import as_column
 from roadlake.llm import arrays, gru
-from roadlake.llm.fitting import sample_per_label
+from roadlake.llm.fitting import fetch_sample, sample_per_label
 
 UNDETERMINED = "und"
 
@@ -59,9 +59,8 @@ def fit_language_identifier(
     start = F.pmod(F.hash(key), spare + 1) + 1
     stretch = text.substr(start, F.lit(sample_bytes_per_row))
     label = as_column(label_column).cast("string")
-    sample = sample_per_label(
-        labelled, key, stretch, label, sample_rows, sample_rows * sample_bytes_per_row
-    )
+    examples = labelled.select(key.alias("key"), stretch.alias("text"), label.alias("label"))
+    sample = fetch_sample(sample_per_label(examples, sample_rows))
     sample = sample.filter(arrays.byte_lengths(sample["text"]) > 0)
 
     languages, classes = np.unique(sample["label"].to_numpy(False), return_inverse=True)
