@@ -3,10 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.llm.capture_index import capture_histories
 from roadlake.llm.decontamination import find_contamination
+from roadlake.llm.embedding_dedup import link_embeddings
+from roadlake.llm.jaccard import link_similar_texts
 from roadlake.llm.language import fit_language_identifier, identify_languages
+from roadlake.llm.ngram_model import fit_ngram_model, score_texts
+from roadlake.llm.pieces import encode_pieces, load_vocabulary
 from roadlake.llm.substring_dedup import bytes_without, find_repeated_passages
+from roadlake.llm.toxicity import fit_toxicity, score_toxicity
+from roadlake.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from roadlake.llm.warc import read_warc, write_warc
 from roadlake.sources.tables import read_table
+from roadlake.workspace import temporary_folder
+
+URL_RULES = (
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +30,13 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of each document, and whether they decode to its text."""
+    encoded = encode_pieces(corpus_table(spark, data_dir, "documents"), load_vocabulary())
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "alternatives", "scores", "round_trip")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of them."""
     documents = corpus_table(spark, data_dir, "documents").withColumn("held_out", _fold(3) == 1)
@@ -22,6 +45,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95, its group, and whether it is the one to keep."""
+    return link_embeddings(corpus_table(spark, data_dir, "embeddings"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeats of 400 bytes go, and a digest of the rest."""
     return find_repeated_passages(corpus_table(spark, data_dir, "documents")).select(
@@ -49,6 +77,50 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths of them."""
+    documents, held_out = corpus_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = fit_toxicity(documents, corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it reads back from WARC archives, with its place in their capture index."""
+    with temporary_folder(spark, "archives") as folder:
+        write_warc(corpus_table(spark, data_dir, "pages"), folder)
+        captures = capture_histories(read_warc(spark, folder, payloads=False))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return captures.select(*record, "url_key", "position", "capture_no")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under unigram and trigram models of four fifths of them."""
+    documents, held_out = corpus_table(spark, data_dir, "documents"), _fold(5) == 1
+    model = fit_ngram_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.statistics.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by `URL_RULES` or else by what models learn from them."""
+    judged = filter_urls(corpus_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, by four-word shingles and a Jaccard similarity of 0.85."""
+    documents = corpus_table(spark, data_dir, "documents")
+    return link_similar_texts(documents, shingle_words=4, threshold=0.85)
+
+
 def _fold(folds: int) -> Column:
     """The fold of a document, by the checksum of its id; a null id counts as an empty one."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
