@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.columns import as_column
 from roadlake.llm import arrays, bloom, lookups
 from roadlake.llm.parcels import deliver
-from roadlake.llm.words import split_words, word_hashes
+from roadlake.llm.words import word_hashes
 from roadlake.workspace import materialize, scratch_tables
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,6 +34,9 @@ _START, _END = np.uint64(0), np.uint64(2)
 _SHARDS = "shard int, bits binary, tokens binary, counts binary, n_tokens long, n_distinct long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
+# The n-grams of a text take up to fifty times its memory, on top of a broadcast model.
+_SLICE_BYTES = 2**20
+
 
 class Statistics(NamedTuple):
     """The model's `order`, the `base` of its count levels, and its training tokens."""
@@ -103,6 +106,8 @@ def score_texts(
 ) -> DataFrame:
     """Score whole texts; the result is the same on either side of `broadcast_bytes`.
 
+    Beyond it, the probes of about `block_bytes` of text travel together.
+
     Returns for each input row its id, `n_tokens`, `n_known` of them seen in training, and the
     text's log10 probability under the baseline, `base_score`, and under the model, `score`. A null
     text is an empty one, with the end as its only token. Ids may be null or repeated.
@@ -110,8 +115,9 @@ def score_texts(
     texts = documents.select(
         as_column(id_column).alias("id"), as_column(text_column).cast("string").alias("text")
     )
-    score = _score_by_broadcast if model.n_bytes <= broadcast_bytes else _score_by_shuffle
-    return score(texts, model, block_bytes).withColumnRenamed("id", id_column)
+    if model.n_bytes <= broadcast_bytes:
+        return _score_by_broadcast(texts, model).withColumnRenamed("id", id_column)
+    return _score_by_shuffle(texts, model, block_bytes).withColumnRenamed("id", id_column)
 
 
 class _Ngrams(NamedTuple):
@@ -126,16 +132,16 @@ class _Ngrams(NamedTuple):
 
 
 def _ngrams(texts: pa.Array, order: int) -> _Ngrams:
-    words = split_words(texts)
-    first = arrays.offsets_of(words.counts + 2)
+    words, lengths = word_hashes(texts)
+    first = arrays.offsets_of(lengths + 2)
     tokens = np.full(first[-1], _END)
     tokens[first[:-1]] = _START
-    tokens[arrays.ranges(first[:-1] + 1, words.counts)] = word_hashes(words) << 1
+    tokens[arrays.ranges(first[:-1] + 1, lengths)] = words << 1
     keys, totals = [tokens], []
     for _ in range(1, order):
         totals.append(arrays.mix(keys[-1]) | 1)
         keys.append(np.roll(totals[-1], 1) + (_last_part(tokens) << 32))
-    return _Ngrams(keys, totals, arrays.ranges(0, words.counts + 2), words.counts + 1)
+    return _Ngrams(keys, totals, arrays.ranges(0, lengths + 2), lengths + 1)
 
 
 def _last_part(tokens: np.ndarray) -> np.ndarray:
@@ -145,13 +151,23 @@ def _last_part(tokens: np.ndarray) -> np.ndarray:
 
 def _count(batches: Batches, length: int, shards: int, block_bytes: int) -> Batches:
     for batch in arrays.text_batches(batches, block_bytes):
-        keys, _, depth, _ = _ngrams(batch["text"], length)
-        places = np.flatnonzero(depth >= max(1, length - 1))
-        places = places[np.argsort(keys[-1][places])]
-        starts = arrays.run_starts(keys[-1][places])
-        counts, places = np.diff(starts, append=len(places)), places[starts]
-        last = _last_part(keys[0][places]) * np.uint64(length > 1)
-        yield lookups.to_shards(keys[-1][places], shards, counts, last)
+        yield _count_block(batch["text"], length, shards)
+
+
+def _count_block(texts: pa.Array, length: int, shards: int) -> pa.RecordBatch:
+    parts = arrays.text_slices(texts, _SLICE_BYTES)
+    keys, last = np.hstack([_occurrences(texts[part], length) for part in parts])
+    order = np.argsort(keys)
+    starts = arrays.run_starts(keys[order])
+    counts, order = np.diff(starts, append=len(keys)), order[starts]
+    return lookups.to_shards(keys[order], shards, counts, last[order])
+
+
+def _occurrences(texts: pa.Array, length: int) -> np.ndarray:
+    """The key of every n-gram of this length and, beyond single tokens, its last token's part."""
+    keys, _, depth, _ = _ngrams(texts, length)
+    last = _last_part(keys[0]) * np.uint64(length > 1)
+    return np.stack([keys[-1], last]).compress(depth >= max(1, length - 1), axis=1)
 
 
 def _entries(_: int, parcels: Iterator[dict], length: int, shards: int) -> Batches:
@@ -229,7 +245,7 @@ def _scores(
     }
 
 
-def _score_by_broadcast(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
+def _score_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
     statistics, n_shards = model.statistics, model.n_shards
     scale = bloom.level_counts(statistics.base)
     fetched = {row.shard: row.asDict() for row in model.shards.toLocalIterator()}
@@ -240,7 +256,7 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, block_bytes: int) -
         return np.hstack([_look_up(shards.value.get(n), keys[part], scale) for n, part in parts])
 
     compute = partial(_scores, statistics=statistics, answer=answer)
-    return arrays.with_computed(texts, F.col("text"), _SCORES, compute, block_bytes).drop("text")
+    return arrays.with_computed(texts, F.col("text"), _SCORES, compute, _SLICE_BYTES).drop("text")
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:

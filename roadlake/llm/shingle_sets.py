@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlake.llm import arrays, lookups
 from roadlake.llm.parcels import deliver
-from roadlake.llm.words import split_words, word_hashes
+from roadlake.llm.words import word_hashes
 from roadlake.workspace import Store, scratch_tables
 
 _SETS = "node long, size long, digest binary, shingles binary, rarity binary, prefix array<long>"
@@ -58,17 +58,17 @@ def ordered_sets(
 
 
 def _sets(texts: pa.Array, width: int) -> _Sets:
-    words = split_words(texts)
+    words, lengths = word_hashes(texts)
     # A short text is padded to the width, so that its whole sequence is one shingle.
-    room = np.maximum(words.counts, width)
+    room = np.maximum(lengths, width)
     first = arrays.offsets_of(room)[:-1]
     padded = np.zeros(room.sum(), np.uint64)
-    padded[arrays.ranges(first, words.counts)] = word_hashes(words)
+    padded[arrays.ranges(first, lengths)] = words
 
     chained = padded
     for shift in range(1, width):
         chained = arrays.mix(chained[:-1]) + padded[shift:]
-    counts = (room - width + 1) * (words.counts > 0)
+    counts = (room - width + 1) * (lengths > 0)
     hashes, index = np.unique_inverse(chained[arrays.ranges(first, counts)])
     pairs = arrays.distinct(arrays.owners(counts) << 32 | index)
     return _Sets(hashes, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(texts)))

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from roadlake.llm.arrays import byte_lengths
+from roadlake.llm.arrays import byte_lengths, text_slices
+
+_SLICE_BYTES = 2**20
 
 
 class Words(NamedTuple):
@@ -29,8 +31,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of every word, in text order."""
-    spellings = words.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return hashes[words.index]
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, in text order, and each text's number of words."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    # Splitting takes many times the memory of the text and of the result, so it goes in slices.
+    for part in text_slices(texts, _SLICE_BYTES):
+        words = split_words(texts[part])
+        spellings = words.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        hashes.append(hashed[words.index])
+        counts.append(words.counts)
+    return np.concatenate(hashes), np.concatenate(counts)
