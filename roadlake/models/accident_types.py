@@ -1,55 +1,76 @@
 """Predict an accident's type from its report text and circumstances.
 
-Naive Bayes needs a single pass over the training rows, which suits free text at any scale.
+Naive Bayes needs a single pass over the training rows, which suits free text at any scale. The
+model is a table of counts that rows are scored against by a join, so it holds every type and token.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.functions.columns import commonest
+from roadlake.operators.joins import join_lookup
 from roadlake.operators.rows import drop_incomplete
 from roadlake.schema import PLACEHOLDER
+from roadlake.workspace import Store, materialize, scratch_tables
 
-# The model holds one weight per class and hashed token, so these two bound its size at 32 MB.
-_HASHED_TOKENS = 2**14
-_MAX_CLASSES = 256
+# Each type is smoothed with so many tokens drawn from the reports of all types.
+_PRIOR_TOKENS = 200
 
 _CIRCUMSTANCES = ("causa_acidente", "condicao_tempo", "veiculos", "classificacao_acidente")
+_SHOWN = ("id", "data_inversa", "tipo_acidente")
+
+# A token that every row has, so that its count is the number of rows.
+_ANY_ROW = ""
 
 
 def predict_types(bronze: DataFrame, first_scored_year: int) -> DataFrame:
     """A `predicted_type`, learnt from the years before `first_scored_year`, for dated bronze rows.
 
     It covers the rows whose type is null or the placeholder and, so that its accuracy can be seen,
-    the later rows that have one. It is one of the commonest earlier types, or null if there is
-    none.
+    the later rows that have one. It is one of the earlier types, or null if there is none.
     """
     rows = drop_incomplete(bronze, ["ano"]).withColumn("tokens", _tokens())
     is_known = F.coalesce(F.col("tipo_acidente") != PLACEHOLDER, F.lit(False))
     is_example = is_known & (F.col("ano") < first_scored_year)
-    examples, scored = rows.where(is_example), rows.where(~is_example)
-
-    frequencies = examples.groupBy("tipo_acidente").count()
-    by_frequency = frequencies.orderBy(F.desc("count"), "tipo_acidente")
-    classes = [row.tipo_acidente for row in by_frequency.take(_MAX_CLASSES)]
-    predicted = F.lit(None).cast("string")
-    if classes:
-        label = F.array_position(F.lit(classes), F.col("tipo_acidente")) - 1
-        hasher = HashingTF(
-            inputCol="tokens", outputCol="features", numFeatures=_HASHED_TOKENS, binary=True
-        )
-        labelled = examples.where(label >= 0).select("tokens", label.alias("label"))
-        model = Pipeline(stages=[hasher, NaiveBayes(smoothing=0.01)]).fit(labelled)
-        scored = model.transform(scored)
-        predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return scored.select("id", "data_inversa", "tipo_acidente", predicted.alias("predicted_type"))
+    examples = rows.where(is_example).select(
+        F.col("tipo_acidente").alias("type"), F.explode_outer("tokens").alias("token")
+    )
+    scored = rows.where(~is_example).select(*_SHOWN, "tokens")
+
+    with scratch_tables() as store:
+        types, weights = _fit(store(examples.groupBy("type", "token").count(), "counts"), store)
+        tasks = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "reports")
+        predictions = _predict(scored.repartition(tasks, "row"), types, weights)
+        predicted = scored.join(predictions, "row", "left").select(*_SHOWN, "predicted_type")
+        return materialize(predicted, "predicted-types")
+
+
+def _fit(counts: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each type's log `prior` and what a token adds if `unseen`, and the `weight` of seen ones."""
+    types = counts.groupBy("type").agg(
+        F.log(F.max("count")).alias("prior"),
+        F.log(_PRIOR_TOKENS / (F.sum("count") + _PRIOR_TOKENS)).alias("unseen"),
+    )
+    types = store(types.withColumn("type_no", F.monotonically_increasing_id()), "types")
+    share = F.sum("count") / (counts.agg(F.sum("count")).first()[0] or 1)
+    shares = counts.groupBy("token").agg(share.alias("share"))
+    weight = F.log1p(F.col("count") / (_PRIOR_TOKENS * F.col("share")))
+    weights = join_lookup(join_lookup(counts, shares, ["token"]), types, ["type"])
+    return types, store(weights.select("token", "type_no", weight.alias("weight")), "weights")
+
+
+def _predict(scored: DataFrame, types: DataFrame, weights: DataFrame) -> DataFrame:
+    tokens = scored.select("row", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    evidence = join_lookup(tokens, weights, ["token"]).groupBy("row", "n", "type_no")
+    summed = evidence.agg(F.sum("weight").alias("weight")).join(types, "type_no")
+    score = F.col("prior") + F.col("n") * F.col("unseen") + F.col("weight")
+    return summed.groupBy("row").agg(commonest("type", score).alias("predicted_type"))
 
 
 def _tokens() -> Column:
-    """The words of the whole report, and one token for each circumstance."""
+    """The distinct words of the whole report, and one token for each circumstance."""
     report = F.lower(F.coalesce("relato", F.lit("")))
     words = F.regexp_extract_all(report, F.lit(r"[\p{L}\p{M}]+"), 0)
     circumstances = [F.concat_ws("=", F.lit(name), name) for name in _CIRCUMSTANCES]
-    return F.concat(words, F.array(*circumstances))
+    return F.array_union(words, F.array(*circumstances, F.lit(_ANY_ROW)))

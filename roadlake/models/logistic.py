@@ -1,89 +1,74 @@
-"""Logistic regression on categorical features, scored with built-in expressions.
+"""Logistic regression on categorical features.
 
 The features take few values, so the training rows are first counted per combination of them. The
-optimiser's iterations then run on those weighted combinations, not on all rows.
+optimiser's iterations then run on those weighted combinations, not on all rows. Every term, such as
+`weather=Chuva`, is hashed to a weight, so the model has one size however many values there are.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.workspace import materialize
+from roadlake.workspace import materialized
 
-# Bounds the model's size. A rarer value is treated like one that was never seen.
-_MAX_TERMS = 256
+_WEIGHTS_PER_CLASS = 2**15
 _PRIOR_PRECISION = 4.0
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Per class, an intercept and a weight for each term such as `weather=Chuva`."""
+    """The `classes` seen in training and, if there are several, the `regression` between them."""
 
     features: Mapping[str, Column]
-    terms: list[str]
-    intercepts: dict[object, float]
-    weights: dict[object, list[float]]
-
-    def probability(self, label: object) -> Column:
-        """The probability of a class; 0 for one that was not among the training rows."""
-        if label not in self.intercepts:
-            return F.lit(0.0)
-        rivals = (F.exp(self._lead(other, label)) for other in self.intercepts if other != label)
-        return 1 / sum(rivals, F.lit(1.0))
-
-    def prediction(self) -> Column:
-        """The most probable class."""
-        first, *others = self.intercepts
-        leads = F.array(F.lit(0.0), *(self._lead(other, first) for other in others))
-        return F.lit([first, *others])[F.array_position(leads, F.array_max(leads)).cast("int") - 1]
-
-    def _lead(self, label: object, other: object) -> Column:
-        """The log odds of one class against another. An unseen value adds nothing."""
-        differences = (a - b for a, b in zip(self.weights[label], self.weights[other]))
-        by_position, terms = F.lit([0.0, *differences]), F.lit(self.terms).cast("array<string>")
-        parts = (by_position[F.array_position(terms, term)] for term in _terms(self.features))
-        return sum(parts, F.lit(self.intercepts[label] - self.intercepts[other]))
+    classes: list
+    regression: LogisticRegressionModel | None
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the map `chances` from each class to its probability, and the `likeliest` class."""
+        classes, chances, place = F.lit(self.classes), F.lit([1.0]), F.lit(0)
+        if self.regression:
+            vectors = _hashed(rows.withColumn("terms", _terms(self.features)))
+            rows = self.regression.transform(vectors)
+            chances, place = vector_to_array("probability"), F.col("prediction").cast("int")
+        return rows.withColumns(
+            {"chances": F.map_from_arrays(classes, chances), "likeliest": classes[place]}
+        )
 
 
 def fit_logistic(
     rows: DataFrame, features: Mapping[str, Column], label: Column, default: object
 ) -> LogisticModel:
     """Learn `label`, which must take only a few values. Without rows the answer is `default`."""
-    examples = rows.groupBy(F.array(*_terms(features)).alias("terms"), label.alias("class")).count()
-    examples = materialize(examples, "examples")
-    class_rows = dict(examples.groupBy("class").sum("count").collect())
-    classes = sorted(class_rows)
-    if len(classes) < 2:
-        (only,) = classes or [default]
-        return LogisticModel(features, [], {only: 0.0}, {only: []})
-
-    by_term = examples.select(F.explode("terms").alias("term"), "count").groupBy("term")
-    commonest = by_term.agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "term")
-    terms = [row.term for row in commonest.take(_MAX_TERMS)]
-
-    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    class_no = F.array_position(F.lit(classes), F.col("class")) - 1
-    vectors = encoder.transform(examples).withColumn("label", class_no)
-    # A normal prior on each weight: it tames rare spellings and fades as the data grows.
-    regression = LogisticRegression(
-        family="multinomial",
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / sum(class_rows.values()),
-        standardization=False,
-        tol=1e-4,
-    )
-    fitted = regression.fit(vectors)
-    return LogisticModel(
-        features,
-        terms,
-        dict(zip(classes, fitted.interceptVector.toArray().tolist())),
-        dict(zip(classes, fitted.coefficientMatrix.toArray().tolist())),
-    )
-
-
-def _terms(features: Mapping[str, Column]) -> list[Column]:
-    return [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items()]
+    counted = rows.groupBy(_terms(features).alias("terms"), label.alias("class")).count()
+    with materialized(counted, "examples") as examples:
+        class_rows = dict(examples.groupBy("class").sum("count").collect())
+        classes = sorted(class_rows)
+        if len(classes) < 2:
+            return LogisticModel(features, classes or [default], None)
+
+        class_no = F.array_position(F.lit(classes), F.col("class")) - 1
+        # A normal prior on each weight: it tames rare spellings and fades as the data grows.
+        regression = LogisticRegression(
+            family="multinomial",
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / sum(class_rows.values()),
+            standardization=False,
+            tol=1e-4,
+        )
+        fitted = regression.fit(_hashed(examples).withColumn("label", class_no))
+        return LogisticModel(features, classes, fitted)
+
+
+def _terms(features: Mapping[str, Column]) -> Column:
+    named = features.items()
+    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in named))
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WEIGHTS_PER_CLASS)
+    return hasher.transform(rows)

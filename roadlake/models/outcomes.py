@@ -10,8 +10,8 @@ from roadlake.operators.rows import drop_incomplete
 
 _FIRST_LIGHT_HOUR, _LAST_LIGHT_HOUR = 6, 18
 
-# Larger counts are too rare to be told apart.
-_LARGEST_COUNT = 6
+# Larger counts are too rare to be learnt one by one.
+_LARGEST_EXACT_COUNT = 6
 
 
 def score_fatal_risk(silver: DataFrame, first_scored_year: int) -> DataFrame:
@@ -23,12 +23,12 @@ def score_fatal_risk(silver: DataFrame, first_scored_year: int) -> DataFrame:
     rows = drop_incomplete(silver, ["mortos"])
     is_fatal, is_recent = F.col("mortos") > 0, F.col("ano") >= first_scored_year
     model = fit_logistic(rows.where(~is_recent), _circumstances(), is_fatal, default=False)
-    return rows.where(is_recent).select(
+    return model.score(rows.where(is_recent)).select(
         "id",
         "data_inversa",
         "uf",
         is_fatal.alias("is_fatal"),
-        model.probability(True).alias("risk"),
+        F.coalesce(F.col("chances")[True], F.lit(0.0)).alias("risk"),
     )
 
 
@@ -40,16 +40,16 @@ def predict_severity(typed: DataFrame, first_scored_year: int) -> DataFrame:
     victims.
     """
     unaccounted = F.col("pessoas").cast("long") - F.col("ilesos") - F.col("ignorados")
-    features = {**_circumstances(), "unaccounted": _limited(unaccounted)}
+    features = {**_circumstances(), "unaccounted": _binned(unaccounted)}
     label = F.col("classificacao_acidente")
     is_known, is_recent = label.isin(*SOURCE_LABELS), F.col("ano") >= first_scored_year
     model = fit_logistic(typed.where(is_known & ~is_recent), features, label, SOURCE_LABELS[-1])
-    return typed.where(has_placeholder_label() | (is_known & is_recent)).select(
+    return model.score(typed.where(has_placeholder_label() | (is_known & is_recent))).select(
         "id",
         "data_inversa",
         "uf",
         label.alias("source_label"),
-        model.prediction().alias("predicted_label"),
+        F.col("likeliest").alias("predicted_label"),
     )
 
 
@@ -59,11 +59,12 @@ def _circumstances() -> dict[str, Column]:
         "cause": F.col("causa_acidente"),
         "weather": F.col("condicao_tempo"),
         "light": utc_hour("data_horario").between(_FIRST_LIGHT_HOUR, _LAST_LIGHT_HOUR),
-        "people": _limited(F.col("pessoas")),
-        "vehicles": _limited(F.col("veiculos")),
+        "people": _binned(F.col("pessoas")),
+        "vehicles": _binned(F.col("veiculos")),
     }
 
 
-def _limited(count: Column) -> Column:
-    """Unreadable and negative counts share the value -1."""
-    return F.least(F.greatest(count, F.lit(-1)), F.lit(_LARGEST_COUNT))
+def _binned(count: Column) -> Column:
+    """Large counts go up to a power of two; unreadable and negative ones share the value -1."""
+    rounded = F.pow(2, F.ceil(F.log2(count))).cast("long")
+    return F.when(count > _LARGEST_EXACT_COUNT, rounded).otherwise(F.greatest(count, F.lit(-1)))

@@ -1,6 +1,7 @@
 """The models: held-out accuracy on the sample tables, and odd or too little input."""
 
 import os
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -98,6 +99,24 @@ def test_classifiers_answer_for_every_awkward_row(spark, awkward_dir):
     )
 
 
+def test_every_one_of_hundreds_of_types_can_be_predicted(spark):
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)][:300]
+    earlier = [record(tipo_acidente=word, relato=f"Houve {word}.") for word in words]
+    bronze = to_bronze(frame(spark, earlier * 3 + [row | RECENT for row in earlier]))
+    predicted = predict_types(bronze, 2024).select("tipo_acidente", "predicted_type")
+    assert sorted_rows(predicted) == [(word, word) for word in words]
+
+
+def test_a_rare_cause_and_a_large_crowd_each_move_the_risk(spark):
+    common = [record(causa_acidente=f"c{number}", pessoas=6) for number in range(300)] * 41
+    rare, crowd = record(id=2, causa_acidente="z", pessoas=6), record(id=3, pessoas=60)
+    fatal = [rare] * 40 + [row | {"pessoas": "60"} for row in common[1:41]]
+    recent = [row | RECENT for row in (common[0], rare, crowd)]
+    silver = silver_frame(spark, common + [row | {"mortos": "1"} for row in fatal] + recent)
+    risk = {row.id: row.risk for row in score_fatal_risk(silver, 2024).collect()}
+    assert risk[1] < 0.01 and min(risk[2], risk[3]) > 0.5
+
+
 def test_risk_is_learnt_from_earlier_years_only(spark):
     earlier = [record(causa_acidente="Sono", mortos=1), record(causa_acidente="Chuva")] * 50
     recent = [
