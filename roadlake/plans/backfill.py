@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 
 from roadlake.operators.layers import raw_to_silver
 from roadlake.schema import SILVER_PARTITIONS
-from roadlake.sources.archives import LEGACY_ENCODING, read_archives
 from roadlake.sources.tables import replace_partitions
 
 
-def backfill_years(archives: DataFrame, silver_path: str, encoding: str = LEGACY_ENCODING) -> None:
-    """Replace each silver year in which an archive record survives cleaning by the archive's rows.
+def backfill_years(archived: DataFrame, silver_path: str) -> None:
+    """Replace each silver year in which an archived record survives cleaning by those records.
 
     No year mixes the two sources, and the files of other years are untouched. The new rows depend
     on the archives alone, so a stopped backfill is simply run again.
     """
-    records = read_archives(archives, encoding).drop("archive_id")
-    replace_partitions(raw_to_silver(records), silver_path, SILVER_PARTITIONS)
+    replace_partitions(raw_to_silver(archived.drop("archive_id")), silver_path, SILVER_PARTITIONS)

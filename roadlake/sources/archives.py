@@ -1,40 +1,82 @@
-"""Delimited files held whole, one per row: `archive_id` and `file_bytes`."""
+"""Old exports: delimited files, each with a header of its own, in a folder or as rows of bytes.
 
-from pyspark.sql import DataFrame, SparkSession
+Lines end in LF or CRLF, so the encoding must write these as in ASCII. Bytes that are not text in it
+fail the read.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.operators.rows import with_costly_columns
 from roadlake.schema import STANDARD_FIELDS
-from roadlake.sources.lines import bind_fields, has_content, header_names, standard_positions
+from roadlake.sources.lines import (
+    bind_fields,
+    has_content,
+    header_names,
+    read_lines,
+    standard_positions,
+)
 
 # The encoding in which the old exports were saved.
 LEGACY_ENCODING = "ISO-8859-1"
 
-_LINES_PER_BLOCK = 10_000
+_USUAL_LINE_BYTES = 2**16
 
 
-def load_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder, each below 2 GB, as archive rows identified by their path."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(F.col("path").alias("archive_id"), F.col("content").alias("file_bytes"))
+def read_archive_folder(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Like `read_archives`, for files of any size, which are read in splits and named by path."""
+    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
+        text.alias("line_text"),
+    )
+    return read_lines(lines).withColumnRenamed("file_id", "archive_id")
 
 
-def read_archives(archives: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """One record per data line: `archive_id` and the standard fields, bound by the file's header.
+def read_archives(
+    archives: DataFrame, encoding: str = "UTF-8", piece_bytes: int = 2**20
+) -> DataFrame:
+    """One record per data line of `file_bytes`: `archive_id` and the standard fields, by header.
 
-    Lines end in LF or CRLF. Bytes that are not text in `encoding` fail the read. A file is only cut
-    into lines where it lies; blocks of lines are then spread over the cluster to be parsed, so one
-    very large export does not hold up the rest.
+    A file is only cut into pieces at line ends where it lies. The pieces are spread over the
+    cluster to be decoded and parsed, so one very large export does not hold up the rest.
     """
-    lines = F.filter(F.split(F.decode("file_bytes", encoding), "\r?\n"), has_content)
-    files = archives.select("archive_id", lines.alias("lines"))
-    files = files.withColumn("names", header_names(F.get("lines", 0)))
-    files = files.withColumn("positions", standard_positions("names"))
-    numbered = files.select(
-        "archive_id", "positions", F.posexplode_outer("lines").alias("line_index", "line_text")
+
+    def lines_of(piece: Column) -> Column:
+        return F.filter(F.split(F.decode(piece, encoding), "\r?\n"), has_content)
+
+    files = with_costly_columns(archives, {"file_bytes": _pieces(piece_bytes)})
+    files = files.withColumn("names", header_names(F.get(lines_of(F.get("file_bytes", 0)), 0)))
+    pieces = files.withColumn("positions", standard_positions("names")).select(
+        "archive_id", "positions", F.posexplode_outer("file_bytes").alias("piece_no", "piece")
     )
-    spread = (
-        numbered.where(F.col("line_index") > 0)
-        .withColumn("block", F.floor(F.col("line_index") / _LINES_PER_BLOCK))
-        .hint("rebalance", "archive_id", "block")
+    lines = pieces.hint("rebalance", "archive_id", "piece_no").select(
+        "archive_id",
+        "positions",
+        "piece_no",
+        F.posexplode(lines_of(F.col("piece"))).alias("line_no", "line_text"),
     )
-    return bind_fields(spread).select("archive_id", *STANDARD_FIELDS)
+    data_lines = lines.where(F.col("piece_no") + F.col("line_no") > 0)
+    return bind_fields(data_lines).select("archive_id", *STANDARD_FIELDS)
+
+
+def _pieces(piece_bytes: int) -> Column:
+    """The `file_bytes` cut after the first line end past every `piece_bytes`, without blank parts."""
+    content, size = F.col("file_bytes"), F.length("file_bytes")
+
+    def line_end(offset: Column) -> Column:
+        def rest_of_line(within: Column) -> Column:
+            following = content.substr(offset + 1, within).cast("string")
+            return F.octet_length(F.substring_index(following, "\n", 1))
+
+        near = rest_of_line(F.lit(_USUAL_LINE_BYTES))
+        found = offset + F.when(near < _USUAL_LINE_BYTES, near).otherwise(rest_of_line(size))
+        return F.when(offset > 0, found + 1).otherwise(0)
+
+    def piece(offset: Column) -> Column:
+        start, end = line_end(offset), line_end(offset + piece_bytes)
+        return content.substr(start + 1, end - start)
+
+    pieces = F.transform(F.sequence(F.lit(0), size, F.lit(piece_bytes)), piece)
+    return F.filter(pieces, lambda part: F.length(F.btrim(part, F.lit(b" \r\n"))) > 0)

@@ -1,6 +1,7 @@
 """Delimited text files with a header, read as text columns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SEPARATOR = ";"
@@ -38,12 +39,27 @@ def read_csv(
     """
     reader = spark.read.options(**csv_options(**dialect))
     rows = reader.csv(path, schema=schema)
-    if schema is None and len(rows.inputFiles()) == 1:
-        # Spark renames empty and repeated names, which then differ from the file's own header.
-        return reader.csv(path, schema=rows.schema, enforceSchema=True)
+    # Spark appends its position to an empty or repeated name, and then finds that no file has that
+    # header. Such files are compared with each other instead.
+    if schema is None and any(name.endswith(str(n)) for n, name in enumerate(rows.columns)):
+        one_wider = StructType([*rows.schema]).add("_surplus", "string")
+        _require_one_header(reader.csv(path, schema=one_wider, header=False), path)
+        return reader.csv(path, schema=rows.schema, header=True, enforceSchema=True)
     return rows
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", **dialect: str) -> None:
     """Write a folder of files that `read_csv` reads back unchanged."""
     rows.write.options(**csv_options(**dialect)).csv(path, mode=mode)
+
+
+def _require_one_header(lines: DataFrame, path: str) -> None:
+    openings = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lower(F.to_json(F.struct("*"))).alias("names"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    headers = openings.groupBy("file").agg(F.min_by("names", "place").alias("names"))
+    examples = [row.file for row in headers.dropDuplicates(["names"]).take(2)]
+    if len(examples) > 1:
+        raise ValueError(f"In {path}, a header does not conform to another: see {examples}")

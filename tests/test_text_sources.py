@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from roadlake.schema import ARCHIVE_SCHEMA, LANDING_LINES_SCHEMA, STANDARD_FIELDS
-from roadlake.sources.archives import read_archives
+from roadlake.sources.archives import read_archive_folder, read_archives
 from roadlake.sources.delimited import read_csv, write_csv
 from roadlake.sources.lines import read_lines
 from tests.compare import assert_same_table, sorted_rows
@@ -55,6 +55,16 @@ def test_files_with_different_headers_are_not_mixed_by_position(spark, tmp_path)
         read_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("other_header", ["b;a;", "a;b;;c"])
+def test_one_header_rule_holds_for_any_number_of_files(spark, tmp_path, other_header):
+    for number in (1, 2):
+        (tmp_path / f"{number}.csv").write_text("a;b;\n1;2;\n")
+        assert sorted_rows(read_csv(spark, str(tmp_path))) == [("1", "2", None)] * number
+    (tmp_path / "3.csv").write_text(f"{other_header}\n2;1;\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     texts = ['"', '""', 'a"', '"a" b', "\\", 'a\\"', ";", '";"', " a ", "\t", "#a", "\x00", "🚧"]
     records = [dict.fromkeys(STANDARD_FIELDS, text) for text in [*texts, None]]
@@ -94,3 +104,20 @@ def test_archives_keep_accents_and_lose_line_endings(spark, options):
         (9, "2", "a\x85b"),
         (9, "3", "last"),
     ]
+
+
+def test_a_large_export_is_decoded_by_several_tasks(spark, many_tasks, set_conf, tmp_path):
+    expected = [(str(number), "í" * (number % 50 + 1)) for number in range(300)]
+    expected.insert(150, ("long", "ÿ" * 70_000))
+    lines = [*[" "] * 400, "relato;id", *(f"{text};{name}" for name, text in expected)]
+    content = "\r\n".join(lines).encode("latin-1")
+    (tmp_path / "export.csv").write_bytes(content)
+    (tmp_path / "other.csv").write_bytes(b"id;relato\n")
+    set_conf("spark.sql.files.maxPartitionBytes", 5_000)
+
+    rows = [{"archive_id": 1, "file_bytes": content}, {"archive_id": 2, "file_bytes": b""}]
+    from_rows = read_archives(frame(spark, rows, ARCHIVE_SCHEMA), "ISO-8859-1", piece_bytes=500)
+    for records in (from_rows, read_archive_folder(spark, str(tmp_path), "ISO-8859-1")):
+        found = sorted_rows(records.selectExpr("id", "relato", "spark_partition_id()"))
+        assert [row[:2] for row in found] == sorted(expected)
+        assert records is not from_rows or len({row[2] for row in found}) > 3
