@@ -13,8 +13,10 @@ SOURCE_DATE_FORMAT = "dd/MM/yyyy"
 
 _SOURCE_DATE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _TIME_OF_DAY = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-_WHOLE_AND_FRACTION = r"^\s*[+-]?[0-9]+\.[0-9]*\s*\z"
+_WHOLE_AND_FRACTION = r"^\s*[+-]?[0-9]+(?:\.[0-9]*)?\s*\z"
 _FRACTION_ONLY = r"^\s*[+-]?\.[0-9]+\s*\z"
+# Spark's casts trim these like white space.
+_CONTROL_CHARACTER = r"[\p{Cntrl}&&\S]"
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -49,10 +51,10 @@ def combine_date_time(day: ColumnOrName, time_text: ColumnOrName) -> Column:
 def to_int(text: ColumnOrName) -> Column:
     """A 32-bit integer, trimmed and with any fraction cut off; null for `2,0`, `1e1`, overflow."""
     text = as_column(text).cast("string")
-    # Plain digits need no pattern. Words such as the placeholder sort after ":" and skip the cast,
-    # which is slow when it fails.
+    # Plain digits need no pattern. Words such as the placeholder skip the cast, which is slow when
+    # it fails.
     whole_part = (
-        F.when((text < ":") & ~text.contains("."), text)
+        F.when(_has_plain_ends(text) & ~text.contains("."), text)
         .when(text.rlike(_WHOLE_AND_FRACTION), F.substring_index(text, ".", 1))
         .when(text.rlike(_FRACTION_ONLY), "0")
     )
@@ -61,18 +63,25 @@ def to_int(text: ColumnOrName) -> Column:
 
 def to_double(text: ColumnOrName) -> Column:
     """A number with its fraction and optional exponent; a decimal comma gives null."""
-    return as_column(text).try_cast("double")
+    return _to_number(as_column(text), "double", decimal_comma=False)
 
 
 def to_float(text: ColumnOrName, decimal_comma: bool = False) -> Column:
     """A 32-bit float; `12,5` gives null unless `decimal_comma` is set."""
-    return (_commas_as_dots(text) if decimal_comma else as_column(text)).try_cast("float")
+    return _to_number(as_column(text), "float", decimal_comma)
 
 
 def parse_decimal_comma(text: ColumnOrName) -> Column:
     """A double written with a comma or a dot; `1.234,5` gives null."""
-    return to_double(_commas_as_dots(text))
+    return _to_number(as_column(text), "double", decimal_comma=True)
 
 
-def _commas_as_dots(text: ColumnOrName) -> Column:
-    return F.replace(as_column(text), F.lit(","), F.lit("."))
+def _to_number(text: Column, kind: str, decimal_comma: bool) -> Column:
+    text = text.cast("string")
+    dotted = F.replace(text, F.lit(","), F.lit(".")) if decimal_comma else text
+    return F.when(_has_plain_ends(text) | ~text.rlike(_CONTROL_CHARACTER), dotted).try_cast(kind)
+
+
+def _has_plain_ends(text: Column) -> Column:
+    """Whether text begins like a number and ends in a digit; much cheaper than a pattern."""
+    return (text >= "+") & (text < ":") & F.lit("0123456789").contains(text.substr(-1, 1))

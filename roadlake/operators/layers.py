@@ -58,8 +58,8 @@ def conversions(km_decimal_comma: bool = False, /) -> Mapping[str, Column]:
     """The expression for each typed silver column, in terms of bronze columns."""
     return {
         **{name: compiled_apart(to_int(name)) for name in INTEGER_FIELDS},
-        **{name: parse_decimal_comma(name) for name in COORDINATE_FIELDS},
-        "km": to_float("km", decimal_comma=km_decimal_comma),
+        **{name: compiled_apart(parse_decimal_comma(name)) for name in COORDINATE_FIELDS},
+        "km": compiled_apart(to_float("km", decimal_comma=km_decimal_comma)),
         "data_horario": combine_date_time("data_inversa", "horario"),
     }
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import names_where
-from roadlake.functions.parsing import parse_date, parse_decimal_comma, parse_time, to_int
+from roadlake.functions.parsing import parse_date, parse_time, to_float, to_int
 from roadlake.operators.joins import join_lookup
 from roadlake.operators.rows import drop_incomplete, with_costly_columns
 from roadlake.schema import COUNT_FIELDS
@@ -22,7 +22,7 @@ _RULES: dict[str, tuple[Callable[[Column], Column], Sequence[Rewrite]]] = {
     "data_inversa": (parse_date, [_TRIM, _PAD, (r"^([0-9]{4})-([0-9]+)-([0-9]+)\z", "$3/$2/$1")]),
     "horario": (parse_time, [_TRIM, _PAD, (r"^([0-9]+:[0-9]+)\z", "$1:00")]),
     "br": (to_int, [(r"(?i)^\s*BR[- ]?", "")]),
-    "km": (parse_decimal_comma, [(r"(?i)^\s*km", ""), (r"\.([0-9]{3},)", "$1")]),
+    "km": (to_float, [(r"(?i)^\s*km", ""), _TRIM, (r"\.([0-9]{3},)", "$1"), (",", ".")]),
     **dict.fromkeys(COUNT_FIELDS, (to_int, [(r",0+\s*\z", "")])),
 }
 
@@ -30,13 +30,16 @@ _RULES: dict[str, tuple[Callable[[Column], Column], Sequence[Rewrite]]] = {
 def recover_values(raw: DataFrame) -> DataFrame:
     """Rewrite unreadable source text that has one clear meaning, and list `recovered_columns`.
 
-    That covers `2024-01-08` and `5/3/2023`, `8:05`, `BR-116`, `km 12` and `1.020,5`, and a count of
-    `2,0`. Text that can be read already, or still cannot after the rewrite, stays as it is. Without
-    the added column the result can take the place of the source records.
+    That covers `2024-01-08` and `5/3/2023`, `8:05`, `BR-116`, `km 12`, `12,5` and `1.020,5`, and a
+    count of `2,0`. Text that silver reads by default already, or still cannot after the rewrite,
+    stays as it is. Without the added column the result can take the place of the source records.
     """
-    offered = with_costly_columns(
-        raw, {f"_{name}": _recovered(F.col(name), *rule) for name, rule in _RULES.items()}
+    rewritten = with_costly_columns(
+        raw, {f"_{name}": _rewritten(F.col(name), *rule) for name, rule in _RULES.items()}
     )
+    offers = {f"_{name}": (F.col(f"_{name}"), read) for name, (read, _) in _RULES.items()}
+    readable = {name: F.when(read(text).isNotNull(), text) for name, (text, read) in offers.items()}
+    offered = with_costly_columns(rewritten, readable)
     recovered = names_where({name: F.col(f"_{name}").isNotNull() for name in _RULES})
     return (
         offered.withColumns({name: F.coalesce(f"_{name}", name) for name in _RULES})
@@ -77,11 +80,10 @@ def month_first_dates(
     )
 
 
-def _recovered(
+def _rewritten(
     text: Column, read: Callable[[Column], Column], rewrites: Sequence[Rewrite]
 ) -> Column:
     rewritten = text
     for pattern, replacement in rewrites:
         rewritten = F.regexp_replace(rewritten, pattern, replacement)
-    if_readable = F.when(read(rewritten).isNotNull(), rewritten)
-    return F.when(read(text).isNull(), if_readable)
+    return F.when(read(text).isNull(), rewritten)

@@ -5,7 +5,9 @@ WITH offers AS (
         strftime(try_strptime(horario, ['%H:%M:%S', '%H:%M']), '%H:%M:%S') AS new_time,
         nullif(regexp_extract(br, '(?i)^\s*BR[- ]?(\d+)$', 1), '') AS new_br,
         regexp_replace(regexp_replace(km, '(?i)^\s*km', ''), '\.(\d{3},)', '\1') AS plain_km,
-        if(TRY_CAST(replace(plain_km, ',', '.') AS DOUBLE) IS NULL, NULL, plain_km) AS new_km,
+        replace(regexp_replace(plain_km, '^\s+|\s+$', '', 'g'), ',', '.') AS dotted_km,
+        if(TRY_CAST(km AS DOUBLE) ISNULL AND TRY_CAST(dotted_km AS DOUBLE) NOTNULL, dotted_km, NULL)
+            AS new_km,
         [pessoas, mortos, feridos_leves, feridos_graves, ilesos, ignorados, feridos, veiculos]
             AS counts,
         [data_inversa, horario, br, km] || counts AS old_texts,

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import sum_or_zero
+from roadlake.functions.columns import commonest, sum_or_zero
 from roadlake.operators.joins import join_lookup
 from roadlake.operators.rows import drop_incomplete
 from roadlake.quality.profile import count_values
+from roadlake.schema import PLACEHOLDER_DATE
 from roadlake.workspace import materialize
 
 CATEGORY_FIELDS = (
@@ -63,23 +64,39 @@ def yearly_shifts(silver: DataFrame, names: Sequence[str] = CATEGORY_FIELDS) ->
 def longest_silences(bronze: DataFrame, suspicious_from: float = 15) -> DataFrame:
     """Per state and year, the longest run of days without a record (ties: the first).
 
-    A silence lies between two days of the year that have records. `expected_rows` is what the
-    state's daily mean of that year would have brought meanwhile. From 15 on, chance leaves such a
-    stretch empty less than once in a million times, so a delivery is probably missing.
+    Every state is expected to report from the table's first day to its last, the placeholder date
+    aside, and a silence is cut at the ends of years. `expected_rows` is what the state's daily mean
+    would have brought meanwhile. From 15 on, chance leaves such a stretch empty less than once in a
+    million times, so a delivery is probably missing.
     """
-    days = drop_incomplete(bronze, ["uf", "ano"]).groupBy("uf", "ano", "data_inversa").count()
-    next_day = F.lead("data_inversa").over(Window.partitionBy("uf", "ano").orderBy("data_inversa"))
-    days = days.withColumn("silent_days", F.date_diff(next_day, "data_inversa") - 1)
+    dated = drop_incomplete(bronze, ["uf"]).where(F.col("data_inversa") != PLACEHOLDER_DATE)
+    days = materialize(dated.groupBy("uf", F.col("data_inversa").alias("day")).count(), "days")
+    bounds = days.agg(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).first()
+    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in bounds)
 
-    last_heard = F.max_by("data_inversa", F.struct("silent_days", -F.unix_date("data_inversa")))
-    daily_mean = F.sum("count") / F.dayofyear(F.make_date("ano", F.lit(12), F.lit(31)))
+    state = Window.partitionBy("uf")
+    before, after = (step("day").over(state.orderBy("day")) for step in (F.lag, F.lead))
+    opening = F.when(before.isNull(), _stretch(first, F.date_sub("day", 1)))
+    following = _stretch(F.date_add("day", 1), F.coalesce(F.date_sub(after, 1), last))
+    daily_mean = F.sum("count").over(state) / (F.date_diff(last, first) + 1)
+
+    start = F.greatest("start", F.make_date("ano", F.lit(1), F.lit(1)))
+    end = F.least("end", F.make_date("ano", F.lit(12), F.lit(31)))
+    length = F.date_diff(end, start) + 1
     return (
-        days.groupBy("uf", "ano")
+        days.withColumns({"silences": F.array(opening, following), "daily_mean": daily_mean})
+        .select("uf", "daily_mean", F.inline("silences"))
+        .where(F.col("start") <= F.col("end"))
+        .withColumn("ano", F.explode(F.sequence(F.year("start"), F.year("end"))))
+        .groupBy("uf", "ano")
         .agg(
-            F.date_add(last_heard, 1).alias("silent_from"),
-            F.max("silent_days").alias("silent_days"),
-            (daily_mean * F.max("silent_days")).alias("expected_rows"),
+            commonest(start, length).alias("silent_from"),
+            F.max(length).alias("silent_days"),
+            F.max(length * F.col("daily_mean")).alias("expected_rows"),
         )
-        .where(F.col("silent_days") > 0)
         .withColumn("suspicious", F.col("expected_rows") >= suspicious_from)
     )
+
+
+def _stretch(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))

@@ -1,5 +1,7 @@
 """Column names and types of the source, the update feed and the two lake layers."""
 
+from datetime import date
+
 from pyspark.sql import types as T
 
 # The columns of a delivered accident file, in file order.
@@ -56,6 +58,8 @@ REQUIRED_FIELDS = (
 
 # The text the source writes for an unknown value. It is a value, not a null.
 PLACEHOLDER = "NA"
+# The valid date that the source writes for an unknown day.
+PLACEHOLDER_DATE = date(1970, 1, 1)
 
 BRONZE_COLUMNS = (*STANDARD_FIELDS, "ano")
 SILVER_COLUMNS = (*BRONZE_COLUMNS, "data_horario", "percentual_fatalidades")

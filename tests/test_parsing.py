@@ -87,3 +87,11 @@ def test_folding_ignores_case_accents_form_and_spacing(spark):
 def test_great_circle_distance(spark, positions, expected):
     distance = distance_km(*(F.lit(degrees).cast("double") for degrees in positions))
     assert spark.range(1).select(distance).first()[0] == expected
+
+
+def test_control_characters_are_not_trimmed_like_white_space(spark):
+    texts = ["\x017", "7\x7f", "7\x00", "\x1c7", " \x017", "7.0\x1f", "\t\x0b7\x0c\r "]
+    rows = spark.createDataFrame(zip(texts), "text string")
+    readers = (parsing.to_int, parsing.to_float, parsing.parse_decimal_comma)
+    found = rows.select(*(read("text") for read in readers))
+    assert found.collect() == [(None, None, None)] * 6 + [(7, 7, 7)]

@@ -16,19 +16,21 @@ from tests.samples import frame, record, silver_frame
 
 
 def test_recovered_records_give_the_silver_rows_of_the_intact_ones(spark):
-    intact = record(km="1020,5")
+    intact = record(km="1020.5")
     faults = [
         {"data_inversa": "2023-03-05"},
         {"data_inversa": " 5/3/2023", "horario": "8:5"},
         {"br": "BR-116", "pessoas": "2,0"},
         {"km": "km 1.020,5"},
+        {"km": "1020,5"},
     ]
     recovered = recover_values(frame(spark, [intact | fault for fault in faults]))
     assert [row.recovered_columns for row in recovered.collect()] == list(map(",".join, faults))
-    assert_same_table(
-        raw_to_silver(recovered.drop("recovered_columns"), km_decimal_comma=True),
-        raw_to_silver(frame(spark, [intact] * len(faults)), km_decimal_comma=True),
-    )
+    for km_decimal_comma in (False, True):
+        assert_same_table(
+            raw_to_silver(recovered.drop("recovered_columns"), km_decimal_comma),
+            raw_to_silver(frame(spark, [intact] * len(faults)), km_decimal_comma),
+        )
 
 
 def test_readable_and_ambiguous_text_is_left_alone(spark):
@@ -82,3 +84,21 @@ def test_a_missing_month_is_suspicious_only_where_records_are_frequent(spark):
         ("AC", 2023, date(2023, 1, 2), 99, pytest.approx(4 / 365 * 99), False),
         ("SP", 2023, date(2023, 6, 1), 30, pytest.approx(335 / 365 * 30), True),
     ]
+
+
+def test_silences_at_the_start_at_the_end_and_across_the_new_year(spark):
+    days = [date(2022, 1, 1) + timedelta(days) for days in range(730)]
+    heard = {
+        "BA": [day for day in days if not date(2022, 11, 1) <= day <= date(2023, 2, 28)],
+        "MG": [day for day in days if day < date(2022, 7, 1)],
+        "SP": [date(1970, 1, 1), *days[40:]],
+    }
+    records = [record(uf=uf, data_inversa=f"{day:%d/%m/%Y}") for uf in heard for day in heard[uf]]
+    silences = longest_silences(to_bronze(frame(spark, records)))
+    assert sorted_rows(silences.drop("expected_rows")) == [
+        ("BA", 2022, date(2022, 11, 1), 61, True),
+        ("BA", 2023, date(2023, 1, 1), 59, True),
+        ("MG", 2022, date(2022, 7, 1), 184, True),
+        ("MG", 2023, date(2023, 1, 1), 365, True),
+        ("SP", 2022, date(2022, 1, 1), 40, True),
+    ]
