@@ -4,18 +4,22 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from roadlake.catalog import named_queries
 from roadlake.plans.backfill import backfill_years
+from roadlake.plans.clustering import cluster_by_position
 from roadlake.plans.compaction import compact_bronze_table
 from roadlake.plans.exploration import run_exploration
+from roadlake.plans.gold import build_gold
 from roadlake.plans.lake import build_bronze, build_silver, read_silver, run_lake
 from roadlake.plans.merge import merge_updates
 from roadlake.plans.quarantine import publish_with_quarantine
+from roadlake.plans.snapshots import compare_versions, write_snapshot
 from roadlake.schema import FEED_SCHEMA, RAW_SCHEMA
-from roadlake.sources.archives import LEGACY_ENCODING, load_archive_folder
+from roadlake.sources.archives import LEGACY_ENCODING, read_archive_folder
 from roadlake.sources.delimited import QUOTE, SEPARATOR, read_csv
 from roadlake.sources.tables import read_table, stream_table
 from roadlake.streaming import bursts, messages, monitors, records
@@ -96,7 +100,7 @@ def _alert(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace the years of a silver table that a folder of old exports covers."""
-    backfill_years(load_archive_folder(spark, args.archives), args.silver, args.encoding)
+    backfill_years(read_archive_folder(spark, args.archives, args.encoding), args.silver)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -109,6 +113,28 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_bronze_table(spark, args.bronze).groupBy().sum("files_before", "files_after").show()
 
 
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a silver table so that nearby accidents share files."""
+    cluster_by_position(spark, args.silver, args.blocks)
+
+
+def _gold(spark: SparkSession, args: Namespace) -> None:
+    """Publish a silver table as facts and dimensions in a gold folder."""
+    build_gold(read_silver(spark, args.silver), args.gold)
+
+
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Store an unmerged silver table as it was known at a moment of the feed."""
+    feed = read_table(spark, args.feed, FEED_SCHEMA)
+    write_snapshot(read_silver(spark, args.silver), feed, args.as_of, args.snapshot)
+
+
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Store in a new folder the accidents in which two silver tables differ."""
+    before, after = read_silver(spark, args.before), read_silver(spark, args.after)
+    compare_versions(before, after).write.parquet(args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder and show its first rows, or store all of them."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -157,6 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--encoding", default=LEGACY_ENCODING)
     add("merge", _merge, "feed silver")
     add("compact", _compact, "bronze")
+    cluster = add("cluster", _cluster, "silver")
+    cluster.add_argument("--blocks", type=int, default=64, help="blocks of accidents per year")
+    add("gold", _gold, "silver gold")
+    snapshot = add("snapshot", _snapshot, "silver feed snapshot")
+    snapshot.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="ISO, in UTC")
+    add("diff", _diff, "before after output")
     query = add("query", _query, "")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir")

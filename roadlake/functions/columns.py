@@ -56,6 +56,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
 
+def stored_place() -> Column:
+    """A hash of where a row lies in its Parquet table: different for copies, equal on a retry."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def sum_or_zero(column: ColumnOrName) -> Column:
     """A sum that skips nulls and is 0 when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

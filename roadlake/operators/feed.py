@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.parsing import to_int
-from roadlake.operators.layers import raw_to_silver
+from roadlake.operators.joins import join_lookup, never_broadcast
+from roadlake.operators.layers import is_complete_record, raw_to_silver
 from roadlake.schema import STANDARD_FIELDS
 
 # The change kind that withdraws an accident. Every other message is an upsert.
@@ -16,6 +17,16 @@ def is_upsert() -> Column:
     return F.col("change_kind") != DELETE
 
 
+def is_withdrawal() -> Column:
+    """Whether a message leaves its accident without a silver row."""
+    return ~(is_upsert() & is_complete_record())
+
+
+def id_block() -> Column:
+    """The range of 2^22 ids, about four million, that `id` lies in; there are at most 1,024."""
+    return F.shiftright("id", 22)
+
+
 def identified(feed: DataFrame) -> DataFrame:
     """The messages whose `id` can be read, with that id as an integer."""
     return feed.withColumn("id", to_int("id")).where(F.col("id").isNotNull())
@@ -39,3 +50,22 @@ def deciding_messages(feed: DataFrame) -> DataFrame:
 def upserted_silver(messages: DataFrame) -> DataFrame:
     """The silver row and `update_id` of each message that is a complete upsert."""
     return raw_to_silver(messages.where(is_upsert()).select(*STANDARD_FIELDS, "update_id"))
+
+
+def outcomes(messages: DataFrame) -> DataFrame:
+    """A row for each message: its silver row, or for a withdrawal only `id` and `update_id`."""
+    withdrawals = messages.where(is_withdrawal()).select("id", "update_id")
+    return upserted_silver(messages).unionByName(withdrawals, allowMissingColumns=True)
+
+
+def newer_than(messages: DataFrame, applied: DataFrame) -> DataFrame:
+    """The messages with a higher `update_id` than any that `applied` lists for their `id`."""
+    known = applied.select(F.col("id").alias("known_id"), F.col("update_id").alias("known_update"))
+    outdated = [F.col("id") == F.col("known_id"), F.col("update_id") <= F.col("known_update")]
+    return messages.join(never_broadcast(known), outdated, "left_anti")
+
+
+def with_messages_applied(silver: DataFrame, messages: DataFrame) -> DataFrame:
+    """Silver rows after each deciding message has replaced or removed those of its accident."""
+    kept = join_lookup(silver, messages.select("id"), ["id"], "left_anti")
+    return kept.unionByName(upserted_silver(messages), allowMissingColumns=True)

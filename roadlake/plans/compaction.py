@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadlake.functions.columns import stored_place
 from roadlake.operators.joins import join_lookup
 from roadlake.plans.lake import read_bronze
 from roadlake.schema import BRONZE_PARTITIONS, BRONZE_SCHEMA
@@ -34,12 +35,7 @@ def compact_bronze_table(
     (full_files,) = fragmented.agg(F.sum("full_files")).first()
     if full_files:
         tasks = max(math.ceil(full_files), spark.sparkContext.defaultParallelism)
-        rewrite_partitions(
-            join_lookup(bronze, fragmented, BRONZE_PARTITIONS, "left_semi"),
-            path,
-            BRONZE_PARTITIONS,
-            arrange=lambda staged: _deal_into_files(staged, fragmented, tasks),
-        )
+        rewrite_partitions(_deal_into_files(bronze, fragmented, tasks), path, BRONZE_PARTITIONS)
 
     after = (
         read_table(spark, path, bronze.schema)
@@ -63,13 +59,9 @@ def _partition_sizes(spark: SparkSession, path: str, target_bytes: int) -> DataF
     )
 
 
-def _deal_into_files(staged: DataFrame, fragmented: DataFrame, tasks: int) -> DataFrame:
-    """Deal each partition's rows evenly over as many tasks as it should have files.
-
-    Rows are dealt by their place in the staged files. Unlike a hash of the content, that spreads
-    copies of a row; unlike a random number, it is the same when a task is retried.
-    """
-    placed = staged.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+def _deal_into_files(bronze: DataFrame, fragmented: DataFrame, tasks: int) -> DataFrame:
+    """Deal each fragmented partition's rows evenly over as many tasks as it should have files."""
+    placed = bronze.withColumn("_place", stored_place())
     files_wanted = F.greatest(F.round("full_files").cast("int"), F.lit(1))
     task = F.pmod(F.hash(*BRONZE_PARTITIONS) + F.pmod("_place", files_wanted), F.lit(tasks))
     return (

@@ -42,6 +42,10 @@ class Lake:
     def silver(self) -> str:
         return f"{self.root}/silver/car_accidents"
 
+    @property
+    def gold(self) -> str:
+        return f"{self.root}/gold"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine/car_accidents"
@@ -149,8 +153,11 @@ def run_lake(
 def _read_layer(
     spark: SparkSession, path: str, partitions: tuple[str, ...], folder: str | None = None
 ) -> DataFrame:
-    """Spark guesses partition types from folder names, wrongly if all are null or look numeric."""
-    reader = spark.read.option("basePath", path)
+    """All columns that any file has; a rewrite that saw fewer would delete the others.
+
+    Spark guesses partition types from folder names, wrongly if all are null or look numeric.
+    """
+    reader = spark.read.options(basePath=path, mergeSchema=True)
     guessed = reader.parquet(folder or path)
     fields = [BRONZE_SCHEMA[f.name] if f.name in partitions else f for f in guessed.schema]
     if fields == guessed.schema.fields:

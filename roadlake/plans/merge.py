@@ -4,12 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlake.operators.feed import deciding_messages, upserted_silver
-from roadlake.operators.joins import join_lookup, never_broadcast
+from roadlake.operators.feed import (
+    deciding_messages,
+    is_withdrawal,
+    newer_than,
+    upserted_silver,
+    with_messages_applied,
+)
+from roadlake.operators.joins import join_lookup
 from roadlake.plans.lake import read_silver
 from roadlake.schema import FEED_SCHEMA, SILVER_PARTITIONS
-from roadlake.sources.tables import finish_rewrites, read_table, rewrite_partitions
-from roadlake.workspace import materialize
+from roadlake.sources.tables import (
+    append_table,
+    finish_rewrites,
+    has_data,
+    read_table,
+    rewrite_partitions,
+)
+from roadlake.workspace import materialized
+
+# Inside the table's folder, hidden from its readers, and gone when the table is built anew.
+_WITHDRAWALS = "_feed/withdrawals"
 
 
 def read_merged_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -24,30 +39,25 @@ def merge_updates(feed: DataFrame, silver_path: str) -> list[int]:
     """Apply the feed to the stored table and return the years that were rewritten.
 
     An accident's deciding message removes all its stored rows and, if it is a complete upsert, adds
-    one. A message no newer than the update that made the stored row is skipped, so merging the same
-    feed again rewrites nothing. Withdrawals leave no trace in silver: pass the whole feed, or its
-    parts in `update_id` order.
+    one. The table remembers each accident's last update, also one that left no row, and skips
+    messages that are no newer. So the feed may come in any parts, in any order and repeatedly.
     """
-    spark = feed.sparkSession
+    spark, withdrawals_path = feed.sparkSession, f"{silver_path}/{_WITHDRAWALS}"
     finish_rewrites(spark, silver_path, SILVER_PARTITIONS)
     stored = read_merged_silver(spark, silver_path)
-
-    messages = materialize(_not_yet_applied(deciding_messages(feed), stored), "messages")
-    ids = messages.select("id")
-    added = upserted_silver(messages)
-    removed = join_lookup(stored, ids, ["id"], "left_semi")
-    touched = removed.select("ano").union(added.select("ano")).distinct()
-    years = sorted(row.ano for row in touched.collect())
-    if years:
-        kept = join_lookup(stored.where(F.col("ano").isin(years)), ids, ["id"], "left_anti")
-        merged = kept.unionByName(added, allowMissingColumns=True)
-        rewrite_partitions(merged, silver_path, SILVER_PARTITIONS, scope=years)
+    applied = stored.where(F.col("update_id").isNotNull()).select("id", "update_id")
+    if has_data(spark, withdrawals_path):
+        applied = applied.union(read_table(spark, withdrawals_path, applied.schema))
+
+    with materialized(newer_than(deciding_messages(feed), applied), "messages") as messages:
+        removed = join_lookup(stored, messages.select("id"), ["id"], "left_semi")
+        touched = removed.select("ano").union(upserted_silver(messages).select("ano"))
+        years = sorted(row.ano for row in touched.distinct().collect())
+        if years:
+            merged = with_messages_applied(stored.where(F.col("ano").isin(years)), messages)
+            rewrite_partitions(merged, silver_path, SILVER_PARTITIONS, scope=years)
+        # Noted last: a run that stops before this point applies its withdrawals again.
+        withdrawn = messages.where(is_withdrawal()).select("id", "update_id")
+        if not withdrawn.isEmpty():
+            append_table(withdrawn, withdrawals_path)
     return years
-
-
-def _not_yet_applied(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    applied = stored.where(F.col("update_id").isNotNull()).select(
-        F.col("id").alias("applied_id"), F.col("update_id").alias("applied_update")
-    )
-    outdated = [F.col("id") == F.col("applied_id"), F.col("update_id") <= F.col("applied_update")]
-    return messages.join(never_broadcast(applied), outdated, "left_anti")

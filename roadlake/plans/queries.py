@@ -1,9 +1,13 @@
 """The batch jobs run on a data folder. Each builds a scratch lake and returns what it stored."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import dataset
 from roadlake.plans.backfill import backfill_years
+from roadlake.plans.clustering import cluster_by_position, read_clustered
+from roadlake.plans.gold import build_gold, read_star
 from roadlake.plans.lake import (
     Lake,
     build_cleaned,
@@ -17,8 +21,10 @@ from roadlake.plans.lake import (
 from roadlake.plans.landing import load_landing
 from roadlake.plans.merge import merge_updates, read_merged_silver
 from roadlake.plans.quarantine import publish_with_quarantine
+from roadlake.plans.snapshots import compare_versions, write_snapshot
 from roadlake.plans.totals import TOTALS_INPUT, refresh_monthly_totals, store_monthly_totals
 from roadlake.schema import BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_COLUMNS
+from roadlake.sources.archives import LEGACY_ENCODING, read_archives
 from roadlake.sources.tables import read_table
 from roadlake.workspace import materialize
 
@@ -80,7 +86,8 @@ def landing_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_archive_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after the years covered by the old exports have been replaced."""
     lake = _lake_with_silver(spark, data_dir)
-    backfill_years(dataset.table(spark, data_dir, "archive_files"), lake.silver)
+    archives = dataset.table(spark, data_dir, "archive_files")
+    backfill_years(read_archives(archives, LEGACY_ENCODING), lake.silver)
     return read_silver(spark, lake.silver).select(*SILVER_COLUMNS)
 
 
@@ -100,6 +107,37 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path).drop("ano")
 
 
+def silver_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """A stored snapshot of silver as it was known at a moment of the update feed."""
+    path = Lake.scratch(spark).silver
+    write_snapshot(dataset.silver(spark, data_dir), dataset.feed(spark, data_dir), as_of, path)
+    return read_silver(spark, path).select(*SILVER_COLUMNS, "update_id")
+
+
+def silver_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accidents that merging the update feed adds to, removes from or changes in silver."""
+    before, after = (_lake_with_silver(spark, data_dir).silver for _ in range(2))
+    merge_updates(dataset.feed(spark, data_dir), after)
+    return compare_versions(read_silver(spark, before), read_silver(spark, after))
+
+
+def cluster_silver_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block of nearby accidents that each row is stored in after silver has been clustered."""
+    path = _lake_with_silver(spark, data_dir).silver
+    cluster_by_position(spark, path)
+    shown = ("id", "data_inversa", "ano", "latitude", "longitude", "block_no")
+    return read_clustered(spark, path).select(*shown)
+
+
+def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored gold facts, each with its day, town, road and circumstances."""
+    lake = _lake_with_silver(spark, data_dir)
+    build_gold(read_silver(spark, lake.silver), lake.gold)
+    return read_star(spark, lake.gold)
+
+
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     publish_bronze(dataset.bronze(spark, data_dir), lake.bronze)

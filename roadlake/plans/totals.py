@@ -1,7 +1,8 @@
 """A stored table of monthly totals per state, restated from the update feed.
 
 Each row keeps the figures first published (`*_before`) beside the current ones (`*_after`). A
-refresh adds the feed's net effect to the former, so applying a feed twice cannot count it twice.
+ledger inside the table's folder notes what each updated accident now contributes. A refresh adds
+the ledger's net effect to the first figures, so no message can be counted twice or forgotten.
 """
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,24 @@ from pyspark.sql import functions as F
 from roadlake.functions.columns import sum_or_zero
 from roadlake.functions.dates import month_start
 from roadlake.functions.severity import tally
-from roadlake.operators.feed import deciding_messages, upserted_silver
+from roadlake.operators.feed import deciding_messages, latest_versions, newer_than, outcomes
 from roadlake.operators.joins import join_lookup
-from roadlake.sources.tables import finish_rewrites, read_table, rewrite_partitions, write_table
-from roadlake.workspace import materialize
+from roadlake.sources.tables import (
+    append_table,
+    finish_rewrites,
+    has_data,
+    read_table,
+    rewrite_partitions,
+    write_table,
+)
+from roadlake.workspace import materialized
 
 # The silver columns that the totals depend on.
 TOTALS_INPUT = ("id", "uf", "data_inversa", "mortos")
 
 _KEYS = ("uf", "month_start")
 _PARTITIONS = ("ano",)
+_LEDGER = "_feed/ledger"
 
 
 def store_monthly_totals(silver: DataFrame, path: str) -> None:
@@ -31,21 +40,21 @@ def store_monthly_totals(silver: DataFrame, path: str) -> None:
 
 
 def refresh_monthly_totals(silver: DataFrame, feed: DataFrame, path: str) -> None:
-    """Restate the stored totals of `silver` as if the whole feed had been merged into it.
+    """Restate the stored totals of `silver` as if all messages so far had been merged into it.
 
-    Only the accidents that the feed mentions are counted again: they leave their old state and
-    month and join the new one.
+    Only the accidents that they mention are counted again: they leave their old state and month and
+    join the new one. The feed may come in any parts, in any order and repeatedly.
     """
     spark = silver.sparkSession
     finish_rewrites(spark, path, _PARTITIONS)
     stored = read_table(spark, path)
 
-    messages = materialize(deciding_messages(feed), "messages")
+    ledger = _extended_ledger(feed, f"{path}/{_LEDGER}")
     published = stored.select(*_KEYS, "accidents_before", "deaths_before").withColumns(
         {"accidents": F.col("accidents_before"), "deaths": F.col("deaths_before")}
     )
-    gained = _monthly(upserted_silver(messages))
-    lost = _monthly(join_lookup(silver, messages.select("id"), ["id"], "left_semi")).withColumns(
+    gained = _monthly(latest_versions(ledger).where(F.col("data_inversa").isNotNull()))
+    lost = _monthly(join_lookup(silver, ledger.select("id"), ["id"], "left_semi")).withColumns(
         {"accidents": -F.col("accidents"), "deaths": -F.col("deaths")}
     )
     figures = ("accidents_before", "deaths_before", "accidents", "deaths")
@@ -59,6 +68,17 @@ def refresh_monthly_totals(silver: DataFrame, feed: DataFrame, path: str) -> Non
     rewrite_partitions(_as_stored(totals), path, _PARTITIONS, scope=years)
 
 
+def _extended_ledger(feed: DataFrame, path: str) -> DataFrame:
+    """Note the feed's news; the entry of a withdrawal has only its `id` and `update_id`."""
+    spark, news = feed.sparkSession, deciding_messages(feed)
+    if has_data(spark, path):
+        news = newer_than(news, read_table(spark, path))
+    with materialized(news, "messages") as messages:
+        entries = outcomes(messages).select(*TOTALS_INPUT, "update_id")
+        append_table(entries, path)
+    return read_table(spark, path, entries.schema)
+
+
 def _monthly(silver: DataFrame) -> DataFrame:
     month = month_start("data_inversa").alias("month_start")
     return silver.groupBy("uf", month).agg(*tally("accidents", "deaths"))

@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size in bytes of each file directly inside a folder, by name."""
+    file_system, location = _resolve(spark, path)
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and any folders above it."""
     file_system, location = _resolve(spark, path)
@@ -32,7 +38,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a marker file another name."""
+    """Give a file another name, in a folder that exists."""
     file_system, location = _resolve(spark, path)
     if not file_system.rename(location, _resolve(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
@@ -41,9 +47,10 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 def wait_for(
     spark: SparkSession, path: str, poll_seconds: float = 10, timeout_seconds: float | None = None
 ) -> None:
-    """Block until the path exists; raise `TimeoutError` once `timeout_seconds` have passed."""
+    """Block until a path or pattern fits a file; raise `TimeoutError` after `timeout_seconds`."""
     started = time.monotonic()
-    while not exists(spark, path):
+    file_system, pattern = _resolve(spark, path)
+    while not file_system.globStatus(pattern):
         if timeout_seconds is not None and time.monotonic() - started >= timeout_seconds:
             raise TimeoutError(f"{path} did not appear within {timeout_seconds} seconds")
         time.sleep(poll_seconds)

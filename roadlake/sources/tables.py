@@ -6,11 +6,11 @@ and therefore keeps a complete copy of them until the table has been replaced.
 """
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadlake.settings import tuned
 from roadlake.sources import storage
@@ -22,6 +22,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REWRITES = "_rewrites"
 _EMPTIED = "_emptied"
 _READY = "_READY"
+_CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
 
 _OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
@@ -33,6 +34,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values: Collection[int]
+) -> DataFrame:
+    """The rows with these values of the first partition column; no other partition is listed."""
+    names = {f"{column}={value}" for value in values} & {*storage.list_names(spark, path)}
+    if not names:
+        return spark.createDataFrame([], schema).limit(0)
+    folders = (f"{path}/{name}" for name in sorted(names))
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 2**38
 ) -> DataFrame:
@@ -84,33 +96,26 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def rewrite_partitions(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    scope: Collection[int] = (),
-    arrange: Callable[[DataFrame], DataFrame] | None = None,
+    rows: DataFrame, path: str, partition_by: Sequence[str], scope: Collection[int] = ()
 ) -> None:
     """Replace partitions by rows derived from them, such that a stop at any point loses nothing.
 
-    Spark replaces a partition by deleting it and then moving the new files in. The rows are
-    therefore staged inside the table's folder first. Call `finish_rewrites` before reading the
-    table to complete whatever a stopped run left staged.
+    The rows are staged inside the table's folder, in the files that they are to end up in. Call
+    `finish_rewrites` before reading the table to complete whatever a stopped run left staged.
 
     `scope` lists values of an integer partition column that end up empty if `rows` has none for
-    them. `arrange` lays the staged rows out in tasks, and so in files, as they are published.
+    them.
     """
     spark = rows.sparkSession
     stage = storage.OwnFolder(spark, f"{path}/{_REWRITES}", "stage")
     with _even_scan_tasks(spark):
-        rows.write.parquet(stage.path, mode="append", compression=COMPRESSION)
-    staged = read_table(spark, stage.path, rows.schema)
-    if scope:
-        (column,) = partition_by
-        filled = {row[column] for row in staged.select(column).distinct().collect()}
-        for value in set(scope) - filled:
-            storage.touch(spark, f"{stage.path}/{_EMPTIED}/{column}={value}")
+        writer = rows.write.partitionBy(*partition_by)
+        writer.parquet(stage.path, mode="append", compression=COMPRESSION)
+    filled = _visible_names(spark, stage.path)
+    for folder in {f"{partition_by[0]}={value}" for value in scope}.difference(filled):
+        _write_empty_partition(rows, f"{stage.path}/{_EMPTIED}/{folder}", partition_by)
     storage.touch(spark, f"{stage.path}/{_READY}")
-    _publish(arrange(staged) if arrange else staged, stage.path, path, partition_by)
+    _publish(spark, stage.path, path, partition_by)
     stage.remove()
 
 
@@ -120,17 +125,43 @@ def finish_rewrites(spark: SparkSession, path: str, partition_by: Sequence[str])
     The stopped run's folder is only marked as published; it may be deleted by hand afterwards.
     """
     for name in storage.list_names(spark, f"{path}/{_REWRITES}"):
-        stage_path = f"{path}/{_REWRITES}/{name}"
-        if storage.exists(spark, f"{stage_path}/{_READY}"):
-            _publish(read_table(spark, stage_path), stage_path, path, partition_by)
+        stage = f"{path}/{_REWRITES}/{name}"
+        if {_READY, _CLEARED} & {*storage.list_names(spark, stage)}:
+            _publish(spark, stage, path, partition_by)
 
 
-def _publish(staged: DataFrame, stage_path: str, path: str, partition_by: Sequence[str]) -> None:
-    spark = staged.sparkSession
-    _overwriter(staged, partition_by, "dynamic").parquet(path)
-    for folder in storage.list_names(spark, f"{stage_path}/{_EMPTIED}"):
-        _write_empty_partition(staged, f"{path}/{folder}", partition_by)
-    storage.rename(spark, f"{stage_path}/{_READY}", f"{stage_path}/{_PUBLISHED}")
+def _publish(spark: SparkSession, stage: str, path: str, partition_by: Sequence[str]) -> None:
+    """Have Spark overwrite each partition with its smallest staged file, and move the others in.
+
+    So only Spark ever removes a table's files, yet the bulk of the rows is encoded just once.
+    """
+    partitions = _files_by_size(spark, stage, len(partition_by))
+    if storage.exists(spark, f"{stage}/{_READY}"):
+        if smallest := [f"{stage}/{files[0]}" for files in partitions]:
+            # Read as text, partition values come out as the same folder names again.
+            keys = (StructField(name, StringType()) for name in partition_by)
+            reader = spark.read.schema(StructType([*read_table(spark, smallest[0]).schema, *keys]))
+            first_rows = reader.option("basePath", stage).parquet(*smallest)
+            _overwriter(first_rows, partition_by, "dynamic").parquet(path)
+        for folder in storage.list_names(spark, f"{stage}/{_EMPTIED}"):
+            nothing = read_table(spark, f"{stage}/{_EMPTIED}/{folder}")
+            _write_empty_partition(nothing, f"{path}/{folder}", partition_by)
+        storage.rename(spark, f"{stage}/{_READY}", f"{stage}/{_CLEARED}")
+    for file in (file for files in partitions for file in files[1:]):
+        storage.rename(spark, f"{stage}/{file}", f"{path}/{file}")
+    storage.rename(spark, f"{stage}/{_CLEARED}", f"{stage}/{_PUBLISHED}")
+
+
+def _files_by_size(spark: SparkSession, path: str, depth: int) -> list[list[str]]:
+    """The data files of each partition, relative to the table, smallest first."""
+    if not depth:
+        sizes = storage.file_sizes(spark, path)
+        return [sorted(sizes, key=lambda name: (sizes[name], name))]
+    return [
+        [f"{folder}/{file}" for file in files]
+        for folder in _visible_names(spark, path)
+        for files in _files_by_size(spark, f"{path}/{folder}", depth - 1)
+    ]
 
 
 def _visible_names(spark: SparkSession, path: str) -> list[str]:

@@ -60,3 +60,16 @@ def test_a_named_query_is_shown_or_stored(spark, roadlake, awkward_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5
     with pytest.raises(SystemExit):
         roadlake("query", "no_such_query", awkward_dir)
+
+
+def test_a_snapshot_is_taken_compared_clustered_and_published(spark, roadlake, tmp_path):
+    lake, feed, then = Lake(str(tmp_path / "lake")), tmp_path / "feed", tmp_path / "then"
+    roadlake("run", write_file(tmp_path / "a.csv", [record(id=1), record(id=2)]), lake.root)
+    feed_frame(spark, [delete(1, 1), delete(2, 2, "2024-01-01T00:00:01")]).write.parquet(str(feed))
+
+    roadlake("snapshot", lake.silver, feed, then, "--as-of", "2024-01-01")
+    roadlake("cluster", then, "--blocks", 4)
+    roadlake("diff", lake.silver, then, tmp_path / "diff")
+    roadlake("gold", then, lake.gold)
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "diff"))) == [(1, "removed", 1, 0, None)]
+    assert sorted_rows(spark.read.parquet(f"{lake.gold}/fact_accident").select("id")) == [(2,)]

@@ -180,3 +180,10 @@ def test_a_landing_load_records_why_files_were_left_out(spark, awkward_dir, lake
         (9, "rejected", "no header"),
         (10, "rejected", "no header"),
     ]
+
+
+def test_a_run_takes_a_pattern_of_files(spark, tmp_path):
+    for number, name in enumerate(["ok1", "ok2", "other"]):
+        write_file(tmp_path / f"{name}.csv", [record(id=number)])
+    report = run_lake(spark, str(tmp_path / "ok*.csv"), str(tmp_path / "lake"), timeout_seconds=0)
+    assert report.rows == 2

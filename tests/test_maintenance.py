@@ -1,11 +1,13 @@
 """Jobs that change stored tables in place, also when they are stopped halfway."""
 
+import itertools
 import shutil
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlake.operators.layers import to_bronze
 from roadlake.plans.backfill import backfill_years
@@ -15,6 +17,7 @@ from roadlake.plans.merge import merge_updates, read_merged_silver
 from roadlake.plans.totals import refresh_monthly_totals, store_monthly_totals
 from roadlake.schema import ARCHIVE_SCHEMA, BRONZE_PARTITIONS
 from roadlake.sources import tables
+from roadlake.sources.archives import LEGACY_ENCODING, read_archives
 from roadlake.sources.storage import OwnFolder
 from tests.compare import sorted_rows
 from tests.samples import (
@@ -102,6 +105,48 @@ def test_merging_again_or_merging_older_messages_changes_nothing(spark, silver):
     assert data_files(silver) == files
 
 
+def test_any_split_order_and_replay_of_the_feed_gives_the_same_tables(spark, silver, tmp_path):
+    feed = [*FEED, upsert(5, id=2), upsert(6, id=3), upsert(7, id=99)]
+    extract, totals, at_once = silver_frame(spark, STORED), f"{tmp_path}/a", f"{tmp_path}/b"
+    for path in (totals, at_once):
+        store_monthly_totals(extract, path)
+    refresh_monthly_totals(extract, feed_frame(spark, feed), at_once)
+    for part in (feed[5:] + feed[:1], feed[1:5], feed[5:]):
+        merge_updates(feed_frame(spark, part), silver)
+        refresh_monthly_totals(extract, feed_frame(spark, part), totals)
+    assert merged_rows(spark, silver) == MERGED
+    assert sorted_rows(spark.read.parquet(totals)) == sorted_rows(spark.read.parquet(at_once))
+
+
+def test_a_merge_keeps_a_column_that_only_some_years_have(spark, table):
+    extra = silver_frame(spark, STORED).withColumn("sentido", F.lit("norte"))
+    publish_by_year(extra, table)
+    backfill_years(frame(spark, [record(id=7, **in_year(2018))]), table)
+    merge_updates(feed_frame(spark, [upsert(1, id=3, **in_year(2021))]), table)
+    stored = read_silver(spark, table).where("id IN (3, 4, 7)").select("id", "sentido")
+    assert sorted_rows(stored) == [(3, None), (4, "norte"), (7, None)]
+
+
+def test_a_rewrite_moves_its_staged_files_in_and_survives_a_stop_among_them(spark, table):
+    def rows(first: int):
+        return spark.range(first, first + 60, 1, 4).selectExpr("id", "if(id % 2 = 0, '07', '/') k")
+
+    def rename_three_times(*arguments):
+        if next(renames) == 3:
+            raise KeyboardInterrupt
+        rename(*arguments)
+
+    tables.write_table(rows(0), table, ["k"])
+    rename, renames = tables.storage.rename, itertools.count()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tables.storage, "rename", rename_three_times)
+        tables.rewrite_partitions(rows(100), table, ["k"])
+    (staged_write,) = {path.name[11:] for path in Path(table, "_rewrites").rglob("*.parquet")}
+    tables.finish_rewrites(spark, table, ["k"])
+    assert sorted_rows(tables.read_table(spark, table)) == sorted_rows(rows(100))
+    assert sum(path.name.endswith(staged_write) for path in data_files(table)) == 6
+
+
 def test_a_stopped_merge_is_finished_once_by_the_next(spark, silver):
     with stopped_while_replacing(silver, "ano=2021"):
         merge_updates(feed_frame(spark, FEED), silver)
@@ -136,7 +181,7 @@ def test_a_backfill_replaces_only_years_with_surviving_rows(spark, silver):
     archives = frame(spark, [{"archive_id": 1, "file_bytes": content}], ARCHIVE_SCHEMA)
     untouched = files_of(silver, "ano=2020") | files_of(silver, "ano=2022")
     for _ in range(2):
-        backfill_years(archives, silver)
+        backfill_years(read_archives(archives, LEGACY_ENCODING), silver)
     assert sorted_rows(read_silver(spark, silver).select("ano", "id", "municipio")) == [
         (2019, 7, "Vila Alta"),
         (2020, 1, "Vila Alta"),
@@ -204,6 +249,14 @@ def test_a_stopped_compaction_loses_no_row_even_if_an_append_comes_first(spark,
     assert sorted_rows(report) == [(None, 4, 1), ("BA", 1, 1), ("SP", 801, 1)]
 
 
+def test_compaction_keeps_the_columns_of_every_append(spark, table):
+    for name in ("a", "b"):
+        rows = to_bronze(frame(spark, [record()])).withColumn(name, F.lit(name))
+        tables.append_table(rows, table, BRONZE_PARTITIONS)
+    assert sorted_rows(compact_bronze_table(spark, table)) == [(2023, "SP", 2, 2, 1)]
+    assert sorted_rows(read_bronze(spark, table).select("a", "b")) == [(None, "b"), ("a", None)]
+
+
 def test_compacting_an_empty_table(spark, table):
     publish_bronze(to_bronze(frame(spark, [])), table)
     assert compact_bronze_table(spark, table).collect() == []
