@@ -1,17 +1,18 @@
 """Bursts of accidents on one section of road, kept current however late records arrive.
 
 Spark's session windows need a watermark to let go of state, and would keep all ids of a burst in
-one row. Two tables hold the state instead:
+one row. Two tables hold the state instead, both partitioned by month and then by batch:
 
-- `reports`, one folder per batch: the reports of each id per section and time slot;
-- `runs`, by the year in which they end: every chain of reports, also of a single id.
+- `reports`: the reports of each id per section and time slot;
+- `runs`: every chain of reports, also of a single id, under each month in which it could grow.
 
-A slot is as long as the largest gap within a run, so it belongs to one run only. A batch merges its
-slots with the stored runs as intervals, then counts again only the runs that it has changed. Both
-steps give the same result when the batch is replayed.
+A slot is as long as the largest gap within a run, so it belongs to one run only. A batch reads the
+runs of its own months and sections, and adds only those that it makes or extends. Runs never
+shrink, so readers know an outdated one by the later one that contains it. No stored file is ever
+rewritten, except by a replay of the batch that wrote it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,16 +24,16 @@ from roadlake.operators.layers import complete_bronze, silver_on_roads
 from roadlake.operators.rows import drop_incomplete
 from roadlake.sources import tables
 from roadlake.streaming.sinks import start
-from roadlake.workspace import materialized
+from roadlake.workspace import scratch_tables
 
 SECTION_KM = 10
 MAX_GAP_SECONDS = SECONDS_PER_HOUR
 
 _SECTION = (*ROAD, "section_km")
-_PARTITIONS = ("ano",)
+_PARTITIONS = ("month", "batch")
 _RUN_COLUMNS = (
     "uf string, br int, section_km int, first_at timestamp, last_at timestamp, "
-    "accidents bigint, reports bigint, ano int"
+    "accidents bigint, reports bigint, month int, batch bigint"
 )
 
 
@@ -49,76 +50,70 @@ def track_bursts(
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     """The runs of at least two different accidents, those that may still grow included."""
-    return _stored_runs(spark, path).where(F.col("accidents") >= 2).drop("ano")
+    runs = tables.read_table(spark, f"{path}/runs", StructType.fromDDL(_RUN_COLUMNS))
+    bursts = runs.where((F.col("accidents") >= 2) & (F.col("month") == _month("first_at")))
+    figures = (F.max(name).alias(name) for name in ("last_at", "accidents", "reports"))
+    latest = bursts.groupBy(*_SECTION, "first_at").agg(*figures).withColumn("reached", _reached())
+    is_own = F.col("reached").isNull() | (F.col("reached") < F.col("first_at"))
+    return latest.where(is_own).drop("reached")
 
 
-def _stored_runs(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromDDL(_RUN_COLUMNS)
-    if not tables.has_data(spark, f"{path}/runs"):
-        return spark.createDataFrame([], schema).limit(0)
-    return tables.read_table(spark, f"{path}/runs", schema)
+def _absorb(batch: DataFrame, number: int, path: str) -> None:
+    spark, run_schema = batch.sparkSession, StructType.fromDDL(_RUN_COLUMNS)
 
+    def add(rows: DataFrame, table: str) -> None:
+        rows = tables.gather_partitions(rows, ["month"]).withColumn("batch", F.lit(number))
+        write = tables.replace_partitions if number else tables.write_table
+        write(rows.sortWithinPartitions(*_PARTITIONS, "first_at"), f"{path}/{table}", _PARTITIONS)
 
-def _absorb(batch: DataFrame, number: int, path: str) -> None:
-    spark, runs_path = batch.sparkSession, f"{path}/runs"
-    arrived = _store_reports(batch, f"{path}/reports/batch={number}")
-    (first_slot,) = arrived.agg(F.min("slot")).first()
-    if first_slot is None:
-        return
-
-    tables.finish_rewrites(spark, runs_path, _PARTITIONS)
-    reaches_back_to = F.timestamp_seconds(F.lit((first_slot - 1) * MAX_GAP_SECONDS))
-    reopened = _stored_runs(spark, path).where(F.col("ano") >= _year(reaches_back_to))
-    years, oldest_slot = reopened.agg(
-        F.collect_set("ano"), F.least(F.min(_slot("first_at")), F.lit(first_slot))
-    ).first()
-
-    reports = tables.read_table(spark, f"{path}/reports", arrived.schema)
-    with materialized(_merge_intervals(reopened, arrived), "runs") as merged:
-        recounted = _recount(merged.where("changed"), reports.where(F.col("slot") >= oldest_slot))
-        runs = merged.where(~F.col("changed")).drop("changed").unionByName(recounted)
-        runs = runs.withColumn("ano", _year(F.col("last_at")))
-        if years:
-            tables.rewrite_partitions(runs, runs_path, _PARTITIONS, scope=years)
-        else:
-            tables.replace_partitions(runs, runs_path, _PARTITIONS)
-
-
-def _store_reports(batch: DataFrame, folder: str) -> DataFrame:
-    """Sorting by slot lets later batches skip old files by their Parquet statistics."""
+    def stored(table: str, schema: StructType, wanted: DataFrame) -> DataFrame:
+        (months,) = wanted.agg(F.collect_set("month")).first()
+        return tables.read_partitions(spark, f"{path}/{table}", schema, "month", months)
+
+    with scratch_tables() as store:
+        arrived = store(_reports(batch), "reports")
+        add(arrived, "reports")
+        earlier = stored("runs", run_schema, arrived).where(F.col("batch") < number)
+        sections = arrived.select(*_SECTION, "month").distinct()
+        near = join_lookup(earlier, sections, [*_SECTION, "month"], "left_semi")
+
+        merged = store(_merge_intervals(near, arrived), "runs")
+        changed = merged.where("changed")
+        recounted = _recount(changed, stored("reports", arrived.schema, _in_months(changed)))
+        unchanged = merged.where(~F.col("changed")).drop("changed")
+        add(_in_months(unchanged.unionByName(recounted)), "runs")
+
+
+def _reports(batch: DataFrame) -> DataFrame:
     reports = batch.groupBy(*_SECTION, _slot("data_horario").alias("slot"), "id").agg(
         F.min("data_horario").alias("first_at"),
         F.max("data_horario").alias("last_at"),
         F.count("*").alias("reports"),
     )
-    tables.write_table(reports.sortWithinPartitions("slot"), folder)
-    return tables.read_table(batch.sparkSession, folder, reports.schema)
+    return reports.withColumn("month", _month("first_at"))
 
 
 def _merge_intervals(runs: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Chain runs and new slots; a chain of several is `changed`, and its counts are stale.
+    """The chains of runs and new slots that hold a slot; one of several has `changed` counts.
 
     A section has at most one run and one new slot per hour, which bounds the window.
     """
+    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    runs = runs.groupBy(*_SECTION, _slot("first_at").alias("slot")).agg(*span)
     slots = arrived.groupBy(*_SECTION, "slot").agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.count("id").alias("accidents"),
-        F.sum("reports").alias("reports"),
+        *span, F.count("id").alias("accidents"), F.sum("reports").alias("reports")
     )
-    in_order = Window.partitionBy(*_SECTION).orderBy("first_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.unix_seconds("first_at") - F.unix_seconds(reached)
-    opening = F.when(reached.isNull() | (gap > MAX_GAP_SECONDS), F.col("first_at"))
+    gap = F.unix_seconds("first_at") - F.unix_seconds(_reached())
     return (
         runs.unionByName(slots, allowMissingColumns=True)
-        .withColumn("opening", opening)
-        .withColumn("first_at", F.max("opening").over(in_order))
+        .withColumn("opening", F.when(gap.isNull() | (gap > MAX_GAP_SECONDS), F.col("first_at")))
+        .withColumn("first_at", F.max("opening").over(_in_order()))
         .groupBy(*_SECTION, "first_at")
         .agg(
             *(F.max(name).alias(name) for name in ("last_at", "accidents", "reports")),
             (F.count("*") > 1).alias("changed"),
         )
+        .where(F.col("reports").isNotNull())
     )
 
 
@@ -137,5 +132,21 @@ def _slot(instant: str) -> Column:
     return period_no(instant, MAX_GAP_SECONDS)
 
 
-def _year(instant: Column) -> Column:
-    return F.year(utc_day(instant))
+def _in_order() -> WindowSpec:
+    return Window.partitionBy(*_SECTION).orderBy("first_at")
+
+
+def _reached() -> Column:
+    """The latest end of the section's intervals that begin earlier."""
+    return F.max("last_at").over(_in_order().rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _in_months(runs: DataFrame) -> DataFrame:
+    """Each run once for every `month` in which a report could belong to it."""
+    months = F.sequence(_month("first_at", -MAX_GAP_SECONDS), _month("last_at", MAX_GAP_SECONDS))
+    return runs.withColumn("month", F.explode(months))
+
+
+def _month(instant: str, seconds_later: int = 0) -> Column:
+    day = utc_day(F.timestamp_seconds(F.unix_seconds(instant) + seconds_later))
+    return F.year(day) * 12 + F.month(day) - 1

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from roadlake.functions.parsing import to_int
-from roadlake.operators.feed import identified, is_upsert
+from roadlake.operators.feed import id_block, identified, is_upsert
 from roadlake.operators.joins import join_lookup
 from roadlake.operators.rows import drop_incomplete
 from roadlake.schema import FEED_SCHEMA, SILVER_SCHEMA
+from roadlake.sources.tables import gather_partitions, read_partitions, write_table
 from roadlake.streaming.sinks import append_unseen, start_batches
-from roadlake.workspace import materialize
+from roadlake.workspace import materialized, scratch_folder
 
 ALERT_SCHEMA = StructType(
     [
@@ -36,18 +37,23 @@ def raise_death_toll_alerts(
 ) -> StreamingQuery:
     """Append one alert per upsert that reports more deaths than any silver row of its accident.
 
-    Silver is summarised once when the stream starts. Messages are compared with that alone, so a
-    later version or a withdrawal takes no alert back.
+    Silver is summarised once when the stream starts, by ranges of ids, of which a batch reads only
+    its own. Messages are compared with that alone, so no later one takes an alert back.
     """
-    known = drop_incomplete(silver, ["id", "mortos"]).groupBy("id")
-    known = materialize(known.agg(F.max("mortos").alias("known_deaths")), "known-deaths")
+    accidents = drop_incomplete(silver, ["id", "mortos"]).groupBy("id")
+    known = accidents.agg(F.max("mortos").alias("known_deaths")).withColumn("id_block", id_block())
+    known_path = scratch_folder(silver.sparkSession, "known-deaths")
+    write_table(gather_partitions(known, ["id_block"]), known_path, ["id_block"])
     reports = identified(feed.where(is_upsert())).select(
         "update_id", "id", "received_at", to_int("mortos").alias("reported_deaths")
     )
 
     def append_alerts(batch: DataFrame) -> None:
-        compared = join_lookup(batch, known, ["id"])
-        alerts = compared.where(F.col("reported_deaths") > F.col("known_deaths"))
-        append_unseen(alerts.select(*ALERT_SCHEMA.names), path)
+        (blocks,) = batch.agg(F.collect_set(id_block())).first()
+        near = read_partitions(batch.sparkSession, known_path, known.schema, "id_block", blocks)
+        compared = join_lookup(batch, near, ["id"]).select(*ALERT_SCHEMA.names)
+        raised = compared.where(F.col("reported_deaths") > F.col("known_deaths"))
+        with materialized(raised, "alerts") as alerts:
+            append_unseen(alerts, path)
 
     return start_batches(reports, append_alerts, checkpoint, available_now)

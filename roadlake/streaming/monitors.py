@@ -8,7 +8,7 @@ from roadlake.functions.dates import utc_day
 from roadlake.functions.severity import has_placeholder_label, tally
 from roadlake.operators.feed import is_upsert
 from roadlake.operators.layers import has_bad_date, is_complete_record, raw_to_silver
-from roadlake.streaming.sinks import start_snapshots
+from roadlake.streaming.sinks import start_daily_totals
 
 
 def track_daily_totals(
@@ -20,7 +20,7 @@ def track_daily_totals(
         .groupBy("uf", "data_inversa")
         .agg(*tally("accidents", "fatal_accidents", "deaths", "injured"))
     )
-    return start_snapshots(totals, path, checkpoint, available_now)
+    return start_daily_totals(totals, ["uf", "data_inversa"], path, checkpoint, available_now)
 
 
 def track_feed_quality(
@@ -41,4 +41,4 @@ def track_feed_quality(
         )
         .withColumn("alert", F.col("dropped") * one_in > F.col("upserts"))
     )
-    return start_snapshots(days, path, checkpoint, available_now)
+    return start_daily_totals(days, ["received_day"], path, checkpoint, available_now)

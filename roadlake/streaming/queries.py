@@ -12,20 +12,20 @@ from roadlake import dataset
 from roadlake.schema import FEED_SCHEMA
 from roadlake.sources.tables import read_table
 from roadlake.streaming import bursts, messages, monitors, records
-from roadlake.streaming.sinks import MESSAGE_PARTITION
+from roadlake.streaming.sinks import MESSAGE_PARTITION, read_totals
 from roadlake.workspace import scratch_folder
 
 
 def stream_daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and casualties per state and day."""
     extract = dataset.stream(spark, data_dir, "accidents_raw")
-    return read_table(spark, _run(monitors.track_daily_totals, extract))
+    return read_totals(spark, _run(monitors.track_daily_totals, extract))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty upserts per day of the feed, with an alert where over a tenth would be dropped."""
     feed = dataset.stream(spark, data_dir, "accident_updates")
-    return read_table(spark, _run(monitors.track_feed_quality, feed))
+    return read_totals(spark, _run(monitors.track_feed_quality, feed))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,67 +1,53 @@
 """The current silver record of every accident in the update feed.
 
-The table holds one row per accident. A withdrawn accident keeps a row with only its `id` and
-`update_id`, so that an older version arriving later cannot bring it back; `read_current_records`
-leaves those rows out. Partitions are ranges of ids: none can be hot, and since ids rise with time a
-batch rewrites few of them.
+A batch only appends its own latest version of each accident, and `read_current_records` picks the
+latest of all. A withdrawal is a version with nothing but `id` and `update_id`, so that an older one
+arriving later cannot bring the accident back. Partitions are ranges of ids: none can be hot, and
+one that has gathered many appends is reduced to its latest versions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from roadlake.operators.feed import identified, is_upsert, latest_versions, upserted_silver
-from roadlake.operators.layers import is_complete_record
+from roadlake.operators.feed import id_block, identified, latest_versions, outcomes
 from roadlake.schema import FEED_SCHEMA, SILVER_SCHEMA
-from roadlake.sources import tables
+from roadlake.sources import storage, tables
 from roadlake.streaming.sinks import start_batches
 
-# A partition covers 2^22 ids, about four million, so 32-bit ids make at most 1,024 partitions.
-_BLOCK_BITS = 22
-_PARTITIONS = ("id_block",)
-_STORED_SCHEMA = StructType(
-    [
-        *SILVER_SCHEMA,
-        FEED_SCHEMA["update_id"],
-        StructField("withdrawn", BooleanType()),
-        StructField("id_block", IntegerType()),
-    ]
-)
+_BLOCK = "id_block"
+_STORED_SCHEMA = StructType([*SILVER_SCHEMA, FEED_SCHEMA["update_id"]]).add(_BLOCK, "integer")
 
 
 def track_current_records(
-    feed: DataFrame, path: str, checkpoint: str, available_now: bool = True
+    feed: DataFrame, path: str, checkpoint: str, available_now: bool = True, max_appends: int = 64
 ) -> StreamingQuery:
     """Keep the table at each accident's highest `update_id`, in whatever order versions come."""
-    messages = identified(feed)
-    return start_batches(messages, lambda batch: _apply(batch, path), checkpoint, available_now)
+
+    def apply(batch: DataFrame) -> None:
+        tables.append_table(_latest_by_block(outcomes(batch)), path, [_BLOCK])
+        (blocks,) = batch.agg(F.collect_set(id_block())).first()
+        spark = batch.sparkSession
+        if due := [block for block in blocks if _appends(spark, path, block) > max_appends]:
+            stored = tables.read_partitions(spark, path, _STORED_SCHEMA, _BLOCK, due)
+            tables.rewrite_partitions(_latest_by_block(stored), path, [_BLOCK])
+
+    return start_batches(identified(feed), apply, checkpoint, available_now)
 
 
 def read_current_records(spark: SparkSession, path: str) -> DataFrame:
     """The silver row and `update_id` of each accident whose last message is a complete upsert."""
-    stored = tables.read_table(spark, path, _STORED_SCHEMA)
-    return stored.where(~F.col("withdrawn")).drop("withdrawn", "id_block")
+    latest = latest_versions(tables.read_table(spark, path, _STORED_SCHEMA).drop(_BLOCK))
+    return latest.where(F.col("data_inversa").isNotNull())
 
 
-def _apply(messages: DataFrame, path: str) -> None:
-    spark = messages.sparkSession
-    id_block = F.shiftright("id", _BLOCK_BITS)
-    records = upserted_silver(messages).withColumn("withdrawn", F.lit(False))
-    withdrawals = messages.where(~(is_upsert() & is_complete_record())).select(
-        "id", "update_id", F.lit(True).alias("withdrawn")
-    )
-    versions = records.unionByName(withdrawals, allowMissingColumns=True)
-    versions = versions.withColumn("id_block", id_block)
+def _latest_by_block(versions: DataFrame) -> DataFrame:
+    latest = latest_versions(versions).withColumn(_BLOCK, id_block())
+    return tables.gather_partitions(latest, [_BLOCK])
 
-    def arranged(rows: DataFrame) -> DataFrame:
-        return tables.gather_partitions(rows, _PARTITIONS)
 
-    tables.finish_rewrites(spark, path, _PARTITIONS)
-    if not tables.has_data(spark, path):
-        tables.write_table(arranged(latest_versions(versions)), path, _PARTITIONS)
-        return
-    (blocks,) = messages.agg(F.collect_set(id_block)).first()
-    stored = tables.read_table(spark, path, _STORED_SCHEMA).where(F.col("id_block").isin(blocks))
-    current = latest_versions(stored.unionByName(versions))
-    tables.rewrite_partitions(current, path, _PARTITIONS, arrange=arranged)
+def _appends(spark: SparkSession, path: str, block: int) -> int:
+    """The writes that a block's files come from; they are named `part-<task>-<write>-...`."""
+    names = storage.list_names(spark, f"{path}/{_BLOCK}={block}")
+    return len({name.split("-")[2] for name in names if name.startswith("part-")})

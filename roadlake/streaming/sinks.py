@@ -1,9 +1,9 @@
 """Starting streams, and sinks that give the same table when Spark replays a batch after a stop."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,16 +12,21 @@ from roadlake.operators.joins import never_broadcast
 from roadlake.settings import tuned
 from roadlake.sources.tables import (
     append_table,
+    finish_rewrites,
     gather_partitions,
     has_data,
+    read_partitions,
     read_table,
+    rewrite_partitions,
     write_table,
 )
+from roadlake.workspace import materialized
 
 POLL_INTERVAL = "10 seconds"
 MESSAGE_PARTITION = "received_month"
 
-_SNAPSHOT_PARTITIONS = 8
+_YEAR = "ano"
+_STATE_PARTITIONS = 8
 # Two threads that tune the session at once could leave it with the tuned value.
 _ONE_START_AT_A_TIME = threading.Lock()
 
@@ -40,18 +45,25 @@ def start_batches(
     return start(writer, checkpoint, available_now)
 
 
-def start_snapshots(
-    totals: DataFrame, path: str, checkpoint: str, available_now: bool
+def start_daily_totals(
+    totals: DataFrame, keys: Sequence[str], path: str, checkpoint: str, available_now: bool
 ) -> StreamingQuery:
-    """Replace a table by all rows of a streaming aggregate after each batch.
+    """Keep a table at the rows of a streaming aggregate whose last key is a day.
 
-    For aggregates whose groups the calendar bounds. There is no watermark, so no row is too late.
+    The calendar bounds the groups, so there is no watermark and no row is too late. A batch is
+    computed first and then replaces only the years that it changes; read them with `read_totals`.
     """
-    writer = totals.writeStream.foreachBatch(lambda rows, _: write_table(rows, path))
+    dated = totals.withColumn(_YEAR, F.year(keys[-1]))
+    writer = dated.writeStream.foreachBatch(lambda rows, _: _upsert_totals(rows, keys, path))
     # A cluster's thousands of shuffle partitions would each become a state store and a file.
-    narrowed = tuned(totals.sparkSession, "spark.sql.shuffle.partitions", _SNAPSHOT_PARTITIONS)
+    narrowed = tuned(totals.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS)
     with _ONE_START_AT_A_TIME, narrowed:
-        return start(writer.outputMode("complete"), checkpoint, available_now)
+        return start(writer.outputMode("update"), checkpoint, available_now)
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `start_daily_totals` keeps."""
+    return read_table(spark, path).drop(_YEAR)
 
 
 def append_unseen(messages: DataFrame, path: str) -> None:
@@ -73,3 +85,16 @@ def append_unseen(messages: DataFrame, path: str) -> None:
         )
         unseen = unseen.join(never_broadcast(stored), "update_id", "left_anti")
     append_table(gather_partitions(unseen, [MESSAGE_PARTITION]), path, [MESSAGE_PARTITION])
+
+
+def _upsert_totals(batch: DataFrame, keys: Sequence[str], path: str) -> None:
+    spark = batch.sparkSession
+    finish_rewrites(spark, path, [_YEAR])
+    if not has_data(spark, path):
+        write_table(gather_partitions(batch, [_YEAR]), path, [_YEAR])
+        return
+    with materialized(batch, "changed-totals") as changed:
+        (years,) = changed.agg(F.collect_set(_YEAR)).first()
+        stored = read_partitions(spark, path, changed.schema, _YEAR, years)
+        current = stored.join(changed, list(keys), "left_anti").unionByName(changed)
+        rewrite_partitions(gather_partitions(current, [_YEAR]), path, [_YEAR])

@@ -3,11 +3,13 @@
 import os
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from roadlake import dataset
 from roadlake.crosscheck import statement_for
@@ -15,7 +17,7 @@ from roadlake.schema import SILVER_SCHEMA, STANDARD_FIELDS
 from roadlake.sources.tables import read_table
 from roadlake.streaming import bursts, messages, monitors, queries, records
 from roadlake.streaming.ingest import ingest_stream
-from roadlake.streaming.sinks import MESSAGE_PARTITION
+from roadlake.streaming.sinks import MESSAGE_PARTITION, read_totals
 from tests import awkward
 from tests.compare import assert_same_table, run_statement, sorted_rows
 from tests.samples import arrow_table, data_files, delete, record, silver_frame, upsert, write_file
@@ -51,9 +53,9 @@ def read_messages(spark, path: str):
 
 
 JOBS = {
-    "stream_daily_state_totals": ("accidents_raw", monitors.track_daily_totals, read_table),
+    "stream_daily_state_totals": ("accidents_raw", monitors.track_daily_totals, read_totals),
     "stream_road_bursts": ("accidents_raw", bursts.track_bursts, bursts.read_bursts),
-    "stream_quality_monitor": ("accident_updates", monitors.track_feed_quality, read_table),
+    "stream_quality_monitor": ("accident_updates", monitors.track_feed_quality, read_totals),
     "stream_drop_redeliveries": ("accident_updates", messages.store_messages_once, read_messages),
     "stream_death_toll_alerts": (
         "accident_updates",
@@ -112,6 +114,41 @@ def test_a_late_report_joins_two_bursts_across_the_new_year(spark, tmp_path):
     assert stored() == [(datetime(2022, 12, 31, 22, 30), datetime(2023, 1, 1, 1), 2, 4)]
 
 
+def test_a_message_is_appended_and_only_many_appends_rewrite_its_block(spark, tmp_path):
+    job = partial(records.track_current_records, max_appends=2)
+    stream = Deliveries(spark, tmp_path, "accident_updates", job)
+    stream.deliver([upsert(1, id=1), upsert(2, id=2)])
+    first = data_files(stream.table)
+    stream.deliver([delete(5, 1)])
+    assert first < data_files(stream.table)
+    stream.deliver([upsert(6, id=2)])
+    assert len(data_files(stream.table)) == 1 and read_table(spark, stream.table).count() == 2
+    stream.deliver([upsert(4, id=1)])
+    current = records.read_current_records(spark, stream.table)
+    assert sorted_rows(current.select("id", "update_id")) == [(2, 6)]
+
+
+@pytest.mark.parametrize("job", [bursts.track_bursts, monitors.track_daily_totals])
+def test_a_placeholder_date_leaves_the_files_of_other_years_alone(spark, tmp_path, job):
+    stream = Deliveries(spark, tmp_path, "accidents_raw", job)
+    stream.deliver([record(id=1), record(id=2)])
+    files = data_files(stream.table)
+    stream.deliver([record(data_inversa="01/01/1970")])
+    assert files < data_files(stream.table)
+
+
+def test_totals_stay_readable_after_a_failed_batch(spark, tmp_path):
+    def fragile(rows, *paths):
+        state = F.when(F.col("uf") == "XX", F.raise_error("lost")).otherwise(F.col("uf"))
+        return monitors.track_daily_totals(rows.withColumn("uf", state), *paths)
+
+    stream = Deliveries(spark, tmp_path, "accidents_raw", fragile)
+    stream.deliver([record()])
+    with pytest.raises(StreamingQueryException):
+        stream.deliver([record(), record(uf="XX")])
+    assert sorted_rows(read_totals(spark, stream.table).select("uf", "accidents")) == [("SP", 1)]
+
+
 @pytest.fixture
 def ingest(spark, tmp_path):
     def start(**options):
