@@ -16,7 +16,7 @@ from roadlake.functions import cubes
 from roadlake.functions.geo import distance_km
 from roadlake.operators.joins import join_lookup
 from roadlake.schema import COORDINATE_FIELDS
-from roadlake.workspace import materialize
+from roadlake.workspace import materialize, scratch_tables
 
 SITES_PER_LEAF = 256
 
@@ -45,26 +45,28 @@ def nearest_within(
     sites = _in_visited_cubes(cubes.with_axes(sites.select(*place, label)), visits, keys, side)
     sites = cubes.with_axes(sites.groupBy(*place).agg(F.min(label).alias(label)))
 
-    matches = []
-    while not matches or not visits.isEmpty():
-        sites = materialize(sites, "sites")
-        visits = materialize(_descend(visits, sites, keys, side), "visits")
-        side /= _CUTS_PER_AXIS
-        is_leaf = (F.col("sites") <= leaf_size) | F.lit(side < cubes.SLACK_KM)
-        matches.append(_compare(visits.where(is_leaf), sites, keys, label, side))
-        visits = visits.where(~is_leaf).drop("sites")
-        sites = _in_visited_cubes(sites, visits, keys, side)
-
-    # The first minimum needs no sort, and leaves few rows for the second, which does.
-    return (
-        reduce(DataFrame.union, matches)
-        .groupBy(*place, label)
-        .agg(F.min("distance_km").alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
-        .groupBy(*place)
-        .agg(F.min(F.struct("distance_km", label)).alias("nearest"))
-        .select(*place, f"nearest.{label}", "nearest.distance_km")
-    )
+    with scratch_tables() as store:
+        matches = []
+        while not matches or not visits.isEmpty():
+            sites = store(sites, "sites")
+            visits = store(_descend(visits, sites, keys, side), "visits")
+            side /= _CUTS_PER_AXIS
+            is_leaf = (F.col("sites") <= leaf_size) | F.lit(side < cubes.SLACK_KM)
+            matches.append(_compare(visits.where(is_leaf), sites, keys, label, side))
+            visits = visits.where(~is_leaf).drop("sites")
+            sites = _in_visited_cubes(sites, visits, keys, side)
+
+        # The first minimum needs no sort, and leaves few rows for the second, which does.
+        nearest = (
+            reduce(DataFrame.union, matches)
+            .groupBy(*place, label)
+            .agg(F.min("distance_km").alias("distance_km"))
+            .where(F.col("distance_km") <= radius_km)
+            .groupBy(*place)
+            .agg(F.min(F.struct("distance_km", label)).alias("nearest"))
+            .select(*place, f"nearest.{label}", "nearest.distance_km")
+        )
+        return materialize(nearest, "nearest")
 
 
 def _in_visited_cubes(

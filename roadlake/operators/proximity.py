@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions import cubes
 from roadlake.functions.geo import distance_km
 from roadlake.operators.joins import join_lookup
 from roadlake.schema import COORDINATE_FIELDS
-from roadlake.workspace import materialize
+from roadlake.workspace import Store, materialize, scratch_tables
 
 EVENTS_PER_LEAF = 8
 
@@ -57,26 +57,27 @@ class Closeness:
 
 
 def proximity_links(
-    events: DataFrame, close: Closeness, leaf_size: int = EVENTS_PER_LEAF
+    events: DataFrame, close: Closeness, leaf_size: int = EVENTS_PER_LEAF, keep: Store = materialize
 ) -> DataFrame:
     """Links `src`, `dst` whose connected components are those of all close pairs of events.
 
     `events` needs the keys, `id`, `second`, `latitude` and `longitude`, none of them null. It is
-    read more than once, so pass a stored table.
+    read more than once, so pass a stored table. `keep` stores the result.
     """
+    with scratch_tables() as store:
+        return keep(_links(events, close, leaf_size, store), "links")
+
+
+def _links(events: DataFrame, close: Closeness, leaf_size: int, store: Store) -> DataFrame:
     side = (cubes.chord_km(close.km) - cubes.SLACK_KM) / math.sqrt(3)
-    events = cubes.with_axes(events).withColumns(
-        {
-            "slot": F.floor(F.col("second") / close.seconds),
-            "cube": cubes.cube_of(side),
-            "first": F.col("second"),
-            "last": F.col("second"),
-        }
+    events = events.withColumn("slot", F.floor(F.col("second") / close.seconds))
+    events = cubes.with_axes(store(_in_company(events, close), "events")).withColumns(
+        {"cube": cubes.cube_of(side), "first": F.col("second"), "last": F.col("second")}
     )
     cells = events.groupBy(*close.cell).agg(
         *_extent(), F.min("id").alias("leader"), (F.min("id") < F.max("id")).alias("is_shared")
     )
-    cells = materialize(cells, "cells")
+    cells = store(cells, "cells")
 
     shared = cells.where("is_shared").select(*close.cell, F.col("leader").alias("src"))
     links = [join_lookup(events, shared, close.cell).select("src", F.col("id").alias("dst"))]
@@ -84,8 +85,8 @@ def proximity_links(
     pairs = _neighbouring_cells(cells, close, side)
     a, b = F.col("a"), F.col("b")
     while True:
-        certain, doubtful = _settle_by_boxes(pairs, close)
-        events = materialize(_positions_in(events, doubtful, close), "positions")
+        certain, doubtful = _settle_by_boxes(pairs, close, store)
+        events = store(_positions_in(events, doubtful, close), "positions")
         is_leaf = (F.least(a["size"], b["size"]) <= leaf_size) | F.lit(side < cubes.SLACK_KM)
         links += [certain, _compare_events(doubtful.where(is_leaf), events, close)]
 
@@ -97,6 +98,14 @@ def proximity_links(
         events = events.withColumn("cube", cubes.cube_of(side))
 
 
+def _in_company(events: DataFrame, close: Closeness) -> DataFrame:
+    """The events with another id in their own time slot or one beside it, anywhere on the map."""
+    slots = events.groupBy(*close.keys, "slot").agg(F.min("id").alias("a"), F.max("id").alias("z"))
+    around = Window.partitionBy(*close.keys).orderBy("slot").rangeBetween(-1, 1)
+    busy = slots.withColumn("busy", F.min("a").over(around) < F.max("z").over(around))
+    return join_lookup(events, busy.where("busy"), [*close.keys, "slot"], "left_semi")
+
+
 def _extent() -> list[Column]:
     return [F.count("*").alias("size"), *_time_span(), cubes.bounding_box().alias("box")]
 
@@ -145,15 +154,17 @@ def _neighbouring_cells(cells: DataFrame, close: Closeness, side: float) -> Data
     )
 
 
-def _settle_by_boxes(pairs: DataFrame, close: Closeness) -> tuple[DataFrame, DataFrame]:
+def _settle_by_boxes(
+    pairs: DataFrame, close: Closeness, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """The links that the boxes prove, and the pairs of cells whose link is still in doubt."""
     in_doubt = ~close.is_certain(F.col("a"), F.col("b"))
     doubt = F.when(in_doubt, F.struct(*close.keys, "a", "b")).alias("doubt")
-    pairs = materialize(pairs.select(*_LINK, doubt), "cell-pairs")
+    pairs = store(pairs.select(*_LINK, doubt), "cell-pairs")
     certain = pairs.where(F.col("doubt.a.slot").isNull()).select(*_LINK)
     doubtful = pairs.where(F.col("doubt.a.slot").isNotNull()).select(*_LINK, "doubt.*")
     doubtful = join_lookup(doubtful, certain.distinct(), _LINK, "left_anti")
-    return certain, materialize(doubtful, "doubtful-pairs")
+    return certain, store(doubtful, "doubtful-pairs")
 
 
 def _positions_in(events: DataFrame, pairs: DataFrame, close: Closeness) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.operators.joins import join_lookup
-from roadlake.workspace import materialize
+from roadlake.workspace import materialize, scratch_tables
 
 MAX_VALUES_PER_GROUP = 200_000
 
@@ -66,10 +66,11 @@ def exact_quantiles(
             *(F.lit(-math.inf).alias(quantile.low) for quantile in quantiles),
             *(F.lit(math.inf).alias(quantile.high) for quantile in quantiles),
         )
-        brackets = materialize(brackets, "brackets")
-        while values_inside > max_values:
-            brackets = materialize(_narrow(rows, keys, quantiles, brackets), "brackets")
-            values_inside /= _SHRINKAGE
+        with scratch_tables() as store:
+            while values_inside > max_values:
+                brackets = _narrow(rows, keys, quantiles, store(brackets, "brackets"))
+                values_inside /= _SHRINKAGE
+            brackets = materialize(brackets, "brackets")
         rows = join_lookup(rows, brackets, keys, "left")
         values = {quantile: _clamped(quantile) for quantile in quantiles}
 

@@ -1,6 +1,6 @@
 """Audits of what the source delivers: the landing files, and how late the feed reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import sum_or_zero
@@ -11,7 +11,13 @@ from roadlake.operators.joins import join_lookup, never_broadcast
 from roadlake.operators.ordering import number_in_order
 from roadlake.operators.quantiles import Quantile, exact_quantiles
 from roadlake.schema import STANDARD_FIELDS
-from roadlake.sources.lines import file_headers, has_content, lacking_names, split_fields
+from roadlake.sources.lines import (
+    file_headers,
+    has_content,
+    header_names,
+    lacking_names,
+    split_fields,
+)
 from roadlake.workspace import materialize
 
 HOURS_PER_WEEK = 168
@@ -19,15 +25,21 @@ HOURS_PER_WEEK = 168
 
 def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per listed file: its kind of header, its ragged lines, and the file it copies."""
-    widths = (
-        lines.where(has_content("line_text"))
-        .groupBy("file_id", F.size(split_fields("line_text")).alias("width"))
-        .count()
+    width = F.when(has_content("line_text"), F.size(split_fields("line_text")))
+    summary = lines.groupBy("file_id", width.alias("width")).agg(
+        F.count("*").alias("count"),
+        F.min(F.struct("line_no", "line_text")).alias("first"),
+        F.sum(F.xxhash64("line_text").cast("decimal(28,0)")).alias("digest"),
     )
+    summary = materialize(summary.join(files, "file_id", "left_semi"), "line-widths")
+
+    header = F.min("first").over(Window.partitionBy("file_id"))["line_text"]
     width, header_width, count = F.col("width"), F.size("names"), F.col("count")
     # The header is among the counted lines, but it is never shorter or longer than itself.
     shapes = (
-        widths.join(file_headers(lines), "file_id")
+        summary.where(width.isNotNull())
+        .withColumn("header", header)
+        .withColumn("names", header_names("header"))
         .groupBy("file_id", _header_status(F.col("names")).alias("header_status"))
         .agg(
             (F.sum(count) - 1).alias("data_rows"),
@@ -35,28 +47,24 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
             sum_or_zero(F.when(width > header_width, count)).alias("long_rows"),
         )
     )
+    digests = summary.groupBy("file_id").agg(F.sum("digest").alias("digest"))
     without_header = {"header_status": "empty", "data_rows": 0, "short_rows": 0, "long_rows": 0}
     return (
         files.join(shapes, "file_id", "left")
         .fillna(without_header)
-        .join(copied_files(files, lines), "file_id", "left")
+        .join(_copied_files(digests, lines), "file_id", "left")
         .withColumn("count_matches", F.col("data_rows") == F.col("declared_rows"))
         .select("file_id", *without_header, "count_matches", "copy_of")
     )
 
 
-def copied_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each listed `file_id` that repeats an earlier one line for line, with that one as `copy_of`.
+def _copied_files(digests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each `file_id` that repeats an earlier one line for line, with that one as `copy_of`.
 
-    Files are compared by digests that add up line by line, so none is ever gathered in one place. A
-    cheap digest that ignores line order picks the suspects; a 256-bit one that does not decides.
+    Files are compared by digests that add up line by line, so none is ever gathered in one place.
+    The cheap `digests` ignore line order and pick the suspects; 256-bit ones that do not decide.
     """
-    unordered = lines.groupBy("file_id").agg(
-        F.sum(F.xxhash64("line_text").cast("decimal(28,0)")).alias("digest")
-    )
-    listed = materialize(unordered.join(files, "file_id", "left_semi"), "digests")
-    suspects = _sharing_a_digest(listed).select("file_id")
-
+    suspects = _sharing_a_digest(digests).select("file_id")
     suspect_lines = join_lookup(lines, suspects, ["file_id"], "left_semi").select(
         "file_id", "line_no", F.sha2("line_text", 256).alias("line_hash")
     )

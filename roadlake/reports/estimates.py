@@ -1,6 +1,11 @@
 """Quick answers from sketches and samples."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import sum_or_zero
@@ -11,6 +16,8 @@ from roadlake.schema import COORDINATE_FIELDS
 
 SAMPLED_COLUMNS = ("id", "data_inversa", "horario", "tipo_acidente", "classificacao_acidente")
 
+_STRATUM = ("ano", "uf")
+
 # 2^15 buckets give a HyperLogLog sketch a standard error of 0.6%.
 _SKETCH_BITS = 15
 
@@ -64,33 +71,38 @@ def busiest_posts(on_roads: DataFrame, one_in: int = 1_000) -> DataFrame:
     )
 
 
-def stratified_sample(silver: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    silver: DataFrame, size: int = 20, seed: int = 0, place: str | None = None
+) -> DataFrame:
     """Draw `size` rows of each year and state without replacement, numbered by `draw_no`.
 
-    Every row waits a random time and the first to come are drawn. The times are hashes of the row's
-    values, so the same seed draws the same rows however the table is ordered or split. Equal rows
-    are counted instead and given the first times of that many independent waits, which keeps every
-    copy's chance equal to that of any other row.
+    Every row, and every copy of one, gets a lot of its own, and the lowest lots are drawn. A lot is
+    a hash of the row's values and of the column `place`, which tells copies apart, so the same seed
+    draws the same rows however the table is split. Without it, a row's place is that in its task.
     """
-    stratum = ("ano", "uf")
-    groups = silver.groupBy(*stratum, *SAMPLED_COLUMNS).agg(F.count("*").alias("copies"))
-    sizes = groups.groupBy(*stratum).agg(F.sum("copies").alias("stratum_rows"))
-
-    def after_next_copy(waited: Column, copy_no: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("row_hash", copy_no), 12)
-        return waited - F.log((bits + 0.5) / 2**52) / (F.col("copies") - copy_no + 1)
-
-    waits = (
-        groups.withColumn("row_hash", F.xxhash64(F.lit(seed), *stratum, *SAMPLED_COLUMNS))
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("copies_so_far", F.sequence(F.lit(1), "copy_no"))
-        .withColumn("wait", F.aggregate("copies_so_far", F.lit(0.0), after_next_copy))
+    places = place or F.monotonically_increasing_id()
+    lot = F.xxhash64(F.lit(seed), *_STRATUM, *SAMPLED_COLUMNS, places)
+    lots = silver.select(
+        *_STRATUM, *SAMPLED_COLUMNS, lot.alias("lot"), F.lit(1).cast("long").alias("rows")
     )
-    # Spark keeps only each task's first `size` rows of a stratum before this window's shuffle.
-    by_wait = Window.partitionBy(*stratum).orderBy("wait", *SAMPLED_COLUMNS)
+    stratum = Window.partitionBy(*_STRATUM)
     return (
-        waits.withColumn("draw_no", F.row_number().over(by_wait))
+        lots.mapInArrow(partial(_lowest_lots, size=size), lots.schema.toNullable())
+        .withColumn("stratum_rows", F.sum("rows").over(stratum))
+        .withColumn("draw_no", F.row_number().over(stratum.orderBy("lot", *SAMPLED_COLUMNS)))
         .where(F.col("draw_no") <= size)
-        .join(sizes, list(stratum))
-        .select(*stratum, "draw_no", "stratum_rows", *SAMPLED_COLUMNS)
+        .select(*_STRATUM, "draw_no", "stratum_rows", *SAMPLED_COLUMNS)
     )
+
+
+def _lowest_lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's lowest lots of each stratum; the last one's `rows` include all that were dropped."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*kept, batch])
+        rows = rows.sort_by([(name, "ascending") for name in (*_STRATUM, "lot")])
+        strata = rows.select(_STRATUM).to_pandas().groupby(list(_STRATUM), dropna=False)
+        lowest = np.flatnonzero(strata.cumcount() < size)
+        counts = np.add.reduceat(rows["rows"].to_numpy(), lowest)
+        kept = [pa.record_batch([*rows.take(lowest).columns[:-1], counts], rows.schema)]
+    yield from kept

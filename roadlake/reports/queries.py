@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import dataset
+from roadlake.functions.columns import stored_place
+from roadlake.operators.layers import raw_to_silver
 from roadlake.reports import estimates, rankings, summaries, trends
 
 
@@ -68,4 +70,5 @@ def frequent_road_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty rows per state and year, for checking by eye."""
-    return estimates.stratified_sample(dataset.silver(spark, data_dir))
+    placed = dataset.extract(spark, data_dir).withColumn("place", stored_place())
+    return estimates.stratified_sample(raw_to_silver(placed), place="place")

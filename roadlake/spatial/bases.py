@@ -49,10 +49,10 @@ def place_bases(silver: DataFrame, bases: int = 50, seed: int = 0) -> DataFrame:
     tolerance = max(spread * _TOLERANCE, _NEGLIGIBLE_DEGREES)
     for _ in range(_MAX_PASSES):
         sites = sorted(sites + _worst_served(positions, sites, bases - len(sites)))
-        served = materialize(_serve(positions, sites), "bases")
+        served = _serve(positions, sites)
         summary = served.collect()
         if len(summary) == len(sites) and all(_drift(row) <= tolerance for row in summary):
-            return served.drop("mean")
+            return silver.sparkSession.createDataFrame(summary, served.schema).drop("mean")
         sites = [tuple(row.mean) for row in summary]
     raise RuntimeError(f"The sites did not settle within {_MAX_PASSES} passes")
 

@@ -11,7 +11,7 @@ from roadlake.operators.proximity import Closeness, proximity_links
 from roadlake.operators.quantiles import Quantile, exact_quantiles
 from roadlake.operators.rows import drop_incomplete, rows_missing
 from roadlake.schema import COORDINATE_FIELDS
-from roadlake.workspace import materialize
+from roadlake.workspace import materialize, scratch_tables
 
 SAME_ACCIDENT = Closeness(keys=("uf", "tipo_acidente"), seconds=600, km=0.3)
 
@@ -54,7 +54,8 @@ def group_double_reports(silver: DataFrame, close: Closeness = SAME_ACCIDENT) ->
     events = drop_incomplete(silver.where(is_located()), ["id", "data_horario"]).select(
         *close.keys, "id", F.unix_seconds("data_horario").alias("second"), *COORDINATE_FIELDS
     )
-    groups = connected_components(proximity_links(materialize(events, "events"), close))
+    with scratch_tables() as store:
+        groups = connected_components(proximity_links(store(events, "events"), close, keep=store))
     return groups.withColumnsRenamed({"node": "id", "component": "group_id", "size": "group_size"})
 
 

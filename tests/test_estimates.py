@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from roadlake import dataset
+from roadlake.functions.columns import stored_place
+from roadlake.operators.layers import raw_to_silver
 from roadlake.reports import queries
 from roadlake.reports.estimates import SAMPLED_COLUMNS, estimate_distinct, stratified_sample
 from roadlake.spatial.bases import place_bases
@@ -67,7 +69,8 @@ def test_the_sample_takes_real_rows_from_every_stratum(spark, folder):
         for draw_no in range(min(size, 20))
     ]
     assert not Counter(row[:2] + row[4:] for row in sample) - Counter(silver)
-    assert sorted_rows(stratified_sample(dataset.silver(spark, folder).repartition(5))) == sample
+    placed = raw_to_silver(dataset.extract(spark, folder).withColumn("place", stored_place()))
+    assert sorted_rows(stratified_sample(placed.repartition(5), place="place")) == sample
 
 
 def test_copies_of_a_row_are_drawn_as_often_as_other_rows(spark):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,9 +18,10 @@ from roadlake.inspection.queries import (
 from roadlake.operators.joins import join_lookup
 from roadlake.operators.layers import raw_to_silver, to_silver
 from roadlake.plans.lake import publish_bronze, read_bronze, read_bronze_partition
-from roadlake.quality.queries import conversion_loss_audit, recovered_records
+from roadlake.quality.queries import conversion_loss_audit, landing_file_audit, recovered_records
 from roadlake.reports import queries as reports
 from roadlake.sources.tables import gather_partitions, write_table
+from roadlake.spatial.queries import double_report_groups, fill_missing_highway
 from tests.samples import data_files
 
 # The JVM runs a longer method in its interpreter.
@@ -111,7 +113,20 @@ def test_reports_that_use_their_groups_twice_scan_once(spark, data_dir, set_conf
 
 def test_the_sample_is_cut_down_before_its_shuffle(spark, data_dir, explain):
     plan = explain(reports.review_sample(spark, data_dir), "simple")
-    assert re.search(r"WindowGroupLimit .*Partial", plan)
+    assert len(re.findall("Exchange", plan)) == 1
+    assert re.search(r"Exchange hashpartitioning\(ano#\d+, uf#\d+, \d+\).*\n.*MapInArrow", plan)
+
+
+def test_the_file_audit_scans_the_lines_only_ahead_of_its_result(spark, data_dir, explain):
+    assert "landing_lines" not in explain(landing_file_audit(spark, data_dir))
+
+
+@pytest.mark.parametrize(("query", "kept"), [(double_report_groups, 1), (fill_missing_highway, 2)])
+def test_loops_leave_only_the_tables_that_the_result_reads(spark, awkward_dir, query, kept):
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    query(spark, awkward_dir)
+    assert len(set(shared.iterdir()) - before) == kept
 
 
 def session_with(master: str, **settings: str) -> SimpleNamespace:
