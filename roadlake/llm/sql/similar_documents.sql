@@ -9,7 +9,8 @@ WITH RECURSIVE split AS (
         PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
     ) AS shingle
     FROM (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS start
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS start
         FROM split
     )
     QUALIFY start <= greatest(n - 3, 1)

@@ -3,7 +3,7 @@
 One Markov model over bytes is counted from the accepted URLs and one from the rejected ones. Their
 order is variable: a context takes part only if enough of all positions have it, and each passes
 some of its mass to the next shorter one by Witten-Bell smoothing. A URL's score is the difference
-of its log likelihoods per byte, which a logistic fit on URLs left out of the counts calibrates.
+of its log likelihoods per byte, which a logistic fit on held-out URLs calibrates.
 """
 
 from collections.abc import Iterator, Sequence
@@ -97,7 +97,9 @@ def fit_url_model(
     order: int = 5,
     min_context_share: float = 5e-4,
 ) -> UrlModel:
-    """Learn from all rows for which `rejected` is not null: count four fifths, calibrate on one.
+    """Count all rows for which `rejected` is not null.
+
+    The calibration is fitted on a fifth of the URLs, scored by models of the other four fifths.
 
     Each context length has at most 1 / `min_context_share` contexts with 256 successors each, which
     bounds the model at any number of URLs. Without rows to calibrate on, every probability is 0.5.
@@ -107,10 +109,13 @@ def fit_url_model(
     url = as_column(url_column).cast("string")
     labelled = rows.select(url.alias("text"), rejected.alias("rejected")).dropna(subset="rejected")
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    model = _smoothed(_gram_counts(labelled.where(~calibrates), order, min_context_share), order)
+    model, trial = (
+        _smoothed(_gram_counts(counted, order, min_context_share), order)
+        for counted in (labelled, labelled.where(~calibrates))
+    )
 
     rounded = F.round("score", _SCORE_DECIMALS).alias("score")
-    scored = score_urls(labelled.where(calibrates), model, "text")
+    scored = score_urls(labelled.where(calibrates), trial, "text")
     table = scored.groupBy(rounded, "rejected").count().toArrow()
     score, label, count = (column.to_numpy() for column in table.columns)
     return replace(model, calibration=fit_logistic(score[:, None], label, count))

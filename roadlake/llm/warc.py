@@ -73,6 +73,8 @@ def write_warc(
             closed = content if content.endswith(b"\0") else content + empty_member()
             yield pa.record_batch({"value": [closed[:-1]]})
 
+    spark = pages.sparkSession
+    earlier_files = set(storage.list_names(spark, path))
     with materialized(responses, "responses") as originals:
         revisits = ~F.col("original.id").eqNullSafe(F.col("id"))
         typed = join_lookup(records, originals, ["digest"], "left")
@@ -81,10 +83,10 @@ def write_warc(
         # It insists on a line ending, which supplies each archive's final zero byte.
         contents = typed.mapInArrow(archives, "value binary").select(F.col("value").cast("string"))
         contents.write.mode("append").option("maxRecordsPerFile", 1).text(path, "none", "\0")
-    for name in storage.list_names(pages.sparkSession, path):
+    for name in set(storage.list_names(spark, path)) - earlier_files:
         if name.startswith("part-") and name.endswith(".txt"):
             renamed = name.removesuffix(".txt") + SUFFIX
-            storage.rename(pages.sparkSession, f"{path}/{name}", f"{path}/{renamed}")
+            storage.rename(spark, f"{path}/{name}", f"{path}/{renamed}")
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

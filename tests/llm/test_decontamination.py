@@ -24,7 +24,9 @@ def brute_force(rows: list[tuple], items: list[tuple], containment: float = 1) -
         return same >= math.ceil(containment * len(places))
 
     split = [(item, words(text)) for item, text in items if words(text)]
-    windows = [(item, own[at : at + 10]) for item, own in split for at in range(max(1, len(own) - 9))]
+    windows = [
+        (item, own[at : at + 10]) for item, own in split for at in range(max(1, len(own) - 9))
+    ]
     known = {word for _, own in split for word in own}
     expected = Counter()
     for doc_id, text in rows:
@@ -52,16 +54,17 @@ def found(spark, rows: list[tuple], items: list[tuple], **options) -> Counter:
 def planted() -> tuple[list[tuple], list[tuple]]:
     chance = random.Random(0)
     first, second, template = (prose(chance, size) for size in (30, 10, 12))
-    items = [(9, first), (9, first), (10, second), (11, "Érable 42"), (12, "solo"), (13, "la " * 12)]
-    items += [(14, None), (15, "?!"), (None, "one two three four")]
+    items = [(9, first), (9, first), (10, second), (11, "Érable 42"), (12, "solo")]
+    items += [(13, "la " * 12), (14, None), (15, "?!"), (None, "one two three four")]
     items += [(20 + number, f"{template} {prose(chance, 5)}") for number in range(3)]
 
     def part(start: int, end: int) -> str:
         return " ".join(first.split()[start:end])
 
-    texts = [first.upper(), part(0, 9), part(0, 10), f"x {part(20, 30)}", f"{part(0, 12)} x {part(9, 25)}"]
+    texts = [first.upper(), part(0, 9), part(0, 10), f"x {part(20, 30)}"]
+    texts += [f"{part(0, 12)} x {part(9, 25)}", prose(chance, 30_000, "cc") + " solo"]
     texts += [second.replace(" ", "_,\n"), "ÉRABLE-42", "érable 42", "solo solos solo", "la " * 25]
-    texts += ["one two three four", "two three four", template, prose(chance, 30_000, "cc") + " solo"]
+    texts += ["one two three four", "two three four", template]
     texts += [f"{prose(chance, 8)} {edited(chance, first, edits)}" for edits in range(8)]
     return [*enumerate(texts + ODD_TEXTS), (None, second), (0, second), (0, second)], items
 

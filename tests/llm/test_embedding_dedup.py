@@ -42,7 +42,8 @@ def test_links_and_groups_match_brute_force_with_a_crowd_split_into_tiles(spark,
 def test_recall_holds_right_at_the_threshold_and_nothing_below_it_links(spark):
     chance = np.random.default_rng(1)
     above, below = chance.normal(size=(2, 2_000, 64))
-    vectors = np.vstack([above, turned(chance, above, 0.9501), below, turned(chance, below, 0.9499)])
+    twins, misses = turned(chance, above, 0.9501), turned(chance, below, 0.9499)
+    vectors = np.vstack([above, twins, below, misses])
     found = link_embeddings(table(spark, enumerate(vectors.tolist()), SCHEMA), cell_rows=500)
     links = found.toArrow().sort_by("vec_id")["n_links"].to_numpy()
     assert links[:4_000].mean() >= 0.997 and links.max() == 1 and not links[4_000:].any()

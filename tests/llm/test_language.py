@@ -58,7 +58,7 @@ def test_rare_languages_are_learned_as_well_as_common_ones(spark, identifier):
 def test_the_whole_of_a_long_text_counts_and_every_byte_is_labelled(spark, identifier):
     chance = random.Random(2)
     start, rest = prose(chance, 10_000, "aa") + " ", prose(chance, 20_000, "cc")
-    (row,) = identify_languages(documents(spark, [(1, start + rest)]), identifier, spans=True).take(1)
+    row = identify_languages(documents(spark, [(1, start + rest)]), identifier, spans=True).first()
     size = len(row.text.encode())
     assert (row.lang_pred, row.score) == ("cc", pytest.approx(1 - len(start) / size, abs=0.02))
     assert [span.start for span in row.lang_spans] + [size] == [0] + [s.end for s in row.lang_spans]

@@ -25,7 +25,9 @@ def tokens(text: str | None) -> list:
 def exact_scores(training: list, texts: list) -> list[tuple]:
     """What `score_texts` returns, from absolute discounting over counts that are not rounded."""
     padded = [("start", *tokens(text)) for text in training]
-    counts = Counter(t[at : at + n] for t in padded for n in (1, 2, 3) for at in range(len(t) - n + 1))
+    counts = Counter(
+        own[at : at + n] for own in padded for n in (1, 2, 3) for at in range(len(own) - n + 1)
+    )
     successors = Counter(gram[:-1] for gram in counts)
     total = sum(map(len, padded)) - len(padded) + 0.5 * max(successors[()], 1)
     results = []

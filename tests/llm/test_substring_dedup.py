@@ -1,4 +1,4 @@
-"""Repeated passages against a count of all windows, with buckets small enough to cut every group."""
+"""Repeated passages against a count of all windows, in buckets small enough to cut groups."""
 
 import os
 import random
@@ -72,7 +72,8 @@ def test_odd_rows_and_the_edges_of_the_definition(spark):
     exact, short, twice, halves = (prose(chance, 90)[:size] for size in (400, 399, 450, 500))
     long = prose(chance, 70_000)
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", f"{twice}|{twice}", halves]
-    texts += [halves[:250], halves[250:], "a" * 400, "b" * 401, "ab" * 900, long, long[262_000:][:900]]
+    texts += [halves[:250], halves[250:], "a" * 400, "b" * 401, "ab" * 900]
+    texts += [long, long[262_000:][:900], *(f"<{prose(chance, n) * 30}>" for n in (3, 20, 40))]
     rows = [*enumerate(texts + ODD_TEXTS), (None, prose(chance, 90)), (0, prose(chance, 90))]
     rows += [(99, prose(chance, 90))] * 2
     assert found(spark, rows) == brute_force(rows, 400)

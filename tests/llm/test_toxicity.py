@@ -65,7 +65,8 @@ def test_kernel_folding_and_nystrom_features_agree_with_the_definition():
 
 def test_insults_are_found_through_gaps_and_inserted_characters(spark, model):
     chance = random.Random(2)
-    disguised = ["BLORGWIT!", "blorrgwit", "snivelxhog", "d.u.m.q.u.a.t", "d u m q u a t", "snivlhog"]
+    disguised = ["BLORGWIT!", "blorrgwit", "snivelxhog", "snivlhog"]
+    disguised += ["d.u.m.q.u.a.t", "d u m q u a t"]
     texts = [around(chance, word, word) for word in INSULTS + disguised]
     clean = [around(chance, "") for _ in range(100)]
     found = score_toxicity(documents(spark, enumerate(texts + clean)), model).collect()

@@ -23,9 +23,9 @@ PAGES = "page_id long, url string, html string"
 
 def test_payloads_come_back_and_large_copies_revisit_the_last_page(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x00"
-    pages = [(1, large, 10), (10, large, None), (9, large, 10), (None, large, 10), (10, large, None)]
+    pages = [(1, large, 10), (10, large, None), (9, large, 10), (None, large, 10)]
     pages += [(2, small, None), (3, small, None), (4, None, None), (5, "", None), (6, tricky, None)]
-    pages += [(7, "y" * 17_000_000, None)]
+    pages += [(10, large, None), (7, "y" * 17_000_000, None)]
     urls = [None, "", "http://a.test/ é\r\nWARC-Type: revisit", *["http://a.test/"] * len(pages)]
     rows = table(spark, ((page, url, html) for (page, html, _), url in zip(pages, urls)), PAGES)
     write_warc(with_clutter(rows, "payload", "digest"), str(tmp_path), archive_bytes=1_000)
