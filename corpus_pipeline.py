@@ -27,9 +27,12 @@ MIN_PASSAGE_BYTES = 250
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the languages that `lang` names.
 
-    A document's own `lang` may be null. If no document has one, no language is known and all go.
+    A document's own `lang` may be null. If no document has one, every text with a letter stays.
     """
-    identified = identify_languages(_boxed(docs), fit_language_identifier(docs))
+    identifier = fit_language_identifier(docs)
+    if not identifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_boxed(docs), identifier)
     return _unboxed(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 
