@@ -62,7 +62,7 @@ def read_archives(
 
 
 def _pieces(piece_bytes: int) -> Column:
-    """The `file_bytes` cut after the first line end past every `piece_bytes`, without blank parts."""
+    """The `file_bytes` cut at the next line end after every `piece_bytes`, without blank parts."""
     content, size = F.col("file_bytes"), F.length("file_bytes")
 
     def line_end(offset: Column) -> Column:

@@ -71,7 +71,7 @@ def test_clustering_keeps_columns_splits_a_crowd_and_survives_a_stop(spark, tmp_
     cluster_by_position(spark, path, blocks=5, file_rows=30)
 
     assert_same_table(read_silver(spark, path).drop("block_no"), before)
-    held = sorted_rows(read_silver(spark, path).select("block_no", "_metadata.file_name").distinct())
+    held = set(read_silver(spark, path).select("block_no", "_metadata.file_name").collect())
     assert len(held) == len(data_files(path))
     assert Counter(block for block, _ in held) == {0: 3, 1: 1, 2: 1, 3: 1, 4: 1}
 
