@@ -11,6 +11,7 @@ from roadlake.sources.storage import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -74,7 +75,10 @@ def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    # Without the setting, shuffle files stay on the executors until a garbage collection.
-    with tuned(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, True):
+    spark = rows.sparkSession
+    # By default, shuffle files stay on the executors until a garbage collection, and a task that
+    # runs Python holds several copies of a 64 MB batch.
+    small_batches = tuned(spark, _ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, "4m"))
+    with tuned(spark, _SHUFFLE_CLEANUP_SETTING, True), small_batches:
         rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
