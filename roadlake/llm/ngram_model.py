@@ -256,7 +256,11 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
         return np.hstack([_look_up(shards.value.get(n), keys[part], scale) for n, part in parts])
 
     compute = partial(_scores, statistics=statistics, answer=answer)
-    return arrays.with_computed(texts, F.col("text"), _SCORES, compute, _SLICE_BYTES).drop("text")
+    scored = arrays.with_computed(texts, F.col("text"), _SCORES, compute, _SLICE_BYTES)
+    try:
+        return materialize(scored.drop("text"), "scores")
+    finally:
+        shards.destroy()
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel, block_bytes: int) -> DataFrame:
