@@ -102,7 +102,7 @@ def link_embeddings(
         members = classes.select("node", "copies", "vector", F.explode_outer(cells).alias("cell"))
         load = (F.size("vector") + projections) / block_components
         compare = partial(_compare, plan=plan, threshold=threshold, seed=seed)
-        links = store(link_tiles(in_tiles(members, load, F.lit(True)), compare), "links")
+        links = store(link_tiles(in_tiles(members, load, F.lit(True), store), compare), "links")
 
         labels = label_classes(classes.drop("vector"), links, store)
         component = F.coalesce("component_id", "id")

@@ -77,7 +77,7 @@ def link_similar_texts(
         classes = store(_equal_sets(sets), "set-classes")
         members = _members(sets.join(classes.select("node", "copies"), "node"), similarity, store)
         if count_links:
-            links = store(link_tiles(in_tiles(members, load, F.lit(True)), compare), "links")
+            links = store(link_tiles(in_tiles(members, load, F.lit(True), store), compare), "links")
         else:
             links = _spanning_links(members.drop("cells"), load, compare, store)
 
@@ -153,7 +153,7 @@ def _spanning_links(members: DataFrame, load: Column, compare: Compare, store: S
     rest = join_lookup(members, crowded, ["cell"], "semi")
     rest = rest.join(never_broadcast(led), ["cell", "node"], "left")
     strays = F.col("root").isNull() & ~leads
-    return near.union(store(link_tiles(in_tiles(rest, load, strays), compare), "links"))
+    return near.union(store(link_tiles(in_tiles(rest, load, strays, store), compare), "links"))
 
 
 def _overlaps(row: np.ndarray, item: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

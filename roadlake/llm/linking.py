@@ -31,7 +31,7 @@ def block_of(blocks: str) -> Column:
     return F.pmod(F.hash("node"), F.col(blocks))
 
 
-def in_tiles(members: DataFrame, load: Column, asks: Column) -> DataFrame:
+def in_tiles(members: DataFrame, load: Column, asks: Column, store: Store) -> DataFrame:
     """Deal each `cell` into tiles, such that a member that `asks` meets every member exactly once.
 
     `load` is the share of a block that a member takes. A tile holds one block of queries and one
@@ -40,7 +40,8 @@ def in_tiles(members: DataFrame, load: Column, asks: Column) -> DataFrame:
     grids = members.groupBy("cell").agg(
         blocks_needed(F.when(asks, load)).alias("height"), blocks_needed(load).alias("width")
     )
-    gridded = join_lookup(members, grids.where(F.col("height") > 0), ["cell"])
+    # Stored, the grids have a known size, and while it is small the members are shuffled just once.
+    gridded = join_lookup(members, store(grids.where(F.col("height") > 0), "grids"), ["cell"])
     row, column, width = block_of("height"), block_of("width"), F.col("width").cast("long")
     as_query = F.sequence(row * width, (row + 1) * width - 1)
     as_target = F.sequence(column.cast("long"), F.col("height") * width - 1, width)
