@@ -77,14 +77,14 @@ def test_the_filter_never_forgets_and_rarely_invents():
 def test_with_fine_levels_the_scores_are_those_of_exact_counts(spark, training, texts):
     model = fit_ngram_model(documents(spark, enumerate(training)), base=1.001, bits_per_entry=4096)
     found = score_texts(documents(spark, enumerate(texts)), model).collect()
-    for row, expected in zip(found, exact_scores(training, texts), strict=True):
+    for row, expected in zip(sorted(found), exact_scores(training, texts), strict=True):
         assert row[1:] == pytest.approx(expected, rel=2e-3)
 
 
 def test_the_baseline_is_exact_and_the_model_close_and_better(spark, model, training, texts):
     found = score_texts(with_clutter(documents(spark, enumerate(texts)), "score"), model).collect()
     assert model.n_shards > 1 and model.statistics.n_tokens == sum(len(tokens(t)) for t in training)
-    for row, (*baseline, score) in zip(found, exact_scores(training, texts), strict=True):
+    for row, (*baseline, score) in zip(sorted(found), exact_scores(training, texts), strict=True):
         assert row[1:4] == pytest.approx(baseline, rel=1e-12)
         assert row.score == pytest.approx(score, rel=0.1, abs=0.3)
     assert all(row.score > 0.6 * row.base_score for row in found[:3])
