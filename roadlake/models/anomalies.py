@@ -63,6 +63,7 @@ def _facets() -> dict[str, tuple[list[Column], list[Column]]]:
     square = [F.when(is_located(), grid_index(name, 1)) for name in ("latitude", "longitude")]
     return {
         "size": ([accident_type], [F.col("pessoas"), F.col("veiculos")]),
+        "scale": ([], [F.floor(F.log2(name)) for name in ("pessoas", "veiculos")]),
         "casualties": ([accident_type], [dead, slight + serious]),
         "totals": ([], [people_left_over, injured_left_over]),
         "label": ([dead > 0, slight + serious > 0], [without_accent("classificacao_acidente")]),

@@ -190,7 +190,7 @@ def test_planted_faults_score_highest_and_are_explained(spark, data_dir):
     ordinary = silver.where(F.col("id") == ordinary_id).limit(1)
     faults = {
         "place": {"latitude": F.lit(48.0), "longitude": F.lit(11.0)},
-        "size": {"veiculos": F.lit(400)},
+        "scale": {"veiculos": F.lit(400)},
         "totals": {"feridos": F.lit(77)},
         "label": {"classificacao_acidente": F.lit("Fatal?")},
         "year": {"ano": F.lit(2099)},
@@ -203,3 +203,4 @@ def test_planted_faults_score_highest_and_are_explained(spark, data_dir):
     assert scored.score.notna().all()
     assert len(planted) == len(faults) and (planted.main_facet == planted.municipio).all()
     assert planted.score.min() > scored.score.quantile(0.8)
+    assert planted.set_index("municipio").score["scale"] > scored.score.quantile(0.98)
