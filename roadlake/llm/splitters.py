@@ -22,8 +22,9 @@ def sampling_step(bucket_size: int) -> int:
 def choose_splitters(sample: DataFrame, bucket_size: int) -> np.ndarray:
     """Sort the sampled binary `key`s on the cluster and fetch those that begin a bucket."""
     spacing = bucket_size // sampling_step(bucket_size)
-    with materialized(sample, "key-sample") as keys:
-        numbered = keys.orderBy("key").withColumn("number", F.monotonically_increasing_id())
+    number = F.monotonically_increasing_id()
+    with materialized(sample.withColumn("tie", number), "key-sample") as keys:
+        numbered = keys.orderBy("key", "tie").withColumn("number", number)
         chosen = numbered.where(F.col("number") % spacing == 0).select("key").toArrow()
     return np.sort(chosen["key"].to_numpy())[1:]
 
