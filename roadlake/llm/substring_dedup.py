@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,7 +119,16 @@ def _anchored_suffixes(batches: Batches, min_bytes: int) -> Batches:
                 before = [raw[a:b] for a, b in zip(starts.tolist(), anchors.tolist())]
                 keys = [raw[a:b] for a, b in zip(anchors.tolist(), ends.tolist())]
                 owner = batch.select(ROW_KEY).take(rows).columns
-                yield pa.record_batch([*owner, anchors - offsets[rows], before, keys], SUFFIX)
+                suffixes = pa.record_batch([*owner, anchors - offsets[rows], before, keys], SUFFIX)
+                yield _thinned(suffixes, starts // max(1, min_bytes // 2))
+
+
+def _thinned(suffixes: pa.RecordBatch, half_window: np.ndarray) -> pa.RecordBatch:
+    """A short period gives a run of copies, of which one in every half window covers the rest."""
+    before, key = suffixes["before"], suffixes["key"]
+    again = pc.and_(pc.equal(before[1:], before[:-1]), pc.equal(key[1:], key[:-1])).to_numpy(False)
+    again = np.pad(again & (np.diff(half_window) == 0), 1)
+    return suffixes.filter(~(again[:-1] & again[1:]))
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, first: int, min_bytes: int) -> np.ndarray:
