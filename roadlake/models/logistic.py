@@ -8,9 +8,9 @@ optimiser's iterations then run on those weighted combinations, not on all rows.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +22,32 @@ _PRIOR_PRECISION = 4.0
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """The `classes` seen in training and, if there are several, the `regression` between them."""
+    """For each of the `classes` seen in training, an intercept and a row of `weights`."""
 
     features: Mapping[str, Column]
     classes: list
-    regression: LogisticRegressionModel | None
+    intercepts: np.ndarray
+    weights: np.ndarray
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the map `chances` from each class to its probability, and the `likeliest` class."""
-        classes, chances, place = F.lit(self.classes), F.lit([1.0]), F.lit(0)
-        if self.regression:
-            vectors = _hashed(rows.withColumn("terms", _terms(self.features)))
-            rows = self.regression.transform(vectors)
-            chances, place = vector_to_array("probability"), F.col("prediction").cast("int")
-        return rows.withColumns(
-            {"chances": F.map_from_arrays(classes, chances), "likeliest": classes[place]}
+        # MLlib's own model holds the session, and cannot be sent to tasks once that has observed
+        # any metrics.
+        rows, log_odds = _hashed(rows.withColumn("terms", _terms(self.features))), []
+        for number, (intercept, weights) in enumerate(zip(self.intercepts, self.weights)):
+            name = f"weighted_{number}"
+            weigher = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol=name)
+            rows = weigher.transform(rows)
+            terms = F.unwrap_udt(name)["values"]
+            log_odds.append(F.aggregate(terms, F.lit(intercept), lambda total, term: total + term))
+
+        classes, scores, best = F.lit(self.classes), F.col("log_odds"), F.array_max("log_odds")
+        odds = [F.exp(scores[number] - best) for number in range(len(self.classes))]
+        return rows.withColumn("log_odds", F.array(*log_odds)).withColumns(
+            {
+                "chances": F.map_from_arrays(classes, F.array(*(own / sum(odds) for own in odds))),
+                "likeliest": classes[F.array_position(scores, best) - 1],
+            }
         )
 
 
@@ -49,7 +60,8 @@ def fit_logistic(
         class_rows = dict(examples.groupBy("class").sum("count").collect())
         classes = sorted(class_rows)
         if len(classes) < 2:
-            return LogisticModel(features, classes or [default], None)
+            no_weights = np.zeros((1, _WEIGHTS_PER_CLASS))
+            return LogisticModel(features, classes or [default], np.zeros(1), no_weights)
 
         class_no = F.array_position(F.lit(classes), F.col("class")) - 1
         # A normal prior on each weight: it tames rare spellings and fades as the data grows.
@@ -61,7 +73,8 @@ def fit_logistic(
             tol=1e-4,
         )
         fitted = regression.fit(_hashed(examples).withColumn("label", class_no))
-        return LogisticModel(features, classes, fitted)
+    intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
+    return LogisticModel(features, classes, intercepts, weights)
 
 
 def _terms(features: Mapping[str, Column]) -> Column:

@@ -16,6 +16,7 @@ from roadlake.models.anomalies import score_unusual
 from roadlake.models.forecast import forecast_months
 from roadlake.models.outcomes import predict_severity, score_fatal_risk
 from roadlake.operators.layers import apply_types, to_bronze
+from roadlake.plans.lake import publish_by_year, read_silver
 from tests.compare import select, sorted_rows
 from tests.samples import frame, record, silver_frame
 
@@ -117,6 +118,13 @@ def test_a_rare_cause_and_a_large_crowd_each_move_the_risk(spark):
     assert risk[1] < 0.01 and min(risk[2], risk[3]) > 0.5
 
 
+def test_scoring_works_in_a_session_that_has_published_a_table(spark, tmp_path):
+    silver = silver_frame(spark, [record(mortos=1), record(), record(**RECENT)])
+    publish_by_year(silver, str(tmp_path))
+    scored = score_fatal_risk(read_silver(spark, str(tmp_path)), 2024)
+    assert scored.first().risk == pytest.approx(0.5)
+
+
 def test_risk_is_learnt_from_earlier_years_only(spark):
     earlier = [record(causa_acidente="Sono", mortos=1), record(causa_acidente="Chuva")] * 50
     recent = [
