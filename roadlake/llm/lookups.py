@@ -124,5 +124,8 @@ def with_answers(
         added = finish(rows, np.concatenate(found).view(np.int64))
         return pa.table({carried.name: rows[carried.name], **added})
 
-    paired = blocks.select("block", "rows").groupBy("block").cogroup(answers.groupBy("block"))
-    return paired.applyInArrow(per_block, StructType([carried, *StructType.fromDDL(schema)]))
+    # With fewer partitions than blocks, hashing would heap several of them on one task.
+    tasks = 2 * blocks.count() + 1
+    left, right = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    columns = StructType([carried, *StructType.fromDDL(schema)])
+    return left.cogroup(right).applyInArrow(per_block, columns)
