@@ -11,7 +11,8 @@ import numpy as np
 
 from roadlake.llm.arrays import mix
 
-_BITS_PER_PROBE = 7
+# Words with four random bits set. A probe tests two of them, which is faster than drawing its bits.
+_PATTERNS = np.bitwise_or.reduce(np.uint64(1) << (mix(np.arange(4 * 4096)) & 63).reshape(4, -1))
 
 
 def level_counts(base: float) -> np.ndarray:
@@ -38,19 +39,17 @@ def read_counts(bits: bytes, keys: np.ndarray, scale: np.ndarray) -> np.ndarray:
     words = np.frombuffer(bits, "<u8")
     levels, present = np.zeros(len(keys), np.intp), np.arange(len(keys))
     for level in range(len(scale) - 1):
-        places, masks = _probe(keys[present], level, len(words))
-        present = present[words[places] & masks == masks]
-        if not len(present):
+        places, masks = _probe(keys, level, len(words))
+        found = np.flatnonzero(words.take(places) & masks == masks)
+        if not len(found):
             break
-        levels[present] += 1
+        keys, present = keys.take(found), present.take(found)
+        levels[present] = level + 1
     return scale[levels]
 
 
 def _probe(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(keys + np.uint64(level))
     places = ((hashes >> 32) * np.uint64(words) >> 32).view(np.int64)
-    hashes, masks = mix(hashes), np.zeros(len(keys), np.uint64)
-    for _ in range(_BITS_PER_PROBE):
-        masks |= np.uint64(1) << (hashes & 63)
-        hashes >>= 6
-    return places, masks
+    draws = hashes.view(np.int64)
+    return places, _PATTERNS.take(draws & 0xFFF) | _PATTERNS.take(draws >> 12 & 0xFFF)

@@ -68,8 +68,8 @@ def fit_ngram_model(
 ) -> NgramModel:
     """Count the n-grams of all texts, each repeated row again; a null text is an empty one.
 
-    Counts are rounded to powers of `base`. With 16 `bits_per_entry`, one probe in 250 errs. A task
-    counts about `block_bytes` of text at a time.
+    Counts are rounded to powers of `base`. With 16 `bits_per_entry`, about one probe in 200 errs.
+    A task counts about `block_bytes` of text at a time.
     """
     if order < 1 or base <= 1:
         raise ValueError("order must be positive and base above 1")
