@@ -12,7 +12,7 @@ in several independent ways. The calibration covers the pairs that all of these
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from roadlake.functions.columns import as_column
 from roadlake.llm import arrays
 from roadlake.llm.linking import Links, in_tiles, label_classes, link_tiles
 from roadlake.operators.joins import join_lookup
-from roadlake.workspace import materialize, scratch_tables
+from roadlake.workspace import Store, materialize, scratch_tables
 
 # A window reaches so many standard deviations of the projected distance of a pair at the threshold.
 _WINDOW_DEVIATIONS = 1.5
@@ -35,6 +35,7 @@ class CollisionPlan:
     """`tables` cuts into cells by `bits` signs each; in a cell, pairs are verified if they lie
     within `radius` of each other in at least `min_collisions` of the `projections`."""
 
+    threshold: float
     tables: int
     bits: int
     projections: int
@@ -59,7 +60,7 @@ def calibrate(threshold: float, recall: float, projections: int, cells: float) -
     ]
     min_collisions = int(np.searchsorted(np.cumsum(exactly), miss, "right"))
     radius = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold)
-    return CollisionPlan(tables, bits, projections, radius, min_collisions)
+    return CollisionPlan(threshold, tables, bits, projections, radius, min_collisions)
 
 
 def link_embeddings(
@@ -72,13 +73,15 @@ def link_embeddings(
     projections: int = 32,
     cell_rows: int = 2048,
     block_components: int = 2**19,
+    tables_per_pass: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors whose cosine in double precision is at least `threshold`, and group them.
 
     No pair below the threshold is linked, and each other pair with probability `recall` or more,
     whatever the table's size. Cells hold about `cell_rows` vectors; a crowded one is compared in
-    blocks of `block_components` numbers.
+    blocks of `block_components` numbers. More vectors need more ways of cutting them into cells.
+    These run `tables_per_pass` at a time, so the executors' disks never hold more shuffled copies.
 
     Returns for each input row its id, `n_links` to other rows, the smallest id reachable by links
     as `component_id`, and `kept` for the row that has that id. A vector that is null, empty or zero
@@ -88,6 +91,8 @@ def link_embeddings(
     """
     if not (0 < threshold < 1 and 0 < recall < 1 and 0 < projections < 256):
         raise ValueError("threshold and recall must lie between 0 and 1, projections below 256")
+    if tables_per_pass < 1:
+        raise ValueError("tables_per_pass must be positive")
     vector = as_column(vector_column)
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     digest = F.when(usable, F.unhex(F.md5(vector.cast("string"))))
@@ -98,11 +103,10 @@ def link_embeddings(
     with scratch_tables() as store:
         classes = store(_equal_vectors(vectors), "vectors")
         plan = calibrate(threshold, recall, projections, classes.count() / cell_rows)
-        cells = F.arrow_udf(lambda batch: _cells(batch, plan, seed), "array<long>")("vector")
-        members = classes.select("node", "copies", "vector", F.explode_outer(cells).alias("cell"))
-        load = (F.size("vector") + projections) / block_components
-        compare = partial(_compare, plan=plan, threshold=threshold, seed=seed)
-        links = store(link_tiles(in_tiles(members, load, F.lit(True), store), compare), "links")
+        tables = range(plan.tables)
+        passes = [tables[first : first + tables_per_pass] for first in tables[::tables_per_pass]]
+        found = [_links(classes, plan, some, block_components, seed, store) for some in passes]
+        links = reduce(DataFrame.union, found)
 
         labels = label_classes(classes.drop("vector"), links, store)
         component = F.coalesce("component_id", "id")
@@ -124,28 +128,46 @@ def _equal_vectors(vectors: DataFrame) -> DataFrame:
     return classes.withColumn("node", F.monotonically_increasing_id()).dropna(subset="digest")
 
 
+def _links(
+    classes: DataFrame,
+    plan: CollisionPlan,
+    tables: range,
+    block_components: int,
+    seed: int,
+    store: Store,
+) -> DataFrame:
+    """The stored links of the pairs that first share a cell in one of these `tables`."""
+    cells = F.arrow_udf(lambda batch: _cells(batch, tables, plan.bits, seed), "array<long>")
+    placed = F.posexplode_outer(cells("vector")).alias("table", "cell")
+    members = classes.select("node", "copies", "vector", placed)
+    members = members.withColumn("table", F.col("table") + tables.start)
+    load = (F.size("vector") + plan.projections) / block_components
+    tiled = in_tiles(members, load, F.lit(True), store)
+    return store(link_tiles(tiled, partial(_compare, plan=plan, seed=seed)), "links")
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors, scaled by powers of two so that no square overflows or vanishes."""
     matrix = vectors.flatten().to_numpy(False).astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _cell_numbers(matrix: np.ndarray, plan: CollisionPlan, seed: int) -> np.ndarray:
-    """The cell of each vector in each table."""
+def _cell_numbers(matrix: np.ndarray, table: int, bits: int, seed: int) -> np.ndarray:
+    """The cell of each vector in one table."""
     length = matrix.shape[1]
-    planes = np.random.default_rng([seed, 0]).normal(size=(length, plan.tables * plan.bits))
-    signs = (matrix @ planes > 0).reshape(len(matrix), plan.tables, plan.bits)
-    tables = arrays.mix(np.arange(plan.tables) + (length << 32)).view(np.int64)
-    return tables ^ (signs @ (1 << np.arange(plan.bits)))
+    planes = np.random.default_rng([seed, 0, table]).normal(size=(length, bits))
+    origin = arrays.mix(np.array([table + (length << 32)])).view(np.int64)
+    return origin ^ ((matrix @ planes > 0) @ (1 << np.arange(bits)))
 
 
-def _cells(vectors: pa.Array, plan: CollisionPlan, seed: int) -> pa.Array:
+def _cells(vectors: pa.Array, tables: range, bits: int, seed: int) -> pa.Array:
     lengths = vectors.value_lengths().to_numpy()
-    cells = np.empty((len(vectors), plan.tables), np.int64)
+    cells = np.empty((len(vectors), len(tables)), np.int64)
     for length in arrays.distinct(lengths):
         alike = lengths == length
-        cells[alike] = _cell_numbers(_matrix(vectors.filter(alike)), plan, seed)
-    return arrays.lists(cells.ravel(), np.full(len(cells), plan.tables))
+        matrix = _matrix(vectors.filter(alike))
+        cells[alike] = np.column_stack([_cell_numbers(matrix, n, bits, seed) for n in tables])
+    return arrays.lists(cells.ravel(), np.full(len(cells), len(tables)))
 
 
 def _windows(
@@ -163,21 +185,15 @@ def _windows(
 
 
 def _compare(
-    tile: pa.RecordBatch,
-    queries: np.ndarray,
-    targets: np.ndarray,
-    *,
-    plan: CollisionPlan,
-    threshold: float,
-    seed: int,
+    tile: pa.RecordBatch, queries: np.ndarray, targets: np.ndarray, plan: CollisionPlan, seed: int
 ) -> Links:
     matrix = _matrix(tile["vector"])
     norms = np.linalg.norm(matrix, axis=1)
     lines = np.random.default_rng([seed, 1]).normal(size=(matrix.shape[1], plan.projections))
     projected = matrix @ lines / norms[:, None]
     windows = list(_windows(projected[queries], projected[targets], plan.radius))
-    cells = _cell_numbers(matrix, plan, seed)
-    earlier_cells = cells[:, : (cells == tile["cell"][0].as_py()).sum(axis=0).argmax()]
+    earlier_tables = range(tile["table"][0].as_py())
+    earlier_cells = [_cell_numbers(matrix, n, plan.bits, seed) for n in earlier_tables]
 
     for part in arrays.slices(np.full(len(queries), len(targets)), _PAIRS_AT_ONCE):
         collisions = np.zeros((len(queries[part]), len(targets)), np.uint8)
@@ -188,9 +204,10 @@ def _compare(
 
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         left, right = queries[part][rows], targets[columns]
-        close = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= threshold
+        cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
+        close = cosines >= plan.threshold
         # A pair is linked only in the first table that puts it into one cell.
-        for cell in earlier_cells.T:
+        for cell in earlier_cells:
             close &= cell[left, None] != cell[right]
         linked[np.ix_(rows, columns)] &= close
         yield queries[part], linked
