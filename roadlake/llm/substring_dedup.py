@@ -12,6 +12,7 @@ same place, and neighbouring windows mostly share one, so few suffixes stand for
 Hashes only place the anchors. Every repeat is established by comparing its bytes.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -109,7 +110,7 @@ def _pieces(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
 
 def _anchored_suffixes(batches: Batches, min_bytes: int) -> Batches:
     """The suffix at each anchor, with as much text on both sides as its windows cover."""
-    for batch in arrays.text_batches(batches, _SLICE_BYTES):
+    for batch in arrays.text_batches(_twice_at_most(batches), _SLICE_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
         raw = data.tobytes()
         for first in range(0, len(data) - min_bytes + 1, _SLICE_BYTES):
@@ -123,6 +124,17 @@ def _anchored_suffixes(batches: Batches, min_bytes: int) -> Batches:
                 yield _thinned(suffixes, starts // max(1, min_bytes // 2))
 
 
+def _twice_at_most(batches: Batches) -> Batches:
+    """Two copies of a row prove it repeated, and its further ones get the spans by their key."""
+    seen = Counter()
+    for batch in batches:
+        needed = np.empty(len(batch), bool)
+        for row, key in enumerate(zip(*(batch[name].to_pylist() for name in ROW_KEY))):
+            seen[key] += 1
+            needed[row] = seen[key] <= 2
+        yield batch if needed.all() else batch.filter(needed)
+
+
 def _thinned(suffixes: pa.RecordBatch, half_window: np.ndarray) -> pa.RecordBatch:
     """A short period gives a run of copies, of which one in every half window covers the rest."""
     before, key = suffixes["before"], suffixes["key"]

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,8 +164,8 @@ def _digit_reader(keys: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarr
 
 
 def _draws(suffixes: pa.RecordBatch) -> np.ndarray:
-    """A random number for each suffix, which a repeated task draws again."""
-    draws = arrays.byte_lengths(suffixes["key"])
+    """A random number for each suffix: the same when a task is repeated, but not in another."""
+    draws = arrays.byte_lengths(suffixes["key"]) + (TaskContext.get().partitionId() << 32)
     for name in ("id_hash", "text_hash", "position"):
         draws = arrays.mix(draws + suffixes[name].to_numpy()).view(np.int64)
     return draws & (2**63 - 1)

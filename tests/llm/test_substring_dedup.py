@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roadlake.llm import substring_dedup
+from roadlake.llm.parcels import unpack_batch
 from roadlake.llm.substring_dedup import bytes_without, find_repeated_passages, text_without
-from roadlake.llm.suffix_sort import common_prefixes, multikey_quicksort
+from roadlake.llm.suffix_sort import common_prefixes, multikey_quicksort, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clutter
 
 
@@ -79,6 +81,21 @@ def test_odd_rows_and_the_edges_of_the_definition(spark):
     assert found(spark, rows) == brute_force(rows, 400)
 
 
+def test_copies_of_a_whole_row_do_not_fill_one_bucket(spark, monkeypatch):
+    bucket_sizes = []
+
+    def watched(*arguments):
+        buckets = sort_suffixes(*arguments)
+        bucket_sizes.extend(len(unpack_batch(row.suffixes)) for row in buckets.collect())
+        return buckets
+
+    monkeypatch.setattr(substring_dedup, "sort_suffixes", watched)
+    chance = random.Random(2)
+    rows = [(None, prose(chance, 70))] * 1_000 + [(n, prose(chance, 70)) for n in range(20)]
+    assert found(spark, rows, bucket_bytes=20_000) == brute_force(rows, 400)
+    assert max(bucket_sizes) < 200
+
+
 def test_a_split_character_leaves_the_text_but_not_the_bytes(spark):
     rows = documents(spark, [(1, "1 same é."), (2, "2 same è!"), (3, None)])
     marked = find_repeated_passages(rows, min_bytes=5).orderBy("doc_id")
