@@ -49,6 +49,16 @@ def test_recall_holds_right_at_the_threshold_and_nothing_below_it_links(spark):
     assert links[:4_000].mean() >= 0.997 and links.max() == 1 and not links[4_000:].any()
 
 
+def test_a_pair_counts_once_however_the_tables_are_dealt_into_passes(spark):
+    chance = np.random.default_rng(2)
+    originals = chance.normal(size=(100, 32))
+    vectors = np.vstack([originals, turned(chance, originals, 0.97)])
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    for tables_per_pass in (3, 100):
+        found = link_embeddings(rows, cell_rows=50, tables_per_pass=tables_per_pass)
+        assert sorted(found.collect()) == [(n, 1, n % 100, n < 100) for n in range(200)]
+
+
 def test_more_cells_are_paid_for_with_more_tables_not_with_recall():
     plans = [calibrate(0.95, 0.999, 32, cells) for cells in (1, 1e3, 1e6)]
     same_sign = 1 - math.acos(0.95) / math.pi
