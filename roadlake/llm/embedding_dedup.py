@@ -12,7 +12,7 @@ in several independent ways. The calibration covers the pairs that all of these
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.columns import as_column
 from roadlake.llm import arrays
-from roadlake.llm.linking import Links, in_tiles, label_classes, link_tiles
+from roadlake.llm.linking import Links, in_tiles, label_classes, link_tiles, pairs_of
 from roadlake.operators.joins import join_lookup
 from roadlake.workspace import Store, materialize, scratch_tables
 
@@ -29,6 +29,9 @@ from roadlake.workspace import Store, materialize, scratch_tables
 _WINDOW_DEVIATIONS = 1.5
 _PAIRS_AT_ONCE = 2**18
 
+# The two halves of the 128-bit hash by which equal vectors are recognised.
+_DIGEST = ["digest_high", "digest_low"]
+
 
 @dataclass(frozen=True)
 class CollisionPlan:
@@ -93,24 +96,27 @@ def link_embeddings(
         raise ValueError("threshold and recall must lie between 0 and 1, projections below 256")
     if tables_per_pass < 1:
         raise ValueError("tables_per_pass must be positive")
-    vector = as_column(vector_column)
-    usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
-    digest = F.when(usable, F.unhex(F.md5(vector.cast("string"))))
     vectors = rows.select(
-        as_column(id_column).alias("id"), vector.alias("vector"), digest.alias("digest")
+        as_column(id_column).alias("id"), as_column(vector_column).alias("vector")
+    )
+    if dict(vectors.dtypes)["vector"] != "array<float>":
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
+    # The hash skips null components, so the length goes into it as well.
+    vectors = vectors.withColumns(
+        {half: F.xxhash64(F.lit(half), F.size("vector"), "vector") for half in _DIGEST}
     )
+    plan = calibrate(threshold, recall, projections, vectors.count() / cell_rows)
 
     with scratch_tables() as store:
-        classes = store(_equal_vectors(vectors), "vectors")
-        plan = calibrate(threshold, recall, projections, classes.count() / cell_rows)
+        classes = store(_distinct_vectors(vectors, plan, seed), "vectors")
         tables = range(plan.tables)
         passes = [tables[first : first + tables_per_pass] for first in tables[::tables_per_pass]]
         found = [_links(classes, plan, some, block_components, seed, store) for some in passes]
         links = reduce(DataFrame.union, found)
 
-        labels = label_classes(classes.drop("vector"), links, store)
+        labels = label_classes(classes.drop("vector", "length", "signs"), links, store)
         component = F.coalesce("component_id", "id")
-        linked = join_lookup(vectors.drop("vector"), labels, ["digest"], "left").select(
+        linked = join_lookup(vectors.drop("vector"), labels, _DIGEST, "left").select(
             F.col("id").alias(id_column),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             component.alias("component_id"),
@@ -119,13 +125,44 @@ def link_embeddings(
         return materialize(linked, "embedding-links")
 
 
-def _equal_vectors(vectors: DataFrame) -> DataFrame:
-    classes = vectors.groupBy("digest").agg(
+def _distinct_vectors(vectors: DataFrame, plan: CollisionPlan, seed: int) -> DataFrame:
+    """Each usable `vector` once, as bytes, with its `length`, `copies` and `signs` in every table.
+
+    Spark moves bytes in one piece, where it would convert a list number by number in every pass.
+    """
+    schema = "struct<vector: binary, length: int, signs: array<long>>"
+    # Marked so that Spark does not run it a second time for the filter on its result.
+    pack = F.arrow_udf(lambda batch: _packed(batch, plan, seed), schema).asNondeterministic()
+    classes = vectors.groupBy(_DIGEST).agg(
         F.first("vector").alias("vector"),
         F.count("*").alias("copies"),
         F.min("id").alias("first_id"),
     )
-    return classes.withColumn("node", F.monotonically_increasing_id()).dropna(subset="digest")
+    return (
+        classes.withColumn("vector", pack("vector"))
+        .select(*_DIGEST, "copies", "first_id", "vector.*")
+        .where(F.col("length") > 0)
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _packed(vectors: pa.Array, plan: CollisionPlan, seed: int) -> pa.Array:
+    """The bytes, length and signs of each vector; one that cannot link has the length 0."""
+    sizes = vectors.value_lengths().fill_null(0).to_numpy()
+    values = vectors.flatten().to_numpy(False)
+    largest = arrays.reduce_runs(np.maximum, np.abs(values), sizes)
+    lengths = np.where(np.isfinite(largest) & (largest > 0), sizes, 0)
+    signs = np.zeros((len(vectors), plan.tables), np.int64)
+    for length in arrays.distinct(lengths[lengths > 0]):
+        alike = lengths == length
+        signs[alike] = _signs(_scaled(values[np.repeat(alike, sizes)], length), plan, seed)
+    data = arrays.byte_strings(values.view(np.uint8), arrays.offsets_of(sizes) * values.itemsize)
+    columns = {
+        "vector": data.cast(pa.binary()),
+        "length": pa.array(lengths, pa.int32()),
+        "signs": arrays.lists(signs.ravel(), np.full(len(signs), plan.tables)),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _links(
@@ -137,37 +174,37 @@ def _links(
     store: Store,
 ) -> DataFrame:
     """The stored links of the pairs that first share a cell in one of these `tables`."""
-    cells = F.arrow_udf(lambda batch: _cells(batch, tables, plan.bits, seed), "array<long>")
-    placed = F.posexplode_outer(cells("vector")).alias("table", "cell")
-    members = classes.select("node", "copies", "vector", placed)
-    members = members.withColumn("table", F.col("table") + tables.start)
-    load = (F.size("vector") + plan.projections) / block_components
+    placed = F.posexplode(F.slice("signs", tables.start + 1, len(tables))).alias("table", "cell")
+    members = (
+        classes.select("node", "copies", "vector", "length", placed)
+        .withColumn("table", F.col("table") + tables.start)
+        .withColumn("cell", F.xxhash64("table", "length").bitwiseXOR(F.col("cell")))
+    )
+    load = (F.col("length") + plan.projections) / block_components
     tiled = in_tiles(members, load, F.lit(True), store)
     return store(link_tiles(tiled, partial(_compare, plan=plan, seed=seed)), "links")
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Equally long vectors, scaled by powers of two so that no square overflows or vanishes."""
-    matrix = vectors.flatten().to_numpy(False).astype(np.float64).reshape(len(vectors), -1)
+def _scaled(values: np.ndarray, length: int) -> np.ndarray:
+    """Vectors of this length, scaled by powers of two so that no square overflows or vanishes."""
+    matrix = values.astype(np.float64).reshape(-1, length)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _cell_numbers(matrix: np.ndarray, table: int, bits: int, seed: int) -> np.ndarray:
-    """The cell of each vector in one table."""
-    length = matrix.shape[1]
-    planes = np.random.default_rng([seed, 0, table]).normal(size=(length, bits))
-    origin = arrays.mix(np.array([table + (length << 32)])).view(np.int64)
-    return origin ^ ((matrix @ planes > 0) @ (1 << np.arange(bits)))
+def _unpacked(tile: pa.RecordBatch) -> np.ndarray:
+    data, length = arrays.flat_bytes(tile["vector"])[0], tile["length"][0].as_py()
+    return _scaled(data.view(f"f{len(data) // (len(tile) * length)}"), length)
 
 
-def _cells(vectors: pa.Array, tables: range, bits: int, seed: int) -> pa.Array:
-    lengths = vectors.value_lengths().to_numpy()
-    cells = np.empty((len(vectors), len(tables)), np.int64)
-    for length in arrays.distinct(lengths):
-        alike = lengths == length
-        matrix = _matrix(vectors.filter(alike))
-        cells[alike] = np.column_stack([_cell_numbers(matrix, n, bits, seed) for n in tables])
-    return arrays.lists(cells.ravel(), np.full(len(cells), len(tables)))
+@lru_cache(maxsize=4)
+def _directions(length: int, count: int, *seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).normal(size=(length, count))
+
+
+def _signs(matrix: np.ndarray, plan: CollisionPlan, seed: int) -> np.ndarray:
+    """For each vector and table, the signs that name its cell, as the bits of a number."""
+    above = matrix @ _directions(matrix.shape[1], plan.tables * plan.bits, seed, 0) > 0
+    return above.reshape(len(matrix), plan.tables, plan.bits) @ (1 << np.arange(plan.bits))
 
 
 def _windows(
@@ -187,27 +224,31 @@ def _windows(
 def _compare(
     tile: pa.RecordBatch, queries: np.ndarray, targets: np.ndarray, plan: CollisionPlan, seed: int
 ) -> Links:
-    matrix = _matrix(tile["vector"])
+    matrix, table = _unpacked(tile), tile["table"][0].as_py()
     norms = np.linalg.norm(matrix, axis=1)
-    lines = np.random.default_rng([seed, 1]).normal(size=(matrix.shape[1], plan.projections))
-    projected = matrix @ lines / norms[:, None]
+    projected = matrix @ _directions(matrix.shape[1], plan.projections, seed, 1) / norms[:, None]
     windows = list(_windows(projected[queries], projected[targets], plan.radius))
-    earlier_tables = range(tile["table"][0].as_py())
-    earlier_cells = [_cell_numbers(matrix, n, plan.bits, seed) for n in earlier_tables]
+    # A block that meets itself is counted above the diagonal only.
+    mirrored = np.array_equal(queries, targets)
 
     for part in arrays.slices(np.full(len(queries), len(targets)), _PAIRS_AT_ONCE):
-        collisions = np.zeros((len(queries[part]), len(targets)), np.uint8)
+        later = slice(part.start if mirrored else 0, None)
+        collisions = np.zeros((len(queries[part]), len(targets[later])), np.uint8)
         for ranks, first, sizes in windows:
             # A rank before the window wraps around to a large unsigned number.
-            collisions += (ranks - first[part] < sizes[part]).view(np.uint8)
-        linked = (collisions >= plan.min_collisions) & (queries[part, None] != targets)
+            collisions += (ranks[later] - first[part] < sizes[part]).view(np.uint8)
+        passed = collisions >= plan.min_collisions
+        passed = np.triu(passed, 1) if mirrored else passed
 
-        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        left, right = queries[part][rows], targets[columns]
+        rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
+        left, right = queries[part][rows], targets[later][columns]
         cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
-        close = cosines >= plan.threshold
+        close = passed[np.ix_(rows, columns)] & (cosines >= plan.threshold)
+        if not close.any():
+            continue
         # A pair is linked only in the first table that puts it into one cell.
-        for cell in earlier_cells:
-            close &= cell[left, None] != cell[right]
-        linked[np.ix_(rows, columns)] &= close
-        yield queries[part], linked
+        earlier = (_signs(matrix[side], plan, seed).T[:table] for side in (left, right))
+        for one, other in zip(*earlier):
+            close &= one[:, None] != other
+        pairs = pairs_of(close, left, right)
+        yield np.hstack([pairs, pairs[::-1]]) if mirrored else pairs

@@ -30,6 +30,7 @@ from roadlake.llm.linking import (
     in_tiles,
     label_classes,
     link_tiles,
+    pairs_of,
 )
 from roadlake.llm.shingle_sets import ordered_sets, prefix_lengths
 from roadlake.operators.joins import join_lookup, never_broadcast
@@ -217,4 +218,4 @@ def _compare(
     common = _overlaps(row, shingle, queries[rows], targets[columns])
     union = left[rows] + right[columns] - common
     linked[np.ix_(rows, columns)] &= common * below >= union * above
-    yield queries, linked
+    yield pairs_of(linked, queries, targets)

@@ -16,11 +16,17 @@ from roadlake.operators.joins import join_lookup
 from roadlake.workspace import Store
 
 # A comparison takes a tile's members and the rows of its queries and of its targets. It yields the
-# rows of some of the queries at a time, with a matrix that says to which targets they link.
-Links = Iterator[tuple[np.ndarray, np.ndarray]]
+# links from queries to other members, some at a time, in the form of `pairs_of`.
+Links = Iterator[np.ndarray]
 Compare = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Links]
 
 
+def pairs_of(linked: np.ndarray, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The links that a matrix marks, as a row of their queries above a row of their targets."""
+    query, target = np.nonzero(linked)
+    return np.stack([queries[query], targets[target]])
+
+
 def blocks_needed(load: Column) -> Column:
     """Aggregate the shares of a block that members take to a number of blocks."""
     return F.least(F.ceil(F.sum(load)), F.count(load)).cast("int")
@@ -66,10 +72,9 @@ def link_tiles(tiled: DataFrame, compare: Compare) -> DataFrame:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         queries, targets = (np.flatnonzero(tile[role]) for role in ("is_query", "is_target"))
         root, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        for rows, linked in compare(tile, queries, targets) if len(queries) * len(targets) else ():
-            query, target = np.nonzero(linked & (rows[:, None] != targets))
-            np.add.at(links, rows[query], copies[targets[target]])
-            root = merge_roots(root, np.stack([rows[query], targets[target]]))
+        for pairs in compare(tile, queries, targets) if len(queries) * len(targets) else ():
+            np.add.at(links, pairs[0], copies[pairs[1]])
+            root = merge_roots(root, pairs)
         found = {"cell": tile["cell"], "node": nodes, "root": nodes[root], "links": links}
         return pa.table(found).filter(np.bincount(root)[root] > 1)
 

@@ -79,6 +79,15 @@ def test_odd_vectors_link_with_nothing(spark):
     assert Counter(found.collect()) == Counter(expected + [(23, 1, 23, True)] * 2)
 
 
+@pytest.mark.parametrize("kind", ["float", "int", "decimal(5, 2)"])
+def test_components_of_other_types_and_a_null_one_that_hashes_like_none(spark, kind):
+    vectors = [[9.0, 1.0], [9.0, 2.0], [1.0, 9.0], [9.0, None, 1.0], [9.0, 1.0, None]]
+    rows = table(spark, enumerate(vectors), SCHEMA)
+    found = link_embeddings(rows.withColumn("embedding", rows.embedding.cast(f"array<{kind}>")))
+    alone = [(number, 0, number, True) for number in (2, 3, 4)]
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), *alone]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_a_vector(spark, rows):
     assert link_embeddings(table(spark, rows, SCHEMA)).collect() == [(1, 0, 1, True)] * len(rows)
