@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+Batch = TypeVar("Batch")
+
 # What a row costs besides its text, so that slices of empty texts stay bounded too.
 _ROW_BYTES = 64
 
 
+def releasing(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Pass on a task's results, then hand the memory that it has freed back to the system.
+
+    Spark keeps its Python workers for later tasks, and their allocators would keep that memory too.
+    """
+    yield from batches
+    release_memory()
+
+
+def release_memory() -> None:
+    """Shrink Arrow's own pool, and the C library's, which NumPy draws on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_computed(
     rows: DataFrame,
     text: Column,
@@ -29,11 +47,13 @@ def with_computed(
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 
+    def per_slice(texts: pa.Array) -> pa.Array:
+        table = pa.table(compute(texts)).select(struct.names)
+        return table.cast(pa.schema(kind)).to_struct_array().combine_chunks()
+
     def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, slice_bytes):
-                table = pa.table(compute(texts[part])).select(struct.names)
-                yield table.cast(pa.schema(kind)).to_struct_array().combine_chunks()
+        parts = (texts[part] for texts in batches for part in text_slices(texts, slice_bytes))
+        return releasing(map(per_slice, parts))
 
     # Marked so that Spark does not run it a second time for a filter on its result.
     computed = F.arrow_udf(per_task, struct).asNondeterministic()

@@ -34,6 +34,7 @@ def in_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
         for block in arrays.text_batches(batches, block_bytes):
             packed = {"bytes": [block.nbytes], "rows": [pack_batch(block)]}
             yield pa.record_batch({"block": block["row"][:1], **packed})
+        arrays.release_memory()
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     return numbered.mapInArrow(pack, "block long, bytes long, rows binary")
@@ -98,6 +99,7 @@ def map_blocks(
         for batch in batches:
             for block, rows in zip(batch["block"], batch["rows"]):
                 yield ask(block.as_py(), unpack_batch(rows.as_py()))
+        arrays.release_memory()
 
     return blocks.select("block", "rows").mapInArrow(per_task, PARCELS)
 
@@ -122,6 +124,7 @@ def with_answers(
         parcels = received.sort_by("shard")["parcel"].to_pylist()
         found = [np.zeros(0, np.uint64), *(unpack_numbers(parcel, 1)[0] for parcel in parcels)]
         added = finish(rows, np.concatenate(found).view(np.int64))
+        arrays.release_memory()
         return pa.table({carried.name: rows[carried.name], **added})
 
     # With fewer partitions than blocks, hashing would heap several of them on one task.

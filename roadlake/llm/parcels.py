@@ -13,6 +13,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from roadlake.llm.arrays import releasing
+
 
 def pack_batch(batch: pa.RecordBatch) -> bytes:
     """Rows of any schema as one value."""
@@ -52,7 +54,7 @@ def deliver(
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for receiver, received in groupby(rows, itemgetter(address)):
-            yield from receive(receiver, received)
+            yield from releasing(receive(receiver, received))
 
     dealt = parcels.repartitionById(receivers, address)
     if order_by:

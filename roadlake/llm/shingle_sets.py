@@ -57,7 +57,8 @@ def ordered_sets(
         return keep(sets, "shingle-sets")
 
 
-def _sets(texts: pa.Array, width: int) -> _Sets:
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, in text order, and each text's number of them."""
     words, lengths = word_hashes(texts)
     # A short text is padded to the width, so that its whole sequence is one shingle.
     room = np.maximum(lengths, width)
@@ -69,7 +70,12 @@ def _sets(texts: pa.Array, width: int) -> _Sets:
     for shift in range(1, width):
         chained = arrays.mix(chained[:-1]) + padded[shift:]
     counts = (room - width + 1) * (lengths > 0)
-    hashes, index = np.unique_inverse(chained[arrays.ranges(first, counts)])
+    return chained[arrays.ranges(first, counts)], counts
+
+
+def _sets(texts: pa.Array, width: int) -> _Sets:
+    shingles, counts = _shingles(texts, width)
+    hashes, index = np.unique_inverse(shingles)
     pairs = arrays.distinct(arrays.owners(counts) << 32 | index)
     return _Sets(hashes, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(texts)))
 

@@ -93,6 +93,7 @@ def sort_suffixes(
             parcels = [pack_batch(suffixes.take(rows)) for rows in np.split(order, starts[1:])]
             addresses = buckets[order[starts]].astype(np.int32)
             yield pa.record_batch({"bucket": addresses, "suffixes": parcels})
+        arrays.release_memory()
 
     def receive(bucket: int, parcels: Iterator[dict]) -> Batches:
         suffixes = pa.concat_batches([unpack_batch(parcel["suffixes"]) for parcel in parcels])
