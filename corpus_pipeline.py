@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but
 the last return the columns that they were given, whatever these are called. An empty table passes
-through every stage.
+through every stage. Those whose result passes the texts through Python leave the session with small
+Arrow batches, so that an executor needs as little memory when the caller stores it as in `run`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from roadlake.llm.language import fit_language_identifier, identify_languages
 from roadlake.llm.pieces import encode_pieces, load_vocabulary
 from roadlake.llm.queries import corpus_table
 from roadlake.llm.substring_dedup import find_repeated_passages, text_without
-from roadlake.workspace import materialize, scratch_tables
+from roadlake.workspace import materialize, scratch_tables, use_small_arrow_batches
 
 # Low enough to keep a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.45
@@ -29,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document's own `lang` may be null. If no document has one, every text with a letter stays.
     """
+    use_small_arrow_batches(spark)
     identifier = fit_language_identifier(docs)
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -49,6 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows the text. Documents without such a passage, null ones too, stay as they are.
     """
+    use_small_arrow_batches(spark)
     marked = find_repeated_passages(_boxed(docs), min_bytes=MIN_PASSAGE_BYTES)
     untouched = F.col("n_removed") == 0
     kept = marked.withColumn("text", text_without("text"))
@@ -65,6 +68,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its best segmentations, checked by decoding; null has no tokens."""
+    use_small_arrow_batches(spark)
     encoded = encode_pieces(docs, load_vocabulary()).drop("text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -21,6 +21,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _FALLBACK_PENALTY = 10.0
+# The text that the paths in work spell out together. A task holds some 25 times as much for them.
+_PATH_BYTES = 2**20
 _ENCODED = (
     "ids array<int>, alternatives array<array<int>>, scores array<double>, round_trip boolean"
 )
@@ -104,7 +106,7 @@ def encode_pieces(
             "round_trip": arrays.reduce_runs(np.logical_and, same.to_numpy(False), counts),
         }
 
-    slice_bytes = 2**23 // max(4, n_best)
+    slice_bytes = max(1, _PATH_BYTES // max(4, n_best))
     return arrays.with_computed(rows, as_column(text_column), _ENCODED, compute, slice_bytes)
 
 

@@ -70,6 +70,18 @@ def scratch_tables() -> Iterator[Store]:
         yield lambda rows, purpose: tables.enter_context(materialized(rows, purpose))
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python in small batches from now on, unless the session sets a size itself.
+
+    For results that the caller computes later, which a setting for one block would not reach.
+    """
+    spark.conf.set(_ARROW_BATCH_SETTING, _arrow_batch_size(spark))
+
+
+def _arrow_batch_size(spark: SparkSession) -> str:
+    return spark.conf.get(_ARROW_BATCH_SETTING, "4m")
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"roadlake-{purpose}")
 
@@ -78,7 +90,7 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     # By default, shuffle files stay on the executors until a garbage collection, and a task that
     # runs Python holds several copies of a 64 MB batch.
-    small_batches = tuned(spark, _ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, "4m"))
+    small_batches = tuned(spark, _ARROW_BATCH_SETTING, _arrow_batch_size(spark))
     with tuned(spark, _SHUFFLE_CLEANUP_SETTING, True), small_batches:
         rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,12 +3,13 @@
 import os
 import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 import sentencepiece
 
-from roadlake.llm import pieces
+from roadlake.llm import arrays, pieces
 from roadlake.llm.arrays import lists
 from roadlake.llm.lattice import best_segmentations
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table, with_clutter
@@ -105,3 +106,20 @@ def test_decoding_tolerates_ids_that_encoding_never_gives(spark, vocabulary):
 
 def test_an_empty_table(spark, vocabulary):
     assert pieces.encode_pieces(documents(spark, []), vocabulary).collect() == []
+
+
+def test_a_large_batch_is_encoded_in_little_memory(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(arrays, "with_computed", lambda _rows, _text, _schema, *task: task)
+    compute, slice_bytes = pieces.encode_pieces(documents(spark, []), vocabulary)
+    chance = random.Random(0)
+    texts = pa.array([prose(chance, 500) for _ in range(30)] * 30)
+    compute(texts[:1])
+
+    tracemalloc.start()
+    try:
+        for part in arrays.text_slices(texts, slice_bytes):
+            assert compute(texts[part])["round_trip"].all()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert texts.nbytes > 2**21 and peak < 48 * 2**20

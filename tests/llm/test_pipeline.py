@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from roadlake.llm.pieces import decode_pieces, load_vocabulary
 from tests.llm.corpus import SYLLABLES, edited, prose, table, with_clutter
@@ -51,3 +54,19 @@ def test_an_empty_table_passes_every_stage_with_its_columns(spark, tmp_path):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.isEmpty() for result in results)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+
+@pytest.mark.parametrize(("chosen", "megabytes"), [(None, 4), ("12m", 12)])
+def test_texts_reach_the_encoder_in_small_batches(spark, set_conf, chosen, megabytes):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    set_conf(setting, chosen or "64m")
+    if not chosen:
+        spark.conf.unset(setting)
+    docs = spark.range(0, 2_000, 1, 1).selectExpr("id AS doc_id", "repeat('a ', 5000) AS text")
+    corpus_pipeline.encode_tokens(spark, docs, "")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    largest = max(row["size"] for row in docs.mapInArrow(sizes, "size long").collect())
+    assert round(largest / 2**20) == megabytes
