@@ -1,8 +1,6 @@
 """Merge the small files that repeated appends leave in the bronze table."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,11 +29,13 @@ def compact_bronze_table(
     before = materialize(_partition_sizes(spark, path, target_bytes), "partition-sizes")
 
     files = F.col("files_before")
-    fragmented = before.where((files > 1) & (files > 2 * F.col("full_files"))).drop("files_before")
-    (full_files,) = fragmented.agg(F.sum("full_files")).first()
-    if full_files:
-        tasks = max(math.ceil(full_files), spark.sparkContext.defaultParallelism)
-        rewrite_partitions(_deal_into_files(bronze, fragmented, tasks), path, BRONZE_PARTITIONS)
+    files_wanted = F.greatest(F.round("full_files").cast("int"), F.lit(1))
+    fragmented = before.where((files > 1) & (files > 2 * F.col("full_files"))).select(
+        *BRONZE_PARTITIONS, files_wanted.alias("_files")
+    )
+    (new_files,) = fragmented.agg(F.sum("_files")).first()
+    if new_files:
+        rewrite_partitions(_deal_into_files(bronze, fragmented, new_files), path, BRONZE_PARTITIONS)
 
     after = (
         read_table(spark, path, bronze.schema)
@@ -59,13 +59,17 @@ def _partition_sizes(spark: SparkSession, path: str, target_bytes: int) -> DataF
     )
 
 
-def _deal_into_files(bronze: DataFrame, fragmented: DataFrame, tasks: int) -> DataFrame:
-    """Deal each fragmented partition's rows evenly over as many tasks as it should have files."""
+def _deal_into_files(bronze: DataFrame, fragmented: DataFrame, new_files: int) -> DataFrame:
+    """Deal each fragmented partition's rows evenly over its `_files`, each in a task of its own.
+
+    The files are numbered through all partitions, so the target size bounds what a task receives.
+    """
     placed = bronze.withColumn("_place", stored_place())
-    files_wanted = F.greatest(F.round("full_files").cast("int"), F.lit(1))
-    task = F.pmod(F.hash(*BRONZE_PARTITIONS) + F.pmod("_place", files_wanted), F.lit(tasks))
+    files_so_far = F.sum("_files").over(Window.orderBy(*BRONZE_PARTITIONS))
+    numbered = fragmented.withColumn("_first_file", files_so_far - F.col("_files"))
+    file = F.col("_first_file") + F.pmod("_place", "_files")
     return (
-        join_lookup(placed, fragmented, BRONZE_PARTITIONS)
-        .repartitionById(tasks, task.cast("int"))
-        .drop("_place", "full_files")
+        join_lookup(placed, numbered, BRONZE_PARTITIONS)
+        .repartitionById(new_files, file.cast("int"))
+        .drop("_place", "_files", "_first_file")
     )

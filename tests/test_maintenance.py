@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlake.operators.layers import to_bronze
+from roadlake.plans import compaction
 from roadlake.plans.backfill import backfill_years
 from roadlake.plans.compaction import compact_bronze_table
 from roadlake.plans.lake import publish_bronze, publish_by_year, read_bronze, read_silver
@@ -241,6 +242,23 @@ def test_compaction_spreads_a_large_partition_of_equal_rows(spark, table):
     assert all(300 < row["count"] < 500 for row in per_file)
 
 
+def test_compaction_gives_a_task_the_rows_of_one_file(spark, table, monkeypatch):
+    states = [f"S{number}" for number in range(spark.sparkContext.defaultParallelism + 4)]
+    rows = to_bronze(frame(spark, [record(uf=state) for state in [*states, None]])).coalesce(1)
+    for _ in range(2):
+        tables.append_table(rows, table, BRONZE_PARTITIONS)
+    per_task = []
+
+    def rewrite(dealt, *arguments):
+        tasks = dealt.select(F.spark_partition_id().alias("task"))
+        per_task.extend(tasks.groupBy("task").count().collect())
+        tables.rewrite_partitions(dealt, *arguments)
+
+    monkeypatch.setattr(compaction, "rewrite_partitions", rewrite)
+    assert {row[2:] for row in sorted_rows(compact_bronze_table(spark, table))} == {(2, 2, 1)}
+    assert [row["count"] for row in per_task] == [2] * (len(states) + 1)
+
+
 def test_a_stopped_compaction_loses_no_row_even_if_an_append_comes_first(spark, fragmented):
     with stopped_while_replacing(fragmented, "ano=2023/uf=SP"):
         compact_bronze_table(spark, fragmented)
