@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions import cubes
-from roadlake.functions.geo import distance_km
+from roadlake.functions.geo import EARTH_RADIUS_KM, distance_km
 from roadlake.operators.joins import join_lookup
 from roadlake.schema import COORDINATE_FIELDS
 from roadlake.workspace import Store, materialize, scratch_tables
@@ -99,11 +99,26 @@ def _links(events: DataFrame, close: Closeness, leaf_size: int, store: Store) ->
 
 
 def _in_company(events: DataFrame, close: Closeness) -> DataFrame:
-    """The events with another id in their own time slot or one beside it, anywhere on the map."""
-    slots = events.groupBy(*close.keys, "slot").agg(F.min("id").alias("a"), F.max("id").alias("z"))
-    around = Window.partitionBy(*close.keys).orderBy("slot").rangeBetween(-1, 1)
-    busy = slots.withColumn("busy", F.min("a").over(around) < F.max("z").over(around))
-    return join_lookup(events, busy.where("busy"), [*close.keys, "slot"], "left_semi")
+    """Drop the events that are alone in their time slot and band of latitude, and those beside.
+
+    A band is `close.km` wide, so every event of a close pair stays. Time alone would tell little:
+    the more events the same years hold, the fewer have a slot to themselves. A window spans two
+    slots and has a row per slot and band, however many events there are.
+    """
+    width = math.degrees((close.km + cubes.SLACK_KM) / EARTH_RADIUS_KM)
+    banded = events.withColumn("band", F.floor(F.col("latitude") / width))
+    place, slot, band = [*close.keys, "slot", "band"], F.col("slot"), F.col("band")
+    places = banded.groupBy(*place).agg((F.min("id") < F.max("id")).alias("is_shared"))
+    places = places.withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1))))
+    northward = Window.partitionBy("window", *close.keys).orderBy("band")
+    gap = F.least(band - F.lag(band).over(northward), F.lead(band).over(northward) - band)
+    busy = (
+        places.withColumn("window", slot + F.col("shift"))
+        .withColumn("busy", F.col("is_shared") | (gap <= 1))
+        .where("busy")
+        .withColumn("slot", F.col("window") - F.col("shift"))
+    )
+    return join_lookup(banded, busy, place, "left_semi").drop("band")
 
 
 def _extent() -> list[Column]:

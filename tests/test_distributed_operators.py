@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from roadlake.operators import quantiles
+from roadlake.operators import proximity
 from roadlake.operators.components import connected_components
 from roadlake.operators.nearest import nearest_within
 from roadlake.operators.ordering import number_in_order
@@ -161,6 +162,25 @@ def test_links_connect_the_same_ids_as_all_close_pairs(spark, degrees, seconds,
     assert components_of(sorted_rows(links)) == expected
 
 
+def test_events_that_share_only_their_time_are_not_carried_along(spark):
+    ids = np.arange(4_000)
+    apart = pd.DataFrame({"id": ids, "second": ids % 1_300, "latitude": ids / 100 - 30})
+    apart = apart.assign(key=0, longitude=-46.25)
+    twins = apart[::40].eval("id = id + 4000").eval("latitude = latitude + 0.002697")
+    twins["second"] += np.resize([600, -600, 0], len(twins))
+    sizes = []
+
+    def store(rows, purpose):
+        rows = materialize(rows, purpose)
+        sizes.append(rows.count())
+        return rows
+
+    events = stored(spark, pd.concat([apart, twins]))
+    links = proximity._links(events, Closeness(["key"], 600, 0.3), 8, store)
+    assert {tuple(sorted(link)) for link in links.collect()} == {(n, n + 4_000) for n in ids[::40]}
+    assert max(sizes) == 2 * len(twins)
+
+
 def test_a_crowd_gives_few_links_per_event(spark):
     rng = np.random.default_rng(6)
     events = scatter(rng, 5_000, 0.0005).assign(key=0, id=np.arange(15_000), second=0)
