@@ -6,8 +6,8 @@ and therefore keeps a complete copy of them until the table has been replaced.
 """
 
 import secrets
-from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +26,8 @@ _CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
 
 _OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def write_table(
     for name in _visible_names(rows.sparkSession, path):
         if "=" not in name and not name.endswith(".parquet"):
             raise FileExistsError(f"{path} is not a Parquet table: it holds {name}")
-    with _even_scan_tasks(rows.sparkSession):
+    with _even_scan_tasks(rows.sparkSession), _unsorted_writes(rows.sparkSession):
         _overwriter(rows, partition_by, "static", compression).parquet(path)
     _keep_readable(rows, path, partition_by)
 
@@ -92,7 +94,8 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions in which `rows` fall and leave the files of all others untouched."""
     finish_rewrites(rows.sparkSession, path, partition_by)
-    _overwriter(rows, partition_by, "dynamic").parquet(path)
+    with _unsorted_writes(rows.sparkSession):
+        _overwriter(rows, partition_by, "dynamic").parquet(path)
 
 
 def rewrite_partitions(
@@ -108,7 +111,7 @@ def rewrite_partitions(
     """
     spark = rows.sparkSession
     stage = storage.OwnFolder(spark, f"{path}/{_REWRITES}", "stage")
-    with _even_scan_tasks(spark):
+    with _even_scan_tasks(spark), _unsorted_writes(spark):
         writer = rows.write.partitionBy(*partition_by)
         writer.parquet(stage.path, mode="append", compression=COMPRESSION)
     filled = _visible_names(spark, stage.path)
@@ -142,7 +145,8 @@ def _publish(spark: SparkSession, stage: str, path: str, partition_by: Sequence[
             keys = (StructField(name, StringType()) for name in partition_by)
             reader = spark.read.schema(StructType([*read_table(spark, smallest[0]).schema, *keys]))
             first_rows = reader.option("basePath", stage).parquet(*smallest)
-            _overwriter(first_rows, partition_by, "dynamic").parquet(path)
+            with _unsorted_writes(spark):
+                _overwriter(first_rows, partition_by, "dynamic").parquet(path)
         for folder in storage.list_names(spark, f"{stage}/{_EMPTIED}"):
             nothing = read_table(spark, f"{stage}/{_EMPTIED}/{folder}")
             _write_empty_partition(nothing, f"{path}/{folder}", partition_by)
@@ -179,13 +183,30 @@ def _write_empty_partition(like: DataFrame, folder: str, partition_by: Sequence[
     _overwriter(like.drop(*partition_by).limit(0), (), "static").parquet(folder)
 
 
-def _even_scan_tasks(spark: SparkSession) -> AbstractContextManager:
+@contextmanager
+def _even_scan_tasks(spark: SparkSession) -> Iterator[None]:
     """Pack the files that a write reads into tasks by their real size, unless the caller has a say.
 
     By default Spark adds 4 MB to each file and packs the largest first. Bronze files are very
-    uneven, so one task would get all the big states.
+    uneven, so one task would get all the big states. It also gives a task up to 128 MB of Parquet,
+    which are gigabytes of rows if the task has to sort them.
     """
-    return tuned(spark, _OPEN_COST_SETTING, spark.conf.get(_OPEN_COST_SETTING, "64k"))
+    with _by_default(spark, _OPEN_COST_SETTING, "64k"):
+        with _by_default(spark, _SCAN_BYTES_SETTING, "32m"):
+            yield
+
+
+def _unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """Let a task keep a file open for each of a few partitions, unless the caller has a say.
+
+    By default a task first sorts all its rows by partition, even if they are all of one. This way
+    it sorts only what is left when it meets its eighth partition.
+    """
+    return _by_default(spark, _OPEN_WRITERS_SETTING, "8")
+
+
+def _by_default(spark: SparkSession, setting: str, value: str) -> AbstractContextManager:
+    return tuned(spark, setting, spark.conf.get(setting, value))
 
 
 def _overwriter(

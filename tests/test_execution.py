@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,12 @@ from roadlake.operators.layers import raw_to_silver, to_silver
 from roadlake.plans.lake import publish_bronze, read_bronze, read_bronze_partition
 from roadlake.quality.queries import conversion_loss_audit, landing_file_audit, recovered_records
 from roadlake.reports import queries as reports
-from roadlake.sources.tables import gather_partitions, write_table
+from roadlake.sources.tables import (
+    gather_partitions,
+    replace_partitions,
+    rewrite_partitions,
+    write_table,
+)
 from roadlake.spatial.queries import double_report_groups, fill_missing_highway
 from tests.samples import data_files
 
@@ -93,6 +99,26 @@ def test_a_hot_partition_gets_many_writers_and_a_small_one_a_single_file(spark,
     assert folders.count("uf=cold") == 1 and folders.count("uf=hot") > 4
 
 
+@pytest.mark.parametrize("write", [write_table, replace_partitions, rewrite_partitions])
+def test_a_task_writes_its_first_rows_before_it_has_seen_the_last(spark, tmp_path, write):
+    def with_files_so_far(batches):
+        for batch in batches:
+            files = len([*tmp_path.rglob("*.parquet")])
+            yield batch.append_column("files", pa.repeat(files, len(batch)))
+
+    rows = spark.range(0, 3_000_000, 1, 1).selectExpr("2020 + id % 5 AS ano")
+    write(rows.mapInArrow(with_files_so_far, "ano long, files long"), str(tmp_path), ["ano"])
+    stored = spark.read.parquet(str(tmp_path)).agg(F.count("*"), F.max("files"))
+    assert tuple(stored.first()) == (3_000_000, 5)
+
+
+def test_a_task_with_rows_of_many_years_still_writes_one_file_for_each(spark, tmp_path):
+    rows = spark.range(0, 3_000, 1, 1).selectExpr("id", "int(2000 + id % 30) AS ano")
+    write_table(rows, str(tmp_path), ["ano"])
+    assert len(data_files(tmp_path)) == 30
+    assert sorted(spark.read.parquet(str(tmp_path)).collect()) == rows.collect()
+
+
 @pytest.mark.parametrize(
     "query",
     [
