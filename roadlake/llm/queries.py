@@ -51,13 +51,19 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeats of 400 bytes go, and a digest of the rest."""
-    return find_repeated_passages(corpus_table(spark, data_dir, "documents")).select(
+    """What each document loses when all repeats of 400 bytes go, and a digest of the rest.
+
+    Shorter repeats of over fifty words stay. `n_flagged` counts their bytes with the removed ones.
+    """
+    documents = corpus_table(spark, data_dir, "documents")
+    return find_repeated_passages(documents, flag_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2(bytes_without("text"), 256).alias("kept_sha256"),
+        "n_flagged",
+        (F.col("n_flagged") > 0).alias("flagged"),
     )
 
 

@@ -9,12 +9,17 @@ same place, and neighbouring windows mostly share one, so few suffixes stand for
 2. The text is read backwards from each such place, and these suffixes of the reversed text are
    sorted too. A common prefix with a neighbour is now a whole repeat, from its end to its start.
 
+Shorter repeats of many words are found in the same two sorts: runs of so many words are windows
+too, and pick their anchors by the same hashes.
+
 Hashes only place the anchors. Every repeat is established by comparing its bytes.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,14 @@ from pyspark.sql import functions as F
 from roadlake.functions.columns import ColumnOrName, as_column
 from roadlake.llm import arrays
 from roadlake.llm.spans import ROW_KEY, SPANS, attach, covered, merge_spans, row_key
-from roadlake.llm.suffix_sort import SUFFIX, Batches, Bucket, read_buckets, sort_suffixes
+from roadlake.llm.suffix_sort import (
+    SUFFIX,
+    Batches,
+    Bucket,
+    common_prefixes,
+    read_buckets,
+    sort_suffixes,
+)
 from roadlake.workspace import materialize, scratch_tables
 
 _SLICE_BYTES = 2**18
@@ -37,12 +49,34 @@ _SPAN_ROWS = "id_hash long, text_hash long, start long, end long"
 _TAG_BYTES = 4
 
 
+class _Passage(NamedTuple):
+    """A string is a passage if it has `min_bytes` bytes or `min_words` words."""
+
+    min_bytes: int
+    min_words: int
+
+    @property
+    def shortest(self) -> int:
+        """The fewest bytes that a passage can have."""
+        return min(self.min_bytes, 2 * self.min_words - 1)
+
+    @property
+    def margin(self) -> int:
+        """How far an anchor stays from its window's end; suffixes of a repeat agree for as long."""
+        return min(-(-self.min_bytes // 6), self.min_words)
+
+    def fits(self, string: bytes) -> bool:
+        """Whether the string, read in either direction, is a passage."""
+        return len(string) >= self.min_bytes or len(string.split()) >= self.min_words
+
+
 def find_repeated_passages(
     documents: DataFrame,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
     min_bytes: int = 400,
+    flag_words: int | None = None,
     bucket_bytes: int = 2**24,
 ) -> DataFrame:
     """Find every byte covered by a string of `min_bytes` UTF-8 bytes that also starts elsewhere.
@@ -53,28 +87,40 @@ def find_repeated_passages(
     Adds `n_bytes`, the maximal runs of such bytes as `repeated_spans`, and their total `n_removed`,
     replacing columns of these names. A null text is empty. Every row is a text of its own, also if
     its id is null or repeated, so a repeated row is a repeated passage.
+
+    With `flag_words`, also adds `flagged_spans` and their total `n_flagged`. They cover the same
+    bytes, and those of every shorter repeated string with at least so many words. Its words are its
+    runs between ASCII white space, so the outer two may be parts of the text's words.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if flag_words is not None and flag_words < 2:
+        raise ValueError("flag_words must be at least 2")
+    passage = _Passage(min_bytes, flag_words or min_bytes)
+    shortest, margin = passage.shortest, passage.margin
     key, text = row_key(id_column, text_column), as_column(text_column).cast("string")
-    texts = documents.select(*key, text.alias("text")).where(F.octet_length("text") >= min_bytes)
+    texts = documents.select(*key, text.alias("text")).where(F.octet_length("text") >= shortest)
     bucket_size = max(1, bucket_bytes // (min_bytes + 64))
 
     with scratch_tables() as store:
-        anchored = partial(_anchored_suffixes, min_bytes=min_bytes)
-        forward = sort_suffixes(texts, anchored, min_bytes, bucket_size, store)
-        turned = partial(_reversed_suffixes, min_bytes=min_bytes)
-        backward = sort_suffixes(forward, turned, _TAG_BYTES + min_bytes, bucket_size, store)
+        anchored = partial(_anchored_suffixes, passage=passage)
+        forward = sort_suffixes(texts, anchored, margin, shortest, bucket_size, store)
+        turned = partial(_reversed_suffixes, passage=passage)
+        backward = sort_suffixes(forward, turned, margin, _TAG_BYTES + shortest, bucket_size, store)
         spans = forward.mapInArrow(_spans_of_copies, _SPAN_ROWS).union(
-            backward.mapInArrow(partial(_spans_of_repeats, min_bytes=min_bytes), _SPAN_ROWS)
+            backward.mapInArrow(partial(_spans_of_repeats, passage=passage), _SPAN_ROWS)
         )
-        found = materialize(merge_spans(spans), "repeats")
+        if flag_words:
+            runs = _removed_and_flagged(store(spans, "spans"), min_bytes)
+        else:
+            runs = merge_spans(spans).withColumnRenamed("spans", "repeated_spans")
+        found = materialize(runs, "repeats")
 
     n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    found = found.withColumnRenamed("spans", "repeated_spans")
-    nothing = {"repeated_spans": F.array().cast(SPANS)}
+    nothing = dict.fromkeys(found.drop(*ROW_KEY).columns, F.array().cast(SPANS))
     marked = attach(documents, key, found, nothing, before={"n_bytes": n_bytes})
-    return marked.withColumn("n_removed", covered("repeated_spans"))
+    marked = marked.withColumn("n_removed", covered("repeated_spans"))
+    return marked.withColumn("n_flagged", covered("flagged_spans")) if flag_words else marked
 
 
 def bytes_without(text: ColumnOrName, spans: ColumnOrName = "repeated_spans") -> Column:
@@ -108,20 +154,29 @@ def _pieces(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
         yield [text[start:end] for start, end in zip(starts, ends)]
 
 
-def _anchored_suffixes(batches: Batches, min_bytes: int) -> Batches:
+def _removed_and_flagged(spans: DataFrame, min_bytes: int) -> DataFrame:
+    """Each repeat is measured before merging, as two short ones that touch are not a long one."""
+    long = spans.where(F.col("end") - F.col("start") >= min_bytes)
+    removed = merge_spans(long).withColumnRenamed("spans", "repeated_spans")
+    flagged = merge_spans(spans).withColumnRenamed("spans", "flagged_spans")
+    return removed.join(flagged, ROW_KEY, "right")
+
+
+def _anchored_suffixes(batches: Batches, passage: _Passage) -> Batches:
     """The suffix at each anchor, with as much text on both sides as its windows cover."""
     for batch in arrays.text_batches(_twice_at_most(batches), _SLICE_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
         raw = data.tobytes()
-        for first in range(0, len(data) - min_bytes + 1, _SLICE_BYTES):
-            found = _anchors(data, offsets, first, min_bytes)
+        for first in range(0, len(data) - passage.margin + 1, _SLICE_BYTES):
+            found = _anchors(data, offsets, first, passage)
             for part in range(0, found.shape[1], _SUFFIXES_AT_ONCE):
                 rows, starts, anchors, ends = found[:, part : part + _SUFFIXES_AT_ONCE]
                 before = [raw[a:b] for a, b in zip(starts.tolist(), anchors.tolist())]
                 keys = [raw[a:b] for a, b in zip(anchors.tolist(), ends.tolist())]
                 owner = batch.select(ROW_KEY).take(rows).columns
                 suffixes = pa.record_batch([*owner, anchors - offsets[rows], before, keys], SUFFIX)
-                yield _thinned(suffixes, starts // max(1, min_bytes // 2))
+                window = np.minimum(ends - starts, passage.min_bytes)
+                yield _thinned(suffixes, starts // np.maximum(1, window // 2))
 
 
 def _twice_at_most(batches: Batches) -> Batches:
@@ -143,31 +198,76 @@ def _thinned(suffixes: pa.RecordBatch, half_window: np.ndarray) -> pa.RecordBatc
     return suffixes.filter(~(again[:-1] & again[1:]))
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, first: int, min_bytes: int) -> np.ndarray:
-    """Text, start, anchor and end of each run of windows with one anchor, in a slice of starts."""
-    # An anchor stays this far from the end of its window, so that only suffixes that agree for at
-    # least as long can belong to a repeat.
-    margin = _margin(min_bytes)
-    stretch = data[first : first + _SLICE_BYTES + min_bytes - 1]
+def _anchors(data: np.ndarray, offsets: np.ndarray, first: int, passage: _Passage) -> np.ndarray:
+    """Text, start, anchor and end of all that the windows of each anchor in a slice cover."""
+    # An anchor must come only once, or the text around it would be taken for its own repeat.
+    base = max(0, first - passage.min_bytes)
+    stretch = data[base : first + _SLICE_BYTES + passage.min_bytes]
+    borders = arrays.distinct(np.clip(offsets - base, 0, len(stretch)))
+    windows = base + _windows(stretch, borders, passage)
+    starts, anchors, ends = windows.take(np.argsort(windows[1], kind="stable"), axis=1)
+    runs = arrays.run_starts(anchors)
+    starts, ends = np.minimum.reduceat(starts, runs), np.maximum.reduceat(ends, runs)
+    anchors = anchors[runs]
+    rows = np.searchsorted(offsets, anchors, "right") - 1
+    own = (anchors >= first) & (anchors < first + _SLICE_BYTES)
+    return np.stack([rows, starts, anchors, ends])[:, own]
+
+
+def _windows(stretch: np.ndarray, borders: np.ndarray, passage: _Passage) -> np.ndarray:
+    """Start, anchor and end of each window of words, and each run of byte windows of one anchor."""
+    min_bytes, margin = passage.min_bytes, passage.margin
     grams = np.ndarray(len(stretch) - margin + 1, "<u8", np.pad(stretch, (0, 8)), strides=1)
-    smallest = arrays.mix(grams << np.uint64(8 * max(0, 8 - margin))) << 32
-    smallest |= np.arange(len(smallest), dtype=np.uint64)
-    covering, places = 1, min_bytes - margin + 1
-    while covering < places:
-        shift = min(covering, places - covering)
-        smallest, covering = np.minimum(smallest[:-shift], smallest[shift:]), covering + shift
-
-    limits = np.concatenate([offsets, offsets[1:] - min_bytes + 1]) - first
+    hashes = arrays.mix(grams << np.uint64(8 * max(0, 8 - margin))) << 32
+    hashes |= np.arange(len(hashes), dtype=np.uint64)
+    word_starts, lows, highs, word_ends = _word_windows(stretch, borders, passage)
+    smallest, of_words = _minima(hashes, min_bytes - margin + 1, lows, highs - margin + 1)
+
+    limits = np.concatenate([borders, borders[1:] - min_bytes + 1])
     limits = limits[(limits > 0) & (limits < len(smallest))]
-    runs = arrays.distinct(np.concatenate([arrays.run_starts(smallest), limits]))
-    starts, ends = first + runs, first + np.append(runs[1:], len(smallest)) + min_bytes - 1
-    anchors = first + (smallest[runs] & 0xFFFFFFFF).astype(np.int64)
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    return np.stack([rows, starts, anchors, ends])[:, ends <= offsets[rows + 1]]
+    starts = arrays.distinct(np.concatenate([arrays.run_starts(smallest), limits]))
+    ends = np.append(starts, len(smallest))[1:] + min_bytes - 1
+    inside = ends <= borders[np.searchsorted(borders, starts, "right")]
+    starts, ends = starts[inside], ends[inside]
+    anchors = (np.append(smallest[starts], of_words) & 0xFFFFFFFF).astype(np.int64)
+    return np.stack([np.append(starts, word_starts), anchors, np.append(ends, word_ends)])
 
 
-def _margin(min_bytes: int) -> int:
-    return -(-min_bytes // 6)
+def _word_windows(stretch: np.ndarray, borders: np.ndarray, passage: _Passage) -> list[np.ndarray]:
+    """Start, core's start, core's end and end of each run of `min_words` words in one text.
+
+    The core, from the first word's last byte to the last word's first, is in every string with
+    these words and holds the anchor. Strings of `min_bytes` are left to the windows of bytes.
+    """
+    min_bytes, min_words = passage
+    if passage.shortest == min_bytes:
+        return [np.zeros(0, np.int64)] * 4
+    filled = (stretch != ord(" ")) & ((stretch < ord("\t")) | (stretch > ord("\r")))
+    joined = np.pad(filled[:-1] & filled[1:], 1)
+    joined[borders] = False
+    firsts, lasts = np.flatnonzero(filled & ~joined[:-1]), np.flatnonzero(filled & ~joined[1:])
+    highs = firsts[min_words - 1 :] + 1
+    lows = lasts[: len(highs)]
+
+    border = np.searchsorted(borders, lows, "right")
+    starts = np.maximum(np.append(0, lows + 1)[:-1], borders[border - 1])
+    ends = np.minimum(np.append(firsts, len(stretch))[min_words:], borders[border])
+    short = (highs <= ends) & (highs - lows < min_bytes)
+    starts, ends = np.maximum(starts, highs - min_bytes), np.minimum(ends, lows + min_bytes)
+    return [places[short] for places in (starts, lows, highs, ends)]
+
+
+def _minima(
+    values: np.ndarray, width: int, lows: np.ndarray, highs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest of every `width` consecutive values, and of each given narrower range."""
+    covering, sizes, narrower = 1, highs - lows, np.empty(len(lows), values.dtype)
+    while covering < width:
+        due = np.flatnonzero((sizes >= covering) & (sizes < 2 * covering))
+        narrower[due] = np.minimum(values[lows[due]], values[highs[due] - covering])
+        shift = min(covering, width - covering)
+        values, covering = np.minimum(values[:-shift], values[shift:]), covering + shift
+    return values, narrower
 
 
 def _copies(suffixes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -187,16 +287,28 @@ def _partings(bucket: Bucket, shortest: int) -> Iterator[tuple[int, np.ndarray]]
         yield length, np.flatnonzero(parts_here[group[bucket.entries]])
 
 
-def _reversed_suffixes(batches: Batches, min_bytes: int) -> Batches:
+def _shared_with_twin(suffixes: pa.RecordBatch) -> np.ndarray:
+    """What each sorted suffix shares with the last earlier one with the same bytes before it."""
+    before = suffixes["before"].dictionary_encode().indices.to_numpy()
+    order, shared = np.argsort(before, kind="stable"), np.zeros(len(suffixes), np.int64)
+    shared[order[1:]] = common_prefixes(suffixes["key"], order) * (np.diff(before[order]) == 0)
+    return shared
+
+
+def _reversed_suffixes(batches: Batches, passage: _Passage) -> Batches:
     """The text read backwards from each place where a long enough repeat can end."""
     for bucket in read_buckets(batches):
         bucket = bucket.without(_copies(bucket.suffixes)[1])
         suffixes = bucket.suffixes
         before, keys = (suffixes[name].to_numpy(False) for name in ("before", "key"))
         behind, position = arrays.byte_lengths(suffixes["before"]), suffixes["position"].to_numpy()
-        for length, rows in _partings(bucket, _margin(min_bytes)):
-            rows, tag = rows[behind[rows] + length >= min_bytes], length.to_bytes(_TAG_BYTES, "big")
-            turned = [tag + (a + b[:length])[::-1] for a, b in zip(before[rows], keys[rows])]
+        # Until a suffix parts from its twin, the twin stands for both. Periodic text has many.
+        least = np.maximum(passage.shortest - behind, _shared_with_twin(suffixes))
+        for length, rows in _partings(bucket, passage.margin):
+            rows = rows[length >= least[rows]]
+            strings = [a + b[:length] for a, b in zip(before[rows], keys[rows])]
+            fitting, tag = list(map(passage.fits, strings)), length.to_bytes(_TAG_BYTES, "big")
+            rows, turned = rows[fitting], [tag + one[::-1] for one in compress(strings, fitting)]
             owner = suffixes.select(ROW_KEY).take(rows).columns
             columns = [*owner, position[rows] + length, [b""] * len(rows), turned]
             yield pa.record_batch(columns, SUFFIX)
@@ -210,10 +322,13 @@ def _spans_of_copies(batches: Batches) -> Batches:
         yield _spans_around(copied, behind, ahead)
 
 
-def _spans_of_repeats(batches: Batches, min_bytes: int) -> Batches:
+def _spans_of_repeats(batches: Batches, passage: _Passage) -> Batches:
     for suffixes, entries, shared in read_buckets(batches):
         lengths = np.maximum(shared[entries - 1], shared[entries]) - _TAG_BYTES
-        repeated = lengths >= min_bytes
+        repeated = lengths >= passage.min_bytes
+        short = np.flatnonzero(~repeated & (lengths >= passage.shortest))
+        for row, key in zip(short, suffixes["key"].take(short).to_pylist()):
+            repeated[row] = passage.fits(key[_TAG_BYTES : _TAG_BYTES + lengths[row]])
         yield _spans_around(suffixes.filter(repeated), lengths[repeated], 0)
 
 

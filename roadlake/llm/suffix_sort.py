@@ -69,12 +69,17 @@ class Bucket(NamedTuple):
 
 
 def sort_suffixes(
-    source: DataFrame, cut: Callable[[Batches], Batches], reach: int, bucket_size: int, store: Store
+    source: DataFrame,
+    cut: Callable[[Batches], Batches],
+    min_shared: int,
+    reach: int,
+    bucket_size: int,
+    store: Store,
 ) -> DataFrame:
     """Sort the suffixes that `cut` makes of the source's batches; read them with `read_buckets`.
 
-    A bucket gets about `bucket_size` suffixes. It keeps those whose common prefix with another,
-    together with the bytes before them, may be `reach` bytes long.
+    A bucket gets about `bucket_size` suffixes. It keeps those whose common prefix with another may
+    be `min_shared` bytes long and, together with the bytes before them, `reach` bytes.
     """
     step = sampling_step(bucket_size)
 
@@ -97,7 +102,7 @@ def sort_suffixes(
 
     def receive(bucket: int, parcels: Iterator[dict]) -> Batches:
         suffixes = pa.concat_batches([unpack_batch(parcel["suffixes"]) for parcel in parcels])
-        yield _sorted_bucket(bucket, suffixes, reach)
+        yield _sorted_bucket(bucket, suffixes, min_shared, reach)
 
     sent = source.mapInArrow(send, "bucket int, suffixes binary")
     buckets = store(deliver(sent, "bucket", len(splitters) + 1, receive, _SORTED), "suffixes")
@@ -177,12 +182,15 @@ def _shared_among(shared: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(shared, np.flatnonzero(kept)[:-1])
 
 
-def _sorted_bucket(bucket: int, suffixes: pa.RecordBatch, reach: int) -> pa.RecordBatch:
+def _sorted_bucket(
+    bucket: int, suffixes: pa.RecordBatch, min_shared: int, reach: int
+) -> pa.RecordBatch:
     order = multikey_quicksort(suffixes["key"])
     shared = common_prefixes(suffixes["key"], order)
     # What the two outermost suffixes share with other buckets is not known yet.
-    longest = np.maximum(np.append(shared, reach), np.insert(shared, 0, reach))
-    kept = longest + arrays.byte_lengths(suffixes["before"])[order] >= reach
+    enough = max(min_shared, reach)
+    longest = np.maximum(np.append(shared, enough), np.insert(shared, 0, enough))
+    kept = longest >= np.maximum(min_shared, reach - arrays.byte_lengths(suffixes["before"])[order])
     suffixes, shared = suffixes.take(order[kept]), _shared_among(shared, kept)
     parcel = pack_batch(suffixes.append_column("shared", pa.array(np.append(shared, 0))))
     return pa.record_batch(

@@ -67,3 +67,15 @@ def test_every_document_is_encoded_and_searched_for_repeats(spark, data_dir):
     copied = found[found.text.duplicated(keep=False) & (found.n_bytes >= 400)]
     assert len(copied) and copied.n_removed.equals(copied.n_bytes)
     assert queries.piece_segmentations(spark, data_dir).where("round_trip").count() == len(found)
+
+
+def test_a_repeat_of_over_fifty_short_words_is_flagged_but_kept(spark, tmp_path):
+    over, fifty = (" ".join(f"{c}{n}" for n in range(size)) for c, size in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three\n{over}\nfour", fifty, fifty]
+    pd.DataFrame({"doc_id": range(4), "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    assert found.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert found.collect() == [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), size, size > 0)
+        for doc_id, (text, size) in enumerate(zip(texts, [len(over), len(over), 0, 0]))
+    ]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -40,6 +41,34 @@ def found(spark, rows: list[tuple], **options) -> Counter:
     )
 
 
+def flagged_by_brute_force(rows: list[tuple], length: int, words: int) -> Counter:
+    texts = [(text or "").encode() for _, text in rows]
+    places = [(row, at) for row, text in enumerate(texts) for at in range(len(text))]
+    suffixes = sorted((texts[row][at : at + length], row, at) for row, at in places)
+    flags = [bytearray(len(text)) for text in texts]
+    for one, other in pairwise(suffixes):
+        repeat = os.path.commonprefix([one[0], other[0]])
+        if len(repeat) == length or len(repeat.split()) >= words:
+            for _, row, at in (one, other):
+                flags[row][at : at + len(repeat)] = b"\1" * len(repeat)
+    return Counter(
+        (doc_id, sum(own), tuple(run.span() for run in re.finditer(b"\1+", own)))
+        for (doc_id, _), own in zip(rows, flags)
+    )
+
+
+def assert_flags_and_removals(spark, rows: list[tuple], length: int, words: int, **options):
+    cluttered = with_clutter(documents(spark, rows), "flagged_spans", "n_flagged")
+    marked = find_repeated_passages(cluttered, min_bytes=length, flag_words=words, **options)
+    flagged, removed = Counter(), Counter()
+    for row in marked.withColumn("kept", bytes_without("text")).collect():
+        n_spans = len(row.repeated_spans)
+        flagged[row.doc_id, row.n_flagged, tuple(map(tuple, row.flagged_spans))] += 1
+        removed[row.doc_id, row.n_bytes, row.n_removed, n_spans, bytes(row.kept)] += 1
+    assert flagged == flagged_by_brute_force(rows, length, words)
+    assert removed == brute_force(rows, length)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"\0" * 7])).map(b"".join), min_size=1))
 def test_multikey_quicksort_orders_any_bytes(keys):
@@ -108,3 +137,32 @@ def test_a_split_character_leaves_the_text_but_not_the_bytes(spark):
 
 def test_an_empty_table(spark):
     assert not found(spark, [])
+
+
+@pytest.mark.parametrize(
+    ("length", "words", "letters"), [(9, 2, "abcdefghij \t"), (23, 4, "ab "), (12, 3, "aé  \n")]
+)
+def test_chance_repeats_of_many_words_are_flagged(spark, length, words, letters):
+    chance = random.Random(length)
+    rows = [(n, "".join(chance.choices(letters, k=chance.randrange(120)))) for n in range(40)]
+    assert_flags_and_removals(spark, rows, length, words, bucket_bytes=4_000)
+
+
+def test_flags_at_the_edges_of_the_definition(spark):
+    chance = random.Random(3)
+    enough, too_few, twice = (" ".join(chance.choices("abcdef", k=n)) for n in (51, 50, 60))
+    texts = [enough, f"<\n{enough}\t>", f"< {too_few} >", f"[ {too_few} ]", f"{twice}|{twice}"]
+    texts += [f"{'x' * size}{twice}{'y' * size}" for size in (100, 150, 390)]
+    texts += ["z " * 51, "w " * 190, "uv " * 700, *[prose(chance, 90).replace(" ", "")] * 2]
+    rows = [*enumerate(texts + ODD_TEXTS), *[(None, " ".join(chance.choices("gh", k=70)))] * 3]
+    assert_flags_and_removals(spark, rows, 400, 51, bucket_bytes=20_000)
+
+
+def test_a_long_text_is_not_taken_for_a_repeat_of_itself(spark):
+    long = " ".join(random.Random(4).choices("abcdefgh", k=400_000))
+    rows = documents(spark, [(1, long), (2, long[262_100:262_201])])
+    marked = find_repeated_passages(rows, flag_words=51).orderBy("doc_id")
+    assert marked.select("n_removed", "flagged_spans").collect() == [
+        (0, [(262_100, 262_201)]),
+        (0, [(0, 101)]),
+    ]
